@@ -1,0 +1,79 @@
+"""The few file operations that Spark's readers and writers do not offer.
+
+They go through the session's Hadoop configuration, so they reach the same stores with the same
+credentials as Spark does.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Collection
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on any file system that Spark can read."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+        self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._store = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def has(self, name: str) -> bool:
+        """Whether a file or folder of this name lies inside."""
+        return self._store.exists(self._inside(name))
+
+    def names(self, prefix: str) -> list[str]:
+        """The entries whose name starts with ``prefix``, sorted."""
+        if not self._store.exists(self._location):
+            return []
+        names = (entry.getPath().getName() for entry in self._store.listStatus(self._location))
+        return sorted(name for name in names if name.startswith(prefix))
+
+    def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file."""
+        stream = self._store.open(self._inside(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, name: str, text: str) -> None:
+        """Create a small file that appears whole or not at all. The name must be free."""
+        unfinished = self._inside(f"{name}.{uuid.uuid4().hex}.tmp")
+        stream = self._store.create(unfinished, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self.has(name) or not self._store.rename(unfinished, self._inside(name)):
+            raise FileExistsError(f"{self.path}/{name}")
+
+    def _inside(self, name: str):
+        return self._location.suffix(f"/{name}")
+
+
+class OwnFolder(Folder):
+    """A new folder with a random name. Only such a folder can be removed, and only by its maker."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
+        self._store.mkdirs(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder with everything in it."""
+        self._store.cancelDeleteOnExit(self._location)
+        self._store.delete(self._location, True)
+
+    def keep_only(self, names: Collection[str]) -> None:
+        """Remove the subfolders other than ``names``."""
+        for entry in self._store.listStatus(self._location):
+            if entry.isDirectory() and entry.getPath().getName() not in names:
+                self._store.delete(entry.getPath(), True)
+
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when the application ends."""
+        self._store.deleteOnExit(self._location)

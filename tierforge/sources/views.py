@@ -1,0 +1,29 @@
+"""Catalog views, for results that should follow their input without a refresh job."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tierforge.sources.scratch import scratch_folder
+
+
+def quoted(name: str) -> str:
+    """``name`` as one SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def parquet_relation(path: str) -> str:
+    """What to write in a FROM clause for a Parquet dataset that is not in the catalog."""
+    return f"parquet.{quoted(path)}"
+
+
+def scratch_namespace(spark: SparkSession, label: str) -> str:
+    """Create a catalog namespace of its own for a trial run, and return its name."""
+    folder = scratch_folder(spark, label)
+    name = folder.name.replace("-", "_")
+    spark.sql(f"CREATE NAMESPACE {name} LOCATION {{path}}", path=folder.path)
+    return name
+
+
+def publish_view(spark: SparkSession, name: str, query: str) -> DataFrame:
+    """Create or replace a view, and return what its readers see."""
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+    return spark.table(name)
