@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 _EPOCH = datetime(1970, 1, 1)
 _MILLIS_PER_DAY = 86_400_000
+_CALENDAR_END_MILLIS = (datetime.max - _EPOCH) // timedelta(milliseconds=1)
 
 # IANA zone names that the Java runtime knows only under another name.
 _ZONE_SYNONYMS = {
@@ -57,6 +58,12 @@ def date_of_epoch_millis(millis: Column) -> Column:
     return F.date_from_unix_date(days.try_cast("int"))
 
 
+def instant_of_epoch_millis(millis: Column) -> Column:
+    """An epoch time as a zone-aware TIMESTAMP. Absurd values are clamped instead of failing."""
+    end = F.lit(_CALENDAR_END_MILLIS)
+    return F.timestamp_millis(F.when(millis > end, end).when(millis < -end, -end).otherwise(millis))
+
+
 def instant_of_utc(moment: Column) -> Column:
     """A UTC time as the zone-aware TIMESTAMP that watermarks need, to the millisecond."""
     return F.timestamp_millis(epoch_millis(moment))

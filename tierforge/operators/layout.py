@@ -24,6 +24,14 @@ def clustered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return tagged.repartitionByRange(*keys, "_origin").drop("_origin").sortWithinPartitions(*keys)
 
 
+def with_file_number(stored: DataFrame) -> DataFrame:
+    """Add ``file_no``, from 1 in the order of writing, to a DataFrame over the files of one write."""
+    names = [path.rpartition("/")[2] for path in stored.inputFiles()]
+    numbered = enumerate(sorted(names, key=lambda name: (len(name), name)), start=1)
+    files = literal_frame(stored.sparkSession, numbered, "file_no int, file_name string")
+    return stored.select("*", "_metadata.file_name").join(files, "file_name").drop("file_name")
+
+
 def clustering_quality(rows: DataFrame, file: str, candidates: Sequence[str]) -> DataFrame:
     """Per candidate key, how much the files' value ranges overlap; less means better skipping.
 

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tierforge.sources.views import quoted
+from tierforge.sources.catalog import quoted
 
 # Keeps the first two characters and the domain: "MASKED: jo****@example.com".
 EMAIL_MASK = "concat('MASKED: ', left({column}, 2), '****@', split_part({column}, '@', 2))"

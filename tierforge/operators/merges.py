@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierforge.operators import scd1, scd2, scd3
+from tierforge.operators.dedup import keep_latest
 from tierforge.operators.joins import join_on_keys
 from tierforge.sources.keyed_tables import KeyedTable
 from tierforge.sources.scratch import materialized
@@ -37,42 +38,57 @@ def stage_scd3(table: KeyedTable, daily: DataFrame, columns: scd3.PairedColumns)
     return table.stage_patch(scd3.update(stored, daily, table.keys, columns))
 
 
-def refresh_aggregate(
+def stage_latest(
+    table: KeyedTable, rows: DataFrame, per: Sequence[str], order_by: Sequence[str]
+) -> Draft:
+    """Prepare to keep, ``per`` key or finer group, the greatest of the stored and the given rows.
+
+    The result is the same in whichever order, and however often, rows are offered.
+    """
+    latest = keep_latest(rows, per, order_by)
+    if not table.exists():
+        return table.stage_replace(latest)
+    with materialized(latest) as offered:
+        contenders = offered.unionByName(table.rows_of(offered))
+        return table.stage_patch(keep_latest(contenders, per, order_by))
+
+
+def refresh_derived(
     target: KeyedTable,
     source: KeyedTable,
-    prepare: Callable[[DataFrame], DataFrame],
-    aggregate: Callable[[DataFrame], DataFrame],
+    derive: Callable[[DataFrame], DataFrame],
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> None:
-    """Make ``target`` equal ``aggregate(prepare(source))``, recomputing only the affected groups.
+    """Make ``target`` equal ``derive(prepare(source))``, recomputing only the affected keys.
 
-    ``prepare`` works row by row and adds the target's key columns. A changed source row affects the
-    group that it left as well as the one that it joined, and an emptied group is removed. The target
-    notes which source version it reflects, so a missed or repeated refresh does no harm.
+    ``prepare`` works row by row and provides the target's key columns; ``derive`` works key by key,
+    like an aggregate. A changed source row affects the group that it left as well as the one that
+    it joined, and an emptied group is removed. The target notes which source version it reflects,
+    so a missed or repeated refresh does no harm.
     """
-    newest = source.version().number
-    reflected = target.note("source_version") if target.note("source") == source.path else None
-    if reflected == newest:
-        return
-    rows = prepare(source.read(newest))
-    changed = source.keys_changed_since(reflected) if reflected else None
-    if changed is None:
-        target.replace(aggregate(rows), source=source.path, source_version=newest)
+    version, noted = source.release().version, target.release().notes
+    reflected = noted["source_version"] if noted.get("source") == source.name else None
+    if reflected == version:
         return
-    with materialized(changed) as keys:
-        left, joined = (
-            prepare(source.rows_of(keys, number)).select(*target.keys)
-            for number in (reflected, newest)
-        )
-        with materialized(left.union(joined).distinct()) as groups:
-            affected = join_on_keys(rows, groups, target.keys, "left_semi")
-            target.patch(aggregate(affected), cleared=groups, source_version=newest)
+    changes = source.changes_since(reflected) if reflected else None
+    if changes is None:
+        draft = target.stage_replace(derive(prepare(source.read())))
+    elif target.keys == source.keys:
+        draft = target.stage_patch(derive(prepare(changes.new_rows)), cleared=changes.keys)
+    else:
+        touched = prepare(changes.old_rows.unionByName(changes.new_rows))
+        with materialized(touched.select(*target.keys).distinct()) as groups:
+            members = join_on_keys(prepare(source.read()), groups, target.keys, "left_semi")
+            draft = target.stage_patch(derive(members), cleared=groups)
+    draft.publish(source=source.name, source_version=version)
 
 
 def with_load_action(table: KeyedTable, since: int) -> DataFrame:
     """The table with ``load_action``: inserted, updated or kept by the patches after ``since``."""
-    patched = table.keys_changed_since(since)
-    if patched is None:
-        raise ValueError(f"{table.path} was rewritten after version {since}.")
-    known = table.read(since).select(*table.keys, F.lit("updated").alias("load_action")).distinct()
-    actions = join_on_keys(patched, known, table.keys, "left").fillna({"load_action": "inserted"})
+    changes = table.changes_since(since)
+    if changes is None:
+        raise ValueError(f"{table.name} was rewritten after version {since}.")
+    known = changes.old_rows.select(*table.keys, F.lit("updated").alias("load_action")).distinct()
+    actions = join_on_keys(changes.keys, known, table.keys, "left")
+    actions = actions.fillna({"load_action": "inserted"})
     return join_on_keys(table.read(), actions, table.keys, "left").fillna({"load_action": "kept"})

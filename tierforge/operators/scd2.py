@@ -6,7 +6,7 @@ days, however often a key changes.
 """
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -41,6 +41,14 @@ def start_history(
     return _as_opened(versions, now)
 
 
+def rebuild_since(
+    history: DataFrame, daily: DataFrame, keys: Sequence[str], tracked: Sequence[str], day: date
+) -> DataFrame:
+    """A gapless ``history`` in which all days from ``day`` on are told anew by ``daily``."""
+    earlier = history.where(F.col("effective_date") < day).select(*daily.columns)
+    return build_history(earlier.union(daily), keys, tracked)
+
+
 def plan_merge(
     history: DataFrame, daily: DataFrame, keys: Sequence[str], tracked: Sequence[str]
 ) -> DataFrame:

@@ -15,9 +15,9 @@ from tierforge.plans.inputs import Inputs
 from tierforge.plans.orders import ORDER_COLUMNS, ORDER_SCHEMA
 from tierforge.plans.warehouse import Warehouse
 from tierforge.quality.schemas import infer_csv_types
+from tierforge.sources.catalog import quoted
+from tierforge.sources.partitioned_tables import AppendOnlyTable
 from tierforge.sources.scratch import materialize
-from tierforge.sources.tables import Table
-from tierforge.sources.views import quoted
 
 
 def lines_of(lines: DataFrame, extension: str) -> DataFrame:
@@ -41,16 +41,16 @@ def json_orders(lines: DataFrame) -> DataFrame:
 
 def ingest_csv_files(warehouse: Warehouse, lines: DataFrame, now: datetime) -> DataFrame:
     """Append the CSV files that bronze.orders_csv does not have yet. Returns the new rows."""
-    bronze = warehouse.table("bronze.orders_csv")
+    bronze = warehouse.append_only("bronze.orders_csv")
     rows = csv_orders(_not_yet_in(bronze, lines, "source_file"))
-    return bronze.append(rows.withColumn("loaded_at", timestamp(now))).written()
+    return bronze.append(rows.withColumn("loaded_at", timestamp(now)))
 
 
 def ingest_json_files(warehouse: Warehouse, lines: DataFrame, now: datetime) -> DataFrame:
     """Append the JSON files that bronze.orders_json does not have yet. Returns the new rows."""
-    bronze = warehouse.table("bronze.orders_json")
+    bronze = warehouse.append_only("bronze.orders_json")
     rows = json_orders(_not_yet_in(bronze, lines, "source_file"))
-    return bronze.append(rows.withColumn("loaded_at", timestamp(now))).written()
+    return bronze.append(rows.withColumn("loaded_at", timestamp(now)))
 
 
 def register_sender_schemas(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
@@ -58,14 +58,14 @@ def register_sender_schemas(warehouse: Warehouse, lines: DataFrame) -> DataFrame
 
     A known sender keeps its schema, so that one bad delivery cannot change how later ones are read.
     """
-    schemas = warehouse.table("config.sender_schemas")
+    schemas = warehouse.append_only("config.sender_schemas")
     first_loads = _not_yet_in(schemas, lines_of(lines, "csv"), "source_system")
-    return schemas.append(infer_csv_types(first_loads, ORDER_COLUMNS)).written()
+    return schemas.append(infer_csv_types(first_loads, ORDER_COLUMNS))
 
 
 def sender_schema(warehouse: Warehouse, source_system: str) -> StructType:
     """The stored schema of one sender's CSV files, ready for ``parse_csv_lines``."""
-    schemas = warehouse.table("config.sender_schemas").read()
+    schemas = warehouse.read("config.sender_schemas")
     columns = schemas.where(F.col("source_system") == source_system).orderBy("position").collect()
     if not columns:
         raise KeyError(f"No schema is stored for {source_system!r}.")
@@ -108,7 +108,7 @@ def _lineage() -> list:
     return ["source_file", "source_system", F.to_date("arrived_at").alias("load_date")]
 
 
-def _not_yet_in(table: Table, lines: DataFrame, column: str) -> DataFrame:
+def _not_yet_in(table: AppendOnlyTable, lines: DataFrame, column: str) -> DataFrame:
     # The table is its own record of what was loaded, so the two cannot disagree after a stop.
     if not table.exists():
         return lines

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tierforge.operators.dedup import keep_latest
 from tierforge.operators.joins import lookup, with_complete_key
 from tierforge.plans.orders import LOAD_ORDER
-from tierforge.plans.warehouse import BY_LOAD_DATE
+from tierforge.plans.warehouse import loaded_on
 
 CUSTOMER_KEY = ["customer_id"]
 CUSTOMER_CONTENT = ("customer_name", "email", "address", "country", "segment", "pricing_id")
@@ -27,7 +27,7 @@ def latest_customers(bronze: DataFrame, columns: Sequence[str] = CUSTOMER_CONTEN
 
 def customer_extract(bronze: DataFrame, day: date) -> DataFrame:
     """The customers that were delivered on ``day``, as they last stood that day."""
-    return latest_customers(BY_LOAD_DATE.apply(bronze).where(F.col("load_date") == day))
+    return latest_customers(loaded_on(bronze, day))
 
 
 def priced_customers(

@@ -1,6 +1,6 @@
 """Running independent loads side by side, and putting labelled results together."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial, reduce
 
@@ -26,7 +26,11 @@ def replace_tables(
     return [draft.publish(**notes).read() for draft in run_together(warehouse.spark, steps)]
 
 
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all ``parts`` by column name, with nulls where a part lacks a column."""
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
+
+
 def stacked(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
     """The rows of all ``parts``, with each part's name in a first column called ``label``."""
-    labelled = [rows.select(F.lit(name).alias(label), "*") for name, rows in parts.items()]
-    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), labelled)
+    return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in parts.items())

@@ -13,7 +13,7 @@ from tierforge.plans.customers import CUSTOMER_KEY
 from tierforge.plans.fan_out import stacked
 from tierforge.plans.inputs import Inputs
 from tierforge.plans.warehouse import Warehouse
-from tierforge.sources.views import parquet_relation, publish_view, quoted, scratch_namespace
+from tierforge.sources.catalog import publish_view
 
 DIMENSION_ATTRIBUTES = ("customer_name", "country", "segment")
 
@@ -53,21 +53,22 @@ def dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def publish_role_views(
-    spark: SparkSession, relation: str, namespace: str, roles: Sequence[str] = ROLES
-) -> dict[str, DataFrame]:
-    """Create ``namespace.customers_<role>`` over a customer relation for each role. Copies no row."""
-    columns = spark.sql(f"SELECT * FROM {relation}").columns
+def publish_role_views(warehouse: Warehouse, roles: Sequence[str] = ROLES) -> dict[str, DataFrame]:
+    """Create the view gold.customers_<role> over silver.customers for each role. Copies no row."""
+    customers = warehouse.table("silver.customers")
+    columns = customers.read().columns
     views = {}
     for role in roles:
         shown = ", ".join(masked_columns(columns, CUSTOMER_POLICIES, role))
-        name = f"{namespace}.{quoted('customers_' + role.lower())}"
-        views[role] = publish_view(spark, name, f"SELECT {shown} FROM {relation}")
+        name = warehouse.catalog_name(f"gold.customers_{role.lower()}")
+        publish_view(warehouse.spark, name, f"SELECT {shown} FROM {customers.name}")
+        views[role] = warehouse.spark.table(name)
     return views
 
 
 def mask_customer_emails(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers' emails as each role sees them through its view."""
-    customers = parquet_relation(Inputs(spark, data_dir).path("silver_customers"))
-    views = publish_role_views(spark, customers, scratch_namespace(spark, "gold"))
-    return stacked("role_name", views).select("role_name", "customer_id", "effective_date", "email")
+    warehouse = Warehouse.scratch(spark)
+    warehouse.table("silver.customers").adopt(Inputs(spark, data_dir).path("silver_customers"))
+    views = stacked("role_name", publish_role_views(warehouse))
+    return views.select("role_name", "customer_id", "effective_date", "email")

@@ -9,7 +9,7 @@ from tierforge.functions.numbers import MONEY
 from tierforge.functions.times import start_of_month
 from tierforge.operators.dedup import keep_latest
 from tierforge.operators.history import current
-from tierforge.operators.merges import with_load_action
+from tierforge.operators.merges import refresh_derived, with_load_action
 from tierforge.plans.customers import with_discount
 from tierforge.plans.defaults import SILVER_DAY
 from tierforge.plans.inputs import Inputs
@@ -58,6 +58,15 @@ def upsert_recent_facts(
     return warehouse.keyed("gold.fact_orders").patch(order_facts(recent, discounts)).read()
 
 
+def refresh_facts(warehouse: Warehouse, discounts: DataFrame) -> None:
+    """Upsert or remove the facts of the orders that changed in silver since the last refresh."""
+
+    def facts(versions: DataFrame) -> DataFrame:
+        return order_facts(one_row_per_order(current(versions)), discounts)
+
+    refresh_derived(warehouse.keyed("gold.fact_orders"), warehouse.keyed("silver.orders"), facts)
+
+
 def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored facts of all current silver orders."""
     inputs = Inputs(spark, data_dir)
@@ -71,6 +80,6 @@ def load_fact_increment(spark: SparkSession, data_dir: str, day: date = SILVER_D
     history, discounts = inputs["silver_orders"], inputs["dim_discounts"]
     facts, yesterday = warehouse.keyed("gold.fact_orders"), day - timedelta(days=1)
     rebuild_facts(warehouse, history.where(F.col("effective_date") < yesterday), discounts)
-    before = facts.version().number
+    before = facts.release().version
     upsert_recent_facts(warehouse, history, discounts, since=yesterday)
     return with_load_action(facts, since=before)

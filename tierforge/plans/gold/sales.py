@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tierforge.functions.numbers import MONEY, MONEY_GRAND_TOTAL, MONEY_TOTAL, rounded_mean
 from tierforge.functions.times import start_of_month, timestamp
 from tierforge.operators.history import current
-from tierforge.operators.merges import refresh_aggregate
+from tierforge.operators.merges import refresh_derived
 from tierforge.plans.defaults import FIRST_OPEN_DAY
 from tierforge.plans.inputs import Inputs
 from tierforge.plans.orders import ORDER_COLUMNS, STATUSES
@@ -47,7 +47,7 @@ def refresh_sales(warehouse: Warehouse, source: str = "silver.orders") -> DataFr
         return with_month(current(orders) if "is_current" in orders.columns else orders)
 
     sales = warehouse.keyed("gold.agg_monthly_sales")
-    refresh_aggregate(sales, warehouse.keyed(source), counted, sales_by_month)
+    refresh_derived(sales, warehouse.keyed(source), sales_by_month, prepare=counted)
     return sales.read()
 
 

@@ -9,7 +9,7 @@ from tierforge.operators.merges import stage_scd2
 from tierforge.plans.defaults import BUSINESS_DAY, FIRST_OPEN_DAY, RUN_TIME
 from tierforge.plans.inputs import Inputs
 from tierforge.plans.orders import ORDER_VERSION_COLUMNS, TRACKED, valid_per_day
-from tierforge.plans.warehouse import Warehouse
+from tierforge.plans.warehouse import BY_LOAD_DATE, Warehouse
 from tierforge.sources.tables import Table
 
 _DAY = timedelta(days=1)
@@ -28,7 +28,12 @@ def first_unfinished_day(silver: Table, first_day: date) -> date:
 
 
 def backfill(
-    warehouse: Warehouse, first_day: date, last_day: date, now: datetime, days_per_commit: int = 7
+    warehouse: Warehouse,
+    bronze: DataFrame,
+    first_day: date,
+    last_day: date,
+    now: datetime,
+    days_per_commit: int = 7,
 ) -> DataFrame:
     """Merge the bronze loads of a range of days into silver.orders, and return the history.
 
@@ -38,7 +43,7 @@ def backfill(
     """
     if days_per_commit < 1:
         raise ValueError("days_per_commit must be at least 1.")
-    bronze, silver = warehouse.table("bronze.orders_raw").read(), warehouse.keyed("silver.orders")
+    bronze, silver = BY_LOAD_DATE.apply(bronze), warehouse.keyed("silver.orders")
     start = first_unfinished_day(silver, first_day)
     while start <= last_day:
         end = min(start + (days_per_commit - 1) * _DAY, last_day)
@@ -56,6 +61,6 @@ def backfill_missed_days(
 ) -> DataFrame:
     """The order history once the days that silver lags behind bronze have been merged."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
-    warehouse.table("bronze.orders_raw").adopt(inputs.path("bronze_orders"))
     warehouse.table("silver.orders").adopt(inputs.path("silver_orders"))
-    return backfill(warehouse, first_day, last_day, RUN_TIME).select(*ORDER_VERSION_COLUMNS)
+    history = backfill(warehouse, inputs["bronze_orders"], first_day, last_day, RUN_TIME)
+    return history.select(*ORDER_VERSION_COLUMNS)

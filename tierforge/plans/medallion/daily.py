@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from tierforge.operators.history import current
 from tierforge.operators.merges import stage_scd2
 from tierforge.operators.scd2 import MERGED_ON
-from tierforge.plans.bronze.extracts import as_bronze_rows
+from tierforge.plans.bronze.extracts import SOURCE_SYSTEM, as_bronze_rows
 from tierforge.plans.defaults import BUSINESS_DAY, RUN_TIME
 from tierforge.plans.gold.facts import order_facts
 from tierforge.plans.gold.sales import refresh_sales
 from tierforge.plans.inputs import Inputs
 from tierforge.plans.medallion.backfill import first_unfinished_day
 from tierforge.plans.orders import TRACKED, valid_per_day
-from tierforge.plans.warehouse import Warehouse
+from tierforge.plans.warehouse import Warehouse, loaded_on
 from tierforge.quality import checks
 from tierforge.quality.gates import Verdict, judge, settle
 from tierforge.quality.loads import baseline_rows
@@ -53,8 +53,8 @@ def run_day(
 ) -> DailyReport:
     """Process ``day`` after it has ended. ``runs`` is the run log that gives the gates' baselines.
 
-    A failed gate leaves its own layer and the later ones as they were. Bronze and silver note the
-    day that they have finished and gold is upserted, so a rerun continues where a run stopped.
+    A failed gate leaves silver and gold as they were. The extract lands only once, silver notes
+    the day that it has finished and gold is upserted, so a rerun continues where a run stopped.
     """
     if now.date() <= day:
         raise ValueError(f"{day} has not ended at {now}.")
@@ -70,10 +70,10 @@ def run_day(
     if not silver_gate.passed:
         return DailyReport(day, bronze_rows, silver_rows, stopped_by=silver_gate)
 
-    facts = _facts_opened_on(warehouse, discounts, day)
-    gold_rows = warehouse.keyed("gold.fact_orders").patch(facts).written().count()
+    opened = current(warehouse.table("silver.orders").read()).where(F.col(MERGED_ON) == day)
+    warehouse.keyed("gold.fact_orders").patch(order_facts(opened, discounts))
     refresh_sales(warehouse)
-    return DailyReport(day, bronze_rows, silver_rows, gold_rows)
+    return DailyReport(day, bronze_rows, silver_rows, gold_rows=opened.count())
 
 
 def daily_orders_medallion(
@@ -81,7 +81,7 @@ def daily_orders_medallion(
 ) -> DataFrame:
     """The facts that the nightly job writes for ``day``; none if a gate stops it."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
-    warehouse.table("bronze.orders_raw").adopt(inputs.path("bronze_orders"))
+    warehouse.append_only("bronze.orders_raw").append(loaded_on(inputs["bronze_orders"], day))
     warehouse.table("silver.orders").adopt(inputs.path("silver_orders"))
     source, discounts = inputs["source_orders"], inputs["dim_discounts"]
     log.info("%s", run_day(warehouse, source, discounts, inputs["load_audit"], day, now))
@@ -90,13 +90,15 @@ def daily_orders_medallion(
 
 def _land_extract(warehouse: Warehouse, source: DataFrame, day: date, now: datetime) -> DataFrame:
     """All bronze rows of ``day``. The extract is loaded last, so its rows win over the others."""
-    bronze = warehouse.table("bronze.orders_raw")
-    extracted = bronze.note("extracted_days") or []
-    if day.isoformat() not in extracted:
-        extract = as_bronze_rows(source.where(F.col("order_date") == day), now)
-        dated = extract.withColumn("load_date", F.lit(day))
-        bronze.append(dated, extracted_days=[*extracted, day.isoformat()])
-    return bronze.read().where(F.col("load_date") == day)
+    bronze = warehouse.append_only("bronze.orders_raw")
+    delivery = f"{SOURCE_SYSTEM}/daily/{day}"
+    extract = as_bronze_rows(source.where(F.col("order_date") == day), now).withColumns(
+        {"source_file": F.lit(delivery), "load_date": F.lit(day)}
+    )
+    landed = loaded_on(bronze.read_or_empty(extract), day)
+    if landed.where(F.col("source_file") == delivery).isEmpty():
+        bronze.append(extract)
+    return loaded_on(bronze.read(), day)
 
 
 def _merge_batch(
@@ -110,11 +112,6 @@ def _merge_batch(
     return settle(draft, gate, warehouse.audit, now, merged_through=day.isoformat())
 
 
-def _facts_opened_on(warehouse: Warehouse, discounts: DataFrame, day: date) -> DataFrame:
-    orders = current(warehouse.table("silver.orders").read())
-    return order_facts(orders.where(F.col(MERGED_ON) == day), discounts)
-
-
 def _volume_gate(rows: DataFrame, table_name: str, runs: DataFrame, day: date) -> Verdict:
     check = checks.volume(baseline_rows(runs, table_name, day), VOLUME_SHARES[table_name])
     return judge(rows, [check], table_name, day)

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from tierforge.operators import scd2
 from tierforge.operators.cleansing import split_valid
-from tierforge.operators.dedup import keep_latest
 from tierforge.operators.incremental import above_mark, high_water_mark, in_interval
 from tierforge.operators.joins import with_complete_key
-from tierforge.operators.merges import stage_scd2
+from tierforge.operators.merges import refresh_derived, stage_latest, stage_scd2
 from tierforge.plans.defaults import FIRST_OPEN_DAY, HISTORY_START, RUN_TIME, SECOND_WEEK
 from tierforge.plans.inputs import Inputs
 from tierforge.plans.orders import (
@@ -94,10 +93,13 @@ def apply_by_change_time(warehouse: Warehouse, bronze: DataFrame) -> DataFrame:
     states = with_complete_key(bronze, [*ORDER_KEY, "updated_at"]).select(
         *ORDER_KEY, *TRACKED, F.to_date("updated_at").alias("effective_date"), *change_order
     )
-    if days.exists():
-        states = states.unionByName(days.rows_of(states.select(*ORDER_KEY).distinct()))
-    daily = days.patch(keep_latest(states, [*ORDER_KEY, "effective_date"], change_order)).written()
-    return history.patch(scd2.build_history(daily.drop(*change_order), ORDER_KEY, TRACKED)).read()
+    stage_latest(days, states, [*ORDER_KEY, "effective_date"], change_order).publish()
+
+    def versions(daily: DataFrame) -> DataFrame:
+        return scd2.build_history(daily.drop(*change_order), ORDER_KEY, TRACKED)
+
+    refresh_derived(history, days, versions)
+    return history.read()
 
 
 def scd2_backdated_changes(

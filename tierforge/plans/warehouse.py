@@ -3,29 +3,25 @@
 from __future__ import annotations
 
 import re
+from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tierforge.quality.gates import AuditLog
+from tierforge.sources.catalog import read_table
 from tierforge.sources.formats import LOSSLESS_CSV, PARQUET
 from tierforge.sources.keyed_tables import KeyedTable
+from tierforge.sources.partitioned_tables import AppendOnlyTable, PartitionedTable, Partitioning
 from tierforge.sources.scratch import scratch_folder
-from tierforge.sources.tables import Partitioning, Table
+from tierforge.sources.storage import Storage, unique_label
+from tierforge.sources.tables import Table
 
 BY_LOAD_DATE = Partitioning("load_date", "CAST(loaded_at AS DATE)")
 BY_LOAD_YEAR = Partitioning("load_year", "year(loaded_at)")
 
-PARTITIONED_TABLES = {
-    "bronze.orders_raw": BY_LOAD_DATE,
-    "bronze.orders_archive": BY_LOAD_YEAR,
-    "bronze.orders_csv": BY_LOAD_DATE,
-    "bronze.orders_json": BY_LOAD_DATE,
-    "bronze.order_changes": BY_LOAD_DATE,
-    "bronze.customer_changes": BY_LOAD_DATE,
-    "gold.validated_orders": BY_LOAD_DATE,
-}
-
-KEYED_TABLES = {
+# The tables that are changed key by key, with their keys.
+TABLE_KEYS = {
     "silver.orders": ["order_id"],
     "silver.orders_latest": ["order_id"],
     "silver.order_replica": ["order_id"],
@@ -39,51 +35,71 @@ KEYED_TABLES = {
     "audit.hourly_load_metrics": ["hour_start", "source_system"],
 }
 
-# Tables in this namespace are flat files for other systems; all others are Parquet.
-EXPORTS = "export"
+
+def loaded_on(bronze: DataFrame, day: date) -> DataFrame:
+    """The bronze rows of one load date. Of a stored bronze table, only that partition is read."""
+    return BY_LOAD_DATE.apply(bronze).where(F.col("load_date") == day)
 
 
 class Warehouse:
-    """Tables named ``namespace.table`` below one root folder."""
+    """Catalog tables named ``layer.table``, with their files below one root folder.
+
+    Each layer is a namespace. A ``prefix`` on the namespaces, such as "dev_", lets several
+    warehouses share a catalog.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
         self.spark = spark
-        self.root = str(root).rstrip("/")
-        self._tables: dict[str, Table] = {}
+        self.storage = Storage(spark, root)
+        self.prefix = prefix
+        self._namespaces: set[str] = set()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
-        """An empty warehouse in the shared folder that lasts until the application ends."""
-        return cls(spark, scratch_folder(spark, "warehouse").path)
+        """An empty warehouse in the shared folder, whose files last until the application ends."""
+        return cls(spark, scratch_folder(spark), f"scratch_{unique_label()}_")
+
+    def catalog_name(self, name: str) -> str:
+        """What SQL calls a table or view of this warehouse. Creates its layer on first use."""
+        full_name = self.prefix + name
+        if not re.fullmatch(r"\w+\.\w+", full_name, re.ASCII):
+            raise ValueError(f"{full_name!r} is not of the form layer.table.")
+        namespace = full_name.partition(".")[0]
+        if namespace not in self._namespaces:
+            folder = self.storage.home(namespace)
+            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {folder!r}")
+            self._namespaces.add(namespace)
+        return full_name
+
+    def read(self, name: str) -> DataFrame:
+        """The rows of any table or view."""
+        return read_table(self.spark, self.catalog_name(name))
 
     def table(self, name: str) -> Table:
-        """A table by its name, whether or not it has been written yet."""
-        if name not in self._tables:
-            self._tables[name] = self._open(name)
-        return self._tables[name]
+        """A table that is replaced as a whole. In the export layer it is CSV for other systems."""
+        if name in TABLE_KEYS:
+            return self.keyed(name)
+        file_format = LOSSLESS_CSV if name.startswith("export.") else PARQUET
+        return Table(self.storage, self.catalog_name(name), file_format)
 
     def keyed(self, name: str) -> KeyedTable:
-        """One of the tables that are changed key by key."""
-        table = self.table(name)
-        if not isinstance(table, KeyedTable):
-            raise KeyError(f"{name} has no declared key.")
-        return table
+        """A table that is changed key by key."""
+        return KeyedTable(self.storage, self.catalog_name(name), TABLE_KEYS[name])
+
+    def append_only(self, name: str) -> AppendOnlyTable:
+        """A table that only grows. In bronze it is laid out by load date."""
+        by = BY_LOAD_DATE if name.startswith("bronze.") else None
+        return AppendOnlyTable(self.storage, self.catalog_name(name), by)
+
+    def partitioned(self, name: str, by: Partitioning = BY_LOAD_DATE) -> PartitionedTable:
+        """A table that is replaced partition by partition."""
+        return PartitionedTable(self.storage, self.catalog_name(name), by)
 
     @property
     def audit(self) -> AuditLog:
         """The log of check results and alerts."""
-        return AuditLog(self.table("audit.check_results"), self.table("audit.alerts"))
-
-    def stream_folder(self, stream: str, purpose: str) -> str:
-        """Where a stream keeps its checkpoint or a file sink."""
-        return f"{self.root}/streams/{stream}/{purpose}"
-
-    def _open(self, name: str) -> Table:
-        if not re.fullmatch(r"\w+\.\w+", name):
-            raise ValueError(f"{name!r} is not of the form namespace.table.")
-        namespace, table = name.split(".")
-        path = f"{self.root}/{namespace}/{table}"
-        if name in KEYED_TABLES:
-            return KeyedTable(self.spark, path, KEYED_TABLES[name])
-        file_format = LOSSLESS_CSV if namespace == EXPORTS else PARQUET
-        return Table(self.spark, path, PARTITIONED_TABLES.get(name), file_format)
+        return AuditLog(self.append_only("audit.check_results"), self.append_only("audit.alerts"))
+
+    def checkpoint(self, stream: str) -> str:
+        """Where a stream keeps its position and state."""
+        return self.storage.home(f"{self.prefix}checkpoints.{stream}")

@@ -1,6 +1,6 @@
 """Acting on check results: logging them, raising alerts, and holding back what failed."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, Row
 
 from tierforge.quality.checks import Check, run_checks
 from tierforge.sources.literals import literal_frame
-from tierforge.sources.tables import Draft, Table
+from tierforge.sources.partitioned_tables import AppendOnlyTable
+from tierforge.sources.tables import Draft
 
 _RESULT_SCHEMA = (
     "table_name string, business_day date, checked_at timestamp_ntz, check_name string, "
@@ -63,8 +64,8 @@ class QualityError(RuntimeError):
 class AuditLog:
     """The tables that keep every check result and every alert."""
 
-    results: Table
-    alerts: Table
+    results: AppendOnlyTable
+    alerts: AppendOnlyTable
 
     def record(self, verdicts: Sequence[Verdict], now: datetime) -> DataFrame:
         """Append all results and one critical alert per failed verdict. Returns the results."""
@@ -82,7 +83,7 @@ class AuditLog:
         ]
         if alerts:
             self.alerts.append(literal_frame(spark, alerts, _ALERT_SCHEMA).coalesce(1))
-        return logged.written()
+        return logged
 
 
 def judge(rows: DataFrame, checks: Sequence[Check], table_name: str, day: date) -> Verdict:
@@ -91,13 +92,22 @@ def judge(rows: DataFrame, checks: Sequence[Check], table_name: str, day: date)
 
 
 def judge_days(
-    rows: DataFrame, checks: Sequence[Check], table_name: str, day_column: str
+    rows: DataFrame,
+    checks: Sequence[Check],
+    table_name: str,
+    day_column: str,
+    expected: Collection[date] = (),
 ) -> dict[date, Verdict]:
-    """Run a suite on each day's rows separately, all days in one query."""
+    """Run a suite on each day's rows separately, all days in one query.
+
+    An ``expected`` day without rows is judged like an empty table.
+    """
     results: dict[date, list[Row]] = {}
     for row in run_checks(rows, checks, by=[day_column]).collect():
         result = row.asDict()
         results.setdefault(result.pop(day_column), []).append(Row(**result))
+    if absent := set(expected) - set(results):
+        results |= dict.fromkeys(absent, run_checks(rows.limit(0), checks).collect())
     return {day: Verdict(table_name, day, found) for day, found in sorted(results.items())}
 
 

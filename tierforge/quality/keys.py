@@ -65,3 +65,24 @@ def compare_totals(gold: DataFrame, source: DataFrame, by: Sequence[str], amount
     gap = (F.col("gold_amount") - F.col("source_amount")).cast(MONEY_GRAND_TOTAL)
     passed = (F.col("gold_count") == F.col("source_count")) & (gap == 0)
     return totals.withColumns({"amount_gap": gap, "passed": passed})
+
+
+def value_census(
+    rows: DataFrame, by: Sequence[str], column: str, allowed: Sequence[str]
+) -> DataFrame:
+    """Per group, the row_count and a ``verdict`` for each allowed value and each other one seen."""
+    value, count = F.col(column), F.col("row_count")
+    expected = [F.struct(F.lit(each).alias(column), F.lit(0).alias("copies")) for each in allowed]
+    verdict = (
+        F.when(value.isNull(), "unset")
+        .when(~value.isin(*allowed), "invalid")
+        .when(count == 0, "missing")
+        .otherwise("present")
+    )
+    return (
+        count_per_key(rows, [*by, column])
+        .select(*by, F.inline(F.array(F.struct(column, "copies"), *expected)))
+        .groupBy(*by, column)
+        .agg(F.sum("copies").alias("row_count"))
+        .withColumns({"verdict": verdict, "passed": verdict.isin("present", "unset")})
+    )

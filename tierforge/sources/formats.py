@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
@@ -12,23 +12,29 @@ from pyspark.sql.types import StructType
 class FileFormat:
     """A Spark file source together with options under which reading undoes writing."""
 
-    name: str
-    write_options: Mapping[str, str | bool] = field(default_factory=dict)
-    read_options: Mapping[str, str | bool] = field(default_factory=dict)
+    source: str
+    write_options: Mapping[str, str] = field(default_factory=dict)
+    read_options: Mapping[str, str] = field(default_factory=dict)
 
-    def writer(self, rows: DataFrame) -> DataFrameWriter:
-        """A writer of ``rows`` in this format."""
-        return rows.write.format(self.name).options(**self.write_options)
+    def write(self, rows: DataFrame, folder: str) -> None:
+        """Write ``rows`` to a folder that does not exist yet."""
+        rows.write.save(folder, self.source, **self.write_options)
 
-    def reader(self, spark: SparkSession, schema: StructType | str) -> DataFrameReader:
-        """A reader of this format with a declared schema."""
-        return spark.read.format(self.name).schema(schema).options(**self.read_options)
+    def read(self, spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+        """The files in a folder, with a declared schema."""
+        return spark.read.load(folder, self.source, schema, **self.read_options)
+
+    def register(
+        self, spark: SparkSession, name: str, folder: str, schema: StructType | None = None
+    ) -> None:
+        """Enter the files in a folder into the catalog as an external table."""
+        spark.catalog.createTable(name, folder, self.source, schema, **self.read_options)
 
 
 PARQUET = FileFormat("parquet")
 
 _CSV_DIALECT = {
-    "header": True,
+    "header": "true",
     "encoding": "UTF-8",
     "lineSep": "\n",
     "escape": '"',
@@ -43,12 +49,12 @@ LOSSLESS_CSV = FileFormat(
     "csv",
     write_options={
         **_CSV_DIALECT,
-        "ignoreLeadingWhiteSpace": False,
-        "ignoreTrailingWhiteSpace": False,
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
     },
     read_options={
         **_CSV_DIALECT,
-        "multiLine": True,
+        "multiLine": "true",
         "mode": "FAILFAST",
         "nullValue": uuid.uuid4().hex,
     },

@@ -1,75 +1,120 @@
-"""Upserts that cost as much as the change, not as much as the table.
+"""Upserts that write only the changed keys.
 
-A change is stored as a patch that holds the complete new rows of the keys it touches. Reading
-lays the patches over the base with one join. After enough patches, base and patches are rewritten
-together, so a table fed every fifteen minutes is rewritten about once a day.
+Parquet has no MERGE. The new rows of the changed keys are appended to a side table as a patch, and
+the view shows each key from its newest patch, or else from the base. Compaction folds the patches
+into the base, so a table that is fed every fifteen minutes is rewritten once a day.
 """
 
 from collections.abc import Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierforge.operators.joins import join_on_keys
-from tierforge.sources.tables import WRITE, Draft, Table, Version, conformed
+from tierforge.sources.catalog import fit_together, quoted
+from tierforge.sources.partitioned_tables import BATCH_ID, AppendOnlyTable, new_batch_id
+from tierforge.sources.storage import Storage
+from tierforge.sources.tables import Draft, Release, Table
 
-_CLEARS = "_clears_key"
+_PATCHED_ROWS = """
+WITH patch AS (SELECT * FROM {patches} WHERE batch_id IN ({batch_ids})),
+     newest AS (SELECT {keys}, max(batch_id) AS batch_id FROM patch GROUP BY {keys})
+SELECT {columns} FROM patch AS kept {only_newest} WHERE _cleared IS NULL
+"""
+_UNTOUCHED_ROWS = "SELECT {columns} FROM {base} AS kept LEFT ANTI JOIN newest ON {same_key}"
+
+
+@dataclass(frozen=True)
+class Changes:
+    """The keys that some patches touched, with their rows before and after."""
+
+    keys: DataFrame
+    old_rows: DataFrame
+    new_rows: DataFrame
 
 
 class KeyedTable(Table):
-    """A stored table in which all rows of a key are replaced together."""
+    """A table in which all rows of a key are replaced together."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_patches: int = 96):
-        super().__init__(spark, path)
+    def __init__(self, storage: Storage, name: str, keys: Sequence[str], max_patches: int = 96):
+        super().__init__(storage, name)
         self.keys = list(keys)
         self.max_patches = max_patches
 
-    def rows_of(self, keys: DataFrame, number: int | None = None) -> DataFrame:
-        """The stored rows whose key occurs in ``keys``."""
-        return join_on_keys(self.read(number), keys, self.keys, "left_semi")
+    def rows_of(self, keys: DataFrame) -> DataFrame:
+        """The published rows whose key occurs in ``keys``."""
+        return join_on_keys(self.read(), keys, self.keys, "left_semi")
 
     def stage_patch(self, rows: DataFrame, cleared: DataFrame | None = None) -> Draft:
         """Prepare ``rows`` to replace all stored rows of their keys.
 
         Keys in ``cleared`` lose their stored rows even if ``rows`` has none for them.
         """
-        version = self.version()
-        if not version.columns:
+        published = self.release()
+        if not published.base:
             return self.stage_replace(rows)
-        if len(version.patches) >= self.max_patches:
-            self.compact()
-            version = self.version()
-        version = version.widened(rows.schema)
-        if cleared is not None:
-            markers = cleared.select(*self.keys, F.lit(True).alias(_CLEARS))
-            rows = rows.unionByName(markers, allowMissingColumns=True)
-        home = self._write(conformed(rows, version.schema), version.number + 1)
-        patched = replace(version, patches=[*version.patches, home.name])
-        return Draft(self, patched, [home.name], home)
+        if len(published.patches) >= self.max_patches:
+            published = self.compact().release
+        markers = (rows.limit(0) if cleared is None else cleared).select(
+            *self.keys, F.lit(True).alias("_cleared")
+        )
+        patch = fit_together(self.spark, published.base, rows)
+        for other in (self.spark.table(published.base).limit(0), markers):
+            patch = patch.unionByName(other, allowMissingColumns=True)
+        batch_id = max([new_batch_id(), *(earlier + 1 for earlier in published.patches)])
+        self._patches(published.base).append(patch, batch_id)
+        patches = [*published.patches, batch_id]
+        release = replace(published, version=published.version + 1, patches=patches)
+        return Draft(self, published, release)
 
     def patch(self, rows: DataFrame, cleared: DataFrame | None = None, **notes) -> Draft:
         """Stage and publish a patch in one go."""
         return self.stage_patch(rows, cleared).publish(**notes)
 
-    def keys_changed_since(self, number: int) -> DataFrame | None:
-        """The keys patched after version ``number``, or None if more than patches happened."""
-        then, now = self.version(number), self.version()
-        shared = len(then.patches)
-        same_base = (then.adopted, then.folders) == (now.adopted, now.folders)
-        if not same_base or now.patches[:shared] != then.patches:
+    def compact(self) -> Draft:
+        """Fold the patches into the base, after which reading needs no join."""
+        return self.replace(self.read())
+
+    def changes_since(self, version: int) -> Changes | None:
+        """What was patched after ``version``; None if the whole table was replaced since."""
+        now = self.release()
+        shared = len(now.patches) - (now.version - version)
+        if not 0 <= shared <= len(now.patches):
             return None
-        return self.scan(now.patches[shared:], now.schema).select(*self.keys).distinct()
-
-    def assemble(self, version: Version) -> DataFrame:
-        """The base and the patches, keeping each key's rows from the last write that names it."""
-        base = super().assemble(version)
-        if not version.patches:
-            return base
-        patches = self.scan(version.patches, version.schema.add(_CLEARS, "boolean"))
-        patches = patches.withColumn(WRITE, F.substring_index(WRITE, "-", 1).cast("long"))
-        newest = patches.groupBy(*self.keys).agg(F.max(WRITE).alias(WRITE))
-        if len(version.patches) > 1:
-            patches = join_on_keys(patches, newest, [*self.keys, WRITE], "left_semi")
-        patched = patches.where(F.col(_CLEARS).isNull()).select(*base.columns)
-        return join_on_keys(base, newest, self.keys, "left_anti").unionByName(patched)
+        before = self.rows_in(replace(now, patches=now.patches[:shared]))
+        if not (later := now.patches[shared:]):
+            return Changes(before.select(*self.keys).limit(0), before.limit(0), before.limit(0))
+        patched = self._patches(now.base).read().where(F.col(BATCH_ID).isin(later))
+        keys = patched.select(*self.keys).distinct()
+        after = self.spark.sql(self._filled_in(_PATCHED_ROWS, now.base, later))
+        return Changes(keys, join_on_keys(before, keys, self.keys, "left_semi"), after)
+
+    def query(self, release: Release) -> str:
+        """The SQL for the base with the release's patches laid over it."""
+        if not release.patches:
+            return super().query(release)
+        both = f"{_PATCHED_ROWS}UNION ALL {_UNTOUCHED_ROWS}"
+        return self._filled_in(both, release.base, release.patches)
+
+    def retire(self, base: str) -> None:
+        """Drop a base table together with its patches."""
+        self._patches(base).drop()
+        super().retire(base)
+
+    def _patches(self, base: str) -> AppendOnlyTable:
+        return AppendOnlyTable(self.storage, f"{base}_patches", by=None)
+
+    def _filled_in(self, query: str, base: str, batch_ids: Sequence[int]) -> str:
+        keys = [quoted(key) for key in self.keys]
+        same_key = " AND ".join(f"kept.{key} <=> newest.{key}" for key in keys)
+        only_newest = f"LEFT SEMI JOIN newest ON {same_key} AND kept.batch_id = newest.batch_id"
+        return query.format(
+            base=base,
+            patches=self._patches(base).name,
+            batch_ids=", ".join(map(str, batch_ids)),
+            columns=", ".join(map(quoted, self.spark.table(base).columns)),
+            keys=", ".join(keys),
+            same_key=same_key,
+            only_newest=only_newest if len(batch_ids) > 1 else "",
+        )

@@ -6,9 +6,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierforge.sources.folders import OwnFolder
+from tierforge.sources.storage import Storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SCRATCH = "tierforge_scratch"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -21,11 +22,9 @@ def shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
+def scratch_folder(spark: SparkSession) -> str:
     """A new shared folder that lasts until the application ends."""
-    folder = OwnFolder(spark, shared_folder(spark), f"tierforge-{label}")
-    folder.remove_at_exit()
-    return folder
+    return Storage(spark, shared_folder(spark)).new_folder(_SCRATCH, temporary=True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -34,19 +33,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     Besides cutting the lineage, this gives the rows a measured size, so that Spark broadcasts
     them in later joins if, and only if, they are small.
     """
-    return _stored_in(scratch_folder(rows.sparkSession, "rows"), rows)
+    return _stored_in(scratch_folder(rows.sparkSession), rows)
 
 
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`materialize`, but frees the space on leaving, as long-running jobs must."""
-    folder = scratch_folder(rows.sparkSession, "rows")
+    storage = Storage(rows.sparkSession, shared_folder(rows.sparkSession))
+    folder = storage.new_folder(_SCRATCH)
     try:
         yield _stored_in(folder, rows)
     finally:
-        folder.remove()
+        storage.give_up(folder)
 
 
-def _stored_in(folder: OwnFolder, rows: DataFrame) -> DataFrame:
-    rows.write.mode("append").parquet(folder.path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+def _stored_in(folder: str, rows: DataFrame) -> DataFrame:
+    rows.write.mode("append").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

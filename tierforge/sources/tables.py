@@ -1,75 +1,41 @@
-"""Tables of plain files that change all at once.
+"""Tables that are written, checked and only then published.
 
-Parquet has no transactions, so no write touches files that readers use. It goes to a new folder,
-and a small numbered pointer file then names the folders that make up the table. Until that file
-exists, readers see the previous version; this is what lets a job be checked before it is
-published, and be stopped at any moment. A job's progress is noted in the same pointer, so data
-and progress cannot disagree. Each table expects one writer at a time.
+A Parquet table cannot be overwritten safely while it is read. So readers use a view: new content
+goes into a table of its own, and one ALTER VIEW switches over. A job that stops or fails its checks
+before that leaves the previous content readable. The view's text also carries the job's progress in
+a comment, so data and progress change in the same statement. A table expects one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-from bisect import bisect_left
-from collections.abc import Callable, Sequence
+import re
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import DataFrame
 
-from tierforge.sources.folders import Folder, OwnFolder
+from tierforge.sources.catalog import describe, publish_view
 from tierforge.sources.formats import PARQUET, FileFormat
-from tierforge.sources.literals import literal_frame
-
-# Write folders are named like partitions, so that Spark reads many of them in one scan.
-WRITE = "_write"
-
-
-class ConcurrentWriteError(RuntimeError):
-    """The table got a new version while a draft was being prepared."""
+from tierforge.sources.storage import Storage, unique_label
 
 
 @dataclass(frozen=True)
-class Partitioning:
-    """A partition column, and the SQL expression that derives it for rows that lack it."""
-
-    column: str
-    expression: str
+class Release:
+    """What a view shows: a base table, the patches laid over it, and the jobs' notes.
 
-    def apply(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with the partition column."""
-        if self.column in rows.columns:
-            return rows
-        return rows.withColumn(self.column, F.expr(self.expression))
+    The ``previous`` base is kept, so that queries which began before the switch can finish.
+    """
 
-
-@dataclass(frozen=True)
-class Version:
-    """The content of one pointer file. Number 0 stands for a table that was never written."""
-
-    number: int = 0
-    columns: Sequence[dict] = ()
-    adopted: str | None = None
-    folders: Sequence[str] = ()
-    patches: Sequence[str] = ()
+    version: int = 0
+    base: str | None = None
+    previous: str | None = None
+    patches: Sequence[int] = ()
     notes: dict = field(default_factory=dict)
 
-    @property
-    def schema(self) -> StructType:
-        """The table's columns in this version."""
-        return StructType([StructField.fromJson(column) for column in self.columns])
-
-    def widened(self, schema: StructType) -> Version:
-        """This version with any columns of ``schema`` that it lacks; older rows read as null."""
-        known = set(self.schema.names)
-        added = [column.jsonValue() for column in schema.toNullable() if column.name not in known]
-        return replace(self, columns=[*self.columns, *added])
-
-    def emptied(self) -> Version:
-        """This version without rows or columns."""
-        return Version(self.number, notes=self.notes)
+    def followed_by(self, base: str) -> Release:
+        """The next release, which shows ``base`` alone."""
+        return Release(self.version + 1, base, self.base, notes=self.notes)
 
 
 @dataclass(frozen=True)
@@ -77,226 +43,102 @@ class Draft:
     """A finished write that readers cannot see yet."""
 
     table: Table
-    version: Version
-    folders: Sequence[str]
-    home: OwnFolder
+    follows: Release
+    release: Release
 
     def read(self) -> DataFrame:
-        """The whole table as it would be after publishing."""
-        return self.table.assemble(self.version)
-
-    def written(self) -> DataFrame:
-        """Only the rows of this write."""
-        schema = self.version.schema
-        return self.table.scan(self.folders, schema).select(*schema.names)
+        """The whole table as it is once this draft is published."""
+        return self.table.rows_in(self.release)
 
     def publish(self, **notes) -> Draft:
         """Make the draft the table's content, recording ``notes`` in the same step."""
-        self.table.point_to(replace(self.version, notes={**self.version.notes, **notes}))
+        release = replace(self.release, notes={**self.release.notes, **notes})
+        query = f"SELECT -- {json.dumps(asdict(release))}\n* FROM ({self.table.query(release)})"
+        publish_view(self.table.spark, self.table.name, query)
+        if self.follows.previous not in (None, release.previous):
+            self.table.retire(self.follows.previous)
         return self
 
     def discard(self) -> None:
-        """Give the draft up and free its files."""
-        self.home.remove()
+        """Give an unpublished draft up."""
+        if self.release.base != self.follows.base:
+            self.table.retire(self.release.base)
 
 
 class Table:
-    """A stored table that is appended to, replaced, or replaced partition by partition."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        partitioning: Partitioning | None = None,
-        file_format: FileFormat = PARQUET,
-    ):
-        self.spark = spark
-        self.partitioning = partitioning
-        self.file_format = file_format
-        self._root = Folder(spark, path)
-        self._own_writes: dict[str, OwnFolder] = {}
+    """A table whose content is replaced all at once."""
 
-    @property
-    def path(self) -> str:
-        """The folder that holds the table's pointers and writes."""
-        return self._root.path
-
-    def version(self, number: int | None = None) -> Version:
-        """The published version, or an earlier one by its number."""
-        number = self._newest_number() if number is None else number
-        if number == 0:
-            return Version()
-        return Version(**json.loads(self._root.read_text(_pointer_name(number))))
+    def __init__(self, storage: Storage, name: str, file_format: FileFormat = PARQUET):
+        self.spark = storage.spark
+        self.storage = storage
+        self.name = name
+        self.file_format = file_format
 
     def exists(self) -> bool:
-        """Whether the table has been written and not dropped since."""
-        return bool(self.version().columns)
+        """Whether any content has been published."""
+        return self.spark.catalog.tableExists(self.name)
+
+    def release(self) -> Release:
+        """What readers see now; version 0 before the first write."""
+        if not self.exists():
+            return Release()
+        comment = re.match(r"SELECT -- (.*)", describe(self.spark, self.name).get("view_text", ""))
+        if not comment:
+            raise ValueError(f"{self.name} exists, but is not a table that is replaced as a whole.")
+        return Release(**json.loads(comment[1]))
 
     def note(self, name: str):
         """What a job last noted under ``name`` when it published, or None."""
-        return self.version().notes.get(name)
+        return self.release().notes.get(name)
 
-    def read(self, number: int | None = None) -> DataFrame:
-        """The published rows, or those of an earlier version."""
-        version = self.version(number)
-        if not version.columns:
-            raise FileNotFoundError(f"There is no table at {self.path}.")
-        return self.assemble(version)
+    def folder(self) -> str:
+        """Where the published files lie, for readers that do not use the catalog."""
+        return describe(self.spark, self.release().base)["location"]
+
+    def read(self) -> DataFrame:
+        """The published rows."""
+        return self.spark.table(self.name)
 
     def read_or_empty(self, like: DataFrame) -> DataFrame:
         """The published rows; before the first write, no rows with the columns of ``like``."""
         return self.read() if self.exists() else like.limit(0)
 
-    def adopt(self, path: str) -> Table:
+    def adopt(self, path: str) -> None:
         """Take an existing Parquet dataset as the content. It is read in place, never changed."""
-        schema = self._with_partition(self.spark.read.parquet(path)).schema
-        self.point_to(replace(self.version().emptied().widened(schema), adopted=path))
-        return self
+        published, base = self.release(), f"{self.name}_{unique_label()}"
+        PARQUET.register(self.spark, base, path)
+        Draft(self, published, replace(published.followed_by(base), notes={})).publish()
 
     def stage_replace(self, rows: DataFrame) -> Draft:
-        """Prepare ``rows`` as the table's new content and schema."""
-        return self._stage(rows, self.version().emptied())
+        """Prepare ``rows``, which may be derived from this table, as its new content and schema."""
+        published, base = self.release(), f"{self.name}_{unique_label()}"
+        folder = self.storage.new_folder(self.name)
+        self.file_format.write(rows, folder)
+        self.file_format.register(self.spark, base, folder, rows.schema.toNullable())
+        return Draft(self, published, published.followed_by(base))
 
     def replace(self, rows: DataFrame, **notes) -> Draft:
-        """Replace the table's content and schema."""
+        """Stage and publish new content in one go."""
         return self.stage_replace(rows).publish(**notes)
 
-    def append(self, rows: DataFrame, **notes) -> Draft:
-        """Add ``rows``, all of them or none."""
-        return self._stage(rows, self.version()).publish(**notes)
-
-    def replace_partitions(self, rows: DataFrame, **notes) -> Draft:
-        """Replace the partitions that ``rows`` fall into and leave all others untouched."""
-        draft = self._stage(rows, self._partitioned_version())
-        renewed = {_partition_value(folder) for folder in draft.folders}
-        kept = [name for name in draft.version.folders if _partition_value(name) not in renewed]
-        version = replace(draft.version, folders=[*kept, *draft.folders])
-        return replace(draft, version=version).publish(**notes)
-
-    def drop_partitions(self, is_unwanted: Callable[[str], bool]) -> list[str]:
-        """Drop partitions, judged by their value as text, without reading a row. Returns them."""
-        version = self._partitioned_version()
-        unwanted = set(filter(is_unwanted, map(_partition_value, version.folders)))
-        if unwanted:
-            kept = [name for name in version.folders if _partition_value(name) not in unwanted]
-            self.point_to(replace(version, folders=kept))
-        return sorted(unwanted)
-
-    def compact(self) -> None:
-        """Rewrite the content as a single write, merging the small files of many."""
-        self.replace(self.read())
-
-    def restore(self, number: int) -> None:
-        """Publish an earlier version again, with its progress notes. No row is copied."""
-        self.point_to(replace(self.version(number), number=self._newest_number()))
-
-    def drop(self) -> list[str]:
-        """Withdraw the table, then :meth:`reclaim` its storage."""
-        self.point_to(Version(self._newest_number()))
-        return self.reclaim()
-
-    def reclaim(self) -> list[str]:
-        """Free storage that the published version does not use, giving up earlier versions.
-
-        Only folders that this object wrote are removed. The paths of unused folders from other
-        runs are returned, for whoever manages the storage to expire.
-        """
-        version = self.version()
-        used = {*version.folders, *version.patches}
-        left_behind = []
-        for write in self._root.names(f"{WRITE}="):
-            folders = set(self._data_folders(write))
-            if write not in self._own_writes:
-                left_behind += [f"{self.path}/{folder}" for folder in folders - used]
-            elif kept := folders & used:
-                self._own_writes[write].keep_only({name.partition("/")[2] for name in kept})
-            else:
-                self._own_writes.pop(write).remove()
-        return sorted(left_behind)
-
-    def assemble(self, version: Version) -> DataFrame:
-        """The rows that ``version`` names."""
-        schema = version.schema
-        parts = [self.scan(version.folders, schema)]
-        if version.adopted:
-            parts.append(self._with_partition(self.spark.read.parquet(version.adopted)))
-        rows = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
-        return rows.select(*schema.names)
-
-    def scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        """The rows in some of the table's folders, each with the name of its write."""
-        schema = StructType([*schema, StructField(WRITE, StringType())])
-        if not folders:
-            return literal_frame(self.spark, [], schema)
-        reader = self.file_format.reader(self.spark, schema).option("basePath", self.path)
-        return reader.load([f"{self.path}/{folder}" for folder in folders])
-
-    def point_to(self, version: Version) -> None:
-        """Publish ``version`` as the successor of the version whose number it carries."""
-        successor = replace(version, number=version.number + 1)
-        try:
-            self._root.create_text(_pointer_name(successor.number), json.dumps(asdict(successor)))
-        except FileExistsError as error:
-            raise ConcurrentWriteError(f"{self.path} changed during this write.") from error
-
-    def _stage(self, rows: DataFrame, onto: Version) -> Draft:
-        rows = self._with_partition(rows)
-        version = onto.widened(rows.schema)
-        home = self._write(conformed(rows, version.schema), version.number + 1)
-        folders = self._data_folders(home.name)
-        return Draft(self, replace(version, folders=[*version.folders, *folders]), folders, home)
-
-    def _write(self, rows: DataFrame, number: int) -> OwnFolder:
-        home = OwnFolder(self.spark, self.path, f"{WRITE}={number}")
-        self._own_writes[home.name] = home
-        partition = [self.partitioning.column] if self.partitioning else []
-        if partition:
-            # Gathers each partition into few files, while a large one is split across tasks.
-            rows = rows.hint("rebalance", *partition)
-        self.file_format.writer(rows).mode("append").partitionBy(*partition).save(home.path)
-        return home
-
-    def _data_folders(self, write: str) -> list[str]:
-        if not self.partitioning:
-            return [write]
-        names = Folder(self.spark, f"{self.path}/{write}").names(f"{self.partitioning.column}=")
-        return [f"{write}/{name}" for name in names]
-
-    def _partitioned_version(self) -> Version:
-        if not self.partitioning:
-            raise ValueError(f"{self.path} is not partitioned.")
-        if self.version().adopted:
-            self.compact()
-        return self.version()
-
-    def _with_partition(self, rows: DataFrame) -> DataFrame:
-        return self.partitioning.apply(rows) if self.partitioning else rows
-
-    def _newest_number(self) -> int:
-        # Numbers have no gaps, so a search finds the last without listing years of pointers.
-        def is_free(number: int) -> bool:
-            return not self._root.has(_pointer_name(number))
-
-        limit = 1
-        while not is_free(limit):
-            limit *= 2
-        return bisect_left(range(limit), True, lo=limit // 2 + 1, key=is_free) - 1
-
-
-def conformed(rows: DataFrame, schema: StructType) -> DataFrame:
-    """``rows`` with the types that ``schema`` gives their columns, so that all writes agree."""
-    types = dict(rows.dtypes)
-    casts = {
-        column.name: F.col(column.name).cast(column.dataType)
-        for column in schema
-        if column.name in types and types[column.name] != column.dataType.simpleString()
-    }
-    return rows.withColumns(casts) if casts else rows
-
-
-def _pointer_name(number: int) -> str:
-    return f"_versions/{number:010d}.json"
-
-
-def _partition_value(folder: str) -> str:
-    return folder.rpartition("=")[2]
+    def drop(self) -> None:
+        """Withdraw the table from the catalog and give up its folders."""
+        release = self.release()
+        self.spark.sql(f"DROP VIEW IF EXISTS {self.name}")
+        for base in filter(None, (release.base, release.previous)):
+            self.retire(base)
+
+    def query(self, release: Release) -> str:
+        """The SQL for the rows of a release."""
+        return f"SELECT * FROM {release.base}"
+
+    def rows_in(self, release: Release) -> DataFrame:
+        """The rows of a release."""
+        return self.spark.sql(self.query(release))
+
+    def retire(self, base: str) -> None:
+        """Drop a base table that no release needs. An adopted dataset stays its owner's."""
+        folder = describe(self.spark, base)["location"]
+        self.spark.sql(f"DROP TABLE {base}")
+        if folder.startswith(f"{self.storage.home(self.name)}/"):
+            self.storage.give_up(folder)
