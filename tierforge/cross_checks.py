@@ -1,30 +1,24 @@
-"""The independent SQL statement of each query, for testing it against DuckDB.
+"""The independent SQL statement of a query, for testing it against DuckDB.
 
 A query's statement is the .sql file of the same name beside its module. In a statement,
-``${name}`` stands for the subquery in the file name.sql.
+``${name}`` stands for the subquery in the library's file name.sql.
 """
 
+import inspect
 import re
 from collections.abc import Callable
-from functools import cache
 from pathlib import Path
 
 
-@cache
-def _statement_files() -> dict[str, Path]:
-    return {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
+def statement_of(query: Callable) -> str | None:
+    """The complete statement of a query function; None if SQL cannot state its result."""
+    path = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
+    return _expanded(path) if path.exists() else None
 
 
-def expand(statement: str) -> str:
-    """``statement`` with the subqueries that it names written out."""
-    return re.sub(r"\$\{(\w+)\}", lambda match: f"(\n{statement_named(match[1])})", statement)
+def _expanded(path: Path) -> str:
+    def subquery(reference: re.Match) -> str:
+        (found,) = Path(__file__).parent.rglob(f"{reference[1]}.sql")
+        return f"(\n{_expanded(found)})"
 
-
-def statement_named(name: str) -> str:
-    """The complete statement in name.sql."""
-    return expand(_statement_files()[name].read_text(encoding="utf-8"))
-
-
-def statement_of(query: Callable) -> str:
-    """The complete statement of a query function."""
-    return statement_named(query.__name__)
+    return re.sub(r"\$\{(\w+)\}", subquery, path.read_text(encoding="utf-8"))
