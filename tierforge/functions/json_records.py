@@ -1,9 +1,11 @@
 """Fields of JSON records, where one unfit value never spoils the others.
 
-Records are parsed with every declared field as a VARIANT. That keeps what a typed parse loses:
-whether a key was absent or null, and whether a number was quoted.
+A field that may hold anything is parsed as a VARIANT and converted afterwards. That keeps what a
+typed parse loses: whether a key was absent or null, and whether a value was quoted.
 """
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -19,25 +21,45 @@ from pyspark.sql.types import (
 
 from tierforge.functions.text_values import NUMBER, typed
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END = "_end_of_record"
+_FAULTY = "_corrupt_record"
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": _FAULTY,
+}
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
 _STRING_MARK = "s"
 
 
+def variant_fields(names: Iterable[str]) -> StructType:
+    """A schema whose fields take any JSON value, for :func:`json_value` to convert."""
+    return StructType([StructField(name, VariantType()) for name in names])
+
+
 def json_object(text: Column, schema: StructType) -> Column:
-    """The fields of ``schema`` as variants; null unless ``text`` is one complete JSON object."""
-    fields = _as_variants(schema).add(_END, BooleanType())
-    parsed = F.from_json(_with_end_marker(text), ArrayType(fields), _STRICT)
-    is_complete = (F.array_size(parsed) == 2) & F.get(parsed, 1)[_END]
-    return F.when(is_complete, F.get(parsed, 0))
+    """``text`` parsed with ``schema``; null unless it is one complete JSON object."""
+    marked = _with_end_marker(text)
+    fields = ArrayType(StructType([*schema, StructField(_END, BooleanType())]))
+    wrapper = StructType().add("values", fields).add(_FAULTY, "string")
+
+    def record(parsed: Column) -> Column:
+        # Spark reads on after a fault in a declared field, be it an unfit value or broken syntax.
+        # Only a second pass without declared fields, needed for few records, tells them apart.
+        plain = F.from_json(marked, f"array<struct<{_END}:boolean>>", _STRICT)
+        is_valid = parsed[_FAULTY].isNull() | F.get(plain, 1)[_END]
+        is_complete = (F.array_size(parsed["values"]) == 2) & F.get(parsed["values"], 1)[_END]
+        return F.when(is_complete & is_valid, F.get(parsed["values"], 0))
+
+    wrapped = F.concat(F.lit('{"values":'), marked, F.lit("}"))
+    return _once(F.from_json(wrapped, wrapper, _STRICT), record)
 
 
 def json_value(value: Column, data_type: DataType) -> Column:
-    """A parsed field as ``data_type``, or null if it does not fit. Numbers may be quoted."""
-    text = json_string(value)
+    """A variant as ``data_type``, or null if it does not fit. Numbers may be quoted."""
+    text = _of_kind(value, "STRING")
     if isinstance(data_type, IntegralType):
-        return F.coalesce(json_integer(value).try_cast(data_type), typed(text, data_type))
+        return F.coalesce(_of_kind(value, "BIGINT").try_cast(data_type), typed(text, data_type))
     if isinstance(data_type, FractionalType):
         kind = F.schema_of_variant(value)
         is_number = kind.startswith("DECIMAL") | kind.isin("BIGINT", "DOUBLE") | text.rlike(NUMBER)
@@ -47,18 +69,8 @@ def json_value(value: Column, data_type: DataType) -> Column:
     return typed(text, data_type)
 
 
-def json_integer(value: Column) -> Column:
-    """A parsed field that is a bare 64-bit integer, otherwise null."""
-    return _of_kind(value, "BIGINT")
-
-
-def json_string(value: Column) -> Column:
-    """A parsed field that is a JSON string, unescaped, otherwise null."""
-    return _of_kind(value, "STRING")
-
-
 def is_unfit(value: Column, data_type: DataType) -> Column:
-    """Whether a parsed field holds something that cannot be read as ``data_type``."""
+    """Whether a variant holds something that cannot be read as ``data_type``."""
     return value.isNotNull() & ~F.is_variant_null(value) & json_value(value, data_type).isNull()
 
 
@@ -70,7 +82,12 @@ def json_field_types(text: Column) -> Column:
     # Read as text, "1" and 1 look the same, so every string first gets a leading mark.
     marked = F.regexp_replace(text, _STRING_LITERAL, f'"{_STRING_MARK}$1"')
     parsed = F.from_json(_with_end_marker(marked), "array<map<string,string>>", _STRICT)
-    return F.transform(F.array(parsed), _field_types)[0]
+    return _once(parsed, _field_types)
+
+
+def _once(costly: Column, use: Callable[[Column], Column]) -> Column:
+    # Spark would evaluate the expression again at every mention. A lambda's argument is a value.
+    return F.transform(F.array(costly), use)[0]
 
 
 def _field_types(parsed: Column) -> Column:
@@ -103,9 +120,3 @@ def _with_end_marker(text: Column) -> Column:
 
 def _of_kind(value: Column, kind: str) -> Column:
     return F.when(F.schema_of_variant(value) == kind, F.try_variant_get(value, "$", kind))
-
-
-def _as_variants(data_type: DataType) -> DataType:
-    if not isinstance(data_type, StructType):
-        return VariantType()
-    return StructType([StructField(each.name, _as_variants(each.dataType)) for each in data_type])

@@ -10,13 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tierforge.functions.json_records import json_integer, json_object, json_string, json_value
+from tierforge.functions.json_records import json_object, json_value, variant_fields
 from tierforge.functions.logic import is_true
 from tierforge.functions.times import date_of_epoch_millis, epoch_millis
 from tierforge.operators import scd2
 from tierforge.operators.dedup import keep_latest
 from tierforge.operators.joins import join_on_keys
-from tierforge.operators.records import spread, with_parsed
+from tierforge.operators.records import with_parsed
 
 CREATE, UPDATE, DELETE = "c", "u", "d"
 ROUTES = {CREATE: "create", UPDATE: "update", DELETE: "delete"}
@@ -35,8 +35,9 @@ class Envelope:
 
     @property
     def schema(self) -> StructType:
-        """The declared schema of a whole message."""
-        images = StructType().add("before", self.image).add("after", self.image)
+        """What a message is parsed with. Spark reads only bare integers into a long."""
+        image = variant_fields(self.fields).add(self.key, "long")
+        images = StructType().add("before", image).add("after", image)
         return images.add("op", "string").add("ts_ms", "long")
 
     @property
@@ -52,15 +53,13 @@ def parse_messages(messages: DataFrame, envelope: Envelope) -> DataFrame:
     is in ``before``. Any other field that cannot be read is null.
     """
     message = F.col("_message")
-    op, ts_ms = json_string(message.op), json_integer(message.ts_ms)
-    key = F.when(op == DELETE, message.before[envelope.key]).otherwise(message.after[envelope.key])
-    parsed = with_parsed(
-        spread(messages), "_message", json_object(F.col("payload"), envelope.schema)
-    ).select(
+    image = F.when(message.op == DELETE, message.before).otherwise(message.after)
+    parsed = with_parsed(messages, "_message", json_object(F.col("payload"), envelope.schema))
+    parsed = parsed.select(
         *messages.columns,
-        json_integer(key).alias(envelope.key),
-        op.alias("op"),
-        ts_ms.alias("ts_ms"),
+        image[envelope.key].alias(envelope.key),
+        "_message.op",
+        "_message.ts_ms",
         _typed_image(message.before, envelope).alias("before"),
         _typed_image(message.after, envelope).alias("after"),
     )
@@ -135,8 +134,8 @@ def message_latencies(messages: DataFrame) -> DataFrame:
     """received_at and ``latency_ms`` of every message that has a change time, usable or not."""
     timed = StructType().add("ts_ms", "long")
     sent = json_object(F.col("payload"), timed).ts_ms
-    latency = F.try_subtract(epoch_millis(F.col("received_at")), json_integer(F.col("_sent")))
-    latencies = with_parsed(spread(messages), "_sent", sent).withColumn("latency_ms", latency)
+    latency = F.try_subtract(epoch_millis(F.col("received_at")), F.col("_sent"))
+    latencies = with_parsed(messages, "_sent", sent).withColumn("latency_ms", latency)
     return latencies.where(F.isnotnull("latency_ms")).select("received_at", "latency_ms")
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tierforge.functions.csv_lines import csv_fields, csv_text, csv_value
-from tierforge.functions.json_records import json_object, json_value
+from tierforge.functions.json_records import json_object, json_value, variant_fields
 
 
 def with_parsed(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
@@ -17,14 +17,6 @@ def with_parsed(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(parsed)))
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Share a scan with fewer splits than cores among all cores, ahead of heavy parsing."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or rows.rdd.getNumPartitions() >= cores:
-        return rows
-    return rows.repartition(cores)
-
-
 def split_csv_lines(lines: DataFrame, names: list[str]) -> DataFrame:
     """Add one text column per field of raw_line, skipping empty lines and headers.
 
@@ -52,5 +44,12 @@ def parse_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """
     line, record = F.col("raw_line"), F.col("_record")
     values = [json_value(record[each.name], each.dataType).alias(each.name) for each in schema]
-    parsed = with_parsed(lines.where(line != ""), "_record", json_object(line, schema))
+    fields = json_object(line, variant_fields(schema.names))
+    parsed = with_parsed(lines.where(line != ""), "_record", fields)
     return parsed.select(*lines.columns, *values, record.isNull().alias("malformed"))
+
+
+def with_raw_json(rows: DataFrame) -> DataFrame:
+    """Add raw_json, the whole row with its nulls, for sources that deliver no text to keep."""
+    record = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+    return rows.withColumn("raw_json", record)

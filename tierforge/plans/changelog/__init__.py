@@ -1 +1 @@
-"""Batch work on the order change log. Its continuous counterparts are in ``tierforge.streaming``."""
+"""Changes in batches, from a log or from snapshots. Streams are in ``tierforge.streaming``."""

@@ -4,7 +4,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-_ORDER = "order_id long, customer_id long, order_date date, order_amount decimal(10,2), status string"
+_ORDER = (
+    "order_id long, customer_id long, order_date date, order_amount decimal(10,2), status string"
+)
 _CONTACT = "email string, address string, country string, segment string, pricing_id long"
 _VALIDITY = "effective_date date, end_date date, is_current boolean"
 
@@ -41,6 +43,9 @@ SCHEMAS = {
     ),
 }
 
+# Parsing these costs far more than shuffling them.
+_RAW_TEXT = ("landing_lines", "order_cdc_log")
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -55,7 +60,7 @@ class Inputs:
 
     def __getitem__(self, name: str) -> DataFrame:
         """A dataset with its declared schema."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        return self._shared_out(name, self._scan(name))
 
     def as_stored(self, name: str) -> DataFrame:
         """A dataset with the schema of its files, for when that schema is itself in question."""
@@ -64,4 +69,15 @@ class Inputs:
     def stream(self, name: str) -> DataFrame:
         """A dataset as a stream of its files."""
         # A file stream refuses the path of a single file, but accepts a pattern that matches it.
-        return self.spark.readStream.schema(SCHEMAS[name]).parquet(self.path(f"{{{name}}}"))
+        files = self.spark.readStream.schema(SCHEMAS[name]).parquet(self.path(f"{{{name}}}"))
+        return self._shared_out(name, files)
+
+    def _scan(self, name: str) -> DataFrame:
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+
+    def _shared_out(self, name: str, rows: DataFrame) -> DataFrame:
+        """Raw text that lies in fewer files than there are cores is spread over all of them."""
+        cores = self.spark.sparkContext.defaultParallelism
+        if name in _RAW_TEXT and len(self._scan(name).inputFiles()) < cores:
+            return rows.repartition(cores)
+        return rows

@@ -27,7 +27,7 @@ def first_unfinished_day(silver: Table, first_day: date) -> date:
     return next_day
 
 
-def backfill(
+def merge_days(
     warehouse: Warehouse,
     bronze: DataFrame,
     first_day: date,
@@ -62,5 +62,5 @@ def backfill_missed_days(
     """The order history once the days that silver lags behind bronze have been merged."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
     warehouse.table("silver.orders").adopt(inputs.path("silver_orders"))
-    history = backfill(warehouse, inputs["bronze_orders"], first_day, last_day, RUN_TIME)
+    history = merge_days(warehouse, inputs["bronze_orders"], first_day, last_day, RUN_TIME)
     return history.select(*ORDER_VERSION_COLUMNS)

@@ -47,7 +47,8 @@ def promote_loads(
         gates["gold"] = _gate(gold, "gold.validated_orders", suite, _passed_days(gates["silver"]))
 
         warehouse.audit.record([each for gate in gates.values() for each in gate.values()], now)
-        published = _passed(gold, gates["gold"])
+        # Deduplication has mixed the days. Gathering them again keeps their files few.
+        published = _passed(gold, gates["gold"]).hint("rebalance", "load_date")
         warehouse.partitioned("gold.validated_orders").replace_partitions(published)
     outcomes = [_outcome(day, gates) for day in gates["bronze"]]
     rows = literal_frame(warehouse.spark, outcomes, _OUTCOME_SCHEMA)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierforge.operators.history import current, integrity_faults
+from tierforge.plans.customers import CUSTOMER_KEY
 from tierforge.plans.fan_out import stacked
 from tierforge.plans.gold.sales import with_month
 from tierforge.plans.inputs import Inputs
@@ -62,6 +63,11 @@ def check_scd2_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity_faults(Inputs(spark, data_dir)["silver_orders"], ORDER_KEY)
 
 
+def check_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers whose history has the wrong number of current rows, bad ends or overlaps."""
+    return integrity_faults(Inputs(spark, data_dir)["silver_customers"], CUSTOMER_KEY)
+
+
 def check_aggregate_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month and customer, whether the warehouse's order count and sum equal the source's."""
     inputs = Inputs(spark, data_dir)

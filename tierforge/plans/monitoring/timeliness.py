@@ -9,7 +9,7 @@ from tierforge.operators.cdc import message_latencies
 from tierforge.plans.fan_out import stacked
 from tierforge.plans.inputs import Inputs
 from tierforge.plans.service_levels import LATENCY_LIMIT_MS, LATENCY_SHARE, MAX_STALENESS
-from tierforge.quality.timeliness import deadline_report, exact_percentile, freshness
+from tierforge.quality.timeliness import deadline_report, exact_percentile, freshness, schedule_gaps
 
 # The column that tells when each table was last written to.
 UPDATE_COLUMNS = {
@@ -38,6 +38,11 @@ def check_load_deadline(spark: SparkSession, data_dir: str) -> DataFrame:
     return deadline_report(Inputs(spark, data_dir)["load_audit"])
 
 
+def find_missed_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scheduled loads that never ran, which no check on logged runs can notice."""
+    return schedule_gaps(Inputs(spark, data_dir)["load_audit"])
+
+
 def check_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the exact 99th percentile of the time that change messages took to arrive."""
     latencies = message_latencies(Inputs(spark, data_dir)["order_cdc_log"])

@@ -41,6 +41,19 @@ def check_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def check_empty_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bronze files in which a whole column is null, as after a sender renamed or dropped it.
+
+    One such file hardly moves a table's overall completeness, so each is checked on its own.
+    """
+    suite = [checks.not_empty([column], name=column) for column in ORDER_COLUMNS]
+    bronze = Inputs(spark, data_dir)["bronze_orders"]
+    failed = checks.run_checks(bronze, suite, by=["source_file"]).where("NOT passed")
+    return failed.select(
+        "source_file", F.col("check_name").alias("column_name"), F.col("checked").alias("row_count")
+    )
+
+
 def check_accuracy(spark: SparkSession, data_dir: str, today: date = BUSINESS_DAY) -> DataFrame:
     """How many order amounts, order dates and discounts break their range rules."""
     inputs = Inputs(spark, data_dir)

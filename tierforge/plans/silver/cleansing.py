@@ -6,20 +6,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierforge.functions.times import local_to_utc
-from tierforge.operators.cleansing import split_valid
+from tierforge.operators.cleansing import conform_schema, split_valid
 from tierforge.operators.dedup import keep_latest
 from tierforge.operators.joins import lookup
+from tierforge.operators.records import split_csv_lines
+from tierforge.plans.bronze.files import lines_of
 from tierforge.plans.customers import CUSTOMER_KEY, priced_customers
 from tierforge.plans.defaults import BUSINESS_DAY
 from tierforge.plans.fan_out import replace_tables
 from tierforge.plans.inputs import Inputs
-from tierforge.plans.orders import LOAD_ORDER, ORDER_COLUMNS, STATUSES, order_faults
+from tierforge.plans.orders import LOAD_ORDER, ORDER_COLUMNS, ORDER_SCHEMA, STATUSES, order_faults
 from tierforge.plans.warehouse import Warehouse
 
 
+def conform_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered CSV records in silver's types, each with the columns whose cast failed.
+
+    This tells a value that the sender left out from one that it sent in an unreadable form. An
+    order without a status is taken to be pending.
+    """
+    lines = lines_of(Inputs(spark, data_dir)["landing_lines"], "csv")
+    records = split_csv_lines(lines, ORDER_COLUMNS).where("NOT malformed")
+    conformed = conform_schema(records, ORDER_SCHEMA, defaults={"status": F.lit("pending")})
+    return conformed.select("source_file", "line_no", *ORDER_COLUMNS, "failed_casts")
+
+
 def quarantine_invalid(warehouse: Warehouse, bronze: DataFrame) -> list[DataFrame]:
     """Store each bronze row either as valid or, with all its reasons, in quarantine."""
-    faults = {**order_faults(F.to_date("loaded_at")), "bad_status": ~F.col("status").isin(*STATUSES)}
+    faults = order_faults(F.to_date("loaded_at")) | {"bad_status": ~F.col("status").isin(*STATUSES)}
     valid, rejects = split_valid(bronze, faults)
     return replace_tables(
         warehouse, {"silver.valid_orders": valid, "quarantine.bronze_orders": rejects}

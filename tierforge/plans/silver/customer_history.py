@@ -1,4 +1,4 @@
-"""Jobs that maintain customer history, and ways to find changes in extracts without a timestamp."""
+"""Jobs that maintain customer history."""
 
 from datetime import date, datetime
 
@@ -6,14 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierforge.functions.times import timestamp
-from tierforge.operators.history import current
-from tierforge.operators.incremental import changes_between, changes_by_hash
 from tierforge.operators.merges import stage_scd1, stage_scd2
 from tierforge.operators.scd2 import VALIDITY_COLUMNS
 from tierforge.plans.customers import (
     CUSTOMER_CONTENT,
     CUSTOMER_KEY,
-    DOMAIN_NAMES,
     customer_extract,
     latest_customers,
 )
@@ -70,24 +67,3 @@ def customer_scd1_upsert(spark: SparkSession, data_dir: str, day: date = BUSINES
     warehouse.table("silver.customers").adopt(inputs.path("silver_customers"))
     history = correct_customers(warehouse, inputs["bronze_customers"], day, RUN_TIME)
     return history.select(*_VERSION_COLUMNS)
-
-
-def detect_changes_by_hash(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customers whose latest extracted content is new to silver or differs from it."""
-    inputs = Inputs(spark, data_dir)
-    source = latest_customers(inputs["bronze_customers"])
-    return changes_by_hash(source, current(inputs["silver_customers"]), CUSTOMER_KEY)
-
-
-def change_feed(
-    spark: SparkSession,
-    data_dir: str,
-    old_day: date = FIRST_OPEN_DAY,
-    new_day: date = BUSINESS_DAY,
-    now: datetime = RUN_TIME,
-) -> DataFrame:
-    """The inserts, updates and deletes between two full customer extracts, in source names."""
-    bronze = Inputs(spark, data_dir)["bronze_customers"]
-    old, new = customer_extract(bronze, old_day), customer_extract(bronze, new_day)
-    source_names = {domain: source for source, domain in DOMAIN_NAMES.items()}
-    return changes_between(old, new, CUSTOMER_KEY, now).withColumnsRenamed(source_names)

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StructType
 
 from tierforge.functions.csv_lines import csv_value
-from tierforge.functions.json_records import is_unfit, json_field_types, json_object
+from tierforge.functions.json_records import is_unfit, json_field_types, json_object, variant_fields
 from tierforge.operators.joins import lookup
-from tierforge.operators.records import split_csv_lines, spread, with_parsed
+from tierforge.operators.records import split_csv_lines, with_parsed
 from tierforge.sources.scratch import materialize
 
 # Tried in this order. A column that fits none of them is text.
@@ -40,8 +40,8 @@ def infer_csv_types(lines: DataFrame, header: list[str]) -> DataFrame:
 
 def json_conformance(lines: DataFrame, schema: StructType) -> DataFrame:
     """Per sender and declared column: how many records lack the key or hold an unfit value."""
-    record = F.col("record")
-    records = with_parsed(spread(lines), "record", json_object(F.col("raw_line"), schema))
+    record, fields = F.col("record"), variant_fields(schema.names)
+    records = with_parsed(lines, "record", json_object(F.col("raw_line"), fields))
     columns = [
         F.struct(
             F.lit(column.name).alias("column_name"),
@@ -62,7 +62,7 @@ def json_conformance(lines: DataFrame, schema: StructType) -> DataFrame:
 
 def json_drift(lines: DataFrame, declared: list[str]) -> DataFrame:
     """Per sender, each key and value type ever delivered: how often, when, and whether it is new."""
-    records = with_parsed(spread(lines), "fields", json_field_types(F.col("raw_line")))
+    records = with_parsed(lines, "fields", json_field_types(F.col("raw_line")))
     day = F.to_date("arrived_at")
     # The outer form keeps records without keys, which can still be a sender's first.
     sightings = materialize(

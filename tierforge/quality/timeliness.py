@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierforge.functions.numbers import share_of
@@ -68,6 +68,27 @@ def deadline_report(runs: DataFrame) -> DataFrame:
     )
 
 
+def schedule_gaps(runs: DataFrame) -> DataFrame:
+    """Each stretch of hours, days or months between two scheduled runs in which none ran.
+
+    Runs are first reduced to their periods, so the calendar bounds what one table can contribute.
+    """
+    cadence, before, after = F.col("cadence"), F.col("last_slot"), F.col("next_slot")
+    slot = period_start(cadence, F.col("scheduled_at")).alias("next_slot")
+    slots = runs.select("table_name", "cadence", slot).where(after.isNotNull()).distinct()
+    previous = F.lag(after).over(Window.partitionBy("table_name", "cadence").orderBy(after))
+    steps = (
+        F.when(cadence == "hourly", seconds_between(before, after) / 3600)
+        .when(cadence == "daily", F.datediff(after, before))
+        .otherwise(F.months_between(F.to_date(after), F.to_date(before)))
+    )
+    return (
+        slots.withColumn("last_slot", previous)
+        .select("table_name", cadence, before, after, (steps - 1).cast("long").alias("missed_slots"))
+        .where("missed_slots > 0")
+    )
+
+
 def exact_percentile(rows: DataFrame, by: Sequence[str], value: str, share: float) -> DataFrame:
     """Per group: ``count``, ``max``, and as ``percentile`` the least value that covers ``share``.
 

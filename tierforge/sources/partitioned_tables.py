@@ -1,7 +1,8 @@
 """Partitioned catalog tables, written and expired one partition at a time.
 
 A write goes to a new folder, and the catalog learns of its partitions only once their files are
-complete. So a stopped job leaves nothing that readers can see.
+complete. So a stopped job leaves nothing that readers can see. Writing does not shuffle, since loads
+come in time order and each task therefore meets only a few partitions.
 """
 
 import time
@@ -87,9 +88,7 @@ class PartitionedTable:
     def _write(self, rows: DataFrame, fixed: Mapping[str, int]) -> list[tuple[dict, str]]:
         """Write ``rows`` to a new folder, and return each partition's values and subfolder."""
         levels = [self.by.column] if self.by else []
-        if self.by:
-            # Gathers each partition into few files, while a large one is split across tasks.
-            rows = self.by.apply(rows).hint("rebalance", *levels)
+        rows = self.by.apply(rows) if self.by else rows
         columns = [rows.schema.toNullable().toDDL(), *(f"{name} BIGINT" for name in fixed)]
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({', '.join(columns)}) USING parquet "

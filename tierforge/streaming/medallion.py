@@ -1,5 +1,6 @@
 """One stream that carries order changes through bronze, silver and gold."""
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,18 +21,22 @@ _LOG_ORDER = ["log_seq"]
 
 
 def carry_through_layers(
-    warehouse: Warehouse, messages: DataFrame, discounts: DataFrame, every: timedelta | None = None
+    warehouse: Warehouse,
+    messages: DataFrame,
+    read_discounts: Callable[[], DataFrame],
+    every: timedelta | None = None,
 ) -> StreamingQuery:
     """Keep bronze.order_changes, silver.orders and the gold facts and aggregate up to date.
 
     Each layer is derived from the stored layer before it. So a batch that is replayed after a stop
-    completes the layers that it had not reached, and leaves the others as they are.
+    completes the layers that it had not reached, and leaves the others as they are. The discounts
+    are read anew for each batch, since they may change while the stream runs.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
         bronze = warehouse.append_only("bronze.order_changes")
         _update_silver(warehouse, bronze.append(new_order_states(batch), batch_id))
-        refresh_facts(warehouse, discounts)
+        refresh_facts(warehouse, read_discounts())
         refresh_sales(warehouse)
 
     return resumable(messages, warehouse, "medallion", every).foreachBatch(process).start()
@@ -48,8 +53,8 @@ def new_order_states(messages: DataFrame) -> DataFrame:
 def stream_medallion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold facts once the whole change log has streamed through empty layers."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
-    messages, discounts = inputs.stream("order_cdc_log"), inputs["dim_discounts"]
-    carry_through_layers(warehouse, messages, discounts).awaitTermination()
+    messages = inputs.stream("order_cdc_log")
+    carry_through_layers(warehouse, messages, lambda: inputs["dim_discounts"]).awaitTermination()
     return warehouse.table("gold.fact_orders").read()
 
 
