@@ -42,23 +42,23 @@ def replicate_orders(warehouse: Warehouse, every: timedelta | None = None) -> St
         replica = warehouse.keyed("silver.order_replica")
         stage_latest(replica, changes, ORDER_KEY, cdc.EVENT_ORDER).publish()
 
-    changes = _landed_changes(warehouse).withColumnRenamed("amount", "order_amount")
-    states = changes.select(*ORDER_COLUMNS, "op", *cdc.EVENT_ORDER)
+    states = _order_states(_landed_stream(warehouse))
     return resumable(states, warehouse, "silver.order_replica", every).foreachBatch(apply).start()
 
 
 def replicated_orders(warehouse: Warehouse) -> DataFrame:
     """The orders in silver.order_replica that are not deleted."""
-    replica = warehouse.table("silver.order_replica").read()
-    return replica.where(F.col("op") != cdc.DELETE).select(*ORDER_COLUMNS, "ts_ms")
+    landed = _order_states(warehouse.read(MESSAGES))
+    replica = warehouse.table("silver.order_replica").read_or_empty(like=landed)
+    return replica.where(F.col("op") != cdc.DELETE).drop("op", "log_seq")
 
 
 def deduplicate_events(
     warehouse: Warehouse, every: timedelta | None = None, grace: timedelta = timedelta(hours=48)
 ) -> StreamingQuery:
     """Append each distinct landed event to silver.order_events once, unless it came too late."""
-    deliveries = _landed_changes(warehouse).select(*EVENT_IDENTITY, "received_at")
-    events = drop_redelivered(deliveries, EVENT_IDENTITY, grace)
+    changes = cdc.usable_changes(_landed_stream(warehouse), ORDER_ENVELOPE)
+    events = drop_redelivered(changes.select(*EVENT_IDENTITY, "received_at"), EVENT_IDENTITY, grace)
     return append_to(events, warehouse, "silver.order_events", [], every)
 
 
@@ -95,6 +95,10 @@ def _with_landed_log(spark: SparkSession, data_dir: str) -> Warehouse:
     return warehouse
 
 
-def _landed_changes(warehouse: Warehouse) -> DataFrame:
-    landed = warehouse.spark.readStream.table(warehouse.catalog_name(MESSAGES))
-    return cdc.usable_changes(landed, ORDER_ENVELOPE)
+def _landed_stream(warehouse: Warehouse) -> DataFrame:
+    return warehouse.spark.readStream.table(warehouse.catalog_name(MESSAGES))
+
+
+def _order_states(landed: DataFrame) -> DataFrame:
+    changes = cdc.usable_changes(landed, ORDER_ENVELOPE).withColumnRenamed("amount", "order_amount")
+    return changes.select(*ORDER_COLUMNS, "op", *cdc.EVENT_ORDER)
