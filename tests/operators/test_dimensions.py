@@ -45,7 +45,7 @@ def faulty_history():
         (
             chance.randrange(300),
             chance.choice(["a", "b", None]),
-            day(-chance.randint(1, 3)),
+            day(chance.randint(-3, 3)),
             chance.choice([None, day(-2)]),
             chance.choice([True, True, False, None]),
         )
@@ -83,7 +83,7 @@ def test_later_loads_of_a_day_replace_what_earlier_ones_did(spark, faulty_histor
 
 
 def test_repeating_a_load_changes_nothing(spark, faulty_history):
-    load = frame(spark, DAILY, random_days(6, [0]))
+    load = frame(spark, DAILY, random_days(6, range(3)))
     once = merge(frame(spark, VERSIONS, faulty_history), load)
     assert shown(merge(once, load)) == shown(once)
 
@@ -95,11 +95,11 @@ def test_built_history_equals_merges_from_empty_and_has_no_faults(spark):
     assert history.integrity_faults(built, ["id"]).isEmpty()
 
 
-def test_retelling_recent_days_equals_a_full_rebuild(spark):
-    early, wrong, right = random_days(8, range(3)), random_days(9, [3, 4]), random_days(10, [3, 4])
-    stored = scd2.build_history(frame(spark, DAILY, early + wrong), ["id"], ["value"])
-    retold = scd2.rebuild_since(stored, frame(spark, DAILY, right), ["id"], ["value"], day(3))
-    assert shown(retold) == merged_one_by_one([], early + right)
+def test_rewinding_restores_the_history_of_an_earlier_day(spark, faulty_history):
+    early, late = random_days(8, range(3)), random_days(9, [3, 4])
+    merged = merge(frame(spark, VERSIONS, faulty_history), frame(spark, DAILY, early + late))
+    assert shown(scd2.rewind(merged, F.lit(day(3)))) == merged_one_by_one(faulty_history, early)
+    assert shown(scd2.rewind(merged, F.lit(day(0)))) == bag(faulty_history)
 
 
 def test_as_of_lookup_falls_back_to_an_older_version_that_still_runs(spark):

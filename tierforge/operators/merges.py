@@ -1,7 +1,7 @@
 """Dimension merges and aggregate refreshes on stored tables, writing only the keys that change."""
 
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,13 +23,25 @@ def stage_scd1(table: KeyedTable, source: DataFrame, columns: Sequence[str]) ->
         return table.stage_patch(scd1.apply_upsert(stored, plan, table.keys, columns))
 
 
-def stage_scd2(table: KeyedTable, daily: DataFrame, tracked: Sequence[str], now: datetime) -> Draft:
-    """Prepare a type 2 merge, in which closed and opened versions become visible together."""
+def stage_scd2(
+    table: KeyedTable, daily: DataFrame, tracked: Sequence[str], last_day: date, now: datetime
+) -> Draft:
+    """Prepare a type 2 merge, in which closed and opened versions become visible together.
+
+    ``daily`` reaches up to ``last_day``. Going back in time is refused, as it would undo the later
+    days without merging them again.
+    """
+    if last_day.isoformat() < (table.note("newest_day") or ""):
+        raise ValueError(f"{table.name} already has {table.note('newest_day')}, after {last_day}.")
     if not table.exists():
-        return table.stage_replace(scd2.start_history(daily, table.keys, tracked, now))
-    stored = table.read()
-    with materialized(scd2.plan_merge(stored, daily, table.keys, tracked)) as plan:
-        return table.stage_patch(scd2.apply_merge(stored, plan, table.keys, tracked, now))
+        draft = table.stage_replace(scd2.start_history(daily, table.keys, tracked, now))
+    else:
+        stored = table.read()
+        with materialized(scd2.plan_merge(stored, daily, table.keys, tracked)) as plan:
+            draft = table.stage_patch(
+                scd2.apply_merge(stored, plan, table.keys, tracked, now, only_planned_keys=True)
+            )
+    return draft.noting(newest_day=last_day.isoformat())
 
 
 def stage_scd3(table: KeyedTable, daily: DataFrame, columns: scd3.PairedColumns) -> Draft:

@@ -1,12 +1,12 @@
 """Type 2 dimensions: a change closes the current version and opens a new one.
 
 A version runs from effective_date to end_date, both included; the current one has no end. Changes
-come as *daily* rows, one per key and effective_date. That bounds every window here by the number of
-days, however often a key changes.
+come as *daily* rows, one per non-null key and effective_date. That bounds every window here by the
+number of days, however often a key changes.
 """
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -17,11 +17,9 @@ from tierforge.operators.joins import join_on_keys
 
 VALIDITY_COLUMNS = ("effective_date", "end_date", "is_current")
 
-# What a later load of the same day needs to undo an earlier one: the day of the merge that last
-# opened or closed a row, and the end date that the row had before it was closed.
-MERGED_ON, END_BEFORE = "_merged_on", "_end_before"
-
-_OFFER = "_offer"
+# What it takes to undo a merge: the days on which merges opened and closed a row, and the end date
+# that the row had before it was closed.
+OPENED_ON, CLOSED_ON, END_BEFORE = _UNDO_COLUMNS = ("_opened_on", "_closed_on", "_end_before")
 
 
 def build_history(daily: DataFrame, keys: Sequence[str], tracked: Sequence[str]) -> DataFrame:
@@ -36,17 +34,20 @@ def build_history(daily: DataFrame, keys: Sequence[str], tracked: Sequence[str])
 def start_history(
     daily: DataFrame, keys: Sequence[str], tracked: Sequence[str], now: datetime
 ) -> DataFrame:
-    """Like :func:`build_history`, with the audit and merge columns that a stored history has."""
-    versions = _with_merge_columns(build_history(daily, keys, tracked))
-    return _as_opened(versions, now)
+    """Like :func:`build_history`, with the audit and undo columns that a stored history has."""
+    return _as_opened(build_history(daily, keys, tracked), now)
 
 
-def rebuild_since(
-    history: DataFrame, daily: DataFrame, keys: Sequence[str], tracked: Sequence[str], day: date
-) -> DataFrame:
-    """A gapless ``history`` in which all days from ``day`` on are told anew by ``daily``."""
-    earlier = history.where(F.col("effective_date") < day).select(*daily.columns)
-    return build_history(earlier.union(daily), keys, tracked)
+def rewind(history: DataFrame, day: Column) -> DataFrame:
+    """``history`` as it was before the merges of ``day`` and all later days."""
+    kept = _with_undo_columns(history).where(~is_true(F.col(OPENED_ON) >= day))
+    reopening = {
+        "end_date": F.col(END_BEFORE),
+        "is_current": F.lit(True),
+        CLOSED_ON: F.lit(None),
+        END_BEFORE: F.lit(None),
+    }
+    return _set_where(kept, F.col(CLOSED_ON) >= day, reopening)
 
 
 def plan_merge(
@@ -56,100 +57,98 @@ def plan_merge(
 
     Only a key's first version meets stored rows. If a current row equals it, that row stands in
     for it; all later versions are opened as they are. So any number of days merge in one pass,
-    with the same result as merging them one by one.
+    with the same result as merging them one by one. Days that were merged before are undone first,
+    which lets a second load of a day replace the first.
     """
     versions = build_history(daily, keys, tracked).withColumn(
         "_first", F.row_number().over(_by_day(keys)) == 1
     )
+    stored = history.withColumn("_was_current", F.col("is_current"))
     same = _equals_offer(tracked)
     verdicts = (
-        _meet_first_versions(history, versions, keys, tracked)
+        _meet_offers(stored, versions, keys, tracked, "inner")
         .where("is_current")
         .groupBy(*keys)
         .agg(
             F.bool_or(same).alias("_continued"),
-            F.bool_or(~same | F.col("_reopened")).alias("_altered"),
+            F.bool_and(same & F.col("_was_current")).alias("_undisturbed"),
         )
     )
     opens = ~(F.col("_first") & is_true("_continued"))
     return (
-        join_on_keys(versions, verdicts, keys, "left")
-        .where(opens | F.col("_altered") | ~F.col("is_current"))
+        versions.join(verdicts, list(keys), "left")
+        .where(opens | ~F.col("_undisturbed") | ~F.col("is_current"))
         .select(*versions.columns, opens.alias("_opens"))
     )
 
 
 def apply_merge(
-    history: DataFrame, plan: DataFrame, keys: Sequence[str], tracked: Sequence[str], now: datetime
+    history: DataFrame,
+    plan: DataFrame,
+    keys: Sequence[str],
+    tracked: Sequence[str],
+    now: datetime,
+    only_planned_keys: bool = False,
 ) -> DataFrame:
-    """The complete new history of the planned keys.
+    """The history after a planned merge: all of it, or only that of the keys which change.
 
     created_at and updated_at are maintained if the history has them. Stored rows that the merge has
     no reason to close pass through, even repeated or faulty ones.
     """
-    offer = F.col(_OFFER)
+    offer = F.col("_offer")
     last_day = F.when(_equals_offer(tracked), offer.end_date).otherwise(F.date_sub(offer.day, 1))
     closing = {
         "end_date": last_day,
         "is_current": F.lit(False),
-        MERGED_ON: F.date_add(last_day, 1),
+        CLOSED_ON: F.date_add(last_day, 1),
         END_BEFORE: F.col("end_date"),
     }
     if "updated_at" in history.columns:
         closing["updated_at"] = timestamp(now)
-    stored = _set_where(
-        _meet_first_versions(history, plan, keys, tracked),
-        F.col("is_current") & last_day.isNotNull(),
-        closing,
-    )
+    met = _meet_offers(history, plan, keys, tracked, "inner" if only_planned_keys else "left")
+    stored = _set_where(met, F.col("is_current") & last_day.isNotNull(), closing)
     merged = stored.unionByName(_as_opened(plan.where("_opens"), now), allowMissingColumns=True)
-    return merged.select(*_with_merge_columns(history).columns)
+    return merged.select(*met.drop("_offer").columns)
 
 
 def merge(
     history: DataFrame, daily: DataFrame, keys: Sequence[str], tracked: Sequence[str], now: datetime
 ) -> DataFrame:
     """The whole of ``history`` after merging ``daily`` into it."""
-    plan = plan_merge(history, daily, keys, tracked)
-    untouched = join_on_keys(_with_merge_columns(history), plan, keys, "left_anti")
-    return untouched.unionByName(apply_merge(history, plan, keys, tracked, now))
+    return apply_merge(history, plan_merge(history, daily, keys, tracked), keys, tracked, now)
 
 
-def _meet_first_versions(
-    history: DataFrame, versions: DataFrame, keys: Sequence[str], tracked: Sequence[str]
+def _meet_offers(
+    history: DataFrame, versions: DataFrame, keys: Sequence[str], tracked: Sequence[str], how: str
 ) -> DataFrame:
-    """The offered keys' stored rows beside the first offer, as they were before its day."""
+    """The stored rows beside their key's first offered version, as they were before its day."""
     offer = F.struct(
         F.col("effective_date").alias("day"), "end_date", F.struct(*tracked).alias("state")
     )
-    offers = versions.where("_first").select(*keys, offer.alias(_OFFER))
-    met = join_on_keys(_with_merge_columns(history), offers, keys, "inner")
-    same_day = F.col(MERGED_ON).eqNullSafe(F.col(_OFFER).day)
-    kept = met.where(~is_true(same_day & F.col("is_current"))).withColumn("_reopened", same_day)
-    reopening = {
-        "end_date": F.col(END_BEFORE),
-        "is_current": F.lit(True),
-        MERGED_ON: F.lit(None),
-        END_BEFORE: F.lit(None),
-    }
-    return _set_where(kept, F.col("_reopened"), reopening)
+    offers = versions.where("_first").select(*keys, offer.alias("_offer"))
+    return rewind(join_on_keys(history, offers, keys, how), F.col("_offer.day"))
 
 
 def _as_opened(versions: DataFrame, now: datetime) -> DataFrame:
-    last_merge = F.coalesce(F.date_add("end_date", 1), "effective_date")
     return versions.withColumns(
-        {MERGED_ON: last_merge, "created_at": timestamp(now), "updated_at": timestamp(now)}
+        {
+            "created_at": timestamp(now),
+            "updated_at": timestamp(now),
+            OPENED_ON: F.col("effective_date"),
+            CLOSED_ON: F.date_add("end_date", 1),
+            END_BEFORE: F.lit(None).cast("date"),
+        }
     )
 
 
 def _equals_offer(tracked: Sequence[str]) -> Column:
-    return F.struct(*tracked) == F.col(_OFFER).state
+    return F.struct(*tracked) == F.col("_offer.state")
 
 
-def _with_merge_columns(history: DataFrame) -> DataFrame:
-    if MERGED_ON in history.columns:
+def _with_undo_columns(history: DataFrame) -> DataFrame:
+    if OPENED_ON in history.columns:
         return history
-    return history.withColumns(dict.fromkeys((MERGED_ON, END_BEFORE), F.lit(None).cast("date")))
+    return history.withColumns(dict.fromkeys(_UNDO_COLUMNS, F.lit(None).cast("date")))
 
 
 def _set_where(rows: DataFrame, condition: Column, values: dict[str, Column]) -> DataFrame:

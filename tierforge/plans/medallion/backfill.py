@@ -48,7 +48,7 @@ def merge_days(
     while start <= last_day:
         end = min(start + (days_per_commit - 1) * _DAY, last_day)
         daily = valid_per_day(bronze.where(F.col("load_date").between(start, end)))
-        stage_scd2(silver, daily, TRACKED, now).publish(merged_through=end.isoformat())
+        stage_scd2(silver, daily, TRACKED, end, now).publish(merged_through=end.isoformat())
         start = end + _DAY
     return silver.read()
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tierforge.operators.history import current
 from tierforge.operators.merges import stage_scd2
-from tierforge.operators.scd2 import MERGED_ON
+from tierforge.operators.scd2 import OPENED_ON
 from tierforge.plans.bronze.extracts import SOURCE_SYSTEM, as_bronze_rows
 from tierforge.plans.defaults import BUSINESS_DAY, RUN_TIME
 from tierforge.plans.gold.facts import order_facts
@@ -70,7 +70,7 @@ def run_day(
     if not silver_gate.passed:
         return DailyReport(day, bronze_rows, silver_rows, stopped_by=silver_gate)
 
-    opened = current(warehouse.table("silver.orders").read()).where(F.col(MERGED_ON) == day)
+    opened = current(warehouse.table("silver.orders").read()).where(F.col(OPENED_ON) == day)
     warehouse.keyed("gold.fact_orders").patch(order_facts(opened, discounts))
     refresh_sales(warehouse)
     return DailyReport(day, bronze_rows, silver_rows, gold_rows=opened.count())
@@ -107,7 +107,7 @@ def _merge_batch(
     silver = warehouse.keyed("silver.orders")
     if first_unfinished_day(silver, day) > day:
         return _volume_gate(current(silver.read()), "silver.orders", runs, day)
-    draft = stage_scd2(silver, valid_per_day(batch), TRACKED, now)
+    draft = stage_scd2(silver, valid_per_day(batch), TRACKED, day, now)
     gate = _volume_gate(current(draft.read()), "silver.orders", runs, day)
     return settle(draft, gate, warehouse.audit, now, merged_through=day.isoformat())
 

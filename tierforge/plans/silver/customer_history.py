@@ -14,7 +14,7 @@ from tierforge.plans.customers import (
     customer_extract,
     latest_customers,
 )
-from tierforge.plans.defaults import BUSINESS_DAY, FIRST_OPEN_DAY, RUN_TIME
+from tierforge.plans.defaults import BUSINESS_DAY, RUN_TIME
 from tierforge.plans.inputs import Inputs
 from tierforge.plans.warehouse import Warehouse
 
@@ -33,7 +33,8 @@ def merge_customer_extract(
     Customers missing from the extract keep their rows.
     """
     daily = customer_extract(bronze, day).withColumn("effective_date", F.lit(day))
-    return stage_scd2(warehouse.keyed("silver.customers"), daily, TRACKED, now).publish().read()
+    draft = stage_scd2(warehouse.keyed("silver.customers"), daily, TRACKED, day, now)
+    return draft.publish().read()
 
 
 def correct_customers(

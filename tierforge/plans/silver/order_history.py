@@ -37,7 +37,7 @@ def merge_source_changes(warehouse: Warehouse, source: DataFrame, now: datetime)
     today = F.lit(now.date())
     valid, _ = split_valid(above_mark(source, "updated_at", mark), order_faults(today))
     daily = valid.select(*ORDER_COLUMNS, today.alias("effective_date"))
-    return stage_scd2(silver, daily, TRACKED, now).publish().read()
+    return stage_scd2(silver, daily, TRACKED, now.date(), now).publish().read()
 
 
 def incremental_orders_scd2(
@@ -63,7 +63,8 @@ def merge_intraday_load(
         start = max(start, datetime.fromisoformat(merged_until))
     if start < end:
         daily = latest_per_day(in_interval(bronze, "loaded_at", start, end))
-        stage_scd2(silver, daily, TRACKED, now=end).publish(merged_until=end.isoformat())
+        last_day = (end - timedelta.resolution).date()
+        stage_scd2(silver, daily, TRACKED, last_day, now=end).publish(merged_until=end.isoformat())
     return silver.read()
 
 

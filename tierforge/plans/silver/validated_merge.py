@@ -36,7 +36,7 @@ def apply_batch_if_volume_holds(
     if reload:
         draft = silver.stage_replace(start_history(batch, ORDER_KEY, TRACKED, now))
     else:
-        draft = stage_scd2(silver, batch, TRACKED, now)
+        draft = stage_scd2(silver, batch, TRACKED, day, now)
     verdict = judge(current(draft.read()), [checks.volume(baseline)], "silver.orders", day)
     return settle(draft, verdict, warehouse.audit, now)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tierforge.functions.times import utc_of_instant
 
 # The folder levels of a landing zone, from the top.
-LANDING_LEVELS = {"source_system": "string", "arrived_at": "timestamp_ntz", "source_file": "string"}
+LANDING_LEVELS = ("source_system", "arrived_at", "source_file")
 
 
 def read_sender_folder(
@@ -34,13 +34,13 @@ def read_landing_zone(spark: SparkSession, root: str, stream: bool = False) -> D
     Keeping the lineage in the path makes it survive copies, and lets a large delivery arrive in
     several parts whose names sort in line order.
     """
-    levels = ", ".join(f"{name} {kind}" for name, kind in LANDING_LEVELS.items())
-    reader = (spark.readStream if stream else spark.read).schema(f"value string, {levels}")
+    schema = ", ".join(f"{name} string" for name in ("value", *LANDING_LEVELS))
+    reader = (spark.readStream if stream else spark.read).schema(schema)
     return reader.text(root).select(
         "source_file",
         # Spark cannot tell an empty folder value from a missing one.
         F.coalesce("source_system", F.lit("")).alias("source_system"),
-        "arrived_at",
+        F.col("arrived_at").cast("timestamp_ntz"),
         *_line_columns(stream),
     )
 

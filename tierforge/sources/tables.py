@@ -50,9 +50,13 @@ class Draft:
         """The whole table as it is once this draft is published."""
         return self.table.rows_in(self.release)
 
+    def noting(self, **notes) -> Draft:
+        """This draft with further notes, which become visible together with its rows."""
+        return replace(self, release=replace(self.release, notes=self.release.notes | notes))
+
     def publish(self, **notes) -> Draft:
         """Make the draft the table's content, recording ``notes`` in the same step."""
-        release = replace(self.release, notes={**self.release.notes, **notes})
+        release = self.noting(**notes).release
         query = f"SELECT -- {json.dumps(asdict(release))}\n* FROM ({self.table.query(release)})"
         publish_view(self.table.spark, self.table.name, query)
         if self.follows.previous not in (None, release.previous):

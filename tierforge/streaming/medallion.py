@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tierforge.functions.times import utc_now
 from tierforge.operators import cdc, scd2
 from tierforge.operators.joins import join_on_keys
 from tierforge.plans.gold.facts import refresh_facts
@@ -59,14 +60,15 @@ def stream_medallion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _update_silver(warehouse: Warehouse, landed: DataFrame) -> None:
-    """Derive the landed orders' history again from the batch's first day on.
+    """Undo what was merged for the landed orders from the batch's first day on, and merge it anew.
 
     A day's last message can withdraw the version that an earlier one opened, so the batch alone is
     not enough. Only the bronze partitions from that day on are read, which is usually just today's.
     """
-    silver = warehouse.keyed("silver.orders")
+    silver, now = warehouse.keyed("silver.orders"), utc_now()
     if not silver.exists():
-        silver.replace(scd2.build_history(valid_per_day(landed, _LOG_ORDER), ORDER_KEY, TRACKED))
+        daily = valid_per_day(landed, _LOG_ORDER)
+        silver.replace(scd2.start_history(daily, ORDER_KEY, TRACKED, now))
         return
     first_day = landed.agg(F.min("load_date")).first()[0]
     if first_day is None:
@@ -74,5 +76,6 @@ def _update_silver(warehouse: Warehouse, landed: DataFrame) -> None:
     recent = warehouse.read("bronze.order_changes").where(F.col("load_date") >= first_day)
     with materialized(landed.select(*ORDER_KEY).distinct()) as orders:
         daily = valid_per_day(join_on_keys(recent, orders, ORDER_KEY, "left_semi"), _LOG_ORDER)
-        history = scd2.rebuild_since(silver.rows_of(orders), daily, ORDER_KEY, TRACKED, first_day)
-        silver.patch(history, cleared=orders)
+        stored = scd2.rewind(silver.rows_of(orders), F.lit(first_day))
+        with materialized(scd2.plan_merge(stored, daily, ORDER_KEY, TRACKED)) as plan:
+            silver.patch(scd2.apply_merge(stored, plan, ORDER_KEY, TRACKED, now), cleared=orders)
