@@ -36,13 +36,15 @@ def read_landing_zone(spark: SparkSession, root: str, stream: bool = False) -> D
     """
     schema = ", ".join(f"{name} string" for name in ("value", *LANDING_LEVELS))
     reader = (spark.readStream if stream else spark.read).schema(schema)
-    return reader.text(root).select(
+    lines = reader.text(root).select(
         "source_file",
         # Spark cannot tell an empty folder value from a missing one.
         F.coalesce("source_system", F.lit("")).alias("source_system"),
         F.col("arrived_at").cast("timestamp_ntz"),
         *_line_columns(stream),
     )
+    # Without any folder, Spark would look for the levels inside the files and refuse the scan.
+    return lines if stream or lines.inputFiles() else lines.limit(0)
 
 
 def _line_columns(stream: bool) -> list[Column]:
