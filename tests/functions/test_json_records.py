@@ -42,7 +42,9 @@ def test_exactly_the_complete_objects_are_accepted(spark):
     records = corrupted_records(20_000)
     inner = variant_fields(["a"]).add("n", "long")
     schema = variant_fields(["a"]).add("n", "long").add("inner", inner)
-    accepted = evaluate(spark, lambda text: json_object(text, schema).isNotNull(), "string", records)
+    accepted = evaluate(
+        spark, lambda text: json_object(text, schema).isNotNull(), "string", records
+    )
     misjudged = [
         record
         for record, is_accepted in zip(records, accepted, strict=True)
@@ -59,7 +61,7 @@ def test_field_types_agree_with_python(spark):
         if parsed is None:
             assert fields is None, record
         else:
-            expected = [(key, JSON_TYPES.get(type(value), "number")) for key, value in parsed.items()]
+            expected = [(key, JSON_TYPES.get(type(parsed[key]), "number")) for key in parsed]
             assert sorted(fields) == sorted(expected), record
 
 

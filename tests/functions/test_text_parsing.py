@@ -24,7 +24,7 @@ from tierforge.functions.text_values import typed
         ),
         (
             DecimalType(10, 2),
-            {"1.005": Decimal("1.01"), "-1.005": Decimal("-1.01"), f"0.{'4' * 60}": Decimal("0.44")},
+            {"1.005": Decimal("1.01"), "-1.005": Decimal("-1.01"), "." + "4" * 60: Decimal("0.44")},
             ["1e2", "1,000", "NaN", ".", "99999999.995"],
         ),
         (DoubleType(), {"1e2": 100.0, ".5": 0.5}, ["NaN", "Infinity", "1d", "0x1p3"]),

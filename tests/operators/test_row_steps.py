@@ -13,7 +13,9 @@ def test_a_default_fills_nulls_and_absent_columns_but_hides_no_failed_cast(spark
     rows = frame(spark, "n string, other string", [(" 1 ", "a"), (None, "b"), ("one", "c")])
     schema = StructType.fromDDL("n long, flag boolean")
     conformed = conform_schema(rows, schema, {"n": F.lit(0), "flag": F.lit(True)})
-    assert bag(conformed) == bag([(1, "a", True, None), (0, "b", True, None), (None, "c", True, "n")])
+    assert bag(conformed) == bag(
+        [(1, "a", True, None), (0, "b", True, None), (None, "c", True, "n")]
+    )
 
 
 def test_each_row_is_either_valid_or_rejected_with_all_reasons(spark):
@@ -24,7 +26,8 @@ def test_each_row_is_either_valid_or_rejected_with_all_reasons(spark):
 
 
 def test_the_latest_row_is_kept_whole_with_its_nulls(spark):
-    rows = frame(spark, "id long, at long, value string", [(1, 1, "old"), (1, 2, None), (1, None, "x")])
+    versions = [(1, 1, "old"), (1, 2, None), (1, None, "x")]
+    rows = frame(spark, "id long, at long, value string", versions)
     assert bag(keep_latest(rows, ["id"], ["at"])) == bag([(1, 2, None)])
 
 

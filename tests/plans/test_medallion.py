@@ -49,7 +49,8 @@ def test_a_day_stopped_at_every_layer_and_rerun_ends_like_one_clean_run(stocked,
 
 @pytest.mark.parametrize("layer", ["bronze.orders_raw", "silver.orders"])
 def test_a_failed_volume_gate_keeps_silver_and_gold_as_they_were(spark, stocked, inputs, layer):
-    report = nightly(stocked, inputs, frame(spark, RUN_LOG, [(layer, datetime(2026, 2, 25), 10**6)]))
+    runs = frame(spark, RUN_LOG, [(layer, datetime(2026, 2, 25), 10**6)])
+    report = nightly(stocked, inputs, runs)
     assert report.stopped_by.table_name == layer
     assert stocked.table("silver.orders").release().version == 1
     assert not stocked.table("gold.fact_orders").exists()
@@ -105,7 +106,8 @@ def test_a_rebuild_stores_consistent_layers_and_is_repeatable(warehouse, inputs)
 def graded_loads(spark):
     """Five days of 100 rows: clean, then spoiled for gold, for silver twice, and for bronze."""
     return spark.sql("""
-        SELECT id AS row_seq, id AS order_id, if(day = 3 OR day = 4 AND n >= 50, 9L, 1L) customer_id,
+        SELECT id AS row_seq, id AS order_id,
+               if(day = 3 OR day = 4 AND n >= 50, 9L, 1L) AS customer_id,
                DATE '2026-01-01' AS order_date,
                CAST(if(day = 2 AND n < 1, NULL, 5) AS DECIMAL(10, 2)) AS order_amount,
                if(day IN (2, 4) AND n < 2 OR day = 5 AND n < 3, NULL, 'pending') AS status,
@@ -115,7 +117,8 @@ def graded_loads(spark):
 
 
 def test_each_day_stops_at_its_first_failing_gate(spark, warehouse, graded_loads):
-    outcomes = promote_loads(warehouse, graded_loads, frame(spark, "cust_id long", [(1,)]), RUN_TIME)
+    customers = frame(spark, "cust_id long", [(1,)])
+    outcomes = promote_loads(warehouse, graded_loads, customers, RUN_TIME)
     assert [tuple(row)[2:] for row in outcomes.orderBy("load_date").collect()] == [
         (100, 100, None),
         (100, 0, "gold"),

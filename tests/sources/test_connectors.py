@@ -50,6 +50,18 @@ def test_the_database_does_the_filtering(spark, database):
     assert bag(database.query('SELECT "id" FROM things WHERE "id" < 2', "id")) == bag([(0,), (1,)])
 
 
+def test_a_mark_loses_no_row_in_a_jvm_that_is_not_on_utc(spark, database):
+    zones = spark._jvm.java.util.TimeZone
+    usual = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("America/Lima"))
+    try:
+        moments = [(hour, datetime(2026, 1, 1, hour)) for hour in range(4)]
+        database.replace("things", frame(spark, "id long, at timestamp_ntz", moments))
+        assert bag(above_mark(database.extract("things"), "at", moments[1][1])) == bag(moments[2:])
+    finally:
+        zones.setDefault(usual)
+
+
 def test_a_load_that_wrote_rows_twice_is_repeated(spark, database, monkeypatch):
     replace, doubled_loads = Database.replace, iter([True, False, True, True])
 

@@ -1,5 +1,5 @@
 import random
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -82,6 +82,14 @@ def test_patches_and_compaction_behave_like_a_dictionary(spark, warehouse):
         assert len(table.release().patches) <= 3
 
 
+def test_old_patches_are_folded_in_however_few_they_are(spark, warehouse, monkeypatch):
+    table = keyed(warehouse, "silver.things")
+    monkeypatch.setattr("tierforge.sources.keyed_tables.MAX_PATCH_AGE", timedelta(0))
+    for key in range(3):
+        table.patch(frame(spark, PAIRS, [(key, 0)]))
+    assert (len(table.release().patches), table.read().count()) == (1, 3)
+
+
 def test_an_unpublished_patch_never_shows_up_later(spark, warehouse):
     table = keyed(warehouse, "silver.things")
     table.replace(frame(spark, PAIRS, [(1, 1), (2, 1)]))

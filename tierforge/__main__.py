@@ -1,4 +1,4 @@
-"""Makes ``python -m tierforge`` and ``spark-submit tierforge/__main__.py`` start the command line."""
+"""Starts the command line, for ``python -m tierforge`` and for ``spark-submit``."""
 
 import sys
 

@@ -1,4 +1,4 @@
-"""The command line. Each function in ``tierforge.commands`` is a command; its parameters are options."""
+"""The command line, derived from the functions in ``tierforge.commands`` and their parameters."""
 
 import argparse
 import inspect
@@ -37,7 +37,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser for ``query`` and for every job."""
-    parser = argparse.ArgumentParser(prog="tierforge", description="Layered warehouse jobs on Spark.")
+    parser = argparse.ArgumentParser(prog="tierforge", description="Warehouse jobs on Spark.")
     commands = parser.add_subparsers(metavar="COMMAND", required=True)
 
     query = commands.add_parser("query", help=_summary(_run_query))

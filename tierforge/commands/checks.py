@@ -46,7 +46,8 @@ def merge_validated(
 ) -> None:
     """Merge or reload one day into the order history, unless too few current rows would remain."""
     baseline = baseline_rows(run[runs], "silver.orders", day)
-    verdict = apply_batch_if_volume_holds(run.warehouse, run[bronze], baseline, day, run.now, reload)
+    loads = run[bronze]
+    verdict = apply_batch_if_volume_holds(run.warehouse, loads, baseline, day, run.now, reload)
     _conclude(verdict)
 
 

@@ -80,7 +80,7 @@ def _possible_winners(history: DataFrame, keys: Sequence[str], columns: Sequence
 
 
 def timeline(history: DataFrame, keys: Sequence[str], column: str, today: date) -> DataFrame:
-    """Each key's distinct versions of ``column``, numbered, with the value before and the length."""
+    """Each key's distinct versions of ``column``, numbered, with the previous value and length."""
     order = ["effective_date", "end_date", column]
     versions = history.select(*keys, *order).distinct()
     previous = f"previous_{column}"

@@ -26,7 +26,7 @@ def above_mark(rows: DataFrame, cursor: str, mark: Mark | None) -> DataFrame:
 
 
 def in_interval(rows: DataFrame, cursor: str, start: Mark, end: Mark) -> DataFrame:
-    """The rows from ``start`` up to but excluding ``end``, so that adjacent slices never overlap."""
+    """The rows from ``start`` up to but excluding ``end``, so adjacent slices never overlap."""
     return rows.where((F.col(cursor) >= _literal(start)) & (F.col(cursor) < _literal(end)))
 
 
@@ -50,7 +50,7 @@ def recent_if_ahead(
     now: datetime,
     lookback: timedelta,
 ) -> DataFrame:
-    """The source rows of the last ``lookback``, or none unless the source is ahead of the target."""
+    """The source rows of the last ``lookback``; none unless the source is ahead of the target."""
     source_mark = source.agg(F.max(source_cursor)).scalar()
     target_mark = target.agg(F.max(target_cursor)).scalar()
     recent = source.where(F.col(source_cursor) >= timestamp(now - lookback))

@@ -25,7 +25,7 @@ def clustered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def with_file_number(stored: DataFrame) -> DataFrame:
-    """Add ``file_no``, from 1 in the order of writing, to a DataFrame over the files of one write."""
+    """Add ``file_no``, from 1 in the order of writing, to a scan of the files of one write."""
     names = [path.rpartition("/")[2] for path in stored.inputFiles()]
     numbered = enumerate(sorted(names, key=lambda name: (len(name), name)), start=1)
     files = literal_frame(stored.sparkSession, numbered, "file_no int, file_name string")

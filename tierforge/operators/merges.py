@@ -88,7 +88,7 @@ def refresh_derived(
     elif target.keys == source.keys:
         draft = target.stage_patch(derive(prepare(changes.new_rows)), cleared=changes.keys)
     else:
-        touched = prepare(changes.old_rows.unionByName(changes.new_rows))
+        touched = prepare(changes.old_rows.unionByName(changes.new_rows, allowMissingColumns=True))
         with materialized(touched.select(*target.keys).distinct()) as groups:
             members = join_on_keys(prepare(source.read()), groups, target.keys, "left_semi")
             draft = target.stage_patch(derive(members), cleared=groups)

@@ -40,7 +40,7 @@ def content_differences(legacy: DataFrame, new: DataFrame, columns: Sequence[str
 def sign_off_checks(
     legacy: DataFrame, new: DataFrame, columns: Sequence[str], count_tolerance: int = 100
 ) -> DataFrame:
-    """Three checks and their joint verdict: similar row counts, and no row missing on either side."""
+    """Three checks and their joint verdict: similar row counts, no row missing on either side."""
     in_legacy, in_new = F.col("legacy_copies"), F.col("new_copies")
     totals = count_copies(legacy, new, columns).agg(
         *(

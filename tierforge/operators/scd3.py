@@ -1,4 +1,4 @@
-"""Type 3 dimensions: one row per key with the current value, the one before, and the change date."""
+"""Type 3 dimensions: one row per key with the current value, the one before and the change date."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass

@@ -75,7 +75,7 @@ def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_fact_increment(spark: SparkSession, data_dir: str, day: date = SILVER_DAY) -> DataFrame:
-    """The facts after the run of ``day`` upserted two days of versions, with what it did to each."""
+    """The facts after the run of ``day`` upserted two days of versions, and what it did to each."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
     history, discounts = inputs["silver_orders"], inputs["dim_discounts"]
     facts, yesterday = warehouse.keyed("gold.fact_orders"), day - timedelta(days=1)

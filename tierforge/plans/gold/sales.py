@@ -61,7 +61,7 @@ def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_monthly_sales(
     spark: SparkSession, data_dir: str, since: date = FIRST_OPEN_DAY
 ) -> DataFrame:
-    """The monthly aggregate after a refresh for the orders that the source updated from ``since``."""
+    """The monthly aggregate after a refresh for the source orders updated from ``since`` on."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
     orders = warehouse.keyed("silver.orders_latest")
     orders.replace(current(inputs["silver_orders"]).select(*ORDER_COLUMNS))

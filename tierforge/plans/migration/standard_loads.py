@@ -22,7 +22,12 @@ MAPPING_SCHEMA = (
     "is_active boolean"
 )
 INITIAL_MAPPINGS = [
-    ("bronze_orders", "silver.orders", {"order_id": "order_id", "customer_id": "customer_id"}, True),
+    (
+        "bronze_orders",
+        "silver.orders",
+        {"order_id": "order_id", "customer_id": "customer_id"},
+        True,
+    ),
     ("bronze_customers", "silver.customers", {"cust_id": "customer_id", "cust_name": "name"}, True),
     ("bronze_customers", "silver.contacts", {"cust_id": "customer_id"}, False),
 ]
@@ -74,4 +79,5 @@ def mapped_table_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     mappings = literal_frame(spark, INITIAL_MAPPINGS, MAPPING_SCHEMA)
     warehouse.table("config.table_mappings").replace(mappings.coalesce(1))
     targets = run_mappings(warehouse, Inputs(spark, data_dir).as_stored)
-    return stacked("target_table", targets).select("target_table", "order_id", "customer_id", "name")
+    loaded = stacked("target_table", targets)
+    return loaded.select("target_table", "order_id", "customer_id", "name")

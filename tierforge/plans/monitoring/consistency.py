@@ -26,7 +26,8 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each declared key is from being unique."""
     inputs = Inputs(spark, data_dir)
     profiles = {
-        name: duplicate_profile(inputs[table], keys) for name, (table, keys) in DECLARED_KEYS.items()
+        name: duplicate_profile(inputs[table], keys)
+        for name, (table, keys) in DECLARED_KEYS.items()
     }
     return stacked("check_name", profiles)
 

@@ -83,7 +83,7 @@ def check_status_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per sender, whether its JSON records have all order columns, with values of the right type."""
+    """Per sender, whether its JSON records have all order columns, with values that fit."""
     lines = lines_of(Inputs(spark, data_dir)["landing_lines"], "json")
     return json_conformance(lines, ORDER_SCHEMA)
 

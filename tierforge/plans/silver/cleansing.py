@@ -52,7 +52,7 @@ def split_valid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_orders(
     orders: DataFrame, customers: DataFrame, prices: DataFrame, pricing: DataFrame
 ) -> DataFrame:
-    """Orders with their customer's latest attributes and price tier, and the product's list price."""
+    """Orders with their customer's latest attributes and price tier, and their list price."""
     attributes = ["customer_name", "country", "segment"]
     quotes = prices.where(F.isnotnull("price")).withColumnRenamed("price", "list_price")
     list_prices = keep_latest(quotes, ["product_id"], LOAD_ORDER)

@@ -1,4 +1,4 @@
-"""Tables with one row per key: the latest state of each order, and each product's last two prices."""
+"""Tables with one row per key: each order's latest state, and each product's last two prices."""
 
 from datetime import date
 

@@ -43,7 +43,13 @@ def scd2_as_of_date(
 ) -> DataFrame:
     """The customer versions that were valid on ``day``."""
     return history.as_of(Inputs(spark, data_dir)["silver_customers"], day).select(
-        *CUSTOMER_KEY, "customer_name", "address", "country", "segment", "effective_date", "end_date"
+        "customer_id",
+        "customer_name",
+        "address",
+        "country",
+        "segment",
+        "effective_date",
+        "end_date",
     )
 
 

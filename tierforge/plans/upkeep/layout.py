@@ -60,6 +60,7 @@ def clustering_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def sort_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's place in the whole table by status, newest date, smallest amount and id."""
     orders = Inputs(spark, data_dir)["source_orders"]
-    order = [F.asc_nulls_last("status"), F.desc_nulls_last("order_date"), "order_amount", "order_id"]
+    by_status, newest_first = F.asc_nulls_last("status"), F.desc_nulls_last("order_date")
+    order = [by_status, newest_first, "order_amount", "order_id"]
     shown = orders.select("order_id", "status", "order_date", "order_amount")
     return in_order(shown, [], order).with_row_number("sort_position").rows()

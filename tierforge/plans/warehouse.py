@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import re
 from datetime import date
 
@@ -56,8 +57,17 @@ class Warehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
-        """An empty warehouse in the shared folder, whose files last until the application ends."""
-        return cls(spark, scratch_folder(spark), f"scratch_{unique_label()}_")
+        """An empty warehouse in the shared folder, which lasts until the application ends."""
+        warehouse = cls(spark, scratch_folder(spark), f"scratch_{unique_label()}_")
+
+        def leave_the_metastore() -> None:
+            if SparkSession.getActiveSession() is spark:
+                for namespace in warehouse._namespaces:
+                    spark.sql(f"DROP NAMESPACE IF EXISTS {namespace} CASCADE")
+
+        if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            atexit.register(leave_the_metastore)
+        return warehouse
 
     def catalog_name(self, name: str) -> str:
         """What SQL calls a table or view of this warehouse. Creates its layer on first use."""

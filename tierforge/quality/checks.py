@@ -54,7 +54,7 @@ class Check:
 
 
 def run_checks(rows: DataFrame, checks: Sequence[Check], by: Sequence[str] = ()) -> DataFrame:
-    """One row per check, and per group of ``by``: check_name, checked, violations, threshold, passed.
+    """One row per check and group of ``by``: check_name, checked, violations, threshold, passed.
 
     Every check is reported. One whose columns are absent fails with null violations.
     """
@@ -97,7 +97,7 @@ def not_null(columns: Sequence[str], name: str = "not_null") -> Check:
 
 
 def complete(columns: Sequence[str], share: float, name: str, strictly: bool = False) -> Check:
-    """At least ``share`` of the values in ``columns`` together are non-null. No rows is a failure."""
+    """There are rows, and at least ``share`` of all values in ``columns`` are non-null."""
     values = F.count("*") * len(columns)
     filled = reduce(add, (F.count(each) for each in columns))
     needed = share_of(values, share)

@@ -1,4 +1,4 @@
-"""Uniqueness and consistency. Rows are counted per key first, so a hot key is one row in any join."""
+"""Uniqueness and consistency. Rows are counted per key first, so a hot key joins as one row."""
 
 from collections.abc import Sequence
 

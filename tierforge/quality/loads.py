@@ -76,7 +76,7 @@ def baseline_rows(runs: DataFrame, table_name: str, day: date) -> int | None:
 def daily_volumes(
     rows: DataFrame, runs: DataFrame, table_name: str, first: date, last: date, share: float = 0.8
 ) -> DataFrame:
-    """Each load_date's row count against the day before's logged rows, days without rows included."""
+    """Each load_date's row count, even if 0, against the rows logged for the day before."""
     calendar = rows.sparkSession.range(1).select(
         F.explode(F.sequence(F.lit(first), F.lit(last))).alias("load_date")
     )
@@ -120,7 +120,11 @@ def run_alerts(runs: DataFrame, rules: AlertRules) -> DataFrame:
         rules.baseline_runs, earlier_runs
     )
     alerts = [
-        F.struct(F.lit(name).alias("alert_name"), F.lit(severity).alias("severity"), raised.alias("raised"))
+        F.struct(
+            F.lit(name).alias("alert_name"),
+            F.lit(severity).alias("severity"),
+            raised.alias("raised"),
+        )
         for name, severity, raised in _alert_conditions(rules)
     ]
     return (

@@ -61,7 +61,7 @@ def json_conformance(lines: DataFrame, schema: StructType) -> DataFrame:
 
 
 def json_drift(lines: DataFrame, declared: list[str]) -> DataFrame:
-    """Per sender, each key and value type ever delivered: how often, when, and whether it is new."""
+    """Per sender, each key and value type delivered: how often, when, and whether it is new."""
     records = with_parsed(lines, "fields", json_field_types(F.col("raw_line")))
     day = F.to_date("arrived_at")
     # The outer form keeps records without keys, which can still be a sender's first.

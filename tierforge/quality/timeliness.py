@@ -1,4 +1,4 @@
-"""Timeliness: how fresh tables are, whether loads meet their deadlines, and how late changes come."""
+"""Timeliness: how fresh tables are, whether loads keep their schedule, how late changes come."""
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
@@ -84,7 +84,8 @@ def schedule_gaps(runs: DataFrame) -> DataFrame:
     )
     return (
         slots.withColumn("last_slot", previous)
-        .select("table_name", cadence, before, after, (steps - 1).cast("long").alias("missed_slots"))
+        .select("table_name", cadence, before, after)
+        .withColumn("missed_slots", (steps - 1).cast("long"))
         .where("missed_slots > 0")
     )
 

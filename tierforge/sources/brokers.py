@@ -1,4 +1,4 @@
-"""Change messages from a Kafka topic. Reading one needs Spark's Kafka connector on the classpath."""
+"""Change messages from a Kafka topic, which needs Spark's Kafka connector on the classpath."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

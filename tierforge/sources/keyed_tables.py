@@ -1,18 +1,19 @@
 """Upserts that write only the changed keys.
 
 Parquet has no MERGE. The new rows of the changed keys are appended to a side table as a patch, and
-the view shows each key from its newest patch, or else from the base. Compaction folds the patches
-into the base, so a table that is fed every fifteen minutes is rewritten once a day.
+the view shows each key from its newest patch, or else from the base. Patches are folded into the
+base when they have become many or old: daily if they come every fifteen minutes, at least weekly.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierforge.operators.joins import join_on_keys
-from tierforge.sources.catalog import fit_together, quoted
+from tierforge.sources.catalog import quoted
 from tierforge.sources.partitioned_tables import BATCH_ID, AppendOnlyTable, new_batch_id
 from tierforge.sources.storage import Storage
 from tierforge.sources.tables import Draft, Release, Table
@@ -22,7 +23,9 @@ WITH patch AS (SELECT * FROM {patches} WHERE batch_id IN ({batch_ids})),
      newest AS (SELECT {keys}, max(batch_id) AS batch_id FROM patch GROUP BY {keys})
 SELECT {columns} FROM patch AS kept {only_newest} WHERE _cleared IS NULL
 """
-_UNTOUCHED_ROWS = "SELECT {columns} FROM {base} AS kept LEFT ANTI JOIN newest ON {same_key}"
+_UNTOUCHED_ROWS = "SELECT {base_columns} FROM {base} AS kept LEFT ANTI JOIN newest ON {same_key}"
+
+MAX_PATCH_AGE = timedelta(weeks=1)
 
 
 @dataclass(frozen=True)
@@ -54,14 +57,17 @@ class KeyedTable(Table):
         published = self.release()
         if not published.base:
             return self.stage_replace(rows)
-        if len(published.patches) >= self.max_patches:
+        if self._is_due_for_compaction(published.patches):
             published = self.compact().release
         markers = (rows.limit(0) if cleared is None else cleared).select(
             *self.keys, F.lit(True).alias("_cleared")
         )
-        patch = fit_together(self.spark, published.base, rows)
-        for other in (self.spark.table(published.base).limit(0), markers):
-            patch = patch.unionByName(other, allowMissingColumns=True)
+        patch = (
+            self.spark.table(published.base)
+            .limit(0)
+            .unionByName(rows, allowMissingColumns=True)
+            .unionByName(markers, allowMissingColumns=True)
+        )
         batch_id = max([new_batch_id(), *(earlier + 1 for earlier in published.patches)])
         self._patches(published.base).append(patch, batch_id)
         patches = [*published.patches, batch_id]
@@ -102,6 +108,10 @@ class KeyedTable(Table):
         self._patches(base).drop()
         super().retire(base)
 
+    def _is_due_for_compaction(self, patches: Sequence[int]) -> bool:
+        age = timedelta(microseconds=new_batch_id() - patches[0] if patches else 0)
+        return len(patches) >= self.max_patches or age > MAX_PATCH_AGE
+
     def _patches(self, base: str) -> AppendOnlyTable:
         return AppendOnlyTable(self.storage, f"{base}_patches", by=None)
 
@@ -109,11 +119,14 @@ class KeyedTable(Table):
         keys = [quoted(key) for key in self.keys]
         same_key = " AND ".join(f"kept.{key} <=> newest.{key}" for key in keys)
         only_newest = f"LEFT SEMI JOIN newest ON {same_key} AND kept.batch_id = newest.batch_id"
+        patches, in_base = self._patches(base).name, self.spark.table(base).columns
+        columns = self.spark.table(patches).drop(BATCH_ID, "_cleared").columns
         return query.format(
             base=base,
-            patches=self._patches(base).name,
+            base_columns=", ".join(quoted(name) if name in in_base else "NULL" for name in columns),
+            patches=patches,
             batch_ids=", ".join(map(str, batch_ids)),
-            columns=", ".join(map(quoted, self.spark.table(base).columns)),
+            columns=", ".join(map(quoted, columns)),
             keys=", ".join(keys),
             same_key=same_key,
             only_newest=only_newest if len(batch_ids) > 1 else "",

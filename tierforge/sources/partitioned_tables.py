@@ -1,7 +1,7 @@
 """Partitioned catalog tables, written and expired one partition at a time.
 
 A write goes to a new folder, and the catalog learns of its partitions only once their files are
-complete. So a stopped job leaves nothing that readers can see. Writing does not shuffle, since loads
+complete. So a stopped job leaves nothing that readers can see. Writing does not shuffle, as loads
 come in time order and each task therefore meets only a few partitions.
 """
 
@@ -76,7 +76,7 @@ class PartitionedTable:
             self._alter(f"ADD {' '.join(added)}")
 
     def drop_partitions(self, column: str, is_unwanted: Callable[[str], bool]) -> list[str]:
-        """Drop partitions by their value of ``column`` without reading a row. Returns the values."""
+        """Drop partitions by their value of ``column``, reading no row. Returns the values."""
         unwanted = [values for values in self.partitions() if is_unwanted(values[column])]
         folders = [self._folder_of(values) for values in unwanted]
         if unwanted:
