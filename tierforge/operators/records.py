@@ -32,8 +32,9 @@ def split_csv_lines(lines: DataFrame, names: list[str]) -> DataFrame:
 
 def parse_csv_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Like :func:`split_csv_lines`, with typed columns. An unfit value is null."""
-    values = {each.name: csv_value(F.col(each.name), each.dataType) for each in schema}
-    return split_csv_lines(lines, schema.names).withColumns(values)
+    values = [csv_value(F.col(each.name), each.dataType).alias(each.name) for each in schema]
+    parsed = with_parsed(split_csv_lines(lines, schema.names), "_values", F.struct(*values))
+    return parsed.select(*lines.columns, "_values.*", "malformed")
 
 
 def parse_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:
