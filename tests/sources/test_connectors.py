@@ -23,7 +23,7 @@ TRICKY_TEXT = st.none() | st.text('a,"\\\r\n\t #\0﻿ 😀', max_size=5)
 @given(st.lists(st.tuples(TRICKY_TEXT, TRICKY_TEXT), min_size=60))
 @example([(note, note) for note in NOTES])
 def test_any_text_survives_a_csv_round_trip(spark, pairs):
-    rows, folder = frame(spark, "a string, b string", pairs), f"{scratch_folder(spark)}/csv"
+    rows, folder = frame(spark, "a string, b string", pairs), scratch_folder(spark)
     LOSSLESS_CSV.write(rows.coalesce(1), folder)
     assert bag(LOSSLESS_CSV.read(spark, folder, rows.schema)) == bag(pairs)
 

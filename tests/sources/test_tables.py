@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.support import bag, frame, local_path, next_run, stopping_before
 from tierforge.operators.merges import refresh_derived
 from tierforge.sources.keyed_tables import KeyedTable
+from tierforge.sources.tables import ConcurrentWriteError
 
 PAIRS = "id long, value long"
 
@@ -44,6 +45,14 @@ def test_a_failed_or_stopped_write_leaves_the_previous_content(spark, warehouse)
     assert table.read().count() == 2
 
 
+def test_a_draft_cannot_overwrite_what_was_published_meanwhile(spark, warehouse):
+    draft = warehouse.table("silver.things").stage_replace(spark.range(1))
+    next_run(warehouse).table("silver.things").replace(spark.range(2))
+    with pytest.raises(ConcurrentWriteError):
+        draft.publish()
+    assert warehouse.read("silver.things").count() == 2
+
+
 def test_a_query_that_began_before_a_switch_can_finish(spark, warehouse):
     table = warehouse.table("silver.things")
     table.replace(spark.range(2))

@@ -81,7 +81,7 @@ def test_routing_and_deduplication_survive_replays(warehouse, feed, awkward_dir)
         change_log.deduplicate_events(warehouse).awaitTermination()
     landed = warehouse.read(change_log.MESSAGES).select("log_seq", "payload", "received_at")
     assert bag(landed) == bag(Inputs(warehouse.spark, awkward_dir)[LOG])
-    events = warehouse.read("silver.order_events")
+    events = change_log.distinct_events(warehouse)
     assert_matches_statement(events, change_log.stream_dedup, awkward_dir)
 
 

@@ -36,7 +36,7 @@ def run(warehouse, sample_dir):
 )
 def test_a_command_stores_what_its_query_shows(run, warehouse, sample_dir, commands, table, query):
     assert {run(command) for command in commands.split(";")} == {0}
-    assert_matches_statement(warehouse.read(table), query, sample_dir)
+    assert_matches_statement(warehouse.read(table).drop("batch_id"), query, sample_dir)
 
 
 def test_upkeep_between_two_halves_of_a_backfill_loses_no_progress(run, warehouse, sample_dir):

@@ -1,18 +1,19 @@
 """Commands that check data. Each runs all of its checks, then fails if any did."""
 
 import logging
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import functions as F
-
 from tierforge.commands.context import Run
 from tierforge.operators.history import current
 from tierforge.plans.gold.facts import one_row_per_order, order_facts
 from tierforge.plans.gold.publishing import publish_facts_if_sound
 from tierforge.plans.medallion.progressive import promote_loads
+from tierforge.plans.monitoring.load_runs import load_and_log
 from tierforge.plans.monitoring.silver_suite import check_silver_orders
+from tierforge.plans.orders import ORDER_COLUMNS
 from tierforge.plans.silver.validated_merge import apply_batch_if_volume_holds
-from tierforge.plans.warehouse import BY_LOAD_DATE
+from tierforge.plans.warehouse import loaded_between
 from tierforge.quality.gates import QualityError, Verdict
 from tierforge.quality.loads import baseline_rows
 
@@ -29,7 +30,7 @@ def validate_loads(
     run: Run, first_day: date, last_day: date, bronze: str = "bronze.orders_raw"
 ) -> None:
     """Take each load day through the bronze, silver and gold gates."""
-    loads = BY_LOAD_DATE.apply(run[bronze]).where(F.col("load_date").between(first_day, last_day))
+    loads = loaded_between(run[bronze], first_day, last_day)
     outcomes = promote_loads(run.warehouse, loads, run["bronze_customers"], run.now)
     stopped = outcomes.where("stopped_at IS NOT NULL").orderBy("load_date").collect()
     if stopped:
@@ -58,6 +59,14 @@ def publish_facts(run: Run, day: date) -> None:
     _conclude(publish_facts_if_sound(run.warehouse, facts, orders, day, run.now))
 
 
+def measure_loads(run: Run, sources: Sequence[str], columns: Sequence[str] = ORDER_COLUMNS) -> None:
+    """Load datasets into staging, and log each one's size, null shares and duration."""
+    extracts = {source.rpartition(".")[2]: run[source] for source in sources}
+    failed = load_and_log(run.warehouse, extracts, columns).where("NOT validation_passed")
+    if names := [load.table_name for load in failed.collect()]:
+        raise QualityError(f"Empty or with too many nulls: {', '.join(names)}.")
+
+
 def _conclude(verdict: Verdict) -> None:
     verdict.raise_if_failed()
     log.info("%s", verdict)

@@ -12,7 +12,6 @@ from tierforge.plans.inputs import SCHEMAS, Inputs
 from tierforge.plans.warehouse import Warehouse
 from tierforge.sources.databases import Database
 from tierforge.sources.landing import read_landing_zone, read_sender_folder
-from tierforge.sources.literals import literal_frame
 
 log = logging.getLogger(__name__)
 
@@ -57,6 +56,6 @@ class Run:
         """List in audit.retired_folders what earlier runs wrote and no table uses any more."""
         retired = [(folder, self.now) for folder in self.warehouse.storage.retired]
         if retired:
-            rows = literal_frame(self.spark, retired, "folder string, retired_at timestamp_ntz")
-            self.warehouse.append_only("audit.retired_folders").append(rows.coalesce(1))
+            listing = self.warehouse.append_only("audit.retired_folders")
+            listing.append_values(retired, "folder string, retired_at timestamp_ntz")
             log.info("Listed %d unused folders in audit.retired_folders.", len(retired))

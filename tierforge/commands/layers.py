@@ -1,7 +1,7 @@
 """Commands that load bronze, silver and gold in batches."""
 
 import logging
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from tierforge.commands.context import Run
 from tierforge.plans.bronze import extracts, files
@@ -12,6 +12,7 @@ from tierforge.plans.medallion.backfill import merge_days
 from tierforge.plans.medallion.daily import run_day
 from tierforge.plans.medallion.rebuild import rebuild_gold, rebuild_silver
 from tierforge.plans.silver import cleansing, customer_history, latest_state, order_history
+from tierforge.plans.warehouse import loaded_between, loaded_on
 
 log = logging.getLogger(__name__)
 
@@ -62,6 +63,24 @@ def merge_orders(run: Run, source: str = "source_orders") -> None:
     order_history.merge_source_changes(run.warehouse, run[source], run.now)
 
 
+def merge_intraday(
+    run: Run, start: datetime, end: datetime, bronze: str = "bronze.orders_raw"
+) -> None:
+    """Merge part of a day's loads into the order history, which keeps one version per day."""
+    loads = loaded_between(run[bronze], start.date(), end.date())
+    order_history.merge_intraday_load(run.warehouse, loads, start, end)
+
+
+def merge_backdated(run: Run, day: date, bronze: str = "bronze.orders_raw") -> None:
+    """Add a day's loads to the history that is dated by change time instead of arrival."""
+    order_history.apply_by_change_time(run.warehouse, loaded_on(run[bronze], day))
+
+
+def quarantine(run: Run, bronze: str = "bronze.orders_raw") -> None:
+    """Split bronze into the valid orders and the rejects with their reasons."""
+    cleansing.quarantine_invalid(run.warehouse, run[bronze])
+
+
 def upsert_orders(run: Run, source: str = "source_orders") -> None:
     """Overwrite the latest state of the orders that the source changed."""
     latest_state.upsert_latest_orders(run.warehouse, run[source])

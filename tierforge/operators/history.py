@@ -68,15 +68,21 @@ def lookup_as_of(
 
 
 def _possible_winners(history: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Among versions with the same start, those that outlast every higher-ranking one."""
+    """The versions that can win on some day, each ending where a later endless one takes over."""
     period = [*keys, "effective_date", "end_date"]
     periods = keep_latest(history.select(*period, *columns), period, columns)
+
     longest_first = Window.partitionBy(*keys, "effective_date").orderBy(
         F.desc_nulls_first("end_date")
     )
     rank = F.struct(*columns)
     best_longer = F.max(rank).over(longest_first.rowsBetween(Window.unboundedPreceding, -1))
-    return periods.withColumn("_wins", ~is_true(best_longer >= rank)).where("_wins")
+    unbeaten = periods.withColumn("_wins", ~is_true(best_longer >= rank)).where("_wins")
+
+    latest_first = Window.partitionBy(*keys).orderBy(F.unix_date("effective_date").desc())
+    endless_from = F.when(F.isnull("end_date"), F.col("effective_date"))
+    taken_over = F.min(endless_from).over(latest_first.rangeBetween(Window.unboundedPreceding, -1))
+    return unbeaten.withColumn("end_date", F.least("end_date", F.date_sub(taken_over, 1)))
 
 
 def timeline(history: DataFrame, keys: Sequence[str], column: str, today: date) -> DataFrame:

@@ -78,9 +78,9 @@ def refresh_derived(
     it joined, and an emptied group is removed. The target notes which source version it reflects,
     so a missed or repeated refresh does no harm.
     """
-    version, noted = source.release().version, target.release().notes
-    reflected = noted["source_version"] if noted.get("source") == source.name else None
-    if reflected == version:
+    newest, noted = source.release(), target.release().notes
+    reflected = noted.get("source_version") if noted.get("source") == newest.base else None
+    if reflected == newest.version:
         return
     changes = source.changes_since(reflected) if reflected else None
     if changes is None:
@@ -92,7 +92,7 @@ def refresh_derived(
         with materialized(touched.select(*target.keys).distinct()) as groups:
             members = join_on_keys(prepare(source.read()), groups, target.keys, "left_semi")
             draft = target.stage_patch(derive(members), cleared=groups)
-    draft.publish(source=source.name, source_version=version)
+    draft.publish(source=newest.base, source_version=newest.version)
 
 
 def with_load_action(table: KeyedTable, since: int) -> DataFrame:

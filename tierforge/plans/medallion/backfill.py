@@ -3,13 +3,12 @@
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tierforge.operators.merges import stage_scd2
 from tierforge.plans.defaults import BUSINESS_DAY, FIRST_OPEN_DAY, RUN_TIME
 from tierforge.plans.inputs import Inputs
 from tierforge.plans.orders import ORDER_VERSION_COLUMNS, TRACKED, valid_per_day
-from tierforge.plans.warehouse import BY_LOAD_DATE, Warehouse
+from tierforge.plans.warehouse import Warehouse, loaded_between
 from tierforge.sources.tables import Table
 
 _DAY = timedelta(days=1)
@@ -43,11 +42,11 @@ def merge_days(
     """
     if days_per_commit < 1:
         raise ValueError("days_per_commit must be at least 1.")
-    bronze, silver = BY_LOAD_DATE.apply(bronze), warehouse.keyed("silver.orders")
+    silver = warehouse.keyed("silver.orders")
     start = first_unfinished_day(silver, first_day)
     while start <= last_day:
         end = min(start + (days_per_commit - 1) * _DAY, last_day)
-        daily = valid_per_day(bronze.where(F.col("load_date").between(start, end)))
+        daily = valid_per_day(loaded_between(bronze, start, end))
         stage_scd2(silver, daily, TRACKED, end, now).publish(merged_through=end.isoformat())
         start = end + _DAY
     return silver.read()

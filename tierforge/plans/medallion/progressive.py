@@ -19,7 +19,6 @@ from tierforge.plans.service_levels import (
 from tierforge.plans.warehouse import BY_LOAD_DATE, Warehouse
 from tierforge.quality import checks
 from tierforge.quality.gates import Verdict, judge_days
-from tierforge.sources.literals import literal_frame
 from tierforge.sources.scratch import materialized
 
 _OUTCOME_SCHEMA = (
@@ -51,8 +50,7 @@ def promote_loads(
         published = _passed(gold, gates["gold"]).hint("rebalance", "load_date")
         warehouse.partitioned("gold.validated_orders").replace_partitions(published)
     outcomes = [_outcome(day, gates) for day in gates["bronze"]]
-    rows = literal_frame(warehouse.spark, outcomes, _OUTCOME_SCHEMA)
-    return warehouse.append_only("audit.gate_outcomes").append(rows.coalesce(1))
+    return warehouse.append_only("audit.gate_outcomes").append_values(outcomes, _OUTCOME_SCHEMA)
 
 
 def progressive_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tierforge.operators import scd2
 from tierforge.operators.cleansing import split_valid
+from tierforge.operators.dedup import keep_latest
 from tierforge.operators.history import current
 from tierforge.operators.incremental import high_water_mark
 from tierforge.plans.customers import latest_customers
@@ -17,18 +18,14 @@ from tierforge.plans.gold.customers import DIMENSION_ATTRIBUTES, customer_dimens
 from tierforge.plans.gold.facts import order_facts
 from tierforge.plans.gold.sales import refresh_sales
 from tierforge.plans.inputs import Inputs
-from tierforge.plans.orders import ORDER_COLUMNS, ORDER_KEY, TRACKED, latest_per_day, order_faults
+from tierforge.plans.orders import LOAD_ORDER, ORDER_COLUMNS, ORDER_KEY, TRACKED, order_faults
 from tierforge.plans.warehouse import BY_LOAD_DATE, Warehouse
 from tierforge.sources.scratch import materialized
 
 
 def rebuild_silver(warehouse: Warehouse, bronze: DataFrame, now: datetime) -> None:
     """Replace silver.orders with the history that ``bronze`` tells, and quarantine the rejects."""
-    keyless = BY_LOAD_DATE.apply(bronze).where(F.isnull("order_id"))
-    offered = latest_per_day(bronze).unionByName(
-        keyless.select(*ORDER_COLUMNS, F.col("load_date").alias("effective_date"))
-    )
-    with materialized(offered) as daily:
+    with materialized(_daily_rows(bronze)) as daily:
         valid, rejects = split_valid(daily, order_faults(F.col("effective_date")))
         last_day = high_water_mark(daily, "effective_date")
         contents = {
@@ -56,3 +53,15 @@ def rebuild_medallion(spark: SparkSession, data_dir: str, now: datetime = RUN_TI
     rebuild_silver(warehouse, inputs["bronze_orders"], now)
     rebuild_gold(warehouse, inputs["bronze_customers"], inputs["dim_discounts"])
     return warehouse.table("gold.agg_monthly_sales").read()
+
+
+def _daily_rows(bronze: DataFrame) -> DataFrame:
+    """Each order's last row per load day. Rows without an order stay apart, to be quarantined."""
+    dated = BY_LOAD_DATE.apply(bronze).select(
+        *ORDER_COLUMNS,
+        *LOAD_ORDER,
+        F.col("load_date").alias("effective_date"),
+        F.when(F.isnull("order_id"), F.col("row_seq")).alias("keyless_row"),
+    )
+    latest = keep_latest(dated, [*ORDER_KEY, "effective_date", "keyless_row"], LOAD_ORDER)
+    return latest.select(*ORDER_COLUMNS, "effective_date")

@@ -37,9 +37,14 @@ TABLE_KEYS = {
 }
 
 
+def loaded_between(bronze: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """The bronze rows of some load dates. Of a stored table, only their partitions are read."""
+    return BY_LOAD_DATE.apply(bronze).where(F.col("load_date").between(first_day, last_day))
+
+
 def loaded_on(bronze: DataFrame, day: date) -> DataFrame:
-    """The bronze rows of one load date. Of a stored bronze table, only that partition is read."""
-    return BY_LOAD_DATE.apply(bronze).where(F.col("load_date") == day)
+    """The bronze rows of one load date."""
+    return loaded_between(bronze, day, day)
 
 
 class Warehouse:

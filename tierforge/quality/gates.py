@@ -7,7 +7,6 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, Row
 
 from tierforge.quality.checks import Check, run_checks
-from tierforge.sources.literals import literal_frame
 from tierforge.sources.partitioned_tables import AppendOnlyTable
 from tierforge.sources.tables import Draft
 
@@ -67,23 +66,21 @@ class AuditLog:
     results: AppendOnlyTable
     alerts: AppendOnlyTable
 
-    def record(self, verdicts: Sequence[Verdict], now: datetime) -> DataFrame:
-        """Append all results and one critical alert per failed verdict. Returns the results."""
-        spark = self.results.spark
-        rows = [
+    def record(self, verdicts: Sequence[Verdict], now: datetime) -> None:
+        """Append all results, and one critical alert per failed verdict."""
+        results = [
             (verdict.table_name, verdict.day, now, *result)
             for verdict in verdicts
             for result in verdict.results
         ]
-        logged = self.results.append(literal_frame(spark, rows, _RESULT_SCHEMA).coalesce(1))
+        self.results.append_values(results, _RESULT_SCHEMA)
         alerts = [
             (verdict.table_name, verdict.day, now, "critical", str(verdict))
             for verdict in verdicts
             if not verdict.passed
         ]
         if alerts:
-            self.alerts.append(literal_frame(spark, alerts, _ALERT_SCHEMA).coalesce(1))
-        return logged
+            self.alerts.append_values(alerts, _ALERT_SCHEMA)
 
 
 def judge(rows: DataFrame, checks: Sequence[Check], table_name: str, day: date) -> Verdict:

@@ -17,8 +17,8 @@ class FileFormat:
     read_options: Mapping[str, str] = field(default_factory=dict)
 
     def write(self, rows: DataFrame, folder: str) -> None:
-        """Write ``rows`` to a folder that does not exist yet."""
-        rows.write.save(folder, self.source, **self.write_options)
+        """Add ``rows`` to a folder as new files."""
+        rows.write.save(folder, self.source, "append", **self.write_options)
 
     def read(self, spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
         """The files in a folder, with a declared schema."""

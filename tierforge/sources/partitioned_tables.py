@@ -6,13 +6,14 @@ come in time order and each task therefore meets only a few partitions.
 """
 
 import time
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierforge.sources.catalog import describe, fit_together, read_table
+from tierforge.sources.literals import literal_frame
 from tierforge.sources.storage import Storage
 
 BATCH_ID = "batch_id"
@@ -87,6 +88,7 @@ class PartitionedTable:
 
     def _write(self, rows: DataFrame, fixed: Mapping[str, int]) -> list[tuple[dict, str]]:
         """Write ``rows`` to a new folder, and return each partition's values and subfolder."""
+        folder = self.storage.new_folder(self.name)
         levels = [self.by.column] if self.by else []
         rows = self.by.apply(rows) if self.by else rows
         columns = [rows.schema.toNullable().toDDL(), *(f"{name} BIGINT" for name in fixed)]
@@ -95,8 +97,7 @@ class PartitionedTable:
             f"PARTITIONED BY ({', '.join([*levels, *fixed])}) "
             f"LOCATION {self.storage.home(self.name)!r}"
         )
-        folder = self.storage.new_folder(self.name)
-        fit_together(self.spark, self.name, rows).write.parquet(folder, partitionBy=levels)
+        fit_together(self.spark, self.name, rows).write.parquet(folder, "append", levels)
         shared = {name: str(value) for name, value in fixed.items()}
         if not self.by:
             return [(shared, folder)]
@@ -125,6 +126,10 @@ class AppendOnlyTable(PartitionedTable):
         self.replace_partitions(rows.drop(BATCH_ID), batch_id=batch_id)
         return self.spark.table(self.name).where(F.col(BATCH_ID) == batch_id).drop(BATCH_ID)
 
+    def append_values(self, values: Iterable[Sequence], schema: str) -> DataFrame:
+        """Like :meth:`append`, for a few log rows given as Python values. They make one file."""
+        return self.append(literal_frame(self.spark, values, schema).coalesce(1))
+
     def batch_ids(self) -> list[int]:
         """The table's batches, oldest first."""
         return sorted({int(values[BATCH_ID]) for values in self.partitions()})

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierforge.sources.formats import PARQUET
 from tierforge.sources.storage import Storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -48,5 +49,5 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _stored_in(folder: str, rows: DataFrame) -> DataFrame:
-    rows.write.mode("append").parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    PARQUET.write(rows, folder)
+    return PARQUET.read(rows.sparkSession, folder, rows.schema)

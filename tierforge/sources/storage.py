@@ -27,11 +27,11 @@ class Storage:
         return f"{self.root}/{name.replace('.', '/')}"
 
     def new_folder(self, name: str, temporary: bool = False) -> str:
-        """A folder that nothing has used yet. A temporary one goes when the application ends."""
+        """Make a new, empty folder. A temporary one is removed when the application ends."""
         folder = f"{self.home(name)}/{unique_label()}"
         self._own.add(folder)
+        self._store.mkdirs(self._as_path(folder))
         if temporary:
-            self._store.mkdirs(self._as_path(folder))
             self._store.deleteOnExit(self._as_path(folder))
         return folder
 

@@ -20,6 +20,10 @@ from tierforge.sources.formats import PARQUET, FileFormat
 from tierforge.sources.storage import Storage, unique_label
 
 
+class ConcurrentWriteError(RuntimeError):
+    """Another job published to a table while a draft of it was being written."""
+
+
 @dataclass(frozen=True)
 class Release:
     """What a view shows: a base table, the patches laid over it, and the jobs' notes.
@@ -56,6 +60,8 @@ class Draft:
 
     def publish(self, **notes) -> Draft:
         """Make the draft the table's content, recording ``notes`` in the same step."""
+        if self.table.release().version != self.follows.version:
+            raise ConcurrentWriteError(f"{self.table.name} changed during this write.")
         release = self.noting(**notes).release
         query = f"SELECT -- {json.dumps(asdict(release))}\n* FROM ({self.table.query(release)})"
         publish_view(self.table.spark, self.table.name, query)

@@ -57,9 +57,21 @@ def deduplicate_events(
     warehouse: Warehouse, every: timedelta | None = None, grace: timedelta = timedelta(hours=48)
 ) -> StreamingQuery:
     """Append each distinct landed event to silver.order_events once, unless it came too late."""
+
+    def append(events: DataFrame, batch_id: int) -> None:
+        warehouse.append_only("silver.order_events").append(events, batch_id)
+
     changes = cdc.usable_changes(_landed_stream(warehouse), ORDER_ENVELOPE)
     events = drop_redelivered(changes.select(*EVENT_IDENTITY, "received_at"), EVENT_IDENTITY, grace)
-    return append_to(events, warehouse, "silver.order_events", [], every)
+    writer = resumable(events, warehouse, "silver.order_events", every)
+    return writer.outputMode("update").foreachBatch(append).start()
+
+
+def distinct_events(warehouse: Warehouse) -> DataFrame:
+    """The events in silver.order_events."""
+    landed = cdc.usable_changes(warehouse.read(MESSAGES), ORDER_ENVELOPE)
+    events = warehouse.append_only("silver.order_events").read_or_empty(like=landed)
+    return events.select(*EVENT_IDENTITY)
 
 
 def stream_cdc_route(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +98,7 @@ def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct change events that arrived within 48 hours of happening."""
     warehouse = _with_landed_log(spark, data_dir)
     deduplicate_events(warehouse).awaitTermination()
-    return warehouse.read("silver.order_events")
+    return distinct_events(warehouse)
 
 
 def _with_landed_log(spark: SparkSession, data_dir: str) -> Warehouse:

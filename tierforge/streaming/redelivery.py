@@ -18,10 +18,15 @@ def drop_redelivered(messages: DataFrame, identity: Sequence[str], grace: timede
     An event is remembered until no timely copy of it can come any more. Events dated after their
     own arrival are deduplicated too, but do not move the watermark: one sender with a wrong clock
     would otherwise make every later event look too late.
+
+    The result has to be written in update mode. It is an aggregate rather than dropDuplicates, so
+    that a storm of copies of one event is reduced before the shuffle.
     """
     happened, received = utc_of_instant(F.col("_event_time")), F.col("received_at")
     timed = messages.withColumn("_event_time", instant_of_epoch_millis(F.col("ts_ms")))
     timely = timed.where(happened.between(received - interval(grace), received))
     delay = f"{(grace + READ_DISORDER).total_seconds()} seconds"
     events = timely.withWatermark("_event_time", delay).union(timed.where(happened > received))
-    return events.dropDuplicates([*identity, "_event_time"]).select(*identity)
+    copies = events.withColumn("_batch", F.current_timestamp()).groupBy(*identity, "_event_time")
+    is_new = F.min("_batch") == F.max("_batch")
+    return copies.agg(is_new.alias("_is_new")).where("_is_new").select(*identity)
