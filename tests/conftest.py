@@ -22,7 +22,7 @@ hypothesis.settings.load_profile("spark")
 def spark(tmp_path_factory):
     home = tmp_path_factory.mktemp("spark")
     settings = {
-        "spark.master": "local[*]",
+        "spark.master": "local[*,2]",
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": f"-Duser.timezone=UTC -Dderby.system.home={home}",
         "spark.sql.shuffle.partitions": "8",
