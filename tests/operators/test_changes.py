@@ -74,7 +74,8 @@ def test_a_value_that_moves_to_the_next_column_is_a_change(spark):
 def test_marks_are_strict_and_intervals_half_open(spark):
     tick = timedelta(microseconds=1)
     rows = frame(spark, "at timestamp_ntz", [(NOON - tick,), (NOON,), (NOON + tick,)])
-    assert incremental.high_water_mark(rows, "at") == NOON + tick
+    for guess in (None, NOON, datetime.max):
+        assert incremental.high_water_mark(rows, "at", likely_above=guess) == NOON + tick
     assert incremental.high_water_mark(rows.limit(0), "at", default=NOON) == NOON
     assert bag(incremental.above_mark(rows, "at", NOON)) == bag([(NOON + tick,)])
     assert incremental.above_mark(rows, "at", None).count() == 3

@@ -71,7 +71,7 @@ def test_retention_counts_back_from_a_leap_day():
 def test_a_snapshot_is_independent_of_its_original(warehouse, inputs):
     prices, moment = warehouse.append_only("audit.prices"), datetime(2026, 2, 20)
     prices.append(inputs["product_prices"])
-    copies.take_snapshot(warehouse, {"prices": prices.read()}, moment)
+    copies.take_snapshot(warehouse, {"prices": copies.as_loaded_by(prices.read(), moment)}, moment)
     prices.append(inputs["product_prices"])
     copy = warehouse.table(f"{copies.snapshot_layer(moment)}.prices")
     assert copy.read().count() == copies.as_loaded_by(inputs["product_prices"], moment).count()

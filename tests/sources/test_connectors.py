@@ -91,6 +91,8 @@ def test_a_landing_zone_gives_lineage_from_its_folder_names(spark, tmp_path):
     (folder / "part-0").write_text("first\n")
     lines = read_landing_zone(spark, str(tmp_path)).drop("line_no")
     assert bag(lines) == bag([("a.csv", "007", datetime(2026, 2, 1, 10), "first")])
+    later = above_mark(lines, "arrived_at", datetime(2026, 2, 2))
+    assert "PartitionFilters: [isnotnull(arrived_at" in plan_of(later)
 
 
 def test_broker_records_become_change_messages(spark):

@@ -55,6 +55,58 @@ def test_upkeep_between_two_halves_of_a_backfill_loses_no_progress(run, warehous
     assert warehouse.read("audit.retired_folders").where("folder LIKE '%load_date=2023%'").count()
 
 
+def test_the_remaining_commands_fill_their_tables(run, warehouse, inputs, database, tmp_path):
+    database.replace("orders", inputs["source_orders"])
+    source, folder = tmp_path / "source.settings", tmp_path / "in"
+    source.write_text(json.dumps({"url": database.url}))
+    folder.mkdir()
+    (folder / "a.csv").write_text("1,2,2026-02-01,3.50,pending")
+    (folder / "a.json").write_text('{"order_id": 1}')
+    day, files = "--day 2026-02-26", f"--folder {folder} --sender shop"
+    filled_by = {
+        f"load-changes --database {source} --grace-hours 48": "bronze.orders_raw",
+        f"ingest-files {files} --arrived-after 2000-01-01": "bronze.orders_json",
+        f"stream-files {files} --drain": "bronze.orders_streamed",
+        f"sales-from-files {files}": "gold.monthly_sales_by_sender",
+        "stream-metrics --drain": "audit.hourly_load_metrics",
+        "quarantine": "quarantine.bronze_orders",
+        f"merge-validated {day} --bronze bronze_orders --runs empty.runs": "silver.orders",
+        "merge-intraday --start 2026-02-27 --end 2026-02-27T12:00": "silver.orders",
+        "merge-orders": "silver.orders",
+        "merge-backdated --day 2026-02-27": "silver.order_amounts",
+        "upsert-orders": "silver.orders_latest",
+        f"enrich-orders {day}": "silver.orders_enriched",
+        f"correct-customers {day}": "silver.customers",
+        f"merge-customers {day}": "silver.customers",
+        f"update-prices {day}": "silver.products",
+        "refresh-gold": "gold.customers_analyst",
+        "rebuild": "quarantine.orders",
+        "expire-silver": "silver.orders",
+        "measure-loads --sources silver.orders --columns order_id": "audit.load_metrics",
+        "snapshot --tables silver.orders": "snapshot_20260227_020000.orders",
+        "export --source silver.products --name prices": "export.prices",
+    }
+    run("extract --source load_audit --where false --target empty.runs")
+    for command, table in filled_by.items():
+        assert run(command) == 0, command
+        assert not warehouse.read(table).isEmpty(), command
+    assert run(f"publish-totals {day} --source-database {source} --target-database {source}") == 0
+    assert database.count("customer_totals") > 0
+
+
+def test_gates_report_dirty_data_through_the_exit_status(run, warehouse):
+    run("init")
+    run("export --source legacy_orders --name legacy")
+    run("extract --source silver.orders --where 'status IS NULL' --target silver.orders")
+    for command in (
+        "validate-loads --first-day 2026-02-13 --last-day 2026-02-26",
+        "publish-facts --day 2026-02-26",
+        "merge-validated --day 2026-02-26 --reload",
+        f"sign-off --legacy-folder {warehouse.table('export.legacy').folder()}",
+    ):
+        assert run(command) == EXIT_CHECK_FAILED, command
+
+
 def test_failed_checks_set_the_exit_status_and_are_named(run, caplog):
     run("init")
     assert run("check-silver --day 2026-02-13") == EXIT_CHECK_FAILED

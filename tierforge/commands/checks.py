@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-from tierforge.commands.context import Run
+from tierforge.commands.context import Run, short_name
 from tierforge.operators.history import current
 from tierforge.plans.gold.facts import one_row_per_order, order_facts
 from tierforge.plans.gold.publishing import publish_facts_if_sound
@@ -61,7 +61,7 @@ def publish_facts(run: Run, day: date) -> None:
 
 def measure_loads(run: Run, sources: Sequence[str], columns: Sequence[str] = ORDER_COLUMNS) -> None:
     """Load datasets into staging, and log each one's size, null shares and duration."""
-    extracts = {source.rpartition(".")[2]: run[source] for source in sources}
+    extracts = {short_name(source): run[source] for source in sources}
     failed = load_and_log(run.warehouse, extracts, columns).where("NOT validation_passed")
     if names := [load.table_name for load in failed.collect()]:
         raise QualityError(f"Empty or with too many nulls: {', '.join(names)}.")

@@ -59,3 +59,8 @@ class Run:
             listing = self.warehouse.append_only("audit.retired_folders")
             listing.append_values(retired, "folder string, retired_at timestamp_ntz")
             log.info("Listed %d unused folders in audit.retired_folders.", len(retired))
+
+
+def short_name(dataset: str) -> str:
+    """A dataset's name without its layer."""
+    return dataset.rpartition(".")[2]

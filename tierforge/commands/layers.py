@@ -4,6 +4,7 @@ import logging
 from datetime import date, datetime, timedelta
 
 from tierforge.commands.context import Run
+from tierforge.operators.incremental import above_mark
 from tierforge.plans.bronze import extracts, files
 from tierforge.plans.gold.customers import publish_role_views, rebuild_customer_dimension
 from tierforge.plans.gold.facts import refresh_facts
@@ -36,9 +37,14 @@ def rebuild(run: Run, bronze: str = "bronze.orders_raw") -> None:
     rebuild_gold(run.warehouse, run["bronze_customers"], run["dim_discounts"])
 
 
-def ingest_files(run: Run, folder: str, sender: str | None = None) -> None:
-    """Load the CSV and JSON files that bronze does not have yet."""
-    lines = run.delivered_lines(folder, sender)
+def ingest_files(
+    run: Run, folder: str, sender: str | None = None, arrived_after: datetime | None = None
+) -> None:
+    """Load the CSV and JSON files that bronze does not have yet.
+
+    In a folder that keeps old deliveries, --arrived-after saves opening them again.
+    """
+    lines = above_mark(run.delivered_lines(folder, sender), "arrived_at", arrived_after)
     files.register_sender_schemas(run.warehouse, lines)
     files.ingest_csv_files(run.warehouse, lines, run.now)
     files.ingest_json_files(run.warehouse, lines, run.now)
@@ -83,7 +89,7 @@ def quarantine(run: Run, bronze: str = "bronze.orders_raw") -> None:
 
 def upsert_orders(run: Run, source: str = "source_orders") -> None:
     """Overwrite the latest state of the orders that the source changed."""
-    latest_state.upsert_latest_orders(run.warehouse, run[source])
+    latest_state.upsert_latest_orders(run.warehouse, run[source], run.now)
 
 
 def enrich_orders(run: Run, day: date, source: str = "source_orders") -> None:

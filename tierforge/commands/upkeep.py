@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 from datetime import datetime
 
-from tierforge.commands.context import Run
+from tierforge.commands.context import Run, short_name
 from tierforge.plans.monitoring.load_runs import publish_dashboard
 from tierforge.plans.upkeep import copies, layout, retention
 
@@ -51,14 +51,19 @@ def expire_silver(
     retention.expire_versions(run.warehouse.table(table), cutoff)
 
 
-def snapshot(run: Run, at: datetime, tables: Sequence[str], drop: bool = False) -> None:
-    """Copy append-only tables as they stood at a past time, or drop those copies again."""
-    sources = {dataset.rpartition(".")[2]: dataset for dataset in tables}
-    if drop:
-        copies.drop_snapshot(run.warehouse, sources, at)
-    else:
-        copies.take_snapshot(run.warehouse, {name: run[each] for name, each in sources.items()}, at)
-        log.info("The copies are in %s%s.", run.warehouse.prefix, copies.snapshot_layer(at))
+def snapshot(run: Run, tables: Sequence[str], at: datetime | None = None) -> None:
+    """Copy tables as they are now, or append-only ones as they stood at a past time."""
+    contents = {
+        short_name(dataset): copies.as_loaded_by(run[dataset], at) if at else run[dataset]
+        for dataset in tables
+    }
+    copies.take_snapshot(run.warehouse, contents, at or run.now)
+    log.info("The copies are in %s%s.", run.warehouse.prefix, copies.snapshot_layer(at or run.now))
+
+
+def drop_snapshot(run: Run, tables: Sequence[str], at: datetime) -> None:
+    """Drop the copies of a snapshot."""
+    copies.drop_snapshot(run.warehouse, map(short_name, tables), at)
 
 
 def export(run: Run, source: str, name: str) -> None:

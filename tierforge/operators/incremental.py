@@ -14,9 +14,17 @@ from tierforge.operators.joins import join_on_keys, with_complete_key
 Mark = datetime | date | int
 
 
-def high_water_mark(rows: DataFrame, cursor: str, default: Mark | None = None) -> Mark | None:
-    """The greatest value of ``cursor``, as a Python value so that filters on it are pushed down."""
-    mark = rows.agg(F.max(cursor)).first()[0]
+def high_water_mark(
+    rows: DataFrame, cursor: str, default: Mark | None = None, likely_above: Mark | None = None
+) -> Mark | None:
+    """The greatest value of ``cursor``, as a Python value so that filters on it are pushed down.
+
+    Values over ``likely_above`` are tried first, which lets Parquet's statistics skip years of
+    older rows. The guess affects only the speed.
+    """
+    mark = above_mark(rows, cursor, likely_above).agg(F.max(cursor)).first()[0]
+    if mark is None and likely_above is not None:
+        return high_water_mark(rows, cursor, default)
     return default if mark is None else mark
 
 
@@ -51,9 +59,11 @@ def recent_if_ahead(
     lookback: timedelta,
 ) -> DataFrame:
     """The source rows of the last ``lookback``; none unless the source is ahead of the target."""
-    source_mark = source.agg(F.max(source_cursor)).scalar()
-    target_mark = target.agg(F.max(target_cursor)).scalar()
-    recent = source.where(F.col(source_cursor) >= timestamp(now - lookback))
+    start = timestamp(now - lookback)
+    recent = source.where(F.col(source_cursor) >= start)
+    # Older rows of either table cannot change the outcome, so their files need not be read.
+    source_mark = recent.agg(F.max(source_cursor)).scalar()
+    target_mark = target.where(F.col(target_cursor) >= start).agg(F.max(target_cursor)).scalar()
     return recent.where(~is_true(source_mark <= target_mark))
 
 

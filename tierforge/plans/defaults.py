@@ -12,6 +12,3 @@ FIRST_OPEN_DAY = date(2026, 2, 13)
 
 # Queries that show a job continuing from stored state split bronze here.
 SECOND_WEEK = date(2026, 2, 20)
-
-# The high-water mark of a table without rows.
-HISTORY_START = datetime(2020, 1, 1)

@@ -1,6 +1,7 @@
 """What an order is, and the rules that all order jobs share."""
 
 from collections.abc import Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql.types import DateType, DecimalType, LongType, StringType, Struc
 from tierforge.operators.cdc import Envelope
 from tierforge.operators.cleansing import split_valid
 from tierforge.operators.dedup import keep_latest
+from tierforge.operators.incremental import high_water_mark
 from tierforge.operators.joins import with_complete_key
 from tierforge.operators.scd2 import VALIDITY_COLUMNS
 from tierforge.plans.warehouse import BY_LOAD_DATE
@@ -41,6 +43,14 @@ TRACKED = ["order_amount"]
 # Among the bronze rows of one key, the greatest in these columns is the latest.
 LOAD_ORDER = ("loaded_at", "row_seq")
 
+# No order is older than this, so it is the high-water mark of a table without rows.
+HISTORY_START = datetime(2020, 1, 1)
+
+
+def last_update(orders: DataFrame, now: datetime) -> datetime:
+    """The high-water mark of an order table: its greatest updated_at."""
+    return high_water_mark(orders, "updated_at", HISTORY_START, now - timedelta(days=30))
+
 
 def order_faults(day: Column) -> dict[str, Column]:
     """What keeps an order that is seen on ``day`` out of silver."""

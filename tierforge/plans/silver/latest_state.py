@@ -1,6 +1,6 @@
 """Tables with one row per key: each order's latest state, and each product's last two prices."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +10,9 @@ from tierforge.operators.incremental import above_mark, high_water_mark
 from tierforge.operators.joins import with_complete_key
 from tierforge.operators.merges import stage_scd3
 from tierforge.operators.scd3 import PairedColumns
-from tierforge.plans.defaults import HISTORY_START, SECOND_WEEK
+from tierforge.plans.defaults import RUN_TIME, SECOND_WEEK
 from tierforge.plans.inputs import Inputs
-from tierforge.plans.orders import LOAD_ORDER, ORDER_COLUMNS, ORDER_KEY
+from tierforge.plans.orders import LOAD_ORDER, ORDER_COLUMNS, ORDER_KEY, last_update
 from tierforge.plans.warehouse import BY_LOAD_DATE, Warehouse
 
 _ORDER_STATE = [*ORDER_COLUMNS, "updated_at"]
@@ -26,13 +26,13 @@ def seed_latest_orders(warehouse: Warehouse, bronze: DataFrame) -> None:
     warehouse.table("silver.orders_latest").replace(latest)
 
 
-def upsert_latest_orders(warehouse: Warehouse, source: DataFrame) -> DataFrame:
+def upsert_latest_orders(warehouse: Warehouse, source: DataFrame, now: datetime) -> DataFrame:
     """Overwrite or add the orders that the source updated since the table's newest. Returns it.
 
     Whole rows are replaced, so the stored rows need not be read for anything but the mark.
     """
     latest = warehouse.keyed("silver.orders_latest")
-    mark = high_water_mark(latest.read_or_empty(source), "updated_at", HISTORY_START)
+    mark = last_update(latest.read_or_empty(source), now)
     return latest.patch(above_mark(source, "updated_at", mark).select(*_ORDER_STATE)).read()
 
 
@@ -43,7 +43,7 @@ def incremental_orders_scd1(
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
     bronze = BY_LOAD_DATE.apply(inputs["bronze_orders"])
     seed_latest_orders(warehouse, bronze.where(F.col("load_date") < seeded_before))
-    return upsert_latest_orders(warehouse, inputs["source_orders"])
+    return upsert_latest_orders(warehouse, inputs["source_orders"], RUN_TIME)
 
 
 def update_prices(warehouse: Warehouse, feed: DataFrame, through: date = date.max) -> DataFrame:

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tierforge.operators import scd2
 from tierforge.operators.cleansing import split_valid
-from tierforge.operators.incremental import above_mark, high_water_mark, in_interval
+from tierforge.operators.incremental import above_mark, in_interval
 from tierforge.operators.joins import with_complete_key
 from tierforge.operators.merges import refresh_derived, stage_latest, stage_scd2
-from tierforge.plans.defaults import FIRST_OPEN_DAY, HISTORY_START, RUN_TIME, SECOND_WEEK
+from tierforge.plans.defaults import FIRST_OPEN_DAY, RUN_TIME, SECOND_WEEK
 from tierforge.plans.inputs import Inputs
 from tierforge.plans.orders import (
     LOAD_ORDER,
@@ -18,6 +18,7 @@ from tierforge.plans.orders import (
     ORDER_KEY,
     ORDER_VERSION_COLUMNS,
     TRACKED,
+    last_update,
     latest_per_day,
     order_faults,
 )
@@ -33,7 +34,7 @@ def scd2_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_source_changes(warehouse: Warehouse, source: DataFrame, now: datetime) -> DataFrame:
     """Merge the valid source orders updated since silver was last touched. Returns the history."""
     silver = warehouse.keyed("silver.orders")
-    mark = high_water_mark(silver.read_or_empty(source), "updated_at", HISTORY_START)
+    mark = last_update(silver.read_or_empty(source), now)
     today = F.lit(now.date())
     valid, _ = split_valid(above_mark(source, "updated_at", mark), order_faults(today))
     daily = valid.select(*ORDER_COLUMNS, today.alias("effective_date"))

@@ -26,14 +26,11 @@ def snapshot_layer(moment: datetime) -> str:
 def take_snapshot(
     warehouse: Warehouse, tables: Mapping[str, DataFrame], moment: datetime
 ) -> dict[str, DataFrame]:
-    """Copy append-only tables as of ``moment`` into a namespace of their own. Returns the copies.
+    """Copy tables into the namespace for the snapshot of ``moment``, and return the copies.
 
     The rows are really copied, so neither later loads nor retention of the originals affect them.
     """
-    contents = {
-        f"{snapshot_layer(moment)}.{name}": as_loaded_by(rows, moment)
-        for name, rows in tables.items()
-    }
+    contents = {f"{snapshot_layer(moment)}.{name}": rows for name, rows in tables.items()}
     return dict(zip(tables, replace_tables(warehouse, contents), strict=True))
 
 
@@ -48,7 +45,8 @@ def snapshot_tables(
 ) -> DataFrame:
     """Per table and load date, what a snapshot of the three bronze feeds holds."""
     inputs = Inputs(spark, data_dir)
-    feeds = {name: inputs[name] for name in ("bronze_orders", "bronze_customers", "product_prices")}
+    names = ("bronze_orders", "bronze_customers", "product_prices")
+    feeds = {name: as_loaded_by(inputs[name], moment) for name in names}
     return (
         stacked("table_name", take_snapshot(Warehouse.scratch(spark), feeds, moment))
         .groupBy("table_name", F.to_date("loaded_at").alias("load_date"))
