@@ -81,24 +81,22 @@ def changes_by_hash(source: DataFrame, target: DataFrame, keys: Sequence[str]) -
         .agg(F.bool_or(F.col("_stored") == F.col("_offered")).alias("_unchanged"))
     )
     change_type = F.when(F.isnull("_unchanged"), "new").otherwise("changed")
-    judged = join_on_keys(source, verdicts, keys, "left").where(~is_true("_unchanged"))
+    judged = source.join(verdicts, list(keys), "left").where(~is_true("_unchanged"))
     return judged.select(*source.columns, change_type.alias("change_type"))
 
 
 def changes_between(
     old: DataFrame, new: DataFrame, keys: Sequence[str], now: datetime
 ) -> DataFrame:
-    """The inserts, updates and deletes that turn one keyed snapshot into another.
+    """The inserts, updates and deletes that turn one snapshot into another.
 
-    A delete carries the old content and the others the new. ``row_id`` is stable across runs.
+    Both have one row per non-null key. A delete carries the old content and the others the new.
+    ``row_id`` is stable across runs.
     """
     content = [name for name in new.columns if name not in keys]
     before, after = F.col("_before"), F.col("_after")
-    paired = join_on_keys(
-        old.select(*keys, F.struct(*content).alias("_before")),
-        new.select(*keys, F.struct(*content).alias("_after")),
-        keys,
-        "full",
+    paired = old.select(*keys, F.struct(*content).alias("_before")).join(
+        new.select(*keys, F.struct(*content).alias("_after")), list(keys), "full"
     )
     action = F.when(before.isNull(), "INSERT").when(after.isNull(), "DELETE").otherwise("UPDATE")
     return paired.where(~before.eqNullSafe(after)).select(

@@ -4,6 +4,7 @@ Adaptive execution splits an oversized join partition only if both sides come st
 shuffle. A lookup table that was just reduced to one row per key does not: it is already partitioned
 by that key, Spark reuses the layout, and the hot key's rows all meet in one task. A null-safe
 comparison partitions by derived values, so both sides get their own shuffle and the split applies.
+Where both sides have one row per key, a plain join is better, as it keeps their layout.
 
 No join here is hinted. Spark broadcasts a side when its measured size is under the session's limit.
 """

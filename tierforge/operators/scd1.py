@@ -12,14 +12,14 @@ from tierforge.operators.joins import join_on_keys
 def plan_upsert(
     target: DataFrame, source: DataFrame, keys: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
-    """The rows of ``source``, one per key, that would alter ``columns`` or add a key."""
+    """The rows of ``source``, one per non-null key, that would alter ``columns`` or add a key."""
     offered = source.select(*keys, F.struct(*columns).alias("_offered"))
     verdicts = (
         join_on_keys(target, offered, keys, "inner")
         .groupBy(*keys)
         .agg(F.bool_and(F.struct(*columns) == F.col("_offered")).alias("_unchanged"))
     )
-    return join_on_keys(source, verdicts, keys, "left").where(~is_true("_unchanged"))
+    return source.join(verdicts, list(keys), "left").where(~is_true("_unchanged"))
 
 
 def apply_upsert(

@@ -37,8 +37,7 @@ def priced_customers(
     return lookup(latest_customers(bronze, [*columns, "pricing_id"]), pricing, ["pricing_id"])
 
 
-def with_discount(rows: DataFrame, discounts: DataFrame) -> DataFrame:
-    """Add discount_pct: the customer's largest listed fraction between 0 and 1, or else 0."""
+def best_discounts(discounts: DataFrame) -> DataFrame:
+    """Each customer's largest listed discount_pct between 0 and 1."""
     plausible = discounts.where(F.col("discount_pct").between(0, 1))
-    best = plausible.groupBy(*CUSTOMER_KEY).agg(F.max("discount_pct").alias("discount_pct"))
-    return lookup(rows, best, CUSTOMER_KEY).fillna({"discount_pct": 0})
+    return plausible.groupBy(*CUSTOMER_KEY).agg(F.max("discount_pct").alias("discount_pct"))

@@ -9,8 +9,9 @@ from tierforge.functions.numbers import MONEY
 from tierforge.functions.times import start_of_month
 from tierforge.operators.dedup import keep_latest
 from tierforge.operators.history import current
+from tierforge.operators.joins import lookup
 from tierforge.operators.merges import refresh_derived, with_load_action
-from tierforge.plans.customers import with_discount
+from tierforge.plans.customers import CUSTOMER_KEY, best_discounts
 from tierforge.plans.defaults import SILVER_DAY
 from tierforge.plans.inputs import Inputs
 from tierforge.plans.orders import ORDER_KEY
@@ -28,8 +29,8 @@ def one_row_per_order(versions: DataFrame) -> DataFrame:
 def order_facts(orders: DataFrame, discounts: DataFrame) -> DataFrame:
     """One fact per row of ``orders``. Only the discount is rounded, so the parts add up exactly."""
     amount = F.col("order_amount")
-    discount = F.round(amount * F.col("discount_pct"), 2).cast(MONEY)
-    return with_discount(orders, discounts).select(
+    discount = F.round(amount * F.zeroifnull("discount_pct"), 2).cast(MONEY)
+    return lookup(orders, best_discounts(discounts), CUSTOMER_KEY).select(
         "order_id",
         "customer_id",
         "order_date",

@@ -38,7 +38,8 @@ def missing_parent_profile(
     """One row on the keys that ``parents`` lacks: exact counts, and the smallest as examples."""
     flagged = with_parent_flag(count_per_key(rows, [key]), parents, key)
     missing = ~F.col("has_parent")
-    smallest = flagged.where(missing & F.isnotnull(key)).orderBy(key).limit(examples)
+    # Asking for the same rows and columns as the totals lets Spark share the scans and shuffles.
+    smallest = flagged.where(missing).orderBy(F.asc_nulls_last(key), "copies").limit(examples)
     listed = smallest.agg(F.concat_ws(",", F.sort_array(F.collect_list(key)).cast("array<string>")))
     totals = flagged.agg(
         F.coalesce(F.sum("copies"), F.lit(0)).alias("checked_rows"),
