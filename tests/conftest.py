@@ -21,10 +21,13 @@ hypothesis.settings.load_profile("spark")
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     home = tmp_path_factory.mktemp("spark")
+    java_options = ["-XX:ReservedCodeCacheSize=1g", "-Duser.timezone=UTC"]
+    java_options.append(f"-Dderby.system.home={home}")
     settings = {
         "spark.master": "local[*,2]",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": f"-Duser.timezone=UTC -Dderby.system.home={home}",
+        "spark.driver.extraJavaOptions": " ".join(java_options),
+        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(home / "shared"),

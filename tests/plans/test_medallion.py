@@ -57,6 +57,16 @@ def test_a_failed_volume_gate_keeps_silver_and_gold_as_they_were(spark, stocked,
     assert bag(stocked.audit.alerts.read().select("table_name")) == bag([(layer,)])
 
 
+def test_a_rerun_after_a_failed_gate_takes_the_corrected_source(spark, stocked, inputs):
+    demanding = frame(spark, RUN_LOG, [("bronze.orders_raw", datetime(2026, 2, 25), 10**6)])
+    partial = inputs["source_orders"].where("order_id % 2 = 0")
+    failed = run_day(stocked, partial, inputs["dim_discounts"], demanding, BUSINESS_DAY, RUN_TIME)
+    missing = inputs["source_orders"].exceptAll(partial).where(F.col("order_date") == BUSINESS_DAY)
+    assert nightly(stocked, inputs).bronze_rows == failed.bronze_rows + missing.count()
+    facts = stocked.read("gold.fact_orders")
+    assert_matches_statement(facts, daily_orders_medallion, inputs.folder)
+
+
 def test_a_backfill_resumes_at_the_first_unfinished_day(stocked, inputs, monkeypatch):
     def catch_up(days_per_commit):
         days = FIRST_OPEN_DAY, BUSINESS_DAY

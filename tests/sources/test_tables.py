@@ -1,3 +1,4 @@
+import os
 import random
 from datetime import date, datetime, timedelta
 
@@ -73,6 +74,12 @@ def test_only_folders_of_the_same_run_are_removed(spark, warehouse, tmp_path):
     assert spark.read.parquet(str(tmp_path / "theirs")).count() == 1
 
 
+def test_a_dataset_can_be_adopted_by_a_relative_path_with_spaces(spark, warehouse, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "their data"))
+    warehouse.table("silver.things").adopt(os.path.relpath(tmp_path / "their data"))
+    assert warehouse.read("silver.things").count() == 3
+
+
 def test_names_cannot_smuggle_sql_or_paths(warehouse):
     for name in ("orders", "silver.../orders", "silver.orders; DROP TABLE x"):
         with pytest.raises(ValueError, match="layer.table"):

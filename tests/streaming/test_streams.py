@@ -85,6 +85,16 @@ def test_routing_and_deduplication_survive_replays(warehouse, feed, awkward_dir)
     assert_matches_statement(events, change_log.stream_dedup, awkward_dir)
 
 
+def test_files_left_by_a_lost_task_are_never_read(warehouse, feed):
+    feed.send(0, 0, 1)
+    change_log.route_messages(warehouse, feed.stream(LOG)).awaitTermination()
+    committed = local_path(warehouse.read(change_log.MESSAGES).inputFiles()[0])
+    committed.with_name("part-lost.parquet").write_bytes(committed.read_bytes()[:100])
+    assert warehouse.read(change_log.MESSAGES).count() == 1
+    change_log.replicate_orders(warehouse).awaitTermination()
+    assert change_log.replicated_orders(warehouse).count() == 1
+
+
 def test_the_replica_ignores_arrival_order_and_stops(warehouse, feed, awkward_dir):
     for piece in feed.in_pieces(awkward_dir, LOG, "payload"):
         change_log.route_messages(warehouse, feed.stream(LOG)).awaitTermination()

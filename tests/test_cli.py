@@ -1,5 +1,9 @@
 import json
+import os
 import shlex
+import subprocess
+import sys
+from pathlib import Path
 
 import pytest
 
@@ -133,3 +137,19 @@ def test_a_query_result_is_stored_but_never_over_an_existing_folder(spark, sampl
     with pytest.raises(Exception, match="already exists"):
         main(arguments)
     assert_matches_statement(spark.read.parquet(output), pivot_sales_by_status, sample_dir)
+
+
+def test_a_new_process_continues_from_what_the_last_one_published(sample_dir, tmp_path):
+    def backfill(day):
+        command = f"backfill --bronze bronze_orders --first-day {day} --last-day {day}".split()
+        return subprocess.run(
+            [sys.executable, "-m", "tierforge", *command, "--inputs", sample_dir, "--warehouse=wh"],
+            cwd=tmp_path,
+            env={**os.environ, "PYTHONPATH": str(Path(__file__).parents[1])},
+            capture_output=True,
+            text=True,
+            timeout=300,
+        )
+
+    assert backfill("2026-02-13").returncode == 0
+    assert "backfill from 2026-02-14" in backfill("2026-02-20").stderr

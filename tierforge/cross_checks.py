@@ -17,8 +17,8 @@ def statement_of(query: Callable) -> str | None:
 
 
 def _expanded(path: Path) -> str:
-    def subquery(reference: re.Match) -> str:
-        (found,) = Path(__file__).parent.rglob(f"{reference[1]}.sql")
+    def subquery(mention: re.Match) -> str:
+        (found,) = Path(__file__).parent.rglob(f"{mention[1]}.sql")
         return f"(\n{_expanded(found)})"
 
     return re.sub(r"\$\{(\w+)\}", subquery, path.read_text(encoding="utf-8"))

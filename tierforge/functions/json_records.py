@@ -93,10 +93,13 @@ def _once(costly: Column, use: Callable[[Column], Column]) -> Column:
 def _field_types(parsed: Column) -> Column:
     is_complete = (F.array_size(parsed) == 2) & F.map_contains_key(F.get(parsed, 1), _END)
     last_first = F.reverse(F.map_entries(F.get(parsed, 0)))
-    distinct = F.filter(
-        last_first, lambda entry, index: F.array_position(last_first.key, entry.key) == index + 1
-    )
-    return F.when(is_complete, F.transform(distinct, _name_and_type))
+    return F.when(is_complete, F.transform(_once(last_first, _first_per_key), _name_and_type))
+
+
+def _first_per_key(entries: Column) -> Column:
+    has_repeats = F.array_size(F.array_distinct(entries.key)) < F.array_size(entries)
+    firsts = F.filter(entries, lambda entry, at: F.array_position(entries.key, entry.key) == at + 1)
+    return F.when(has_repeats, firsts).otherwise(entries)
 
 
 def _name_and_type(entry: Column) -> Column:

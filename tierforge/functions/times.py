@@ -9,9 +9,9 @@ from decimal import Decimal
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-_EPOCH = datetime(1970, 1, 1)
+EPOCH = datetime(1970, 1, 1)
 _MILLIS_PER_DAY = 86_400_000
-_CALENDAR_END_MILLIS = (datetime.max - _EPOCH) // timedelta(milliseconds=1)
+_CALENDAR_END_MILLIS = (datetime.max - EPOCH) // timedelta(milliseconds=1)
 
 # IANA zone names that the Java runtime knows only under another name.
 _ZONE_SYNONYMS = {
@@ -49,7 +49,7 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 def epoch_millis(moment: Column) -> Column:
     """Whole milliseconds since 1970."""
-    return F.floor(seconds_between(timestamp(_EPOCH), moment) * 1000).cast("long")
+    return F.floor(seconds_between(timestamp(EPOCH), moment) * 1000).cast("long")
 
 
 def date_of_epoch_millis(millis: Column) -> Column:
@@ -71,7 +71,7 @@ def instant_of_utc(moment: Column) -> Column:
 
 def utc_of_instant(instant: Column) -> Column:
     """A zone-aware TIMESTAMP as a UTC time."""
-    return timestamp(_EPOCH) + F.unix_micros(instant) * interval(timedelta(microseconds=1))
+    return timestamp(EPOCH) + F.unix_micros(instant) * interval(timedelta(microseconds=1))
 
 
 def start_of_day(moment: Column) -> Column:

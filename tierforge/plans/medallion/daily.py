@@ -2,7 +2,7 @@
 
 import logging
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tierforge.operators.history import current
 from tierforge.operators.merges import stage_scd2
 from tierforge.operators.scd2 import OPENED_ON
-from tierforge.plans.bronze.extracts import SOURCE_SYSTEM, as_bronze_rows
+from tierforge.plans.bronze.extracts import as_bronze_rows
 from tierforge.plans.defaults import BUSINESS_DAY, RUN_TIME
 from tierforge.plans.gold.facts import order_facts
 from tierforge.plans.gold.sales import refresh_sales
@@ -21,6 +21,7 @@ from tierforge.plans.warehouse import Warehouse, loaded_on
 from tierforge.quality import checks
 from tierforge.quality.gates import Verdict, judge, settle
 from tierforge.quality.loads import baseline_rows
+from tierforge.sources.partitioned_tables import batch_id_at
 
 log = logging.getLogger(__name__)
 
@@ -53,24 +54,34 @@ def run_day(
 ) -> DailyReport:
     """Process ``day`` after it has ended. ``runs`` is the run log that gives the gates' baselines.
 
-    A failed gate leaves silver and gold as they were. The extract lands only once, silver notes
-    the day that it has finished and gold is upserted, so a rerun continues where a run stopped.
+    A failed gate leaves silver and gold as they were. Until silver has the day, a rerun extracts
+    and merges it anew in place of the earlier attempt; after that, it only completes gold.
     """
     if now.date() <= day:
         raise ValueError(f"{day} has not ended at {now}.")
-    batch = _land_extract(warehouse, source, day, now)
+    silver = warehouse.keyed("silver.orders")
+    is_merged = first_unfinished_day(silver, day) > day
+
+    if not is_merged:
+        _land_extract(warehouse, source, day, now)
+    batch = loaded_on(warehouse.read("bronze.orders_raw"), day)
     bronze_gate = _volume_gate(batch, "bronze.orders_raw", runs, day)
     warehouse.audit.record([bronze_gate], now)
     bronze_rows = bronze_gate["volume"].checked
     if not bronze_gate.passed:
         return DailyReport(day, bronze_rows, stopped_by=bronze_gate)
 
-    silver_gate = _merge_batch(warehouse, batch, runs, day, now)
-    silver_rows = silver_gate["volume"].checked
-    if not silver_gate.passed:
-        return DailyReport(day, bronze_rows, silver_rows, stopped_by=silver_gate)
-
-    opened = current(warehouse.table("silver.orders").read()).where(F.col(OPENED_ON) == day)
+    if is_merged:
+        silver_rows = current(silver.read()).count()
+    else:
+        draft = stage_scd2(silver, valid_per_day(batch), TRACKED, day, now)
+        silver_gate = _volume_gate(current(draft.read()), "silver.orders", runs, day)
+        settle(draft, silver_gate, warehouse.audit, now, merged_through=day.isoformat())
+        silver_rows = silver_gate["volume"].checked
+        if not silver_gate.passed:
+            return DailyReport(day, bronze_rows, silver_rows, stopped_by=silver_gate)
+
+    opened = current(silver.read()).where(F.col(OPENED_ON) == day)
     warehouse.keyed("gold.fact_orders").patch(order_facts(opened, discounts))
     refresh_sales(warehouse)
     return DailyReport(day, bronze_rows, silver_rows, gold_rows=opened.count())
@@ -88,28 +99,12 @@ def daily_orders_medallion(
     return warehouse.table("gold.fact_orders").read_or_empty(order_facts(source, discounts))
 
 
-def _land_extract(warehouse: Warehouse, source: DataFrame, day: date, now: datetime) -> DataFrame:
-    """All bronze rows of ``day``. The extract is loaded last, so its rows win over the others."""
-    bronze = warehouse.append_only("bronze.orders_raw")
-    delivery = f"{SOURCE_SYSTEM}/daily/{day}"
-    extract = as_bronze_rows(source.where(F.col("order_date") == day), now).withColumns(
-        {"source_file": F.lit(delivery), "load_date": F.lit(day)}
+def _land_extract(warehouse: Warehouse, source: DataFrame, day: date, now: datetime) -> None:
+    """Add the orders dated ``day`` to that day's loads. Being loaded last, they win over others."""
+    extract = as_bronze_rows(source.where(F.col("order_date") == day), now)
+    warehouse.append_only("bronze.orders_raw").append(
+        extract.withColumn("load_date", F.lit(day)), batch_id_at(datetime.combine(day, time.max))
     )
-    landed = loaded_on(bronze.read_or_empty(extract), day)
-    if landed.where(F.col("source_file") == delivery).isEmpty():
-        bronze.append(extract)
-    return loaded_on(bronze.read(), day)
-
-
-def _merge_batch(
-    warehouse: Warehouse, batch: DataFrame, runs: DataFrame, day: date, now: datetime
-) -> Verdict:
-    silver = warehouse.keyed("silver.orders")
-    if first_unfinished_day(silver, day) > day:
-        return _volume_gate(current(silver.read()), "silver.orders", runs, day)
-    draft = stage_scd2(silver, valid_per_day(batch), TRACKED, day, now)
-    gate = _volume_gate(current(draft.read()), "silver.orders", runs, day)
-    return settle(draft, gate, warehouse.audit, now, merged_through=day.isoformat())
 
 
 def _volume_gate(rows: DataFrame, table_name: str, runs: DataFrame, day: date) -> Verdict:

@@ -1,4 +1,4 @@
-"""Uniqueness and consistency: do keys hold, do references resolve, and do the layers agree?"""
+"""Uniqueness and consistency: do keys hold, do parents exist, and do the layers agree?"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -12,9 +12,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierforge.functions.times import utc_now
 from tierforge.operators.joins import join_on_keys
 from tierforge.sources.catalog import quoted
-from tierforge.sources.partitioned_tables import BATCH_ID, AppendOnlyTable, new_batch_id
+from tierforge.sources.partitioned_tables import BATCH_ID, AppendOnlyTable, batch_id_at
 from tierforge.sources.storage import Storage
 from tierforge.sources.tables import Draft, Release, Table
 
@@ -68,8 +69,9 @@ class KeyedTable(Table):
             .unionByName(rows, allowMissingColumns=True)
             .unionByName(markers, allowMissingColumns=True)
         )
-        batch_id = max([new_batch_id(), *(earlier + 1 for earlier in published.patches)])
-        self._patches(published.base).append(patch, batch_id)
+        batch_id = max([batch_id_at(utc_now()), *(earlier + 1 for earlier in published.patches)])
+        # The few changed rows often come from as many tasks as the whole table has splits.
+        self._patches(published.base).append(patch.hint("rebalance"), batch_id)
         patches = [*published.patches, batch_id]
         release = replace(published, version=published.version + 1, patches=patches)
         return Draft(self, published, release)
@@ -109,8 +111,8 @@ class KeyedTable(Table):
         super().retire(base)
 
     def _is_due_for_compaction(self, patches: Sequence[int]) -> bool:
-        age = timedelta(microseconds=new_batch_id() - patches[0] if patches else 0)
-        return len(patches) >= self.max_patches or age > MAX_PATCH_AGE
+        too_old = batch_id_at(utc_now() - MAX_PATCH_AGE)
+        return len(patches) >= self.max_patches or any(patch < too_old for patch in patches)
 
     def _patches(self, base: str) -> AppendOnlyTable:
         return AppendOnlyTable(self.storage, f"{base}_patches", by=None)

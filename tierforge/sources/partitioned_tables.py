@@ -5,13 +5,14 @@ complete. So a stopped job leaves nothing that readers can see. Writing does not
 come in time order and each task therefore meets only a few partitions.
 """
 
-import time
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierforge.functions.times import EPOCH, utc_now
 from tierforge.sources.catalog import describe, fit_together, read_table
 from tierforge.sources.literals import literal_frame
 from tierforge.sources.storage import Storage
@@ -102,9 +103,9 @@ class PartitionedTable:
         if not self.by:
             return [(shared, folder)]
         return [
-            ({self.by.column: name.partition("=")[2], **shared}, f"{folder}/{name}")
-            for name in self.storage.subfolders(folder)
-            if name.startswith(f"{self.by.column}=")
+            ({self.by.column: subfolder.rpartition("=")[2], **shared}, subfolder)
+            for subfolder in self.storage.subfolders(folder)
+            if subfolder.startswith(f"{folder}/{self.by.column}=")
         ]
 
     def _folder_of(self, values: Mapping[str, str]) -> str:
@@ -120,9 +121,9 @@ class AppendOnlyTable(PartitionedTable):
     def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Add ``rows`` as one batch, and return them as stored.
 
-        A stream passes the id of its micro-batch, so that a replay replaces the first attempt.
+        A load that may be replayed passes a fixed id, and then replaces its own earlier attempt.
         """
-        batch_id = new_batch_id() if batch_id is None else batch_id
+        batch_id = batch_id_at(utc_now()) if batch_id is None else batch_id
         self.replace_partitions(rows.drop(BATCH_ID), batch_id=batch_id)
         return self.spark.table(self.name).where(F.col(BATCH_ID) == batch_id).drop(BATCH_ID)
 
@@ -145,9 +146,9 @@ class AppendOnlyTable(PartitionedTable):
             self.spark.sql(f"DROP TABLE {self.name}")
 
 
-def new_batch_id() -> int:
-    """The time in microseconds, so that jobs can append to one table without coordinating."""
-    return time.time_ns() // 1000
+def batch_id_at(moment: datetime) -> int:
+    """A UTC time in microseconds, so that jobs can append to one table without coordinating."""
+    return (moment - EPOCH) // timedelta(microseconds=1)
 
 
 def _clause(values: Mapping[str, str | int]) -> str:

@@ -36,13 +36,16 @@ class Storage:
         return folder
 
     def subfolders(self, folder: str) -> list[str]:
-        """The names of the folders directly inside ``folder``."""
+        """The folders directly inside a new folder, which can then be given up one by one."""
         entries = self._store.listStatus(self._as_path(folder))
-        return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
+        found = [f"{folder}/{each.getPath().getName()}" for each in entries if each.isDirectory()]
+        if folder in self._own:
+            self._own.update(found)
+        return found
 
     def give_up(self, folder: str) -> None:
         """Remove an unused folder if this object handed it out; otherwise list it as retired."""
-        if not self._own & {folder, folder.rpartition("/")[0]}:
+        if folder not in self._own:
             self.retired.append(folder)
             return
         self._store.cancelDeleteOnExit(self._as_path(folder))

@@ -116,7 +116,8 @@ class Table:
     def adopt(self, path: str) -> None:
         """Take an existing Parquet dataset as the content. It is read in place, never changed."""
         published, base = self.release(), f"{self.name}_{unique_label()}"
-        PARQUET.register(self.spark, base, path)
+        # The catalog would take a relative path to lie inside the namespace.
+        PARQUET.register(self.spark, base, Storage(self.spark, path).root)
         Draft(self, published, replace(published.followed_by(base), notes={})).publish()
 
     def stage_replace(self, rows: DataFrame) -> Draft:

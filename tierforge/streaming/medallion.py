@@ -76,8 +76,9 @@ def _update_silver(warehouse: Warehouse, landed: DataFrame) -> None:
     recent = warehouse.read("bronze.order_changes").where(F.col("load_date") >= first_day)
     with (
         materialized(landed.select(*ORDER_KEY).distinct()) as orders,
-        materialized(scd2.rewind(silver.rows_of(orders), F.lit(first_day))) as stored,
+        materialized(silver.rows_of(orders).hint("rebalance")) as history,
     ):
+        stored = scd2.rewind(history, F.lit(first_day))
         daily = valid_per_day(join_on_keys(recent, orders, ORDER_KEY, "left_semi"), _LOG_ORDER)
         with materialized(scd2.plan_merge(stored, daily, ORDER_KEY, TRACKED)) as plan:
             silver.patch(scd2.apply_merge(stored, plan, ORDER_KEY, TRACKED, now), cleared=orders)

@@ -27,6 +27,7 @@ def drop_redelivered(messages: DataFrame, identity: Sequence[str], grace: timede
     timely = timed.where(happened.between(received - interval(grace), received))
     delay = f"{(grace + READ_DISORDER).total_seconds()} seconds"
     events = timely.withWatermark("_event_time", delay).union(timed.where(happened > received))
+    # In a stream, the current time is that of the micro-batch. An event seen in only one is new.
     copies = events.withColumn("_batch", F.current_timestamp()).groupBy(*identity, "_event_time")
     is_new = F.min("_batch") == F.max("_batch")
     return copies.agg(is_new.alias("_is_new")).where("_is_new").select(*identity)
