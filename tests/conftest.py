@@ -17,17 +17,19 @@ hypothesis.settings.register_profile(
 )
 hypothesis.settings.load_profile("spark")
 
+# Thousands of tiny queries are bound by planning, which the quick compiler alone serves best.
+JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Duser.timezone=UTC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     home = tmp_path_factory.mktemp("spark")
-    java_options = ["-XX:ReservedCodeCacheSize=1g", "-Duser.timezone=UTC"]
-    java_options.append(f"-Dderby.system.home={home}")
     settings = {
         "spark.master": "local[*,2]",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": " ".join(java_options),
-        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.driver.extraJavaOptions": f"{JAVA_OPTIONS} -Dderby.system.home={home}",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(home / "shared"),
