@@ -9,6 +9,7 @@ from tierforge.operators.dedup import keep_latest, top_per_key
 from tierforge.operators.joins import lookup
 from tierforge.operators.layout import clustered
 from tierforge.operators.ordering import close_gaps, in_order
+from tierforge.sources.keyed_tables import KeyedTable
 
 SIZE = 30_000
 
@@ -20,6 +21,7 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
 }
 
 
@@ -81,6 +83,15 @@ def test_a_lookup_splits_the_hot_key_even_against_a_fresh_aggregate(rows):
     assert "skew=true" in plan_of(joined, "simple")
 
 
+def test_reading_a_patched_table_splits_the_hot_key(rows, warehouse):
+    table = KeyedTable(warehouse.storage, warehouse.catalog_name("silver.things"), ["key"])
+    table.replace(rows)
+    table.patch(rows.where("key < 500"))
+    totals = table.read().agg(F.count("*"), F.sum("id"), F.sum("value"))
+    assert bag(totals) == bag(rows.agg(F.count("*"), F.sum("id"), F.sum("value")))
+    assert "skew=true" in plan_of(totals, "simple")
+
+
 def test_deduplication_and_top_lists_shrink_before_the_shuffle(rows):
     assert "partial_max" in plan_of(keep_latest(rows, ["key"], ["id"]))
     assert ", 3, Partial" in plan_of(top_per_key(rows, ["key"], [F.desc("id")], 3, "rank"))
