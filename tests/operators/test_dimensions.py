@@ -60,6 +60,7 @@ def random_days(seed, days):
 
 
 def test_a_change_closes_the_old_version_and_opens_a_new_one(spark):
+    # The addresses are made up for this test.
     stored = frame(spark, VERSIONS, [(1, "4 Mill Lane", day(0), None, True)])
     moved = merge(stored, frame(spark, DAILY, [(1, "9 Quay Road", day(40))]))
     assert shown(moved) == bag(

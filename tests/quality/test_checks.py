@@ -42,6 +42,11 @@ def test_volume_passes_without_a_baseline(spark):
     assert judge(numbers(spark, []), [checks.volume(None)], "things", DAY).passed
 
 
+def test_a_volume_failure_says_how_many_rows_were_needed(spark):
+    verdict = judge(numbers(spark, [1]), [checks.volume(11)], "things", DAY)
+    assert str(verdict).endswith("volume (violations: 1, checked: 1, threshold: 9.0)")
+
+
 def test_a_null_key_has_no_parent_even_among_null_parents(spark):
     parents = numbers(spark, [1, 1, None])
     suite = [checks.has_parent("n", parents, "rows"), checks.has_parent("n", parents, "keys", True)]

@@ -5,6 +5,7 @@ Values are compared exactly and null equals only null. Content comparisons all s
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,15 +15,11 @@ from tierforge.functions.numbers import sum_or_zero
 from tierforge.operators.joins import join_on_keys, lookup
 
 
-def count_copies(legacy: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each distinct row of either side with its ``legacy_copies`` and ``new_copies``."""
-    both = legacy.select(*columns, F.lit(False).alias("_is_new")).unionByName(
-        new.select(*columns, F.lit(True).alias("_is_new"))
-    )
-    return both.groupBy(*columns).agg(
-        F.count_if(~F.col("_is_new")).alias("legacy_copies"),
-        F.count_if("_is_new").alias("new_copies"),
-    )
+def count_copies(columns: Sequence[str], **tables: DataFrame) -> DataFrame:
+    """Each distinct row of any table, with its number of copies under each table's keyword."""
+    tagged = [rows.select(*columns, F.lit(name).alias("_table")) for name, rows in tables.items()]
+    counts = [F.count_if(F.col("_table") == name).alias(name) for name in tables]
+    return reduce(DataFrame.unionByName, tagged).groupBy(*columns).agg(*counts)
 
 
 def content_differences(legacy: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -33,8 +30,8 @@ def content_differences(legacy: DataFrame, new: DataFrame, columns: Sequence[str
         .when(in_legacy == 0, "extra_in_new")
         .otherwise("copies_differ")
     )
-    unequal = count_copies(legacy, new, columns).where(in_legacy != in_new)
-    return unequal.withColumn("finding", finding)
+    counted = count_copies(columns, legacy_copies=legacy, new_copies=new)
+    return counted.where(in_legacy != in_new).withColumn("finding", finding)
 
 
 def sign_off_checks(
@@ -42,7 +39,7 @@ def sign_off_checks(
 ) -> DataFrame:
     """Three checks and their joint verdict: similar row counts, no row missing on either side."""
     in_legacy, in_new = F.col("legacy_copies"), F.col("new_copies")
-    totals = count_copies(legacy, new, columns).agg(
+    totals = count_copies(columns, legacy_copies=legacy, new_copies=new).agg(
         *(
             F.coalesce(F.sum(copies), F.lit(0)).alias(name)
             for name, copies in {
@@ -81,7 +78,7 @@ def compare_by_period(
     in_legacy, in_new = F.col("legacy_copies"), F.col("new_copies")
     paired = F.least(in_legacy, in_new)
     periods = (
-        count_copies(legacy, new, columns)
+        count_copies(columns, legacy_copies=legacy, new_copies=new)
         .groupBy(period)
         .agg(
             F.sum(in_legacy).alias("legacy_rows"),

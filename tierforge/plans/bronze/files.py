@@ -101,7 +101,7 @@ def with_ingest_metadata(lines: DataFrame, now: datetime) -> DataFrame:
 
 def add_ingest_metadata(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
     """Every delivered record with the lineage that traces it back to its file and batch."""
-    return with_ingest_metadata(Inputs(spark, data_dir).as_stored("landing_lines"), now)
+    return with_ingest_metadata(Inputs(spark, data_dir).scan("landing_lines"), now)
 
 
 def _lineage() -> list:

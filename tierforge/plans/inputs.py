@@ -59,11 +59,15 @@ class Inputs:
         return f"{str(self.folder).rstrip('/')}/{name}.parquet"
 
     def __getitem__(self, name: str) -> DataFrame:
-        """A dataset with its declared schema."""
-        return self._shared_out(name, self._scan(name))
+        """A dataset with its declared schema, ready to be worked on by all cores."""
+        return self._shared_out(name, self.scan(name))
+
+    def scan(self, name: str) -> DataFrame:
+        """A dataset with its declared schema, partitioned as its files are."""
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def as_stored(self, name: str) -> DataFrame:
-        """A dataset with the schema of its files, for when that schema is itself in question."""
+        """A dataset with the schema of its files, where that is undeclared or in question."""
         return self.spark.read.parquet(self.path(name))
 
     def stream(self, name: str) -> DataFrame:
@@ -72,12 +76,9 @@ class Inputs:
         files = self.spark.readStream.schema(SCHEMAS[name]).parquet(self.path(f"{{{name}}}"))
         return self._shared_out(name, files)
 
-    def _scan(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
-
     def _shared_out(self, name: str, rows: DataFrame) -> DataFrame:
         """Raw text that lies in fewer files than there are cores is spread over all of them."""
         cores = self.spark.sparkContext.defaultParallelism
-        if name in _RAW_TEXT and len(self._scan(name).inputFiles()) < cores:
+        if name in _RAW_TEXT and len(self.scan(name).inputFiles()) < cores:
             return rows.repartition(cores)
         return rows

@@ -39,7 +39,8 @@ def reconcile_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def except_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct migrated rows that the legacy output lacks."""
-    counted = reconcile.count_copies(*_both_outputs(spark, data_dir), ORDER_COLUMNS)
+    legacy, new = _both_outputs(spark, data_dir)
+    counted = reconcile.count_copies(ORDER_COLUMNS, legacy_copies=legacy, new_copies=new)
     return counted.where("legacy_copies = 0").select(*ORDER_COLUMNS)
 
 

@@ -85,7 +85,7 @@ def diff_versions(spark: SparkSession, data_dir: str, day: date = SILVER_DAY) ->
     """The order rows that were removed or added in the week up to ``day``."""
     orders = Inputs(spark, data_dir)["silver_orders"]
     past, present = history.as_of(orders, day - timedelta(weeks=1)), history.as_of(orders, day)
-    growth = F.col("new_copies") - F.col("legacy_copies")
+    growth = F.col("present") - F.col("past")
     side = F.when(growth > 0, "added").otherwise("removed")
-    changed = count_copies(past, present, ORDER_COLUMNS).where(growth != 0)
+    changed = count_copies(ORDER_COLUMNS, past=past, present=present).where(growth != 0)
     return changed.select(*ORDER_COLUMNS, side.alias("side"), F.abs(growth).alias("copies"))

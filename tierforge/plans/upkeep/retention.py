@@ -41,12 +41,8 @@ def bronze_retention(spark: SparkSession, data_dir: str, today: date = BUSINESS_
     table = Warehouse.scratch(spark).partitioned("bronze.orders_by_day")
     table.replace_partitions(bronze)
     dropped = expire_loads(table, years_before(today, BRONZE_YEARS))
-    return count_copies(bronze, table.read(), ["load_date"]).select(
-        "load_date",
-        F.col("legacy_copies").alias("rows_before"),
-        F.col("new_copies").alias("rows_after"),
-        F.col("load_date").isin(dropped).alias("dropped"),
-    )
+    counts = count_copies(["load_date"], rows_before=bronze, rows_after=table.read())
+    return counts.withColumn("dropped", F.col("load_date").isin(dropped))
 
 
 def silver_retention(spark: SparkSession, data_dir: str, today: date = BUSINESS_DAY) -> DataFrame:

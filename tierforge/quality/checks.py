@@ -5,6 +5,7 @@ Checks that have to group or join first, such as uniqueness, add one branch each
 Nulls are a matter of completeness, so the rules on values skip them.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
@@ -139,9 +140,9 @@ def has_data_since(column: str, day: date, name: str) -> Check:
 
 
 def volume(baseline: int | None, share: float = 0.8, name: str = "volume") -> Check:
-    """The row count reaches ``share`` of ``baseline``. Passes without a baseline."""
-    dropped = F.count("*") < share_of(F.lit(baseline or 0), share)
-    return Check(name, (), _how_many([dropped]), threshold=share)
+    """The row count reaches ``share`` of any ``baseline``. The threshold is given in rows."""
+    needed = math.ceil(Decimal(str(share)) * (baseline or 0))
+    return Check(name, (), _how_many([F.count("*") < needed]), threshold=needed)
 
 
 def sums_to(column: str, expected: Decimal, name: str) -> Check:

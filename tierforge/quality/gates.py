@@ -43,10 +43,7 @@ class Verdict:
     def __str__(self) -> str:
         if self.passed:
             return f"{self.table_name} passed all {len(self.results)} checks for {self.day}"
-        failed = ", ".join(
-            f"{result.check_name} (violations: {result.violations}, checked: {result.checked})"
-            for result in self.failures
-        )
+        failed = ", ".join(map(_with_figures, self.failures))
         return f"{self.table_name} failed for {self.day}: {failed}"
 
     def raise_if_failed(self) -> None:
@@ -116,3 +113,9 @@ def settle(draft: Draft, verdict: Verdict, audit: AuditLog, now: datetime, **not
     else:
         draft.discard()
     return verdict
+
+
+def _with_figures(result: Row) -> str:
+    figures = {name: result[name] for name in ("violations", "checked", "threshold")}
+    shown = ", ".join(f"{name}: {value}" for name, value in figures.items() if value is not None)
+    return f"{result.check_name} ({shown})"
