@@ -17,7 +17,7 @@ hypothesis.settings.register_profile(
 )
 hypothesis.settings.load_profile("spark")
 
-# Thousands of tiny queries are bound by planning, which the quick compiler alone serves best.
+# Queries this small never repay the optimizing compiler, so the JVM uses only its quick one.
 JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Duser.timezone=UTC"
 
 
