@@ -8,7 +8,7 @@ from tests.support import bag, plan_of, settings
 from tierforge.operators.dedup import keep_latest, top_per_key
 from tierforge.operators.joins import lookup
 from tierforge.operators.layout import clustered
-from tierforge.operators.ordering import close_gaps, in_order
+from tierforge.operators.ordering import close_gaps, count_blocks, in_order
 from tierforge.sources.keyed_tables import KeyedTable
 
 SIZE = 30_000
@@ -70,10 +70,11 @@ def test_a_hot_key_is_windowed_by_many_tasks(rows):
     assert largest_task_share(numbered.where("place > 0")) < 0.15
 
 
-def test_gaps_are_closed_across_blocks(rows):
+def test_gaps_are_closed_across_blocks(rows, monkeypatch):
+    monkeypatch.setattr("tierforge.operators.ordering.BLOCK_SIZE", 100)
     rows = rows.where("key IS NOT NULL")
     expected = F.row_number().over(Window.partitionBy("key").orderBy("id"))
-    numbered = close_gaps(rows, ["key"], "id", "place", block_size=100)
+    numbered = close_gaps(rows, ["key"], "id", "place", count_blocks(rows, ["key", "value"], "id"))
     assert bag(numbered) == bag(rows.withColumn("place", expected))
 
 

@@ -17,6 +17,8 @@ from tierforge.operators.dedup import top_per_key
 from tierforge.operators.joins import join_on_keys
 from tierforge.sources.scratch import materialize
 
+BLOCK_SIZE = 65_536
+
 _SLICE = "_slice"
 _PLACE = "_place"
 _CARRIED = "_carried"
@@ -111,17 +113,27 @@ def in_order(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | s
     return Ordered(materialize(ranged.withColumns(places)), keys)
 
 
+def count_blocks(rows: DataFrame, by: Sequence[str], counter: str) -> DataFrame:
+    """The number of rows per group and block of an integer ``counter``, for :func:`close_gaps`."""
+    return rows.groupBy(*by, _block_of(counter).alias(_SLICE)).count()
+
+
 def close_gaps(
-    rows: DataFrame, keys: Sequence[str], counter: str, name: str, block_size: int = 65_536
+    rows: DataFrame, keys: Sequence[str], counter: str, name: str, blocks: DataFrame
 ) -> DataFrame:
     """Number each key's rows from 1 along an integer ``counter`` that has gaps, like a line number.
 
-    Blocks of the counter serve as slices, so nothing has to be sampled or stored.
+    Blocks of the counter serve as slices, so the rows need not be sampled or stored. ``blocks``
+    may be counted by further columns than ``keys``.
     """
-    blocked = rows.withColumn(_SLICE, F.call_function("div", F.col(counter), F.lit(block_size)))
     earlier = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    sizes = blocked.groupBy(*keys, _SLICE).agg(F.count("*").alias(_CARRIED))
+    sizes = blocks.groupBy(*keys, _SLICE).agg(F.sum("count").alias(_CARRIED))
     offsets = sizes.withColumn(_CARRIED, F.coalesce(F.sum(_CARRIED).over(earlier), F.lit(0)))
     in_block = F.row_number().over(Window.partitionBy(*keys, _SLICE).orderBy(counter))
+    blocked = rows.withColumn(_SLICE, _block_of(counter))
     numbered = blocked.withColumn(name, in_block).join(offsets, [*keys, _SLICE])
     return numbered.withColumn(name, F.col(name) + F.col(_CARRIED)).select(*rows.columns, name)
+
+
+def _block_of(counter: str) -> Column:
+    return F.call_function("div", F.col(counter), F.lit(BLOCK_SIZE))

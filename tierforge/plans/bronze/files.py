@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from tierforge.functions.times import timestamp
 from tierforge.operators.joins import join_on_keys
-from tierforge.operators.ordering import close_gaps
+from tierforge.operators.ordering import close_gaps, count_blocks
 from tierforge.operators.records import parse_csv_lines, parse_json_lines
 from tierforge.plans.defaults import RUN_TIME
 from tierforge.plans.inputs import Inputs
@@ -83,10 +83,11 @@ def with_ingest_metadata(lines: DataFrame, now: datetime) -> DataFrame:
     records = lines.where((F.col("raw_line") != "") & ~is_header).withColumn(
         "arrival_date", F.to_date("arrived_at")
     )
-    batches = records.agg(F.sort_array(F.collect_set("arrival_date")).alias("dates")).select(
+    blocks = materialize(count_blocks(records, ["source_file", "arrival_date"], "line_no"))
+    batches = blocks.agg(F.sort_array(F.collect_set("arrival_date")).alias("dates")).select(
         F.posexplode("dates").alias("earlier_batches", "arrival_date")
     )
-    numbered = close_gaps(records, ["source_file"], "line_no", "row_no")
+    numbered = close_gaps(records, ["source_file"], "line_no", "row_no", blocks)
     # There is at most one batch per calendar day, however much is delivered.
     return numbered.join(F.broadcast(batches), "arrival_date").select(
         "source_file",
