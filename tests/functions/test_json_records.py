@@ -27,6 +27,7 @@ def corrupted_records(count):
         for _ in range(chance.randint(1, 2)):
             characters[chance.randrange(len(SAMPLE))] = chance.choice(["", *'{}[]",:\\\t 0x'])
         records.append("".join(characters))
+    records.append('{"n":1},{"_end_of_record":true}]} junk')
     return [*records, "{}", " {} ", "[]", "[{}]", "null", "1", "{}{}", "{},{}", "{'a':1}"]
 
 

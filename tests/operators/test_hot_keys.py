@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 
 from tests.support import bag, plan_of, settings
 from tierforge.operators.dedup import keep_latest, top_per_key
+from tierforge.operators.history import versions_on_days
 from tierforge.operators.joins import lookup
 from tierforge.operators.layout import clustered
 from tierforge.operators.ordering import close_gaps, count_blocks, in_order
-from tierforge.sources.keyed_tables import KeyedTable
 
 SIZE = 30_000
 
@@ -84,13 +84,13 @@ def test_a_lookup_splits_the_hot_key_even_against_a_fresh_aggregate(rows):
     assert "skew=true" in plan_of(joined, "simple")
 
 
-def test_reading_a_patched_table_splits_the_hot_key(rows, warehouse):
-    table = KeyedTable(warehouse.storage, warehouse.catalog_name("silver.things"), ["key"])
-    table.replace(rows)
-    table.patch(rows.where("key < 500"))
-    totals = table.read().agg(F.count("*"), F.sum("id"), F.sum("value"))
-    assert bag(totals) == bag(rows.agg(F.count("*"), F.sum("id"), F.sum("value")))
-    assert "skew=true" in plan_of(totals, "simple")
+def test_a_long_history_meets_its_days_in_many_tasks(spark, rows):
+    day = F.date_from_unix_date(F.col("id").cast("int"))
+    days = spark.range(3000).select(F.lit(7).alias("key"), day.alias("day"))
+    versions = days.selectExpr("key", "day AS effective_date", "day AS end_date")
+    met = versions_on_days(days, versions, ["key"], "day")
+    assert met.count() == 3000
+    assert largest_task_share(met) < 0.15
 
 
 def test_deduplication_and_top_lists_shrink_before_the_shuffle(rows):

@@ -1,10 +1,14 @@
 from datetime import timedelta
+from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import bag, next_run
+from tests.support import bag, next_run, rows_scanned
 from tierforge.operators.records import parse_csv_lines
 from tierforge.plans.bronze import extracts, files
+from tierforge.plans.bronze.batches import append_batches, split_at_batch
+from tierforge.plans.bronze.headers import ingest_by_header
 from tierforge.plans.defaults import RUN_TIME
 from tierforge.plans.migration.legacy_jobs import rebuild_sales_from_files
 from tierforge.sources.landing import read_sender_folder
@@ -24,11 +28,12 @@ def deliver(spark, tmp_path):
 def test_csv_files_are_loaded_once_and_bad_lines_keep_their_text(warehouse, deliver):
     # The last line is cut on purpose for this test.
     lines = deliver("a.csv", HEADER, "1,2,2026-02-01,3.50,pending", "", '2,2,"2026')
-    assert files.ingest_csv_files(warehouse, lines, RUN_TIME).count() == 2
+    assert files.ingest_files(warehouse, lines, RUN_TIME).count() == 2
     lines = deliver("b.csv", HEADER, "3,2,never,1,")
-    assert files.ingest_csv_files(next_run(warehouse), lines, RUN_TIME).count() == 1
-    assert files.ingest_csv_files(next_run(warehouse), lines, RUN_TIME).isEmpty()
-    stored = warehouse.read("bronze.orders_csv").select("order_id", "bad_line", "loaded_at")
+    assert files.ingest_files(next_run(warehouse), lines, RUN_TIME).count() == 1
+    assert files.ingest_files(next_run(warehouse), lines, RUN_TIME).isEmpty()
+    bad_line = F.when(F.col("malformed"), F.col("raw_line"))
+    stored = warehouse.read("bronze.orders_raw").select("order_id", bad_line, "ingested_at")
     assert bag(stored) == bag(
         [(1, None, RUN_TIME), (None, '2,2,"2026', RUN_TIME), (3, None, RUN_TIME)]
     )
@@ -38,8 +43,8 @@ def test_json_files_are_loaded_once_with_their_records(warehouse, deliver):
     # The last record is cut on purpose for this test.
     records = ['{"order_id": "1", "status": 5}'] * 2 + ['{"order_id": 2']
     for _ in range(2):
-        files.ingest_json_files(next_run(warehouse), deliver("a.json", *records), RUN_TIME)
-    stored = warehouse.read("bronze.orders_json").select("raw_json", "order_id", "malformed")
+        files.ingest_files(next_run(warehouse), deliver("a.json", *records), RUN_TIME)
+    stored = warehouse.read("bronze.orders_raw").select("raw_json", "order_id", "malformed")
     assert bag(stored) == bag(zip(records, [1, 1, None], [False, False, True], strict=True))
 
 
@@ -73,3 +78,62 @@ def test_a_full_sync_replaces_content_and_schema(warehouse, inputs, database):
     database.replace("orders", inputs["source_orders"])
     synced = extracts.sync_orders(warehouse, database.extract("orders", split_by="order_id"))
     assert bag(synced) == bag(inputs["source_orders"])
+
+
+def test_row_seq_is_unique_across_files_and_extracts(warehouse, inputs, deliver):
+    warehouse.append_only("bronze.orders_raw").append(inputs["bronze_orders"].distinct())
+    assert extracts.load_above_mark(warehouse, inputs["source_orders"], RUN_TIME).count()
+    files.ingest_files(warehouse, deliver("a.csv", "1,,,,", "2,,,,"), RUN_TIME)
+    files.ingest_files(warehouse, deliver("b.json", "{}", "{}"), RUN_TIME)
+    assert set(bag(warehouse.read("bronze.orders_raw").select("row_seq")).values()) == {1}
+
+
+def test_incremental_loads_skip_the_old_rows_of_bronze(spark, warehouse, inputs):
+    old = inputs["bronze_orders"].where("updated_at < '2025-01-01' AND loaded_at < '2025-01-01'")
+    bronze, source = warehouse.append_only("bronze.orders_raw"), inputs["source_orders"]
+    bronze.append(old.limit(1).withColumn("row_seq", F.expr("explode(sequence(-100000L, -1L))")))
+    bronze.append(inputs["bronze_orders"].where("loaded_at >= '2026-02-26'"))
+
+    def load_both_ways():
+        extracts.load_above_mark(warehouse, source, RUN_TIME)
+        extracts.load_with_grace(warehouse, source, RUN_TIME, timedelta(hours=48))
+
+    assert rows_scanned(spark, load_both_ways) < 10_000 < bronze.read().count()
+
+
+def test_batches_are_numbered_on_and_the_past_state_never_changes(spark, warehouse):
+    def loads(*days):
+        times = F.lit([*days]).cast("array<timestamp_ntz>")
+        return spark.range(2).withColumn("loaded_at", F.explode(times))
+
+    table = warehouse.append_only("bronze.things")
+    assert append_batches(table, loads("2026-02-03", "2026-02-02")) == 2
+    past = bag(split_at_batch(table.read(), 2)["as_of"])
+    for _ in range(2):
+        assert append_batches(table, loads("2026-02-01", "2026-02-03", "2026-02-04")) == 4
+    sides = split_at_batch(table.read(), 2)
+    assert bag(sides["as_of"]) == past
+    assert bag(sides["added"].select(F.day("loaded_at"), "batch_no")) == bag([(1, 3), (4, 4)] * 2)
+
+
+def test_files_are_read_by_their_own_headers_and_typed_by_the_stored_schema(warehouse, deliver):
+    def ingest(lines, load_no):
+        return ingest_by_header(warehouse, lines, "shop", "bronze.shop", load_no, RUN_TIME)
+
+    ingest(deliver("a.csv", "id,price,code", "1,0.10,007"), 1)
+    deliver("b.csv", '"Code", id', '"a,b",2', "too,many,fields")
+    lines = deliver("c.csv", "size,price,id", "9,free,3")
+    ingest(lines, 2)
+    rows = ingest(lines, 3).select("load_no", "id", "price", "code", "size", "raw_line")
+    assert bag(rows) == bag(
+        [
+            (1, 1, Decimal("0.10"), "007", None, None),
+            (2, 2, None, "a,b", None, None),
+            (2, None, None, None, None, "too,many,fields"),
+            (2, 3, None, None, 9, "9,free,3"),
+        ]
+    )
+    versions = warehouse.read(files.SENDER_SCHEMAS).select("column_name", "schema_version")
+    assert bag(versions) == bag([("id", 1), ("price", 1), ("code", 1), ("size", 2)])
+    with pytest.raises(ValueError, match="no usable header"):
+        ingest(deliver("d.csv", "4,0.20,x"), 4)

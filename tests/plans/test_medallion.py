@@ -1,4 +1,5 @@
 from datetime import date, datetime
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -6,15 +7,17 @@ from pyspark.sql import functions as F
 from tests.support import Stopped, assert_matches_statement, bag, frame, next_run, stopping_before
 from tierforge.operators.history import current, integrity_faults
 from tierforge.plans.defaults import BUSINESS_DAY, FIRST_OPEN_DAY, RUN_TIME
+from tierforge.plans.fan_out import union_all
 from tierforge.plans.gold.sales import sales_by_month
 from tierforge.plans.medallion import backfill
 from tierforge.plans.medallion.daily import daily_orders_medallion, run_day
 from tierforge.plans.medallion.progressive import promote_loads
 from tierforge.plans.medallion.rebuild import rebuild_gold, rebuild_silver
 from tierforge.plans.orders import ORDER_COLUMNS, ORDER_VERSION_COLUMNS
-from tierforge.plans.warehouse import loaded_on
+from tierforge.plans.warehouse import MERGED_THROUGH, Warehouse, loaded_on
 
 RUN_LOG = "table_name string, metric_date timestamp_ntz, total_rows long"
+NOON = datetime(2026, 2, 26, 12)
 
 
 @pytest.fixture
@@ -32,7 +35,7 @@ def nightly(warehouse, inputs, runs=None):
 
 
 def test_a_day_stopped_at_every_layer_and_rerun_ends_like_one_clean_run(stocked, inputs):
-    for table in ("silver.orders", "gold.fact_orders", "gold.agg_monthly_sales"):
+    for table in ("silver.orders", MERGED_THROUGH, "gold.fact_orders", "gold.agg_monthly_sales"):
         with stopping_before(table):
             nightly(stocked, inputs)
     report = nightly(stocked, inputs)
@@ -52,7 +55,7 @@ def test_a_failed_volume_gate_keeps_silver_and_gold_as_they_were(spark, stocked,
     runs = frame(spark, RUN_LOG, [(layer, datetime(2026, 2, 25), 10**6)])
     report = nightly(stocked, inputs, runs)
     assert report.stopped_by.table_name == layer
-    assert stocked.table("silver.orders").release().version == 1
+    assert bag(stocked.read("silver.orders")) == bag(inputs["silver_orders"])
     assert not stocked.table("gold.fact_orders").exists()
     assert bag(stocked.audit.alerts.read().select("table_name")) == bag([(layer,)])
 
@@ -75,19 +78,19 @@ def test_a_backfill_resumes_at_the_first_unfinished_day(stocked, inputs, monkeyp
 
     stage, silver = backfill.stage_scd2, stocked.table("silver.orders")
 
-    def stage_until_the_third_day(*arguments):
-        if silver.note("merged_through") == "2026-02-14":
+    def stage_until_the_third_day(*arguments, **options):
+        if stocked.progress(MERGED_THROUGH).get() == date(2026, 2, 14):
             raise Stopped
-        return stage(*arguments)
+        return stage(*arguments, **options)
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(backfill, "stage_scd2", stage_until_the_third_day)
         catch_up(days_per_commit=1)
     history = catch_up(30).select(*ORDER_VERSION_COLUMNS)
     assert_matches_statement(history, backfill.backfill_missed_days, inputs.folder)
-    finished = silver.release()
+    finished = silver.base()
     catch_up(30)
-    assert silver.release() == finished
+    assert silver.base() == finished
 
 
 def test_a_backfill_refuses_to_leave_days_out(stocked, inputs):
@@ -96,6 +99,28 @@ def test_a_backfill_refuses_to_leave_days_out(stocked, inputs):
         backfill.merge_days(stocked, inputs["bronze_orders"], BUSINESS_DAY, BUSINESS_DAY, RUN_TIME)
 
 
+def test_a_backfill_refuses_a_day_that_is_still_running(stocked, inputs):
+    with pytest.raises(ValueError, match="2026-02-26 has not ended"):
+        backfill.merge_days(stocked, inputs["bronze_orders"], BUSINESS_DAY, BUSINESS_DAY, NOON)
+
+
+def test_a_rebuild_at_noon_does_not_change_what_the_night_ends_with(spark, inputs):
+    # The afternoon withdraws the only version of an order that the morning delivered.
+    withdrawn = [(2**60 + at, -1, Decimal(12 - at), NOON.replace(hour=at)) for at in (9, 15)]
+    schema = "row_seq long, order_id long, order_amount decimal(10,2), loaded_at timestamp_ntz"
+    bronze = union_all([inputs["bronze_orders"], frame(spark, schema, withdrawn)])
+    endings = []
+    for rebuilt_at in (NOON.replace(hour=0), NOON):
+        warehouse = Warehouse.scratch(spark)
+        rebuild_silver(warehouse, bronze.where(f"loaded_at < '{rebuilt_at}'"), rebuilt_at)
+        rebuild_gold(warehouse, inputs["bronze_customers"], inputs["dim_discounts"])
+        warehouse.append_only("bronze.orders_raw").append(loaded_on(bronze, BUSINESS_DAY))
+        report = nightly(warehouse, inputs, warehouse.runs.read())
+        history = warehouse.read("silver.orders").select(*ORDER_VERSION_COLUMNS)
+        endings.append((report, bag(history), bag(warehouse.read("gold.fact_orders"))))
+    assert endings[0] == endings[1] and report.gold_rows
+
+
 def test_a_rebuild_stores_consistent_layers_and_is_repeatable(warehouse, inputs):
     names = ("quarantine.orders", "silver.orders", "gold.fact_orders", "gold.dim_customers")
     contents = []

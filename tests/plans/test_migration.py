@@ -4,12 +4,13 @@ from math import sqrt
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, frame, local_path, next_run
+from tests.support import bag, frame, local_path, next_run, settings
 from tierforge.operators.cleansing import sample_by_key
-from tierforge.plans.defaults import BUSINESS_DAY
+from tierforge.plans.defaults import BUSINESS_DAY, FIRST_OPEN_DAY
 from tierforge.plans.migration import legacy_jobs, standard_loads, validation
-from tierforge.plans.orders import ORDER_COLUMNS
+from tierforge.plans.orders import ORDER_COLUMNS, ORDER_SCHEMA
 from tierforge.quality.gates import QualityError
+from tierforge.sources.formats import foreign_csv
 
 
 def test_a_sample_has_the_right_size_in_every_group_and_ignores_partitioning(spark, inputs):
@@ -52,9 +53,9 @@ def test_a_rerun_replaces_the_export_with_files_that_any_csv_reader_understands(
 
 
 def test_publishing_totals_replaces_the_database_table(spark, inputs, database):
-    database.replace("totals", spark.range(3))
     orders = inputs["source_orders"]
     lookups = inputs["bronze_customers"], inputs["pricing_master"]
+    legacy_jobs.publish_customer_totals(orders, *lookups, FIRST_OPEN_DAY, database, "totals")
     totals = legacy_jobs.publish_customer_totals(orders, *lookups, BUSINESS_DAY, database, "totals")
     today = orders.where("created_local >= '2026-02-26'").groupBy("customer_id")
     expected = today.agg(F.sum("order_amount"), F.count("*"))
@@ -68,3 +69,13 @@ def test_sign_off_is_given_for_equal_outputs_and_refused_with_counts(warehouse,
     lossy = orders.orderBy("order_id").offset(2)
     with pytest.raises(QualityError, match=r"Differences in missing_in_new: 2\."):
         validation.require_sign_off(validation.sign_off_report(legacy.folder(), lossy))
+
+
+def test_a_legacy_file_with_crlf_is_read_in_splits_and_signs_off(spark, tmp_path):
+    lines = [",".join(ORDER_COLUMNS), *(f"{number},,,,pending" for number in range(500)), ""]
+    (tmp_path / "legacy.csv").write_bytes("\r\n".join(lines).encode())
+    migrated = frame(spark, ORDER_SCHEMA, [(n, None, None, None, "pending") for n in range(500)])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        validation.require_sign_off(validation.sign_off_report(str(tmp_path), migrated))
+        legacy = foreign_csv().read(spark, str(tmp_path), ORDER_SCHEMA)
+        assert len(bag(legacy.select(F.spark_partition_id()))) > 3

@@ -46,9 +46,10 @@ def test_an_extract_older_than_the_last_merged_one_is_refused(warehouse, inputs)
         customer_history.merge_customer_extract(warehouse, bronze, date(2026, 2, 13), RUN_TIME)
 
 
-def test_prices_applied_in_steps_equal_one_pass(warehouse, inputs):
-    for day in (13, 14, 14, 13, 20, 26):
-        prices = latest_state.update_prices(warehouse, inputs["product_prices"], date(2026, 2, day))
+def test_prices_applied_in_steps_at_noon_equal_one_pass(warehouse, inputs):
+    for day in (13, 15, 15, 14, 20, 27):
+        noon = datetime(2026, 2, day, 12)
+        prices = latest_state.update_prices(warehouse, inputs["product_prices"], noon)
     assert_matches_statement(prices, latest_state.price_history_scd3, inputs.folder)
 
 

@@ -94,7 +94,7 @@ def test_captured_metrics_equal_direct_counts(spark, inputs):
 def test_an_empty_load_is_logged_as_failed_beside_earlier_loads(spark, warehouse):
     for size in (3, 0):
         load_and_log(warehouse, {"things": spark.range(size)}, ["id"])
-    log = warehouse.read("audit.load_metrics").select("total_rows", "null_pct", "validation_passed")
+    log = warehouse.read("audit.load_runs").select("total_rows", "null_pct", "validation_passed")
     assert bag(log) == bag([(3, 0.0, True), (0, None, False)])
 
 

@@ -35,7 +35,7 @@ def test_a_parallel_extract_returns_every_value_unchanged(spark, database):
         (-5, " 😀\n" * 20_000, Decimal(0), date(9999, 12, 31), datetime(1970, 1, 1)),
     ]
     schema = "id long, note string, amount decimal(10,2), day date, at timestamp_ntz"
-    database.replace_verified("things", frame(spark, schema, values))
+    database.replace("things", frame(spark, schema, values))
     extracted = database.extract("things", split_by="id")
     assert bag(extracted) == bag(values)
     assert "numPartitions=8" in plan_of(extracted)
@@ -63,16 +63,33 @@ def test_a_mark_loses_no_row_in_a_jvm_that_is_not_on_utc(spark, database):
 
 
 def test_a_load_that_wrote_rows_twice_is_repeated(spark, database, monkeypatch):
-    replace, doubled_loads = Database.replace, iter([True, False, True, True])
+    staged, doubled_loads = Database._staged, iter([True, False, True, True])
 
-    def replace_with_retried_tasks(self, table, rows):
-        replace(self, table, rows.union(rows) if next(doubled_loads) else rows)
+    def staged_with_retried_tasks(self, table, rows):
+        return staged(self, table, rows.union(rows) if next(doubled_loads) else rows)
 
-    monkeypatch.setattr(Database, "replace", replace_with_retried_tasks)
-    database.replace_verified("things", spark.range(3))
+    monkeypatch.setattr(Database, "_staged", staged_with_retried_tasks)
+    database.replace("things", spark.range(3))
+    with pytest.raises(RowCountMismatch, match="10 rows instead of 5"):
+        database.replace("things", spark.range(5), attempts=2)
     assert database.count("things") == 3
-    with pytest.raises(RowCountMismatch, match="6 rows instead of 3"):
-        database.replace_verified("things", spark.range(3), attempts=2)
+
+
+def test_a_refused_load_leaves_the_rows_and_the_definition(spark, database):
+    database.create("unrelated", spark.range(0))
+    database.execute('CREATE TABLE things ("id" BIGINT PRIMARY KEY)')
+    database.replace("things", spark.range(3))
+    with pytest.raises(Exception, match="duplicate key"):
+        database.replace("things", frame(spark, "id long", [(7,), (7,)]))
+    assert bag(database.extract("things")) == bag(spark.range(3))
+    assert database.count("SYS.SYSTABLES WHERE TABLETYPE = 'T'") == 2
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_carriage_return_in_a_value_does_not_end_its_line(spark, tmp_path, line_end):
+    (tmp_path / "orders.csv").write_bytes(line_end.join(["a\rb", "c"]).encode())
+    lines = read_sender_folder(spark, str(tmp_path), "shop", line_end=line_end)
+    assert bag(lines.select("raw_line")) == bag([("a\rb",), ("c",)])
 
 
 def test_lines_keep_their_order_when_a_file_is_read_in_splits(spark, tmp_path):

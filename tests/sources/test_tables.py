@@ -1,20 +1,20 @@
 import os
 import random
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import bag, frame, local_path, next_run, stopping_before
-from tierforge.operators.merges import refresh_derived
 from tierforge.sources.keyed_tables import KeyedTable
-from tierforge.sources.tables import ConcurrentWriteError
+from tierforge.sources.partitioned_tables import Partitioning
 
 PAIRS = "id long, value long"
 
 
-def keyed(warehouse, name, keys=("id",), **options):
-    return KeyedTable(warehouse.storage, warehouse.catalog_name(name), keys, **options)
+def keyed(warehouse):
+    by_threes = Partitioning("part", "coalesce(id DIV 3, -1)")
+    return KeyedTable(warehouse.storage, warehouse.catalog_name("silver.things"), ["id"], by_threes)
 
 
 def loads(spark, *days):
@@ -28,12 +28,18 @@ def failing(rows):
 
 def test_a_draft_is_invisible_until_published(spark, warehouse):
     table = warehouse.table("silver.things")
-    table.replace(spark.range(2), step=1)
+    table.replace(spark.range(2))
     draft = table.stage_replace(table.read().withColumn("name", F.lit("x")))
-    assert (table.read().columns, table.note("step")) == (["id"], 1)
-    draft.publish(step=2)
+    assert table.read().columns == ["id"]
+    draft.publish()
     assert bag(spark.sql(f"SELECT * FROM {table.name}")) == bag([(0, "x"), (1, "x")])
-    assert next_run(warehouse).table("silver.things").note("step") == 2
+
+
+@pytest.mark.parametrize("mark", [7, date(2026, 2, 1), datetime(2025, 10, 5, 2, 30, 0, 1)])
+def test_progress_lasts_into_the_next_run(warehouse, mark):
+    assert warehouse.progress("things").get() is None
+    warehouse.progress("things").set(mark)
+    assert next_run(warehouse).progress("things").get() == mark
 
 
 def test_a_failed_or_stopped_write_leaves_the_previous_content(spark, warehouse):
@@ -46,14 +52,6 @@ def test_a_failed_or_stopped_write_leaves_the_previous_content(spark, warehouse)
     assert table.read().count() == 2
 
 
-def test_a_draft_cannot_overwrite_what_was_published_meanwhile(spark, warehouse):
-    draft = warehouse.table("silver.things").stage_replace(spark.range(1))
-    next_run(warehouse).table("silver.things").replace(spark.range(2))
-    with pytest.raises(ConcurrentWriteError):
-        draft.publish()
-    assert warehouse.read("silver.things").count() == 2
-
-
 def test_a_query_that_began_before_a_switch_can_finish(spark, warehouse):
     table = warehouse.table("silver.things")
     table.replace(spark.range(2))
@@ -86,51 +84,24 @@ def test_names_cannot_smuggle_sql_or_paths(warehouse):
             warehouse.table(name)
 
 
-def test_patches_and_compaction_behave_like_a_dictionary(spark, warehouse):
-    table, model, chance = keyed(warehouse, "silver.things", max_patches=3), {}, random.Random(0)
+def test_upserts_behave_like_a_dictionary(spark, warehouse):
+    table, model, chance = keyed(warehouse), {}, random.Random(0)
     for step in range(9):
         written, cleared = (chance.sample([None, *range(9)], 3) for _ in range(2))
         model = {key: value for key, value in model.items() if key not in cleared}
         model |= dict.fromkeys(written, step)
         rows = frame(spark, PAIRS, [(key, step) for key in written] * 2)
-        table.patch(rows, cleared=frame(spark, "id long", [(key,) for key in cleared]))
-        assert bag(table.read()) == bag([*model.items()] * 2)
-        assert len(table.release().patches) <= 3
-
-
-def test_old_patches_are_folded_in_however_few_they_are(spark, warehouse, monkeypatch):
-    table = keyed(warehouse, "silver.things")
-    monkeypatch.setattr("tierforge.sources.keyed_tables.MAX_PATCH_AGE", timedelta(0))
-    for key in range(3):
-        table.patch(frame(spark, PAIRS, [(key, 0)]))
-    assert (len(table.release().patches), table.read().count()) == (1, 3)
-
+        table.upsert(rows, cleared=frame(spark, "id long", [(key,) for key in cleared]))
+        assert bag(warehouse.read("silver.things")) == bag([*model.items()] * 2)
 
-def test_an_unpublished_patch_never_shows_up_later(spark, warehouse):
-    table = keyed(warehouse, "silver.things")
-    table.replace(frame(spark, PAIRS, [(1, 1), (2, 1)]))
-    table.stage_patch(frame(spark, PAIRS, [(1, 666)])).discard()
-    table.patch(frame(spark, PAIRS, [(2, 2)]))
-    assert bag(table.read()) == bag([(1, 1), (2, 2)])
 
-
-def test_a_refresh_catches_up_on_missed_patches_and_drops_emptied_groups(spark, warehouse):
-    source, counts = keyed(warehouse, "silver.things"), keyed(warehouse, "gold.counts", ["value"])
-
-    def refresh():
-        refresh_derived(counts, source, lambda rows: rows.groupBy("value").count())
-
-    source.replace(frame(spark, PAIRS, [(1, 10), (2, None), (3, 30), (4, 40)]))
-    refresh()
-    source.patch(frame(spark, PAIRS, [(1, 20)]))
-    source.patch(frame(spark, PAIRS, [(1, None)]), cleared=frame(spark, "id long", [(3,)]))
-    refresh()
-    refresh()
-    assert bag(counts.read()) == bag([(None, 2), (40, 1)])
-    assert bag(counts.changes_since(1).keys) == bag([(10,), (None,), (30,)])
-    source.replace(frame(spark, PAIRS, [(9, 90)]))
-    refresh()
-    assert bag(counts.read()) == bag([(90, 1)])
+def test_an_upsert_rewrites_only_the_partitions_of_its_keys(spark, warehouse):
+    table = keyed(warehouse)
+    before = table.upsert(frame(spark, PAIRS, [(0, 1), (3, 1), (4, 1), (6, 1)])).inputFiles()
+    after = table.upsert(frame(spark, PAIRS, [(3, 2)]), cleared=frame(spark, "id long", [(6,)]))
+    assert bag(after) == bag([(0, 1), (3, 2), (4, 1)])
+    unchanged = set(before) & set(after.inputFiles())
+    assert [local_path(file).parent.name for file in unchanged] == ["part=0"]
 
 
 def test_replacing_a_partition_leaves_the_others_files_alone(spark, warehouse):
@@ -159,3 +130,11 @@ def test_appended_columns_match_by_name_and_new_ones_are_added(spark, warehouse)
     table.append(frame(spark, PAIRS, [(1, 2)]))
     table.append(frame(spark, "note string, id int", [("new", 3)]))
     assert bag(table.read().select("id", "value", "note")) == bag([(1, 2, None), (3, None, "new")])
+
+
+def test_a_replay_with_fewer_days_or_no_rows_leaves_nothing_of_the_first_attempt(spark, warehouse):
+    table = warehouse.append_only("bronze.things")
+    table.append(loads(spark, 1), batch_id=0)
+    for days in ((1, 2), (2,), ()):
+        table.append(loads(spark, *days), batch_id=1)
+        assert bag(table.read().select("id")) == bag((day,) for day in (1, *days))

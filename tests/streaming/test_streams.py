@@ -10,7 +10,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_matches_statement, bag, local_path, next_run, stopping_before
+from tests.support import (
+    assert_matches_statement,
+    bag,
+    local_path,
+    next_run,
+    rows_scanned,
+    stopping_before,
+)
 from tierforge.operators.cdc import message_latencies
 from tierforge.operators.history import integrity_faults
 from tierforge.plans.gold.sales import sales_by_month
@@ -20,6 +27,7 @@ from tierforge.streaming import change_log, medallion, monitors
 from tierforge.streaming.files import land_json_files, landing_summary
 
 LOG = "order_cdc_log"
+HISTORY = medallion.STREAMED_HISTORY
 START = datetime(2026, 2, 1)
 
 
@@ -126,16 +134,15 @@ def test_a_wrong_clock_loses_no_event_and_state_stays_bounded(warehouse, feed):
 
 
 def test_layers_end_right_after_shuffled_batches_and_a_stop_in_each(warehouse, feed, inputs):
-    stops = [None, "silver.orders", "gold.fact_orders", "gold.agg_monthly_sales"]
+    stops = ["gold.fact_orders", HISTORY, "gold.fact_orders", "gold.agg_monthly_sales"]
     for piece in feed.in_pieces(inputs.folder, LOG, "payload", pieces=4):
-        if stops[piece]:
-            with stopping_before(stops[piece]):
-                carry(warehouse, feed, inputs)
+        with stopping_before(stops[piece]):
+            carry(warehouse, feed, inputs)
         carry(warehouse, feed, inputs)
     facts = warehouse.read("gold.fact_orders")
     assert_matches_statement(facts, medallion.stream_medallion, inputs.folder)
     assert bag(warehouse.read("gold.agg_monthly_sales")) == bag(sales_by_month(facts))
-    assert integrity_faults(warehouse.read("silver.orders"), ["order_id"]).isEmpty()
+    assert integrity_faults(warehouse.read(HISTORY), ["order_id"]).isEmpty()
     expected = medallion.new_order_states(inputs[LOG])
     assert bag(warehouse.read("bronze.order_changes").select(*expected.columns)) == bag(expected)
 
@@ -145,7 +152,7 @@ def test_streaming_into_an_existing_history_keeps_all_its_versions(warehouse, fe
     for _ in feed.in_pieces(inputs.folder, LOG, "received_at", pieces=1):
         carry(warehouse, feed, inputs)
     kept = ["order_id", "order_amount", "effective_date", "created_at"]
-    before, after = inputs["silver_orders"], warehouse.read("silver.orders")
+    before, after = inputs["silver_orders"], warehouse.read(HISTORY)
     assert bag(before.select(*kept)) < bag(after.select(*kept))
 
 
@@ -153,12 +160,35 @@ def test_a_rejected_last_message_of_the_day_withdraws_the_order_everywhere(wareh
     for hour, amount, rows in ((1, 5, 1), (2, -5, 0)):
         feed.send(hour, hour, amount)
         carry(warehouse, feed, inputs)
-        for table in ("silver.orders", "gold.fact_orders", "gold.agg_monthly_sales"):
+        for table in (HISTORY, "gold.fact_orders", "gold.agg_monthly_sales"):
             assert warehouse.read(table).count() == rows
 
 
-def test_hourly_metrics_count_each_row_once(warehouse, feed, awkward_dir):
-    for piece in feed.in_pieces(awkward_dir, "bronze_orders", "loaded_at"):
+def test_a_later_batch_reads_and_reprices_only_what_it_touches(spark, warehouse, feed):
+    other_orders = spark.sql("""
+        SELECT id AS order_id, 1L AS customer_id, DATE '2020-01-01' AS order_date,
+               CAST(10 AS DECIMAL(10, 2)) AS order_amount, 'pending' AS status,
+               DATE '2020-01-01' AS effective_date, CAST(NULL AS DATE) AS end_date,
+               true AS is_current
+        FROM range(5000000, 5020000)
+    """)
+
+    def deliver(hour, discount):
+        feed.send(hour, hour, amount=hour)
+        discounts = spark.sql(f"SELECT 1L AS customer_id, {discount} AS discount_pct")
+        stream = medallion.carry_through_layers(warehouse, feed.stream(LOG), lambda: discounts)
+        stream.awaitTermination()
+
+    warehouse.table("silver.orders").replace(other_orders)
+    deliver(1, 0.1)
+    assert rows_scanned(spark, lambda: deliver(2, 0.5)) < 100
+    assert bag(warehouse.read("gold.fact_orders").select("net_amount")) == {(9,): 20_000, (2,): 1}
+    totals = warehouse.read("gold.agg_monthly_sales").select("total_amount")
+    assert bag(totals) == bag([(200_000,), (2,)])
+
+
+def test_hourly_metrics_count_each_row_once_however_late(warehouse, feed, awkward_dir):
+    for piece in feed.in_pieces(awkward_dir, "bronze_orders", [("loaded_at", "descending")]):
         if piece:
             forget_last_commit(warehouse, "audit.hourly_load_metrics")
         monitors.watch_loads(next_run(warehouse), feed.stream("bronze_orders")).awaitTermination()
@@ -171,7 +201,7 @@ def test_hourly_latency_is_counted_exactly_and_estimated_closely(warehouse, feed
     if pieces == 1:
         figures = monitors.stream_latency_sla(warehouse.spark, inputs.folder).collect()
     else:
-        for _ in feed.in_pieces(inputs.folder, LOG, "received_at", pieces):
+        for _ in feed.in_pieces(inputs.folder, LOG, "payload", pieces):
             monitors.watch_latency(warehouse, feed.stream(LOG)).awaitTermination()
         figures = warehouse.read("audit.hourly_latency").collect()
     hours = defaultdict(list)

@@ -1,8 +1,7 @@
 """Helpers for comparing results, reading plans and interrupting jobs."""
 
-import io
 from collections import Counter
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -10,9 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tierforge.cross_checks import statement_of
+from tierforge.plans.silver import holding
 from tierforge.plans.warehouse import Warehouse
-from tierforge.sources import tables
+from tierforge.sources import catalog, tables
 from tierforge.sources.literals import literal_frame
+from tierforge.sources.partitioned_tables import PartitionedTable
 
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
@@ -51,9 +52,17 @@ def assert_matches_statement(result, query, data_dir):
 
 
 def plan_of(rows, mode="formatted") -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain(mode)
-    return text.getvalue()
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), mode)
+
+
+def rows_scanned(spark, job) -> int:
+    """How many rows Spark reads from files while ``job`` runs. Skipped row groups do not count."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextStageId()
+    job()
+    context.listenerBus().waitUntilEmpty()
+    stages = range(first, context.dagScheduler().nextStageId())
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
 
 
 def local_path(location: str) -> Path:
@@ -83,13 +92,20 @@ def settings(spark, values: dict):
 @contextmanager
 def stopping_before(table: str):
     """Expect the enclosed job to die when it has written ``table`` but not yet published it."""
-    publish = tables.publish_view
+    publish, alter = catalog.publish_view, PartitionedTable._alter
 
     def die_or_publish(spark, name, query):
         if name.endswith(table):
             raise Stopped(f"stopped before {table}")
         publish(spark, name, query)
 
+    def die_or_alter(partitioned, change):
+        if f"{table}__" in partitioned.name:
+            raise Stopped(f"stopped before {table}")
+        alter(partitioned, change)
+
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped before"):
         patch.setattr(tables, "publish_view", die_or_publish)
+        patch.setattr(holding, "publish_view", die_or_publish)
+        patch.setattr(PartitionedTable, "_alter", die_or_alter)
         yield

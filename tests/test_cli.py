@@ -69,12 +69,12 @@ def test_the_remaining_commands_fill_their_tables(run, warehouse, inputs, databa
     day, files = "--day 2026-02-26", f"--folder {folder} --sender shop"
     filled_by = {
         f"load-changes --database {source} --grace-hours 48": "bronze.orders_raw",
-        f"ingest-files {files} --arrived-after 2000-01-01": "bronze.orders_json",
+        f"ingest-files {files} --arrived-after 2000-01-01": "config.sender_schemas",
         f"stream-files {files} --drain": "bronze.orders_streamed",
         f"sales-from-files {files}": "gold.monthly_sales_by_sender",
         "stream-metrics --drain": "audit.hourly_load_metrics",
         "quarantine": "quarantine.bronze_orders",
-        f"merge-validated {day} --bronze bronze_orders --runs empty.runs": "silver.orders",
+        f"merge-validated {day} --bronze bronze_orders": "silver.orders",
         "merge-intraday --start 2026-02-27 --end 2026-02-27T12:00": "silver.orders",
         "merge-orders": "silver.orders",
         "merge-backdated --day 2026-02-27": "silver.order_amounts",
@@ -82,15 +82,14 @@ def test_the_remaining_commands_fill_their_tables(run, warehouse, inputs, databa
         f"enrich-orders {day}": "silver.orders_enriched",
         f"correct-customers {day}": "silver.customers",
         f"merge-customers {day}": "silver.customers",
-        f"update-prices {day}": "silver.products",
+        "update-prices": "silver.products",
         "refresh-gold": "gold.customers_analyst",
         "rebuild": "quarantine.orders",
         "expire-silver": "silver.orders",
-        "measure-loads --sources silver.orders --columns order_id": "audit.load_metrics",
+        "measure-loads --sources silver.orders --columns order_id": "audit.load_runs",
         "snapshot --tables silver.orders": "snapshot_20260227_020000.orders",
         "export --source silver.products --name prices": "export.prices",
     }
-    run("extract --source load_audit --where false --target empty.runs")
     for command, table in filled_by.items():
         assert run(command) == 0, command
         assert not warehouse.read(table).isEmpty(), command
@@ -98,6 +97,35 @@ def test_the_remaining_commands_fill_their_tables(run, warehouse, inputs, databa
     assert database.count("customer_totals") > 0
 
 
+def test_the_commands_for_deliveries_and_repairs(run, warehouse, inputs, database, tmp_path):
+    database.create("orders", inputs["legacy_orders"])
+    source, folder = tmp_path / "source.settings", tmp_path / "in"
+    source.write_text(json.dumps({"url": database.url}))
+    folder.mkdir()
+    (folder / "a.csv").write_bytes(b"a,b,c,d,e\r\n1,2,2000-02-01,3.50,pending\r\n")
+    files = f"--folder {folder} --sender shop --crlf"
+    query = f"--database {source} --statement 'SELECT * FROM orders' --split-by order_id"
+    filled_by = {
+        f"merge-files {files}": "silver.orders",
+        f"ingest-by-header {files} --target bronze.shop --load-no 1": "bronze.shop",
+        f"extract-query {query} --target bronze.extract": "bronze.extract",
+        "append-batches --source bronze.extract": "bronze.order_batches",
+        "as-of-batch --batch 1": "bronze.order_batches_as_of",
+        "release --history silver.orders --loaded-at 2026-02-27T01:00": "gold.agg_monthly_sales",
+        "upsert-facts --since 2000-01-01": "gold.fact_orders",
+        "merge-customers --day 2026-02-13": "silver.customers",
+        "restore --table silver.customers --day 2026-02-13": "silver.customers",
+        "admit-orders --bronze bronze_orders": "silver.admitted_orders",
+        "restore --day 2000-01-01": "bronze.orders_raw",
+        "audited-loads --first-day 2026-02-20 --last-day 2026-02-20": "audit.load_runs",
+    }
+    for command, table in filled_by.items():
+        assert run(command) == 0, command
+        assert not warehouse.read(table).isEmpty(), command
+    assert run("audited-loads --first-day 2026-02-20 --last-day 2026-02-21") == EXIT_CHECK_FAILED
+    assert run("alert-on-runs") == 0 and warehouse.read("audit.run_alerts").count()
+
+
 def test_gates_report_dirty_data_through_the_exit_status(run, warehouse):
     run("init")
     run("export --source legacy_orders --name legacy")

@@ -3,6 +3,7 @@
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support import assert_matches_statement, plan_of
 from tierforge.cross_checks import statement_of
@@ -11,7 +12,12 @@ from tierforge.queries import all_queries
 QUERIES = {name: query for name, query in all_queries().items() if statement_of(query)}
 
 # Steps that would pair all rows with each other, or leave the JVM for every row.
-UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "ExistingRDD")
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
+
+
+def assert_scalable(rows):
+    plan = plan_of(rows, "simple")
+    assert not [step for step in UNSCALABLE_STEPS if step in plan]
 
 
 def check(spark, query, data_dir):
@@ -22,13 +28,23 @@ def check(spark, query, data_dir):
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark):
-    """Runs the selected cases side by side, since one small query leaves most cores idle."""
+    """Runs the selected cases side by side, since one small query leaves most cores idle.
+
+    The plan of everything that a job writes on the way is inspected too.
+    """
     cases = [
         (item.callspec.params["name"], item.callspec.params["data"])
         for item in request.session.items
         if item.function is test_query_agrees_with_its_statement
     ]
-    with ThreadPoolExecutor(6) as pool:
+    new_writer = DataFrameWriter.__init__
+
+    def inspecting_writer(writer, rows):
+        assert_scalable(rows)
+        new_writer(writer, rows)
+
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
+        patch.setattr(DataFrameWriter, "__init__", inspecting_writer)
         yield {
             (name, data): pool.submit(check, spark, QUERIES[name], request.getfixturevalue(data))
             for name, data in cases
@@ -39,12 +55,14 @@ def outcomes(request, spark):
 @pytest.mark.parametrize("data", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_agrees_with_its_statement(outcomes, name, data):
-    plan = plan_of(outcomes.pop((name, data)).result())
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+    result = outcomes.pop((name, data)).result()
+    assert_scalable(result)
+    assert "ExistingRDD" not in plan_of(result, "simple")
 
 
 def test_only_queries_with_free_results_lack_a_statement():
     assert set(all_queries()) - set(QUERIES) == {
+        "audited_daily_loads",
         "capture_metrics",
         "cluster_silver_orders",
         "sample_orders",

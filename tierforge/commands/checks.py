@@ -2,25 +2,27 @@
 
 import logging
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
-from tierforge.commands.context import Run, short_name
+from tierforge.commands.context import RUN_LOG, Run, short_name
 from tierforge.operators.history import current
 from tierforge.plans.gold.facts import one_row_per_order, order_facts
 from tierforge.plans.gold.publishing import publish_facts_if_sound
+from tierforge.plans.gold.sales import sales_by_month
 from tierforge.plans.medallion.progressive import promote_loads
+from tierforge.plans.medallion.release import Release, release_layers
 from tierforge.plans.monitoring.load_runs import load_and_log
 from tierforge.plans.monitoring.silver_suite import check_silver_orders
 from tierforge.plans.orders import ORDER_COLUMNS
 from tierforge.plans.silver.validated_merge import apply_batch_if_volume_holds
 from tierforge.plans.warehouse import loaded_between
 from tierforge.quality.gates import QualityError, Verdict
-from tierforge.quality.loads import baseline_rows
+from tierforge.quality.loads import AlertRules, baseline_rows, run_alerts
 
 log = logging.getLogger(__name__)
 
 
-def check_silver(run: Run, day: date, runs: str = "load_audit") -> None:
+def check_silver(run: Run, day: date, runs: str = RUN_LOG) -> None:
     """Run the quality suite on the current silver orders."""
     orders, customers = run["silver.orders"], run["silver.customers"]
     _conclude(check_silver_orders(run.warehouse, orders, customers, run[runs], day, run.now))
@@ -42,7 +44,7 @@ def merge_validated(
     run: Run,
     day: date,
     bronze: str = "bronze.orders_raw",
-    runs: str = "load_audit",
+    runs: str = RUN_LOG,
     reload: bool = False,
 ) -> None:
     """Merge or reload one day into the order history, unless too few current rows would remain."""
@@ -59,6 +61,25 @@ def publish_facts(run: Run, day: date) -> None:
     _conclude(publish_facts_if_sound(run.warehouse, facts, orders, day, run.now))
 
 
+def release(
+    run: Run, history: str, loaded_at: datetime, facts: str | None = None, sales: str | None = None
+) -> None:
+    """Publish an order history, its facts and its monthly sales through all layer gates.
+
+    Facts and sales that are not named are derived from the layer before them.
+    """
+    orders = one_row_per_order(current(run[history]))
+    fact_rows = run[facts] if facts else order_facts(orders, run["dim_discounts"])
+    sales_rows = run[sales] if sales else sales_by_month(fact_rows)
+    candidates = Release(run[history], fact_rows, sales_rows, loaded_at)
+    _conclude(release_layers(run.warehouse, candidates, run.now))
+
+
+def alert_on_runs(run: Run) -> None:
+    """List in audit.run_alerts the logged runs that were small, late, slow or full of nulls."""
+    run.warehouse.table("audit.run_alerts").replace(run_alerts(run[RUN_LOG], AlertRules()))
+
+
 def measure_loads(run: Run, sources: Sequence[str], columns: Sequence[str] = ORDER_COLUMNS) -> None:
     """Load datasets into staging, and log each one's size, null shares and duration."""
     extracts = {short_name(source): run[source] for source in sources}

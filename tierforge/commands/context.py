@@ -15,6 +15,8 @@ from tierforge.sources.landing import read_landing_zone, read_sender_folder
 
 log = logging.getLogger(__name__)
 
+RUN_LOG = "audit.load_runs"
+
 
 @dataclass(frozen=True)
 class Run:
@@ -38,15 +40,20 @@ class Run:
 
     def __getitem__(self, dataset: str) -> DataFrame:
         """A warehouse table named ``layer.table``, or else an input dataset."""
+        if dataset == RUN_LOG:
+            return self.warehouse.runs.read()
         if "." in dataset:
             return self.warehouse.read(dataset)
         return self.inputs[dataset] if dataset in SCHEMAS else self.inputs.as_stored(dataset)
 
-    def delivered_lines(self, folder: str, sender: str | None, stream: bool = False) -> DataFrame:
+    def delivered_lines(
+        self, folder: str, sender: str | None, crlf: bool, stream: bool = False
+    ) -> DataFrame:
         """The lines in one ``sender``'s folder, or without a sender those in a landing zone."""
+        line_end = "\r\n" if crlf else "\n"
         if sender:
-            return read_sender_folder(self.spark, folder, sender, stream)
-        return read_landing_zone(self.spark, folder, stream)
+            return read_sender_folder(self.spark, folder, sender, stream, line_end)
+        return read_landing_zone(self.spark, folder, stream, line_end)
 
     def database(self, settings_file: str) -> Database:
         """The database that a JSON file describes, which keeps credentials off the command line."""

@@ -3,22 +3,27 @@
 import logging
 from datetime import date, datetime, timedelta
 
-from tierforge.commands.context import Run
+from tierforge.commands.context import RUN_LOG, Run
+from tierforge.operators.history import current
 from tierforge.operators.incremental import above_mark
-from tierforge.plans.bronze import extracts, files
+from tierforge.plans.bronze import batches, extracts, files, headers
+from tierforge.plans.fan_out import replace_tables
 from tierforge.plans.gold.customers import publish_role_views, rebuild_customer_dimension
-from tierforge.plans.gold.facts import refresh_facts
-from tierforge.plans.gold.sales import refresh_sales
+from tierforge.plans.gold.facts import rebuild_facts, upsert_recent_facts
+from tierforge.plans.gold.sales import rebuild_sales
+from tierforge.plans.medallion.audited import load_audited_days
 from tierforge.plans.medallion.backfill import merge_days
 from tierforge.plans.medallion.daily import run_day
+from tierforge.plans.medallion.deliveries import carry_files_to_silver
 from tierforge.plans.medallion.rebuild import rebuild_gold, rebuild_silver
-from tierforge.plans.silver import cleansing, customer_history, latest_state, order_history
+from tierforge.plans.silver import cleansing, customer_history, holding, latest_state, order_history
 from tierforge.plans.warehouse import loaded_between, loaded_on
+from tierforge.quality.gates import QualityError
 
 log = logging.getLogger(__name__)
 
 
-def daily(run: Run, day: date, source: str = "source_orders", runs: str = "load_audit") -> None:
+def daily(run: Run, day: date, source: str = "source_orders", runs: str = RUN_LOG) -> None:
     """Take one finished day from the source through bronze, silver and gold."""
     report = run_day(run.warehouse, run[source], run["dim_discounts"], run[runs], day, run.now)
     log.info("%s", report)
@@ -37,17 +42,61 @@ def rebuild(run: Run, bronze: str = "bronze.orders_raw") -> None:
     rebuild_gold(run.warehouse, run["bronze_customers"], run["dim_discounts"])
 
 
+def audited_loads(run: Run, first_day: date, last_day: date, source: str = "bronze_orders") -> None:
+    """Land and merge a range of days, each gated on the counts logged for the day before."""
+    days = load_audited_days(run.warehouse, run[source], first_day, last_day, run.now)
+    if failed := days.where("NOT validation_passed").orderBy("run_date").collect():
+        stops = ", ".join(f"{load.run_date} at {load.table_name}" for load in failed)
+        raise QualityError(f"Days were stopped: {stops}.")
+
+
 def ingest_files(
-    run: Run, folder: str, sender: str | None = None, arrived_after: datetime | None = None
+    run: Run,
+    folder: str,
+    sender: str | None = None,
+    crlf: bool = False,
+    arrived_after: datetime | None = None,
 ) -> None:
     """Load the CSV and JSON files that bronze does not have yet.
 
     In a folder that keeps old deliveries, --arrived-after saves opening them again.
     """
-    lines = above_mark(run.delivered_lines(folder, sender), "arrived_at", arrived_after)
+    lines = above_mark(run.delivered_lines(folder, sender, crlf), "arrived_at", arrived_after)
     files.register_sender_schemas(run.warehouse, lines)
-    files.ingest_csv_files(run.warehouse, lines, run.now)
-    files.ingest_json_files(run.warehouse, lines, run.now)
+    files.ingest_files(run.warehouse, lines, run.now)
+
+
+def merge_files(run: Run, folder: str, sender: str | None = None, crlf: bool = False) -> None:
+    """Load new CSV and JSON files into bronze, and merge them into the order history."""
+    carry_files_to_silver(run.warehouse, run.delivered_lines(folder, sender, crlf), run.now)
+
+
+def ingest_by_header(
+    run: Run, folder: str, sender: str, target: str, load_no: int, crlf: bool = False
+) -> None:
+    """Load a sender's new CSV files by their own headers, against its stored schema."""
+    lines = run.delivered_lines(folder, sender, crlf)
+    headers.ingest_by_header(run.warehouse, lines, sender, target, load_no, run.now)
+
+
+def append_batches(run: Run, source: str, table: str = "bronze.order_batches") -> None:
+    """Append the loads that a table lacks, numbering them on from its last batch."""
+    last = batches.append_batches(run.warehouse.append_only(table), run[source])
+    log.info("The last batch of %s is %d.", table, last)
+
+
+def as_of_batch(run: Run, batch: int, table: str = "bronze.order_batches") -> None:
+    """Copy a table's state after a batch to <table>_as_of, and its later rows to <table>_added."""
+    sides = batches.split_at_batch(run[table], batch)
+    replace_tables(run.warehouse, {f"{table}_{side}": rows for side, rows in sides.items()})
+
+
+def extract_query(
+    run: Run, database: str, statement: str, split_by: str, target: str, ranges: int = 8
+) -> None:
+    """Replace a bronze table with the result of a query that the source database runs."""
+    source = run.database(database)
+    extracts.extract_query(run.warehouse, source, statement, split_by, ranges, target, run.now)
 
 
 def sync_orders(run: Run, database: str, table: str = "orders") -> None:
@@ -57,9 +106,10 @@ def sync_orders(run: Run, database: str, table: str = "orders") -> None:
 
 def load_changes(run: Run, database: str, table: str = "orders", grace_hours: int = 0) -> None:
     """Append the database rows that changed since bronze's high-water mark."""
-    source = run.database(database).extract(table, "order_id")
-    if grace_hours:
-        extracts.load_with_grace(run.warehouse, source, run.now, timedelta(hours=grace_hours))
+    grace = timedelta(hours=grace_hours)
+    source = extracts.recent_changes(run.warehouse, run.database(database), table, run.now, grace)
+    if grace:
+        extracts.load_with_grace(run.warehouse, source, run.now, grace)
     else:
         extracts.load_above_mark(run.warehouse, source, run.now)
 
@@ -108,14 +158,27 @@ def correct_customers(run: Run, day: date, bronze: str = "bronze_customers") ->
     customer_history.correct_customers(run.warehouse, run[bronze], day, run.now)
 
 
-def update_prices(run: Run, day: date, feed: str = "product_prices") -> None:
-    """Bring each product's current and previous price up to the end of a day."""
-    latest_state.update_prices(run.warehouse, run[feed], through=day)
+def admit_orders(run: Run, bronze: str = "bronze.orders_raw", grace_hours: int = 48) -> None:
+    """Admit the new and waiting orders whose customer exists, and quarantine the overdue ones."""
+    customers = run["bronze_customers"], run["silver.customers"]
+    grace = timedelta(hours=grace_hours)
+    holding.admit_orders(run.warehouse, run[bronze], *customers, run.now, grace)
+
+
+def update_prices(run: Run, feed: str = "product_prices") -> None:
+    """Bring each product's current and previous price up to the end of yesterday."""
+    latest_state.update_prices(run.warehouse, run[feed], run.now)
+
+
+def upsert_facts(run: Run, since: date) -> None:
+    """Upsert the facts of the order versions that are effective from a day on."""
+    upsert_recent_facts(run.warehouse, run["silver.orders"], run["dim_discounts"], since)
 
 
 def refresh_gold(run: Run) -> None:
-    """Bring the facts, the monthly aggregate, the customer dimension and its views up to date."""
-    refresh_facts(run.warehouse, run["dim_discounts"])
-    refresh_sales(run.warehouse)
+    """Derive gold from silver again, pricing every fact at today's discount."""
+    orders = current(run["silver.orders"])
+    rebuild_facts(run.warehouse, orders, run["dim_discounts"])
+    rebuild_sales(run.warehouse, orders)
     rebuild_customer_dimension(run.warehouse, run["silver.customers"], run["silver.orders"])
     publish_role_views(run.warehouse)

@@ -6,6 +6,7 @@ from datetime import date
 
 from tierforge.commands.context import Run
 from tierforge.plans.migration import legacy_jobs, standard_loads, validation
+from tierforge.sources.formats import foreign_csv
 
 log = logging.getLogger(__name__)
 
@@ -44,12 +45,18 @@ def customer_master(run: Run) -> None:
     legacy_jobs.rebuild_customer_master(run.warehouse, *(run[name] for name in sources))
 
 
-def sales_from_files(run: Run, folder: str, sender: str | None = None) -> None:
+def sales_from_files(run: Run, folder: str, sender: str | None = None, crlf: bool = False) -> None:
     """Rebuild the monthly sales per sender straight from delivered CSV files."""
-    legacy_jobs.rebuild_sales_from_files(run.warehouse, run.delivered_lines(folder, sender))
+    legacy_jobs.rebuild_sales_from_files(run.warehouse, run.delivered_lines(folder, sender, crlf))
 
 
-def sign_off(run: Run, legacy_folder: str, migrated: str = "source_orders") -> None:
-    """Compare a migrated order table with the legacy CSV output, and fail if they differ."""
-    validation.require_sign_off(validation.sign_off_report(legacy_folder, run[migrated]))
+def sign_off(
+    run: Run, legacy_folder: str, migrated: str = "source_orders", csv_options: Sequence[str] = ()
+) -> None:
+    """Compare a migrated order table with the legacy CSV output, and fail if they differ.
+
+    --csv-options describes the legacy dialect in Spark's terms, such as sep=; encoding=ISO-8859-1.
+    """
+    dialect = foreign_csv(**dict(option.split("=", 1) for option in csv_options))
+    validation.require_sign_off(validation.sign_off_report(legacy_folder, run[migrated], dialect))
     log.info("%s is signed off.", migrated)

@@ -40,10 +40,15 @@ def stream_changes(
 
 
 def stream_files(
-    run: Run, folder: str, sender: str | None = None, minutes: int = 15, drain: bool = False
+    run: Run,
+    folder: str,
+    sender: str | None = None,
+    crlf: bool = False,
+    minutes: int = 15,
+    drain: bool = False,
 ) -> None:
     """Land JSON files in bronze as they arrive in a folder."""
-    lines = run.delivered_lines(folder, sender, stream=True)
+    lines = run.delivered_lines(folder, sender, crlf, stream=True)
     _keep_running(run, [partial(land_json_files, run.warehouse, lines)], minutes, drain)
 
 

@@ -2,20 +2,17 @@
 
 import logging
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from tierforge.commands.context import Run, short_name
 from tierforge.plans.monitoring.load_runs import publish_dashboard
 from tierforge.plans.upkeep import copies, layout, retention
+from tierforge.plans.upkeep.restore import restore_history
 
 log = logging.getLogger(__name__)
 
 # The input datasets that a new warehouse reads in place, by their table names.
-ADOPTED = {
-    "silver.orders": "silver_orders",
-    "silver.customers": "silver_customers",
-    "audit.load_runs": "load_audit",
-}
+ADOPTED = {"silver.orders": "silver_orders", "silver.customers": "silver_customers"}
 
 
 def init(run: Run) -> None:
@@ -26,11 +23,13 @@ def init(run: Run) -> None:
     bronze = run.warehouse.append_only("bronze.orders_raw")
     if not (bronze.exists() and bronze.batch_ids()):
         bronze.append(run["bronze_orders"])
+    if run.warehouse.runs.read().isEmpty():
+        run.warehouse.runs.append(run["load_audit"])
     publish_dashboard(run.warehouse)
 
 
 def rewrite(run: Run, table: str, cluster_by: Sequence[str] = ()) -> None:
-    """Rewrite a table with its patches folded in, clustered by some columns or by none."""
+    """Rewrite a table, clustered by some columns or by none."""
     layout.recluster(run.warehouse.table(table), cluster_by)
 
 
@@ -51,6 +50,11 @@ def expire_silver(
     retention.expire_versions(run.warehouse.table(table), cutoff)
 
 
+def restore(run: Run, day: date, table: str = "silver.orders") -> None:
+    """Roll a history back to the end of a day, so that the later days can be merged again."""
+    restore_history(run.warehouse, table, day)
+
+
 def snapshot(run: Run, tables: Sequence[str], at: datetime | None = None) -> None:
     """Copy tables as they are now, or append-only ones as they stood at a past time."""
     contents = {

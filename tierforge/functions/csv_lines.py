@@ -10,9 +10,10 @@ from tierforge.functions.text_values import typed
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 
 
-def csv_fields(line: Column, count: int) -> Column:
-    """The fields of a line, still quoted; null unless it has exactly ``count`` proper ones."""
-    is_proper = line.rlike(rf"\A(?:{_FIELD})(?:,(?:{_FIELD})){{{count - 1}}}\z")
+def csv_fields(line: Column, count: int | None = None) -> Column:
+    """The fields of a line, still quoted; null unless they are proper, and ``count`` if given."""
+    further = "*+" if count is None else f"{{{count - 1}}}"
+    is_proper = line.rlike(rf"\A(?:{_FIELD})(?:,(?:{_FIELD})){further}\z")
     with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
     return F.when(is_proper, F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ",")))
 

@@ -4,6 +4,7 @@ A field that may hold anything is parsed as a VARIANT and converted afterwards.
 typed parse loses: whether a key was absent or null, and whether a value was quoted.
 """
 
+import secrets
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
@@ -21,7 +22,8 @@ from pyspark.sql.types import (
 
 from tierforge.functions.text_values import NUMBER, typed
 
-_END = "_end_of_record"
+# Random, so that no record can forge it.
+_END = f"_end_{secrets.token_hex(8)}"
 _FAULTY = "_corrupt_record"
 _STRICT = {
     "allowSingleQuotes": "false",

@@ -11,6 +11,9 @@ from tierforge.operators.dedup import keep_latest
 from tierforge.operators.joins import join_on_keys, lookup, with_complete_key
 from tierforge.operators.ordering import in_order
 
+# About a month, about three years, and more than the whole calendar.
+_STRETCH_DAYS = (32, 1024, 2**32)
+
 
 def current(history: DataFrame) -> DataFrame:
     """The rows flagged as current. A null flag is not current."""
@@ -56,21 +59,45 @@ def lookup_as_of(
 ) -> DataFrame:
     """Add ``columns`` and effective_date of the version that was valid on each row's ``day``.
 
-    Where versions overlap, the greatest (effective_date, *columns) wins. The range comparison sees
-    only each key's distinct days and the versions that can win, so its cost for a hot key is
-    limited by the calendar. The rows themselves take part in nothing but an equi-join.
+    Where versions overlap, the greatest (effective_date, *columns) wins. Only each key's distinct
+    days meet the versions; the rows themselves take part in nothing but one equi-join.
     """
     days = rows.select(*keys, day).distinct()
-    matches = days.join(_possible_winners(history, keys, columns), list(keys))
-    covering = matches.where(valid_on(F.col(day))).select(*keys, day, *columns, "effective_date")
+    covering = versions_on_days(days, _possible_winners(history, keys, columns), keys, day)
+    covering = covering.select(*keys, day, *columns, "effective_date")
     winners = keep_latest(covering, [*keys, day], ["effective_date", *columns])
     return lookup(rows, winners, [*keys, day])
 
 
+def versions_on_days(
+    days: DataFrame, versions: DataFrame, keys: Sequence[str], day: str
+) -> DataFrame:
+    """Pair each key and day with the versions that cover it, by an equi-join on stretches of time.
+
+    A version is filed under the one or two stretches of the shortest length that exceeds its own,
+    and a day looks into one stretch of each length. So a day meets few versions however many its
+    key has, and a key with a long history is spread over many tasks.
+    """
+
+    def stretch(length: int, moment: Column) -> Column:
+        number = F.floor(F.unix_date(moment) / length)
+        return F.struct(F.lit(length).cast("long").alias("length"), number.alias("number"))
+
+    start, end = F.col("effective_date"), F.coalesce("end_date", F.lit(date.max))
+    filed = [
+        F.when(F.datediff(end, start) < size, F.array(stretch(size, start), stretch(size, end)))
+        for size in _STRETCH_DAYS
+    ]
+    sought = F.array(*(stretch(length, F.col(day)) for length in _STRETCH_DAYS))
+    versions = versions.withColumn("_stretch", F.explode(F.array_distinct(F.coalesce(*filed))))
+    met = days.withColumn("_stretch", F.explode(sought)).join(versions, [*keys, "_stretch"])
+    return met.where(valid_on(F.col(day))).drop("_stretch")
+
+
 def _possible_winners(history: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """The versions that can win on some day, each ending where a later endless one takes over."""
     period = [*keys, "effective_date", "end_date"]
-    periods = keep_latest(history.select(*period, *columns), period, columns)
+    periods = keep_latest(history.select(*period, *columns), period, columns).repartition(*keys)
 
     longest_first = Window.partitionBy(*keys, "effective_date").orderBy(
         F.desc_nulls_first("end_date")

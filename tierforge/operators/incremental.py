@@ -13,6 +13,16 @@ from tierforge.operators.joins import join_on_keys, with_complete_key
 
 Mark = datetime | date | int
 
+# Spark skips Parquet row groups by the statistics of a date, but not of a timestamp without zone.
+# So stored tables keep each cursor's date beside it, and the filters here test both.
+CURSOR_DAYS = {"updated_at": "_updated_on", "loaded_at": "_loaded_on"}
+
+
+def with_cursor_days(rows: DataFrame) -> DataFrame:
+    """Add the date of each cursor column, to rows that are about to be stored."""
+    days = {day: F.to_date(cursor) for cursor, day in CURSOR_DAYS.items() if cursor in rows.columns}
+    return rows.withColumns(days)
+
 
 def high_water_mark(
     rows: DataFrame, cursor: str, default: Mark | None = None, likely_above: Mark | None = None
@@ -30,12 +40,19 @@ def high_water_mark(
 
 def above_mark(rows: DataFrame, cursor: str, mark: Mark | None) -> DataFrame:
     """The rows strictly after ``mark``; all rows if there is no mark yet."""
-    return rows if mark is None else rows.where(F.col(cursor) > _literal(mark))
+    if mark is None:
+        return rows
+    return _from_day_of(rows, cursor, mark).where(F.col(cursor) > mark_literal(mark))
+
+
+def from_mark(rows: DataFrame, cursor: str, mark: Mark) -> DataFrame:
+    """The rows at or after ``mark``."""
+    return _from_day_of(rows, cursor, mark).where(F.col(cursor) >= mark_literal(mark))
 
 
 def in_interval(rows: DataFrame, cursor: str, start: Mark, end: Mark) -> DataFrame:
     """The rows from ``start`` up to but excluding ``end``, so adjacent slices never overlap."""
-    return rows.where((F.col(cursor) >= _literal(start)) & (F.col(cursor) < _literal(end)))
+    return from_mark(rows, cursor, start).where(F.col(cursor) < mark_literal(end))
 
 
 def unseen_versions(
@@ -59,11 +76,11 @@ def recent_if_ahead(
     lookback: timedelta,
 ) -> DataFrame:
     """The source rows of the last ``lookback``; none unless the source is ahead of the target."""
-    start = timestamp(now - lookback)
-    recent = source.where(F.col(source_cursor) >= start)
-    # Older rows of either table cannot change the outcome, so their files need not be read.
+    start = now - lookback
+    recent = from_mark(source, source_cursor, start)
+    # Older rows of either table cannot change the outcome, so stored tables can skip them.
     source_mark = recent.agg(F.max(source_cursor)).scalar()
-    target_mark = target.where(F.col(target_cursor) >= start).agg(F.max(target_cursor)).scalar()
+    target_mark = from_mark(target, target_cursor, start).agg(F.max(target_cursor)).scalar()
     return recent.where(~is_true(source_mark <= target_mark))
 
 
@@ -109,5 +126,12 @@ def changes_between(
     )
 
 
-def _literal(mark: Mark) -> Column:
+def mark_literal(mark: Mark) -> Column:
+    """A mark as a literal of its cursor's type."""
     return timestamp(mark) if isinstance(mark, datetime) else F.lit(mark)
+
+
+def _from_day_of(rows: DataFrame, cursor: str, mark: Mark) -> DataFrame:
+    if CURSOR_DAYS.get(cursor) not in rows.columns:
+        return rows
+    return rows.where(F.col(CURSOR_DAYS[cursor]) >= mark_literal(mark).cast("date"))

@@ -32,6 +32,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     return join_on_keys(rows, with_complete_key(table, keys), keys, "left")
 
 
+def with_replaced_keys(stored: DataFrame, keys: DataFrame, rows: DataFrame) -> DataFrame:
+    """``stored`` with ``rows`` in place of all rows whose key occurs in ``keys``."""
+    untouched = join_on_keys(stored, keys, keys.columns, "left_anti")
+    return untouched.unionByName(rows, allowMissingColumns=True)
+
+
 def with_complete_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows that have no null in ``keys``."""
     return rows.where(all_of(F.col(key).isNotNull() for key in keys))

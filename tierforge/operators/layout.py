@@ -26,10 +26,10 @@ def clustered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def with_file_number(stored: DataFrame) -> DataFrame:
     """Add ``file_no``, from 1 in the order of writing, to a scan of the files of one write."""
-    names = [path.rpartition("/")[2] for path in stored.inputFiles()]
-    numbered = enumerate(sorted(names, key=lambda name: (len(name), name)), start=1)
-    files = literal_frame(stored.sparkSession, numbered, "file_no int, file_name string")
-    return stored.select("*", "_metadata.file_name").join(files, "file_name").drop("file_name")
+    rows = stored.select("*", "_metadata.file_name")
+    files = in_order(rows.select("file_name").distinct(), [], [F.length("file_name"), "file_name"])
+    numbered = rows.join(files.with_row_number("file_no").rows(), "file_name")
+    return numbered.withColumn("file_no", F.col("file_no").cast("int")).drop("file_name")
 
 
 def clustering_quality(rows: DataFrame, file: str, candidates: Sequence[str]) -> DataFrame:

@@ -1,106 +1,78 @@
-"""Dimension merges and aggregate refreshes on stored tables, writing only the keys that change."""
+"""Dimension merges on stored tables."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierforge.operators import scd1, scd2, scd3
+from tierforge.operators import scd1, scd2
 from tierforge.operators.dedup import keep_latest
-from tierforge.operators.joins import join_on_keys
+from tierforge.operators.joins import join_on_keys, with_replaced_keys
+from tierforge.sources.history_tables import HistoryTable
 from tierforge.sources.keyed_tables import KeyedTable
 from tierforge.sources.scratch import materialized
 from tierforge.sources.tables import Draft
 
 
-def stage_scd1(table: KeyedTable, source: DataFrame, columns: Sequence[str]) -> Draft:
-    """Prepare a type 1 upsert of ``columns`` from ``source``, which has one row per key."""
+def stage_scd1(table: HistoryTable, source: DataFrame, columns: Sequence[str]) -> Draft:
+    """Prepare a type 1 upsert of ``columns`` from ``source``, which has one row per key.
+
+    A correction reaches every version of its key, so the closed ones are rewritten too.
+    """
     if not table.exists():
         return table.stage_replace(source)
     stored = table.read()
     with materialized(scd1.plan_upsert(stored, source, table.keys, columns)) as plan:
-        return table.stage_patch(scd1.apply_upsert(stored, plan, table.keys, columns))
+        corrected = scd1.apply_upsert(stored, plan, table.keys, columns)
+        return table.stage_replace(with_replaced_keys(stored, plan.select(*table.keys), corrected))
 
 
 def stage_scd2(
-    table: KeyedTable, daily: DataFrame, tracked: Sequence[str], last_day: date, now: datetime
+    table: HistoryTable,
+    daily: DataFrame,
+    tracked: Sequence[str],
+    days: tuple[date, date],
+    now: datetime,
+    redone: DataFrame | None = None,
 ) -> Draft:
     """Prepare a type 2 merge, in which closed and opened versions become visible together.
 
-    ``daily`` reaches up to ``last_day``. Going back in time is refused, as it would undo the later
-    days without merging them again.
+    ``days`` are the first day in ``daily`` and the last that the job is going to merge. Stopping
+    short of a day that was merged before is refused, as that day would be undone for good. Keys in
+    ``redone`` lose what earlier merges of these days did to them, even if ``daily`` lacks them.
     """
-    if last_day.isoformat() < (table.note("newest_day") or ""):
-        raise ValueError(f"{table.name} already has {table.note('newest_day')}, after {last_day}.")
     if not table.exists():
-        draft = table.stage_replace(scd2.start_history(daily, table.keys, tracked, now))
-    else:
-        stored = table.read()
-        with materialized(scd2.plan_merge(stored, daily, table.keys, tracked)) as plan:
-            draft = table.stage_patch(
-                scd2.apply_merge(stored, plan, table.keys, tracked, now, only_planned_keys=True)
-            )
-    return draft.noting(newest_day=last_day.isoformat())
-
-
-def stage_scd3(table: KeyedTable, daily: DataFrame, columns: scd3.PairedColumns) -> Draft:
-    """Prepare a type 3 update from days later than any that the table has seen."""
-    stored = table.rows_of(daily) if table.exists() else None
-    return table.stage_patch(scd3.update(stored, daily, table.keys, columns))
-
-
-def stage_latest(
+        return table.stage_replace(scd2.start_history(daily, table.keys, tracked, now))
+    first_day, last_day = days
+    stored = before = table.open_rows(first_day)
+    if newest := scd2.last_merged_day(stored, since=first_day):
+        if newest > last_day:
+            raise ValueError(f"{table.name} already has {newest}, after {last_day}.")
+        if redone is not None:
+            before = scd2.rewind_keys(stored, redone.select(*table.keys), first_day)
+    with materialized(scd2.plan_merge(before, daily, table.keys, tracked)) as plan:
+        merged = scd2.apply_merge(before, plan, table.keys, tracked, now)
+        return table.stage_merged(first_day, stored, merged)
+
+
+def upsert_latest(
     table: KeyedTable, rows: DataFrame, per: Sequence[str], order_by: Sequence[str]
-) -> Draft:
-    """Prepare to keep, ``per`` key or finer group, the greatest of the stored and the given rows.
+) -> None:
+    """Keep, ``per`` key or finer group, the greatest of the stored and the given rows.
 
     The result is the same in whichever order, and however often, rows are offered.
     """
     latest = keep_latest(rows, per, order_by)
     if not table.exists():
-        return table.stage_replace(latest)
-    with materialized(latest) as offered:
-        contenders = offered.unionByName(table.rows_of(offered))
-        return table.stage_patch(keep_latest(contenders, per, order_by))
-
-
-def refresh_derived(
-    target: KeyedTable,
-    source: KeyedTable,
-    derive: Callable[[DataFrame], DataFrame],
-    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-) -> None:
-    """Make ``target`` equal ``derive(prepare(source))``, recomputing only the affected keys.
-
-    ``prepare`` works row by row and provides the target's key columns; ``derive`` works key by key,
-    like an aggregate. A changed source row affects the group that it left as well as the one that
-    it joined, and an emptied group is removed. The target notes which source version it reflects,
-    so a missed or repeated refresh does no harm.
-    """
-    newest, noted = source.release(), target.release().notes
-    reflected = noted.get("source_version") if noted.get("source") == newest.base else None
-    if reflected == newest.version:
+        table.replace(latest)
         return
-    changes = source.changes_since(reflected) if reflected else None
-    if changes is None:
-        draft = target.stage_replace(derive(prepare(source.read())))
-    elif target.keys == source.keys:
-        draft = target.stage_patch(derive(prepare(changes.new_rows)), cleared=changes.keys)
-    else:
-        touched = prepare(changes.old_rows.unionByName(changes.new_rows, allowMissingColumns=True))
-        with materialized(touched.select(*target.keys).distinct()) as groups:
-            members = join_on_keys(prepare(source.read()), groups, target.keys, "left_semi")
-            draft = target.stage_patch(derive(members), cleared=groups)
-    draft.publish(source=newest.base, source_version=newest.version)
+    with materialized(latest) as offered:
+        table.upsert(keep_latest(offered.unionByName(table.rows_of(offered)), per, order_by))
 
 
-def with_load_action(table: KeyedTable, since: int) -> DataFrame:
-    """The table with ``load_action``: inserted, updated or kept by the patches after ``since``."""
-    changes = table.changes_since(since)
-    if changes is None:
-        raise ValueError(f"{table.name} was rewritten after version {since}.")
-    known = changes.old_rows.select(*table.keys, F.lit("updated").alias("load_action")).distinct()
-    actions = join_on_keys(changes.keys, known, table.keys, "left")
-    actions = actions.fillna({"load_action": "inserted"})
-    return join_on_keys(table.read(), actions, table.keys, "left").fillna({"load_action": "kept"})
+def load_actions(old_rows: DataFrame, new_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys of an upsert's ``new_rows``, each with its ``load_action``: updated or inserted."""
+    known = old_rows.select(*keys, F.lit("updated").alias("load_action")).distinct()
+    actions = join_on_keys(new_rows.select(*keys), known, keys, "left")
+    return actions.fillna({"load_action": "inserted"})

@@ -37,6 +37,27 @@ def parse_csv_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     return parsed.select(*lines.columns, "_values.*", "malformed")
 
 
+def file_headers(lines: DataFrame) -> DataFrame:
+    """Per source_file, its first line as header_line, and the names in it as ``header``."""
+    firsts = lines.groupBy("source_file").agg(F.min_by("raw_line", "line_no").alias("header_line"))
+    names = F.transform(csv_fields(F.col("header_line")), lambda name: F.trim(csv_text(name)))
+    return firsts.withColumn("header", F.transform(names, lambda name: F.lower(name)))
+
+
+def split_by_header(lines: DataFrame, headers: DataFrame, names: list[str]) -> DataFrame:
+    """Like :func:`split_csv_lines`, but each file's entry in ``headers`` says where a field is.
+
+    A column that a file lacks is null in its rows.
+    """
+    line, header = F.col("raw_line"), F.col("header")
+    records = lines.join(headers, "source_file").where(~line.isin("", F.col("header_line")))
+    records = with_parsed(records, "_fields", csv_fields(line))
+    fields = F.when(F.array_size("_fields") == F.array_size(header), F.col("_fields"))
+    places = [F.array_position(header, name).cast("int") - 1 for name in names]
+    texts = [csv_text(F.get(fields, place)).alias(name) for name, place in zip(names, places)]
+    return records.select(*lines.columns, *texts, fields.isNull().alias("malformed"))
+
+
 def parse_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Add one typed column per declared key of raw_line, skipping empty lines.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierforge.functions.logic import is_true
-from tierforge.operators.joins import join_on_keys
+from tierforge.operators.joins import join_on_keys, with_replaced_keys
 
 
 def plan_upsert(
@@ -40,5 +40,4 @@ def upsert(
 ) -> DataFrame:
     """The whole of ``target`` after the upsert."""
     plan = plan_upsert(target, source, keys, columns)
-    untouched = join_on_keys(target, plan, keys, "left_anti")
-    return untouched.unionByName(apply_upsert(target, plan, keys, columns))
+    return with_replaced_keys(target, plan.select(*keys), apply_upsert(target, plan, keys, columns))

@@ -6,7 +6,7 @@ number of days, however often a key changes.
 """
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -50,6 +50,38 @@ def rewind(history: DataFrame, day: Column) -> DataFrame:
     return _set_where(kept, F.col(CLOSED_ON) >= day, reopening)
 
 
+def rewind_keys(history: DataFrame, keys: DataFrame, day: date) -> DataFrame:
+    """Like :func:`rewind`, but only for the keys that occur in ``keys``."""
+    chosen = keys.distinct().withColumn("_back_to", F.lit(day))
+    marked = join_on_keys(history, chosen, keys.columns, "left")
+    return rewind(marked, F.col("_back_to")).drop("_back_to")
+
+
+def last_merged_day(history: DataFrame, since: date) -> date | None:
+    """The last day, from ``since`` on, for which a merge opened or closed a row."""
+    if OPENED_ON not in history.columns:
+        return None
+    touched = history.where((F.col(OPENED_ON) >= since) | (F.col(CLOSED_ON) >= since))
+    return touched.agg(F.max(F.greatest(OPENED_ON, CLOSED_ON))).first()[0]
+
+
+def is_settled(day: date) -> Column:
+    """Whether a row is closed, and would stay so if the merges from ``day`` on were undone."""
+    return ~F.col("is_current") & (F.isnull(CLOSED_ON) | (F.col(CLOSED_ON) < day))
+
+
+def restore(history: DataFrame, day: date) -> DataFrame:
+    """``history`` at the end of ``day``, judged by its dates alone, whichever tool merged it.
+
+    Later versions go, and closed ones that lasted until ``day`` or longer are current again.
+    Faulty rows are not repaired.
+    """
+    reopening = {"end_date": F.lit(None), "is_current": F.lit(True)}
+    reopening |= {name: F.lit(None) for name in (CLOSED_ON, END_BEFORE) if name in history.columns}
+    closed_later = ~F.col("is_current") & (F.col("end_date") >= day)
+    return _set_where(history.where(F.col("effective_date") <= day), closed_later, reopening)
+
+
 def plan_merge(
     history: DataFrame, daily: DataFrame, keys: Sequence[str], tracked: Sequence[str]
 ) -> DataFrame:
@@ -83,14 +115,9 @@ def plan_merge(
 
 
 def apply_merge(
-    history: DataFrame,
-    plan: DataFrame,
-    keys: Sequence[str],
-    tracked: Sequence[str],
-    now: datetime,
-    only_planned_keys: bool = False,
+    history: DataFrame, plan: DataFrame, keys: Sequence[str], tracked: Sequence[str], now: datetime
 ) -> DataFrame:
-    """The history after a planned merge: all of it, or only that of the keys which change.
+    """The history after a planned merge.
 
     created_at and updated_at are maintained if the history has them. Stored rows that the merge has
     no reason to close pass through, even repeated or faulty ones.
@@ -105,7 +132,7 @@ def apply_merge(
     }
     if "updated_at" in history.columns:
         closing["updated_at"] = timestamp(now)
-    met = _meet_offers(history, plan, keys, tracked, "inner" if only_planned_keys else "left")
+    met = _meet_offers(history, plan, keys, tracked, "left")
     stored = _set_where(met, F.col("is_current") & last_day.isNotNull(), closing)
     merged = stored.unionByName(_as_opened(plan.where("_opens"), now), allowMissingColumns=True)
     return merged.select(*met.drop("_offer").columns)

@@ -10,6 +10,7 @@ from tierforge.functions.times import timestamp
 from tierforge.operators.joins import join_on_keys
 from tierforge.operators.ordering import close_gaps, count_blocks
 from tierforge.operators.records import parse_csv_lines, parse_json_lines
+from tierforge.plans.bronze.extracts import with_row_seq
 from tierforge.plans.defaults import RUN_TIME
 from tierforge.plans.inputs import Inputs
 from tierforge.plans.orders import ORDER_COLUMNS, ORDER_SCHEMA
@@ -17,7 +18,9 @@ from tierforge.plans.warehouse import Warehouse
 from tierforge.quality.schemas import infer_csv_types
 from tierforge.sources.catalog import quoted
 from tierforge.sources.partitioned_tables import AppendOnlyTable
-from tierforge.sources.scratch import materialize
+from tierforge.sources.scratch import materialize, materialized
+
+SENDER_SCHEMAS = "config.sender_schemas"
 
 
 def lines_of(lines: DataFrame, extension: str) -> DataFrame:
@@ -26,31 +29,31 @@ def lines_of(lines: DataFrame, extension: str) -> DataFrame:
 
 
 def csv_orders(lines: DataFrame) -> DataFrame:
-    """Bronze rows from the CSV files among ``lines``. A malformed line keeps its text."""
-    parsed = parse_csv_lines(lines_of(lines, "csv"), ORDER_SCHEMA)
-    bad_line = F.when(F.col("malformed"), F.col("raw_line"))
-    return parsed.select(*_lineage(), *ORDER_COLUMNS, "malformed", bad_line.alias("bad_line"))
+    """Bronze rows from the CSV files among ``lines``, each with its original line."""
+    return _dated(parse_csv_lines(lines_of(lines, "csv"), ORDER_SCHEMA))
 
 
 def json_orders(lines: DataFrame) -> DataFrame:
     """Bronze rows from the JSON files among ``lines``, each with its original record."""
     parsed = parse_json_lines(lines_of(lines, "json"), ORDER_SCHEMA)
-    raw_json = F.col("raw_line").alias("raw_json")
-    return parsed.select(*_lineage(), *ORDER_COLUMNS, raw_json, "malformed")
-
+    return _dated(parsed).withColumnRenamed("raw_line", "raw_json")
 
-def ingest_csv_files(warehouse: Warehouse, lines: DataFrame, now: datetime) -> DataFrame:
-    """Append the CSV files that bronze.orders_csv does not have yet. Returns the new rows."""
-    bronze = warehouse.append_only("bronze.orders_csv")
-    rows = csv_orders(_not_yet_in(bronze, lines, "source_file"))
-    return bronze.append(rows.withColumn("loaded_at", timestamp(now)))
 
+def ingest_files(warehouse: Warehouse, lines: DataFrame, now: datetime) -> DataFrame:
+    """Append the CSV and JSON files that bronze.orders_raw does not have yet. Returns the new rows.
 
-def ingest_json_files(warehouse: Warehouse, lines: DataFrame, now: datetime) -> DataFrame:
-    """Append the JSON files that bronze.orders_json does not have yet. Returns the new rows."""
-    bronze = warehouse.append_only("bronze.orders_json")
-    rows = json_orders(_not_yet_in(bronze, lines, "source_file"))
-    return bronze.append(rows.withColumn("loaded_at", timestamp(now)))
+    A row counts as loaded when its file arrived, and row_seq follows file name and line. So the
+    merges take an order's last delivered line as its latest. ingested_at is the time of this run.
+    """
+    bronze = warehouse.append_only("bronze.orders_raw")
+    new = not_yet_in(bronze, lines, "source_file")
+    rows = csv_orders(new).unionByName(json_orders(new), allowMissingColumns=True)
+    # Stored first, since sorting samples its input and would parse every line twice.
+    with materialized(rows.withColumnRenamed("arrived_at", "loaded_at")) as parsed:
+        order = ["loaded_at", "source_file", "line_no"]
+        delivered = parsed.repartitionByRange(*order).sortWithinPartitions(*order).drop("line_no")
+        stamps = {"updated_at": F.lit(None).cast("timestamp_ntz"), "ingested_at": timestamp(now)}
+        return bronze.append(with_row_seq(delivered, bronze).withColumns(stamps))
 
 
 def register_sender_schemas(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
@@ -58,14 +61,14 @@ def register_sender_schemas(warehouse: Warehouse, lines: DataFrame) -> DataFrame
 
     A known sender keeps its schema, so that one bad delivery cannot change how later ones are read.
     """
-    schemas = warehouse.append_only("config.sender_schemas")
-    first_loads = _not_yet_in(schemas, lines_of(lines, "csv"), "source_system")
+    schemas = warehouse.append_only(SENDER_SCHEMAS)
+    first_loads = not_yet_in(schemas, lines_of(lines, "csv"), "source_system")
     return schemas.append(infer_csv_types(first_loads, ORDER_COLUMNS))
 
 
 def sender_schema(warehouse: Warehouse, source_system: str) -> StructType:
     """The stored schema of one sender's CSV files, ready for ``parse_csv_lines``."""
-    schemas = warehouse.read("config.sender_schemas")
+    schemas = warehouse.read(SENDER_SCHEMAS)
     columns = schemas.where(F.col("source_system") == source_system).orderBy("position").collect()
     if not columns:
         raise KeyError(f"No schema is stored for {source_system!r}.")
@@ -102,16 +105,19 @@ def with_ingest_metadata(lines: DataFrame, now: datetime) -> DataFrame:
 
 def add_ingest_metadata(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
     """Every delivered record with the lineage that traces it back to its file and batch."""
-    return with_ingest_metadata(Inputs(spark, data_dir).scan("landing_lines"), now)
-
+    return with_ingest_metadata(Inputs(spark, data_dir)["landing_lines"], now)
 
-def _lineage() -> list:
-    return ["source_file", "source_system", F.to_date("arrived_at").alias("load_date")]
 
+def not_yet_in(table: AppendOnlyTable, lines: DataFrame, column: str) -> DataFrame:
+    """The lines whose value of ``column`` does not occur in ``table``.
 
-def _not_yet_in(table: AppendOnlyTable, lines: DataFrame, column: str) -> DataFrame:
-    # The table is its own record of what was loaded, so the two cannot disagree after a stop.
+    The table is its own record of what was loaded, so the two cannot disagree after a stop.
+    """
     if not table.exists():
         return lines
     known = materialize(table.read().select(column).distinct())
     return join_on_keys(lines, known, [column], "left_anti")
+
+
+def _dated(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("load_date", F.to_date("arrived_at"))

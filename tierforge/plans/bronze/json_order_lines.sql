@@ -14,5 +14,5 @@ SELECT source_file, source_system, arrived_at::DATE AS load_date,
        CASE WHEN json_type(record, '$.status') = 'VARCHAR' THEN record ->> 'status' END AS status,
        raw_line AS raw_json,
        record IS NULL AS malformed,
-       record
+       record, arrived_at, line_no
 FROM lines

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierforge.plans.warehouse import Warehouse
+from tierforge.sources.tables import Draft
 
 
 def run_together(spark: SparkSession, steps: Sequence[Callable], at_once: int = 8) -> list:
@@ -18,12 +19,15 @@ def run_together(spark: SparkSession, steps: Sequence[Callable], at_once: int =
     return [step.result() for step in running]
 
 
-def replace_tables(
-    warehouse: Warehouse, contents: Mapping[str, DataFrame], **notes
-) -> list[DataFrame]:
-    """Write several tables side by side, publish them once all are written, and return them."""
+def stage_tables(warehouse: Warehouse, contents: Mapping[str, DataFrame]) -> list[Draft]:
+    """Write new content for several tables side by side, without publishing it."""
     steps = [partial(warehouse.table(name).stage_replace, rows) for name, rows in contents.items()]
-    return [draft.publish(**notes).read() for draft in run_together(warehouse.spark, steps)]
+    return run_together(warehouse.spark, steps)
+
+
+def replace_tables(warehouse: Warehouse, contents: Mapping[str, DataFrame]) -> list[DataFrame]:
+    """Write several tables side by side, publish them once all are written, and return them."""
+    return [draft.publish().read() for draft in stage_tables(warehouse, contents)]
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

@@ -1,4 +1,8 @@
-"""The order fact table: one row per order with its month, discount and net amount."""
+"""The order fact table: one row per order with its month, discount and net amount.
+
+A fact is priced with the discounts of the moment at which it is written. An upsert therefore never
+changes the money of an order that it was not given; only a rebuild prices all orders anew.
+"""
 
 from datetime import date, timedelta
 
@@ -10,12 +14,13 @@ from tierforge.functions.times import start_of_month
 from tierforge.operators.dedup import keep_latest
 from tierforge.operators.history import current
 from tierforge.operators.joins import lookup
-from tierforge.operators.merges import refresh_derived, with_load_action
+from tierforge.operators.merges import load_actions
 from tierforge.plans.customers import CUSTOMER_KEY, best_discounts
 from tierforge.plans.defaults import SILVER_DAY
 from tierforge.plans.inputs import Inputs
 from tierforge.plans.orders import ORDER_KEY
 from tierforge.plans.warehouse import Warehouse
+from tierforge.sources.scratch import materialize
 
 # Faulty history can offer several rows for one order. The greatest in these columns is taken.
 _PRECEDENCE = ("effective_date", "order_amount", "customer_id", "order_date", "status")
@@ -48,24 +53,20 @@ def rebuild_facts(warehouse: Warehouse, versions: DataFrame, discounts: DataFram
     return warehouse.table("gold.fact_orders").replace(facts).read()
 
 
+def recent_facts(history: DataFrame, discounts: DataFrame, since: date) -> DataFrame:
+    """The facts of the current versions that are effective from ``since`` on."""
+    recent = current(history).where(F.col("effective_date") >= since)
+    return order_facts(one_row_per_order(recent), discounts)
+
+
 def upsert_recent_facts(
     warehouse: Warehouse, history: DataFrame, discounts: DataFrame, since: date
 ) -> DataFrame:
-    """Upsert the facts of current versions effective from ``since`` on, and return the table.
+    """Upsert the :func:`recent_facts` into gold.fact_orders, and return the table.
 
     Facts replace those of the same order, so a retry repeats no key.
     """
-    recent = one_row_per_order(current(history).where(F.col("effective_date") >= since))
-    return warehouse.keyed("gold.fact_orders").patch(order_facts(recent, discounts)).read()
-
-
-def refresh_facts(warehouse: Warehouse, discounts: DataFrame) -> None:
-    """Upsert or remove the facts of the orders that changed in silver since the last refresh."""
-
-    def facts(versions: DataFrame) -> DataFrame:
-        return order_facts(one_row_per_order(current(versions)), discounts)
-
-    refresh_derived(warehouse.keyed("gold.fact_orders"), warehouse.keyed("silver.orders"), facts)
+    return warehouse.keyed("gold.fact_orders").upsert(recent_facts(history, discounts, since))
 
 
 def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +82,7 @@ def load_fact_increment(spark: SparkSession, data_dir: str, day: date = SILVER_D
     history, discounts = inputs["silver_orders"], inputs["dim_discounts"]
     facts, yesterday = warehouse.keyed("gold.fact_orders"), day - timedelta(days=1)
     rebuild_facts(warehouse, history.where(F.col("effective_date") < yesterday), discounts)
-    before = facts.release().version
-    upsert_recent_facts(warehouse, history, discounts, since=yesterday)
-    return with_load_action(facts, since=before)
+    recent = recent_facts(history, discounts, yesterday)
+    actions = materialize(load_actions(facts.rows_of(recent), recent, ORDER_KEY))
+    upserted = upsert_recent_facts(warehouse, history, discounts, yesterday)
+    return lookup(upserted, actions, ORDER_KEY).fillna({"load_action": "kept"})

@@ -2,17 +2,18 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierforge.functions.numbers import MONEY, MONEY_GRAND_TOTAL, MONEY_TOTAL, rounded_mean
 from tierforge.functions.times import start_of_month, timestamp
 from tierforge.operators.history import current
-from tierforge.operators.merges import refresh_derived
 from tierforge.plans.defaults import FIRST_OPEN_DAY
 from tierforge.plans.inputs import Inputs
 from tierforge.plans.orders import ORDER_COLUMNS, STATUSES
-from tierforge.plans.warehouse import Warehouse
+from tierforge.plans.warehouse import BY_MONTH, Warehouse
+
+SALES_KEY = ["month_year", "customer_id"]
 
 _OTHER_STATUS = "other_status"
 
@@ -36,26 +37,42 @@ def sales_by_month(orders: DataFrame, by: str = "customer_id") -> DataFrame:
     )
 
 
-def refresh_sales(warehouse: Warehouse, source: str = "silver.orders") -> DataFrame:
-    """Bring gold.agg_monthly_sales up to date with an order table, and return it.
+def rebuild_sales(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
+    """Replace gold.agg_monthly_sales with the aggregate of ``orders``, and return it."""
+    return warehouse.table("gold.agg_monthly_sales").replace(sales_by_month(orders)).read()
+
 
-    Of a history only the current rows count. The first call computes all groups; later calls
-    recompute those that changed orders left or joined.
+def mark_stale_months(warehouse: Warehouse, old_rows: DataFrame, new_rows: DataFrame) -> None:
+    """List in control.stale_months the months that changing orders leave or join.
+
+    This comes before the change is published, after which the old rows could not be found again.
     """
+    orders = old_rows.select("order_date").union(new_rows.select("order_date"))
+    months = with_month(orders).select("month_year").distinct()
+    warehouse.append_only("control.stale_months").append(months)
+
 
-    def counted(orders: DataFrame) -> DataFrame:
-        return with_month(current(orders) if "is_current" in orders.columns else orders)
+def refresh_sales(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
+    """Compute the stale months of gold.agg_monthly_sales again from ``orders``, and return it.
 
+    Other months' partitions stay untouched, and the filter on order_date reaches the scan.
+    """
     sales = warehouse.keyed("gold.agg_monthly_sales")
-    refresh_derived(sales, warehouse.keyed(source), sales_by_month, prepare=counted)
+    stale = warehouse.append_only("control.stale_months")
+    if not sales.exists():
+        rebuild_sales(warehouse, orders)
+    elif stale.exists():
+        listed = BY_MONTH.apply(stale.read().select("month_year")).distinct().collect()
+        months, partitions = [row[0] for row in listed], [row[1] for row in listed]
+        sales.replace_partitions(sales_by_month(orders.where(_dated_in(months))), partitions)
+    stale.drop()
     return sales.read()
 
 
 def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored aggregate of current silver orders by month and customer."""
-    warehouse = Warehouse.scratch(spark)
-    warehouse.table("silver.orders").adopt(Inputs(spark, data_dir).path("silver_orders"))
-    return refresh_sales(warehouse)
+    orders = current(Inputs(spark, data_dir)["silver_orders"])
+    return rebuild_sales(Warehouse.scratch(spark), orders)
 
 
 def refresh_monthly_sales(
@@ -63,12 +80,12 @@ def refresh_monthly_sales(
 ) -> DataFrame:
     """The monthly aggregate after a refresh for the source orders updated from ``since`` on."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
-    orders = warehouse.keyed("silver.orders_latest")
-    orders.replace(current(inputs["silver_orders"]).select(*ORDER_COLUMNS))
-    refresh_sales(warehouse, "silver.orders_latest")
+    orders = warehouse.keyed("silver.order_replica")
+    stored = orders.replace(current(inputs["silver_orders"]).select(*ORDER_COLUMNS))
+    rebuild_sales(warehouse, stored.read())
     updated = inputs["source_orders"].where(F.col("updated_at") >= timestamp(since))
-    orders.patch(updated.select(*ORDER_COLUMNS))
-    return refresh_sales(warehouse, "silver.orders_latest")
+    mark_stale_months(warehouse, orders.rows_of(updated), updated)
+    return refresh_sales(warehouse, orders.upsert(updated.select(*ORDER_COLUMNS)))
 
 
 def pivot_sales_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,3 +99,11 @@ def pivot_sales_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
         .pivot("status", [*STATUSES, _OTHER_STATUS])
         .agg(F.sum("order_amount").cast(MONEY_GRAND_TOTAL))
     )
+
+
+def _dated_in(months: list[date | None]) -> Column:
+    """Whether order_date lies in one of ``months``, with a range that Parquet can skip by."""
+    day, known = F.col("order_date"), list(filter(None, months))
+    first, last = F.lit(min(known, default=None)), F.last_day(F.lit(max(known, default=None)))
+    dated = day.between(first, last) & start_of_month(day).isin(known)
+    return dated | day.isNull() if None in months else dated

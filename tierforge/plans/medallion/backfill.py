@@ -8,24 +8,41 @@ from tierforge.operators.merges import stage_scd2
 from tierforge.plans.defaults import BUSINESS_DAY, FIRST_OPEN_DAY, RUN_TIME
 from tierforge.plans.inputs import Inputs
 from tierforge.plans.orders import ORDER_VERSION_COLUMNS, TRACKED, valid_per_day
-from tierforge.plans.warehouse import Warehouse, loaded_between
-from tierforge.sources.tables import Table
+from tierforge.plans.warehouse import MERGED_THROUGH, Warehouse, loaded_between
+from tierforge.sources.tables import Draft
 
 _DAY = timedelta(days=1)
 
 
-def first_unfinished_day(silver: Table, first_day: date) -> date:
+def require_ended(day: date, now: datetime) -> None:
+    """Refuse a day that can still receive loads, since it would be marked as finished."""
+    if now.date() <= day:
+        raise ValueError(f"{day} has not ended at {now}.")
+
+
+def first_unfinished_day(warehouse: Warehouse, first_day: date) -> date:
     """Where a run that is asked to start at ``first_day`` has to continue.
 
     Days must be merged in order, so leaving some out is refused rather than losing them for good.
     """
-    merged_through = silver.note("merged_through")
-    next_day = date.fromisoformat(merged_through) + _DAY if merged_through else first_day
+    merged_through = warehouse.progress(MERGED_THROUGH).get()
+    next_day = merged_through + _DAY if merged_through else first_day
     if first_day > next_day:
         raise ValueError(f"Silver is merged through {merged_through}; backfill from {next_day}.")
     return next_day
 
 
+def stage_days(
+    warehouse: Warehouse, loads: DataFrame, days: tuple[date, date], now: datetime
+) -> Draft:
+    """Prepare to merge all bronze ``loads`` of some days, in place of earlier merges of them.
+
+    An order whose last row of a day is rejected loses the version that an earlier row had opened.
+    """
+    silver = warehouse.history("silver.orders")
+    return stage_scd2(silver, valid_per_day(loads), TRACKED, days, now, redone=loads)
+
+
 def merge_days(
     warehouse: Warehouse,
     bronze: DataFrame,
@@ -34,22 +51,21 @@ def merge_days(
     now: datetime,
     days_per_commit: int = 7,
 ) -> DataFrame:
-    """Merge the bronze loads of a range of days into silver.orders, and return the history.
+    """Merge the bronze loads of a range of ended days into silver.orders, and return the history.
 
-    Several days are merged in one pass, with the same result as one run per day. Each pass is
-    published together with its last day, so after a stop the first unfinished day is next, and
-    finished days are never merged again.
+    Several days are merged in one pass, with the same result as one run per day. After a stop the
+    first unfinished day is next, and finished days are never merged again.
     """
     if days_per_commit < 1:
         raise ValueError("days_per_commit must be at least 1.")
-    silver = warehouse.keyed("silver.orders")
-    start = first_unfinished_day(silver, first_day)
+    require_ended(last_day, now)
+    start = first_unfinished_day(warehouse, first_day)
     while start <= last_day:
         end = min(start + (days_per_commit - 1) * _DAY, last_day)
-        daily = valid_per_day(loaded_between(bronze, start, end))
-        stage_scd2(silver, daily, TRACKED, end, now).publish(merged_through=end.isoformat())
+        stage_days(warehouse, loaded_between(bronze, start, end), (start, last_day), now).publish()
+        warehouse.progress(MERGED_THROUGH).set(end)
         start = end + _DAY
-    return silver.read()
+    return warehouse.read("silver.orders")
 
 
 def backfill_missed_days(

@@ -3,31 +3,30 @@
 import logging
 from dataclasses import dataclass
 from datetime import date, datetime, time
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierforge.operators.history import current
-from tierforge.operators.merges import stage_scd2
+from tierforge.operators.joins import join_on_keys
 from tierforge.operators.scd2 import OPENED_ON
 from tierforge.plans.bronze.extracts import as_bronze_rows
 from tierforge.plans.defaults import BUSINESS_DAY, RUN_TIME
-from tierforge.plans.gold.facts import order_facts
-from tierforge.plans.gold.sales import refresh_sales
+from tierforge.plans.fan_out import run_together
+from tierforge.plans.gold.facts import one_row_per_order, order_facts
+from tierforge.plans.gold.sales import rebuild_sales
 from tierforge.plans.inputs import Inputs
-from tierforge.plans.medallion.backfill import first_unfinished_day
-from tierforge.plans.orders import TRACKED, valid_per_day
-from tierforge.plans.warehouse import Warehouse, loaded_on
-from tierforge.quality import checks
-from tierforge.quality.gates import Verdict, judge, settle
-from tierforge.quality.loads import baseline_rows
+from tierforge.plans.medallion.audited import merge_gated_day
+from tierforge.plans.medallion.backfill import first_unfinished_day, require_ended
+from tierforge.plans.orders import ORDER_COLUMNS, ORDER_KEY
+from tierforge.plans.warehouse import EXTRACTED_THROUGH, MERGED_THROUGH, Warehouse, loaded_on
+from tierforge.quality.gates import Verdict
 from tierforge.sources.partitioned_tables import batch_id_at
+from tierforge.sources.scratch import materialized
 
 log = logging.getLogger(__name__)
 
-# The share of the previous day's logged rows that each layer must reach.
-VOLUME_SHARES = {"bronze.orders_raw": 0.8, "silver.orders": 0.75}
-
 
 @dataclass(frozen=True)
 class DailyReport:
@@ -54,37 +53,31 @@ def run_day(
 ) -> DailyReport:
     """Process ``day`` after it has ended. ``runs`` is the run log that gives the gates' baselines.
 
-    A failed gate leaves silver and gold as they were. Until silver has the day, a rerun extracts
-    and merges it anew in place of the earlier attempt; after that, it only completes gold.
+    A failed gate leaves silver and gold as they were. Until silver has the day with its extract, a
+    rerun extracts and merges it anew in place of the earlier attempt; after that, it only completes
+    gold. So a day that a rebuild or a backfill has merged from bronze alone is merged again.
     """
-    if now.date() <= day:
-        raise ValueError(f"{day} has not ended at {now}.")
-    silver = warehouse.keyed("silver.orders")
-    is_merged = first_unfinished_day(silver, day) > day
-
-    if not is_merged:
-        _land_extract(warehouse, source, day, now)
-    batch = loaded_on(warehouse.read("bronze.orders_raw"), day)
-    bronze_gate = _volume_gate(batch, "bronze.orders_raw", runs, day)
-    warehouse.audit.record([bronze_gate], now)
-    bronze_rows = bronze_gate["volume"].checked
-    if not bronze_gate.passed:
-        return DailyReport(day, bronze_rows, stopped_by=bronze_gate)
-
-    if is_merged:
-        silver_rows = current(silver.read()).count()
+    require_ended(day, now)
+    next_day = first_unfinished_day(warehouse, day)
+    if day <= (warehouse.progress(EXTRACTED_THROUGH).get() or date.min):
+        batch = loaded_on(warehouse.read("bronze.orders_raw"), day)
+        counts = [batch.count(), current(warehouse.read("silver.orders")).count()]
     else:
-        draft = stage_scd2(silver, valid_per_day(batch), TRACKED, day, now)
-        silver_gate = _volume_gate(current(draft.read()), "silver.orders", runs, day)
-        settle(draft, silver_gate, warehouse.audit, now, merged_through=day.isoformat())
-        silver_rows = silver_gate["volume"].checked
-        if not silver_gate.passed:
-            return DailyReport(day, bronze_rows, silver_rows, stopped_by=silver_gate)
-
-    opened = current(silver.read()).where(F.col(OPENED_ON) == day)
-    warehouse.keyed("gold.fact_orders").patch(order_facts(opened, discounts))
-    refresh_sales(warehouse)
-    return DailyReport(day, bronze_rows, silver_rows, gold_rows=opened.count())
+        _land_extract(warehouse, source, day, now)
+        verdicts = merge_gated_day(warehouse, runs, day, now)
+        counts = [verdict["volume"].checked for verdict in verdicts]
+        if not verdicts[-1].passed:
+            return DailyReport(day, *counts, stopped_by=verdicts[-1])
+        if next_day == day:
+            warehouse.progress(MERGED_THROUGH).set(day)
+        warehouse.progress(EXTRACTED_THROUGH).set(day)
+
+    orders = current(warehouse.read("silver.orders"))
+    steps = [
+        partial(_upsert_facts, warehouse, orders, discounts, day),
+        partial(rebuild_sales, warehouse, orders),
+    ]
+    return DailyReport(day, *counts, gold_rows=run_together(warehouse.spark, steps)[0])
 
 
 def daily_orders_medallion(
@@ -99,14 +92,28 @@ def daily_orders_medallion(
     return warehouse.table("gold.fact_orders").read_or_empty(order_facts(source, discounts))
 
 
-def _land_extract(warehouse: Warehouse, source: DataFrame, day: date, now: datetime) -> None:
-    """Add the orders dated ``day`` to that day's loads. Being loaded last, they win over others."""
-    extract = as_bronze_rows(source.where(F.col("order_date") == day), now)
-    warehouse.append_only("bronze.orders_raw").append(
-        extract.withColumn("load_date", F.lit(day)), batch_id_at(datetime.combine(day, time.max))
-    )
+def _upsert_facts(warehouse: Warehouse, orders: DataFrame, discounts: DataFrame, day: date) -> int:
+    """Write a fact for each version that ``day`` opened, and return their number.
+
+    Merging a day again can withdraw a version that a rebuild has already made a fact of. The day's
+    facts that match no current order are therefore replaced as well.
+    """
+    facts, opened = warehouse.keyed("gold.fact_orders"), orders.where(F.col(OPENED_ON) == day)
+    if not facts.exists():
+        return facts.upsert(order_facts(opened, discounts)).count()
+    delivered = loaded_on(warehouse.read("bronze.orders_raw"), day).select(*ORDER_KEY).distinct()
+    stored = facts.rows_of(delivered).select(*ORDER_COLUMNS)
+    standing = join_on_keys(orders, delivered, ORDER_KEY, "left_semi")
+    outdated = join_on_keys(stored, standing, ORDER_COLUMNS, "left_anti")
+    with materialized(outdated.select(*ORDER_KEY).union(opened.select(*ORDER_KEY))) as keys:
+        versions = one_row_per_order(join_on_keys(orders, keys, ORDER_KEY, "left_semi"))
+        facts.upsert(order_facts(versions, discounts), cleared=keys)
+    return opened.count()
 
 
-def _volume_gate(rows: DataFrame, table_name: str, runs: DataFrame, day: date) -> Verdict:
-    check = checks.volume(baseline_rows(runs, table_name, day), VOLUME_SHARES[table_name])
-    return judge(rows, [check], table_name, day)
+def _land_extract(warehouse: Warehouse, source: DataFrame, day: date, now: datetime) -> None:
+    """Add the orders dated ``day`` to that day's loads. Being loaded last, they win over others."""
+    bronze = warehouse.append_only("bronze.orders_raw")
+    extract = as_bronze_rows(source.where(F.col("order_date") == day), bronze, now)
+    last_moment = datetime.combine(day, time.max)
+    bronze.append(extract.withColumn("load_date", F.lit(day)), batch_id_at(last_moment))

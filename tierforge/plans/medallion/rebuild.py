@@ -1,7 +1,6 @@
 """Rebuilding silver and gold from all of bronze, as after a change of rules or a lost table."""
 
-from datetime import datetime
-from functools import partial
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,26 +12,33 @@ from tierforge.operators.history import current
 from tierforge.operators.incremental import high_water_mark
 from tierforge.plans.customers import latest_customers
 from tierforge.plans.defaults import RUN_TIME
-from tierforge.plans.fan_out import replace_tables, run_together
+from tierforge.plans.fan_out import replace_tables
 from tierforge.plans.gold.customers import DIMENSION_ATTRIBUTES, customer_dimension
 from tierforge.plans.gold.facts import order_facts
-from tierforge.plans.gold.sales import refresh_sales
+from tierforge.plans.gold.sales import sales_by_month
 from tierforge.plans.inputs import Inputs
 from tierforge.plans.orders import LOAD_ORDER, ORDER_COLUMNS, ORDER_KEY, TRACKED, order_faults
-from tierforge.plans.warehouse import BY_LOAD_DATE, Warehouse
+from tierforge.plans.warehouse import BY_LOAD_DATE, MERGED_THROUGH, Warehouse
 from tierforge.sources.scratch import materialized
 
+_LINEAGE = (*LOAD_ORDER, "source_system", "source_file")
+
 
 def rebuild_silver(warehouse: Warehouse, bronze: DataFrame, now: datetime) -> None:
-    """Replace silver.orders with the history that ``bronze`` tells, and quarantine the rejects."""
+    """Replace silver.orders with the history that ``bronze`` tells, and quarantine the rejects.
+
+    A day that is still running is included but not marked as merged, so a later job completes it.
+    """
     with materialized(_daily_rows(bronze)) as daily:
         valid, rejects = split_valid(daily, order_faults(F.col("effective_date")))
         last_day = high_water_mark(daily, "effective_date")
         contents = {
             "quarantine.orders": rejects.withColumnRenamed("effective_date", "load_date"),
-            "silver.orders": scd2.start_history(valid, ORDER_KEY, TRACKED, now),
+            "silver.orders": scd2.start_history(valid.drop(*_LINEAGE), ORDER_KEY, TRACKED, now),
         }
-        replace_tables(warehouse, contents, merged_through=last_day and last_day.isoformat())
+        replace_tables(warehouse, contents)
+    if last_day:
+        warehouse.progress(MERGED_THROUGH).set(min(last_day, now.date() - timedelta(days=1)))
 
 
 def rebuild_gold(warehouse: Warehouse, bronze_customers: DataFrame, discounts: DataFrame) -> None:
@@ -42,9 +48,9 @@ def rebuild_gold(warehouse: Warehouse, bronze_customers: DataFrame, discounts: D
     contents = {
         "gold.fact_orders": order_facts(orders, discounts),
         "gold.dim_customers": customer_dimension(customers, orders),
+        "gold.agg_monthly_sales": sales_by_month(orders),
     }
-    steps = [partial(replace_tables, warehouse, contents), partial(refresh_sales, warehouse)]
-    run_together(warehouse.spark, steps)
+    replace_tables(warehouse, contents)
 
 
 def rebuild_medallion(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
@@ -59,9 +65,9 @@ def _daily_rows(bronze: DataFrame) -> DataFrame:
     """Each order's last row per load day. Rows without an order stay apart, to be quarantined."""
     dated = BY_LOAD_DATE.apply(bronze).select(
         *ORDER_COLUMNS,
-        *LOAD_ORDER,
+        *_LINEAGE,
         F.col("load_date").alias("effective_date"),
         F.when(F.isnull("order_id"), F.col("row_seq")).alias("keyless_row"),
     )
     latest = keep_latest(dated, [*ORDER_KEY, "effective_date", "keyless_row"], LOAD_ORDER)
-    return latest.select(*ORDER_COLUMNS, "effective_date")
+    return latest.drop("keyless_row")

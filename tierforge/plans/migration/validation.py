@@ -8,12 +8,14 @@ from tierforge.operators.cleansing import sample_by_key
 from tierforge.plans.inputs import Inputs
 from tierforge.plans.orders import ORDER_COLUMNS, ORDER_KEY, ORDER_SCHEMA
 from tierforge.quality.gates import QualityError
-from tierforge.sources.formats import LOSSLESS_CSV
+from tierforge.sources.formats import FileFormat, foreign_csv
 
 
-def sign_off_report(legacy_folder: str, migrated: DataFrame) -> DataFrame:
+def sign_off_report(
+    legacy_folder: str, migrated: DataFrame, dialect: FileFormat = foreign_csv()
+) -> DataFrame:
     """The sign-off checks of ``migrated`` against the legacy tool's CSV output."""
-    legacy = LOSSLESS_CSV.read(migrated.sparkSession, legacy_folder, ORDER_SCHEMA)
+    legacy = dialect.read(migrated.sparkSession, legacy_folder, ORDER_SCHEMA)
     return reconcile.sign_off_checks(legacy, migrated, ORDER_COLUMNS)
 
 

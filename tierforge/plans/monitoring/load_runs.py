@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierforge.functions.times import utc_now
 from tierforge.operators.dedup import top_per_key
 from tierforge.plans.defaults import BUSINESS_DAY, FIRST_OPEN_DAY
 from tierforge.plans.fan_out import stacked
@@ -14,6 +15,7 @@ from tierforge.plans.orders import ORDER_COLUMNS
 from tierforge.plans.warehouse import BY_LOAD_DATE, Warehouse
 from tierforge.quality.loads import AlertRules, daily_volumes, measured_load, run_alerts
 from tierforge.sources.catalog import publish_view
+from tierforge.sources.partitioned_tables import batch_id_at
 
 DASHBOARD_VIEW = """
 SELECT table_name,
@@ -31,7 +33,7 @@ GROUP BY ALL
 def load_and_log(
     warehouse: Warehouse, extracts: Mapping[str, DataFrame], columns: Sequence[str]
 ) -> DataFrame:
-    """Load each extract into staging.<name> and append its metrics to audit.load_metrics.
+    """Load each extract into staging.<name> and append its metrics to the run log.
 
     The loads run one after another, so that none distorts another's duration. Returns the new rows.
     """
@@ -39,8 +41,9 @@ def load_and_log(
         name: measured_load(rows, warehouse.table(f"staging.{name}"), columns)
         for name, rows in extracts.items()
     }
-    log = warehouse.append_only("audit.load_metrics")
-    return log.append(stacked("table_name", metrics).coalesce(1))
+    runs = stacked("table_name", metrics).coalesce(1)
+    run_id = F.monotonically_increasing_id() + batch_id_at(utc_now())
+    return warehouse.runs.append(runs.withColumn("run_id", run_id)).select(*runs.columns)
 
 
 def capture_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +71,7 @@ def publish_dashboard(warehouse: Warehouse, today: date | None = None, days: int
 def quality_dashboard(spark: SparkSession, data_dir: str, today: date = BUSINESS_DAY) -> DataFrame:
     """Per table and day of the last thirty: load size, null share, pass rate and duration."""
     warehouse = Warehouse.scratch(spark)
-    warehouse.table("audit.load_runs").adopt(Inputs(spark, data_dir).path("load_audit"))
+    warehouse.runs.append(Inputs(spark, data_dir)["load_audit"])
     return publish_dashboard(warehouse, today)
 
 

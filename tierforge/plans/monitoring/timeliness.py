@@ -38,9 +38,11 @@ def check_load_deadline(spark: SparkSession, data_dir: str) -> DataFrame:
     return deadline_report(Inputs(spark, data_dir)["load_audit"])
 
 
-def find_missed_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+def find_missed_loads(
+    spark: SparkSession, data_dir: str, now: datetime = datetime(2026, 2, 27)
+) -> DataFrame:
     """The scheduled loads that never ran, which no check on logged runs can notice."""
-    return schedule_gaps(Inputs(spark, data_dir)["load_audit"])
+    return schedule_gaps(Inputs(spark, data_dir)["load_audit"], now)
 
 
 def check_latency(spark: SparkSession, data_dir: str) -> DataFrame:

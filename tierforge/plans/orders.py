@@ -61,18 +61,26 @@ def order_faults(day: Column) -> dict[str, Column]:
     }
 
 
-def latest_per_day(bronze: DataFrame, order_by: Sequence[str] = LOAD_ORDER) -> DataFrame:
-    """Each order's last row of each load day, with that day as its effective_date."""
+def latest_per_day(
+    bronze: DataFrame, order_by: Sequence[str] = LOAD_ORDER, carried: Sequence[str] = ()
+) -> DataFrame:
+    """Each order's last row of each load day, with that day as its effective_date.
+
+    Beside the order's own columns, only the ``carried`` ones are kept.
+    """
     dated = with_complete_key(BY_LOAD_DATE.apply(bronze), ORDER_KEY).select(
-        *ORDER_COLUMNS, *order_by, F.col("load_date").alias("effective_date")
+        *ORDER_COLUMNS, *carried, *order_by, F.col("load_date").alias("effective_date")
     )
     return keep_latest(dated, [*ORDER_KEY, "effective_date"], order_by).drop(*order_by)
 
 
-def valid_per_day(bronze: DataFrame, order_by: Sequence[str] = LOAD_ORDER) -> DataFrame:
+def valid_per_day(
+    bronze: DataFrame, order_by: Sequence[str] = LOAD_ORDER, carried: Sequence[str] = ()
+) -> DataFrame:
     """The rows of :func:`latest_per_day` without faults.
 
     Rules apply after deduplication, so a superseded row never stands in for a rejected one.
     """
-    valid, _ = split_valid(latest_per_day(bronze, order_by), order_faults(F.col("effective_date")))
+    daily = latest_per_day(bronze, order_by, carried)
+    valid, _ = split_valid(daily, order_faults(F.col("effective_date")))
     return valid

@@ -42,7 +42,7 @@ def quarantine_invalid(warehouse: Warehouse, bronze: DataFrame) -> list[DataFram
 
 def split_valid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bronze row as found in the valid output or in quarantine, with the rules it broke."""
-    bronze = Inputs(spark, data_dir)["bronze_orders"].drop("raw_json")
+    bronze = Inputs(spark, data_dir)["bronze_orders"]
     valid, rejects = quarantine_invalid(Warehouse.scratch(spark), bronze)
     return valid.unionByName(rejects, allowMissingColumns=True).select(
         "row_seq", *ORDER_COLUMNS, F.isnull("reasons").alias("is_valid"), "reasons"
@@ -79,10 +79,11 @@ def load_enriched_orders(
         {"staging.orders": orders, "staging.customers": customers, "staging.prices": prices},
     )
     valid, rejects = split_valid(orders, order_faults(F.lit(day)))
+    sold = valid.select(*ORDER_COLUMNS[:2], "product_id", *ORDER_COLUMNS[2:])
     enriched, _ = replace_tables(
         warehouse,
         {
-            "silver.orders_enriched": enrich_orders(valid, customers, prices, pricing),
+            "silver.orders_enriched": enrich_orders(sold, customers, prices, pricing),
             "quarantine.source_orders": rejects,
         },
     )
@@ -94,7 +95,7 @@ def multi_source_silver_load(
 ) -> DataFrame:
     """The valid source orders, enriched from the customer, price list and product extracts."""
     inputs = Inputs(spark, data_dir)
-    orders = inputs["source_orders"].drop("note", "created_local", "source_zone", "updated_at")
+    orders = inputs["source_orders"]
     lookups = inputs["bronze_customers"], inputs["product_prices"], inputs["pricing_master"]
     return load_enriched_orders(Warehouse.scratch(spark), orders, *lookups, day)
 

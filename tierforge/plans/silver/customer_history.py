@@ -33,7 +33,7 @@ def merge_customer_extract(
     Customers missing from the extract keep their rows.
     """
     daily = customer_extract(bronze, day).withColumn("effective_date", F.lit(day))
-    draft = stage_scd2(warehouse.keyed("silver.customers"), daily, TRACKED, day, now)
+    draft = stage_scd2(warehouse.history("silver.customers"), daily, TRACKED, (day, day), now)
     return draft.publish().read()
 
 
@@ -51,7 +51,7 @@ def correct_customers(
         "updated_at": timestamp(now),
     }
     source = latest_customers(bronze).withColumns(first_version)
-    return stage_scd1(warehouse.keyed("silver.customers"), source, CORRECTED).publish().read()
+    return stage_scd1(warehouse.history("silver.customers"), source, CORRECTED).publish().read()
 
 
 def customer_master_scd2(spark: SparkSession, data_dir: str, day: date = BUSINESS_DAY) -> DataFrame:

@@ -5,35 +5,39 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierforge.operators import scd3
 from tierforge.operators.dedup import keep_latest
-from tierforge.operators.incremental import above_mark, high_water_mark
-from tierforge.operators.joins import with_complete_key
-from tierforge.operators.merges import stage_scd3
-from tierforge.operators.scd3 import PairedColumns
+from tierforge.operators.incremental import above_mark, high_water_mark, with_cursor_days
+from tierforge.operators.joins import with_complete_key, with_replaced_keys
 from tierforge.plans.defaults import RUN_TIME, SECOND_WEEK
 from tierforge.plans.inputs import Inputs
 from tierforge.plans.orders import LOAD_ORDER, ORDER_COLUMNS, ORDER_KEY, last_update
 from tierforge.plans.warehouse import BY_LOAD_DATE, Warehouse
+from tierforge.sources.scratch import materialized
 
 _ORDER_STATE = [*ORDER_COLUMNS, "updated_at"]
-_PRICE = PairedColumns("current_price", "previous_price", "price_changed_date")
+_PRICE = scd3.PairedColumns("current_price", "previous_price", "price_changed_date")
 
 
 def seed_latest_orders(warehouse: Warehouse, bronze: DataFrame) -> None:
     """Fill silver.orders_latest with each order's most recently loaded bronze row."""
     rows = with_complete_key(bronze, ORDER_KEY).select(*_ORDER_STATE, *LOAD_ORDER)
     latest = keep_latest(rows, ORDER_KEY, LOAD_ORDER).drop(*LOAD_ORDER)
-    warehouse.table("silver.orders_latest").replace(latest)
+    warehouse.table("silver.orders_latest").replace(with_cursor_days(latest))
 
 
 def upsert_latest_orders(warehouse: Warehouse, source: DataFrame, now: datetime) -> DataFrame:
     """Overwrite or add the orders that the source updated since the table's newest. Returns it.
 
-    Whole rows are replaced, so the stored rows need not be read for anything but the mark.
+    The table is its own mark, so it is switched as a whole: a part of an upsert would advance the
+    mark past the rest.
     """
-    latest = warehouse.keyed("silver.orders_latest")
-    mark = last_update(latest.read_or_empty(source), now)
-    return latest.patch(above_mark(source, "updated_at", mark).select(*_ORDER_STATE)).read()
+    latest = warehouse.table("silver.orders_latest")
+    stored = latest.read_or_empty(source.select(*_ORDER_STATE))
+    changed = above_mark(source, "updated_at", last_update(stored, now)).select(*_ORDER_STATE)
+    with materialized(changed) as extract:
+        upserted = with_replaced_keys(stored, extract.select(*ORDER_KEY), extract)
+        return latest.replace(with_cursor_days(upserted)).read().select(*_ORDER_STATE)
 
 
 def incremental_orders_scd1(
@@ -46,25 +50,30 @@ def incremental_orders_scd1(
     return upsert_latest_orders(warehouse, inputs["source_orders"], RUN_TIME)
 
 
-def update_prices(warehouse: Warehouse, feed: DataFrame, through: date = date.max) -> DataFrame:
-    """Apply the price feed's load days that silver.products has not seen. Returns the table.
+def update_prices(warehouse: Warehouse, feed: DataFrame, now: datetime) -> DataFrame:
+    """Apply the ended load days of the price feed that silver.products has not seen. Returns it.
 
-    A day is applied once, by its last price per product, so ``through`` should be a finished day.
+    A day counts by its last price per product, so the running day is left for a later run. Each
+    row notes in loaded_through the last day that the table has seen.
     """
-    products = warehouse.keyed("silver.products")
-    noted = products.note("loaded_through")
-    applied = date.fromisoformat(noted) if noted else None
+    products = warehouse.table("silver.products")
+    stored = products.read() if products.exists() else None
+    applied = None if stored is None else high_water_mark(stored, "loaded_through")
     new = above_mark(BY_LOAD_DATE.apply(feed), "load_date", applied)
-    quotes = with_complete_key(new.where(F.col("load_date") <= through), ["product_id", "price"])
+    quotes = with_complete_key(new.where(F.col("load_date") < now.date()), ["product_id", "price"])
     newest = high_water_mark(quotes, "load_date", default=applied)
-    if newest != applied or not products.exists():
+    if newest != applied or stored is None:
         daily = keep_latest(quotes, ["product_id", "load_date"], LOAD_ORDER).withColumnsRenamed(
             {"price": _PRICE.current, "load_date": _PRICE.changed_on}
         )
-        stage_scd3(products, daily, _PRICE).publish(loaded_through=newest and newest.isoformat())
-    return products.read()
+        known = None if stored is None else stored.drop("loaded_through")
+        prices = scd3.update(known, daily, ["product_id"], _PRICE)
+        products.replace(prices.withColumn("loaded_through", F.lit(newest).cast("date")))
+    return products.read().drop("loaded_through")
 
 
-def price_history_scd3(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's current and previous price, and when it changed, after the whole feed."""
-    return update_prices(Warehouse.scratch(spark), Inputs(spark, data_dir)["product_prices"])
+def price_history_scd3(
+    spark: SparkSession, data_dir: str, now: datetime = datetime.max
+) -> DataFrame:
+    """Each product's current and previous price, and when it changed, once the feed has ended."""
+    return update_prices(Warehouse.scratch(spark), Inputs(spark, data_dir)["product_prices"], now)

@@ -9,7 +9,7 @@ from tierforge.operators import scd2
 from tierforge.operators.cleansing import split_valid
 from tierforge.operators.incremental import above_mark, in_interval
 from tierforge.operators.joins import with_complete_key
-from tierforge.operators.merges import refresh_derived, stage_latest, stage_scd2
+from tierforge.operators.merges import stage_scd2, upsert_latest
 from tierforge.plans.defaults import FIRST_OPEN_DAY, RUN_TIME, SECOND_WEEK
 from tierforge.plans.inputs import Inputs
 from tierforge.plans.orders import (
@@ -22,7 +22,7 @@ from tierforge.plans.orders import (
     latest_per_day,
     order_faults,
 )
-from tierforge.plans.warehouse import BY_LOAD_DATE, Warehouse
+from tierforge.plans.warehouse import BY_LOAD_DATE, MERGED_UNTIL, Warehouse
 
 
 def scd2_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,12 +33,12 @@ def scd2_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_source_changes(warehouse: Warehouse, source: DataFrame, now: datetime) -> DataFrame:
     """Merge the valid source orders updated since silver was last touched. Returns the history."""
-    silver = warehouse.keyed("silver.orders")
+    silver = warehouse.history("silver.orders")
     mark = last_update(silver.read_or_empty(source), now)
     today = F.lit(now.date())
     valid, _ = split_valid(above_mark(source, "updated_at", mark), order_faults(today))
     daily = valid.select(*ORDER_COLUMNS, today.alias("effective_date"))
-    return stage_scd2(silver, daily, TRACKED, now.date(), now).publish().read()
+    return stage_scd2(silver, daily, TRACKED, (now.date(), now.date()), now).publish().read()
 
 
 def incremental_orders_scd2(
@@ -59,13 +59,14 @@ def merge_intraday_load(
     History has the grain of a day, so a later load replaces what an earlier one of the same day did
     to an order. Rows up to the last merged ``end`` are skipped, which makes a repeat harmless.
     """
-    silver = warehouse.keyed("silver.orders")
-    if merged_until := silver.note("merged_until"):
-        start = max(start, datetime.fromisoformat(merged_until))
+    silver = warehouse.history("silver.orders")
+    if merged_until := warehouse.progress(MERGED_UNTIL).get():
+        start = max(start, merged_until)
     if start < end:
         daily = latest_per_day(in_interval(bronze, "loaded_at", start, end))
-        last_day = (end - timedelta.resolution).date()
-        stage_scd2(silver, daily, TRACKED, last_day, now=end).publish(merged_until=end.isoformat())
+        days = start.date(), (end - timedelta.resolution).date()
+        stage_scd2(silver, daily, TRACKED, days, now=end).publish()
+        warehouse.progress(MERGED_UNTIL).set(end)
     return silver.read()
 
 
@@ -95,13 +96,9 @@ def apply_by_change_time(warehouse: Warehouse, bronze: DataFrame) -> DataFrame:
     states = with_complete_key(bronze, [*ORDER_KEY, "updated_at"]).select(
         *ORDER_KEY, *TRACKED, F.to_date("updated_at").alias("effective_date"), *change_order
     )
-    stage_latest(days, states, [*ORDER_KEY, "effective_date"], change_order).publish()
-
-    def versions(daily: DataFrame) -> DataFrame:
-        return scd2.build_history(daily.drop(*change_order), ORDER_KEY, TRACKED)
-
-    refresh_derived(history, days, versions)
-    return history.read()
+    upsert_latest(days, states, [*ORDER_KEY, "effective_date"], change_order)
+    affected = days.rows_of(states.select(*ORDER_KEY).distinct()).drop(*change_order)
+    return history.upsert(scd2.build_history(affected, ORDER_KEY, TRACKED))
 
 
 def scd2_backdated_changes(

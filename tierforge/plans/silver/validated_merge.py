@@ -32,11 +32,11 @@ def apply_batch_if_volume_holds(
     The outcome is written aside and counted. Readers see it only if its current rows reach four
     fifths of ``baseline``; otherwise the history stays and an alert is raised.
     """
-    silver, batch = warehouse.keyed("silver.orders"), latest_per_day(loaded_on(bronze, day))
+    silver, batch = warehouse.history("silver.orders"), latest_per_day(loaded_on(bronze, day))
     if reload:
         draft = silver.stage_replace(start_history(batch, ORDER_KEY, TRACKED, now))
     else:
-        draft = stage_scd2(silver, batch, TRACKED, day, now)
+        draft = stage_scd2(silver, batch, TRACKED, (day, day), now)
     verdict = judge(current(draft.read()), [checks.volume(baseline)], "silver.orders", day)
     return settle(draft, verdict, warehouse.audit, now)
 

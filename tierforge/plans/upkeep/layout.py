@@ -40,7 +40,7 @@ def storage_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recluster(table: Table, keys: Sequence[str]) -> DataFrame:
     """Rewrite a table clustered by ``keys``, or unclustered without any. Returns its new files."""
-    return table.spark.table(table.replace(clustered(table.read(), keys)).release.base)
+    return table.spark.table(table.replace(clustered(table.read(), keys)).base)
 
 
 def cluster_silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,11 +9,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierforge.operators.incremental import with_cursor_days
 from tierforge.quality.gates import AuditLog
+from tierforge.quality.run_log import RunLog
 from tierforge.sources.catalog import read_table
 from tierforge.sources.formats import LOSSLESS_CSV, PARQUET
+from tierforge.sources.history_tables import HistoryTable
 from tierforge.sources.keyed_tables import KeyedTable
 from tierforge.sources.partitioned_tables import AppendOnlyTable, PartitionedTable, Partitioning
+from tierforge.sources.progress import Progress
 from tierforge.sources.scratch import scratch_folder
 from tierforge.sources.storage import Storage, unique_label
 from tierforge.sources.tables import Table
@@ -21,21 +25,33 @@ from tierforge.sources.tables import Table
 BY_LOAD_DATE = Partitioning("load_date", "CAST(loaded_at AS DATE)")
 BY_LOAD_YEAR = Partitioning("load_year", "year(loaded_at)")
 
-# The tables that are changed key by key, with their keys.
-TABLE_KEYS = {
-    "silver.orders": ["order_id"],
-    "silver.orders_latest": ["order_id"],
-    "silver.order_replica": ["order_id"],
-    "silver.order_days": ["order_id"],
-    "silver.order_amounts": ["order_id"],
-    "silver.customers": ["customer_id"],
-    "silver.products": ["product_id"],
-    "gold.fact_orders": ["order_id"],
-    "gold.agg_monthly_sales": ["month_year", "customer_id"],
-    "audit.hourly_latency": ["hour_start"],
-    "audit.hourly_load_metrics": ["hour_start", "source_system"],
+# Order ids are issued in rising order, so a batch of recent orders meets few of these. Whatever
+# the ids are, there are at most 1,024.
+BY_ORDER_RANGE = Partitioning("order_range", "CAST(pmod(order_id DIV 1048576, 1024) AS INT)")
+BY_MONTH = Partitioning("month_no", "coalesce(year(month_year) * 100 + month(month_year), 0)")
+BY_DAY_OF_HOUR = Partitioning("day_no", "unix_date(CAST(hour_start AS DATE))")
+
+# The type 2 tables, with their keys.
+HISTORY_KEYS = {"silver.orders": ["order_id"], "silver.customers": ["customer_id"]}
+
+# The tables that are changed key by key, with their keys and partitions.
+KEYED_LAYOUTS = {
+    "silver.orders_streamed": (["order_id"], BY_ORDER_RANGE),
+    "silver.order_replica": (["order_id"], BY_ORDER_RANGE),
+    "silver.order_days": (["order_id"], BY_ORDER_RANGE),
+    "silver.order_amounts": (["order_id"], BY_ORDER_RANGE),
+    "gold.fact_orders": (["order_id"], BY_ORDER_RANGE),
+    "gold.agg_monthly_sales": (["month_year", "customer_id"], BY_MONTH),
+    "audit.hourly_latency": (["hour_start"], BY_DAY_OF_HOUR),
 }
 
+# The marks of the jobs that feed silver.orders: the last whole day merged, the last day merged with
+# its source extract, the end of the last part of a day, and the last bronze row of the file job.
+MERGED_THROUGH = "orders_merged_through"
+EXTRACTED_THROUGH = "orders_extracted_through"
+MERGED_UNTIL = "orders_merged_until"
+MERGED_ROW_SEQ = "orders_merged_row_seq"
+
 
 def loaded_between(bronze: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """The bronze rows of some load dates. Of a stored table, only their partitions are read."""
@@ -92,19 +108,27 @@ class Warehouse:
 
     def table(self, name: str) -> Table:
         """A table that is replaced as a whole. In the export layer it is CSV for other systems."""
-        if name in TABLE_KEYS:
+        if name in HISTORY_KEYS:
+            return self.history(name)
+        if name in KEYED_LAYOUTS:
             return self.keyed(name)
         file_format = LOSSLESS_CSV if name.startswith("export.") else PARQUET
         return Table(self.storage, self.catalog_name(name), file_format)
 
+    def history(self, name: str) -> HistoryTable:
+        """A type 2 table."""
+        return HistoryTable(self.storage, self.catalog_name(name), HISTORY_KEYS[name])
+
     def keyed(self, name: str) -> KeyedTable:
         """A table that is changed key by key."""
-        return KeyedTable(self.storage, self.catalog_name(name), TABLE_KEYS[name])
+        return KeyedTable(self.storage, self.catalog_name(name), *KEYED_LAYOUTS[name])
 
-    def append_only(self, name: str) -> AppendOnlyTable:
+    def append_only(self, name: str, by: Partitioning | None = None) -> AppendOnlyTable:
         """A table that only grows. In bronze it is laid out by load date."""
-        by = BY_LOAD_DATE if name.startswith("bronze.") else None
-        return AppendOnlyTable(self.storage, self.catalog_name(name), by)
+        full_name = self.catalog_name(name)
+        if name.startswith("bronze."):
+            return AppendOnlyTable(self.storage, full_name, BY_LOAD_DATE, with_cursor_days)
+        return AppendOnlyTable(self.storage, full_name, by)
 
     def partitioned(self, name: str, by: Partitioning = BY_LOAD_DATE) -> PartitionedTable:
         """A table that is replaced partition by partition."""
@@ -115,6 +139,15 @@ class Warehouse:
         """The log of check results and alerts."""
         return AuditLog(self.append_only("audit.check_results"), self.append_only("audit.alerts"))
 
+    @property
+    def runs(self) -> RunLog:
+        """The log of load runs."""
+        return RunLog(self.append_only("audit.load_runs"))
+
+    def progress(self, name: str) -> Progress:
+        """A job's mark, kept in the table control.<name>."""
+        return Progress(self.table(f"control.{name}"))
+
     def checkpoint(self, stream: str) -> str:
         """Where a stream keeps its position and state."""
         return self.storage.home(f"{self.prefix}checkpoints.{stream}")

@@ -9,7 +9,7 @@ import math
 from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 from functools import reduce
 from operator import add
@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from tierforge.functions.logic import any_of, is_true
 from tierforge.functions.numbers import share_of, sum_or_zero
+from tierforge.operators.history import integrity_faults
 from tierforge.quality.keys import count_per_key, with_parent_flag
 
 Reshape = Callable[[DataFrame, Sequence[str]], DataFrame]
@@ -106,6 +107,13 @@ def complete(columns: Sequence[str], share: float, name: str, strictly: bool = F
     return Check(name, columns, values - filled, values, passed, share)
 
 
+def null_values(columns: Sequence[str], name: str = "null_values") -> Check:
+    """Counts the nulls among all values in ``columns``, for the record. It always passes."""
+    values = F.count("*") * len(columns)
+    filled = reduce(add, (F.count(each) for each in columns))
+    return Check(name, columns, values - filled, values, passed=F.lit(True))
+
+
 def each_value(column: str, is_fine: Callable[[Column], Column], name: str) -> Check:
     """Every non-null value of ``column`` keeps a rule."""
     return Check(name, [column], F.count_if(~is_fine(F.col(column))), F.count(column))
@@ -150,6 +158,38 @@ def sums_to(column: str, expected: Decimal, name: str) -> Check:
     return Check(name, [column], (sum_or_zero(column) - expected) * 100)
 
 
+def within(delay: timedelta, limit: timedelta, name: str) -> Check:
+    """A delay does not exceed ``limit``. Counts the started minutes beyond it."""
+    minute = timedelta(minutes=1)
+    overdue = max(0, math.ceil((delay - limit) / minute))
+    return Check(name, (), F.lit(overdue), threshold=limit / minute)
+
+
+def sound_history(keys: Sequence[str], name: str) -> Check:
+    """Each key has one current version, and no bad end date or overlap. Counts the broken keys."""
+
+    def reshape(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+        return integrity_faults(rows, [*by, *keys])
+
+    return Check(name, keys, F.count("*"), F.lit(None), reshape=reshape)
+
+
+def states_groups(
+    expected: DataFrame, keys: Sequence[str], measures: Sequence[str], name: str
+) -> Check:
+    """An aggregate equals ``expected``. Counts the groups that it lacks, misstates or makes up."""
+
+    def reshape(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+        stated, wanted = (
+            side.select(*by, *keys, F.struct(*measures).alias("figures"), F.lit(sign).alias("sign"))
+            for side, sign in ((rows, 1), (expected, -1))
+        )
+        agree = (F.sum("sign") == 0) & (F.min("figures") == F.max("figures"))
+        return stated.union(wanted).groupBy(*by, *keys).agg(agree.alias("agree"))
+
+    return Check(name, [*keys, *measures], F.count_if(~F.col("agree")), reshape=reshape)
+
+
 def unique(keys: Sequence[str], name: str = "unique") -> Check:
     """No combination of ``keys`` repeats, nulls included. Counts the surplus rows."""
     rows = _total("copies")

@@ -105,11 +105,11 @@ def judge_days(
     return {day: Verdict(table_name, day, found) for day, found in sorted(results.items())}
 
 
-def settle(draft: Draft, verdict: Verdict, audit: AuditLog, now: datetime, **notes) -> Verdict:
+def settle(draft: Draft, verdict: Verdict, audit: AuditLog, now: datetime) -> Verdict:
     """Log the verdict on a draft, then publish the draft or give it up."""
     audit.record([verdict], now)
     if verdict.passed:
-        draft.publish(**notes)
+        draft.publish()
     else:
         draft.discard()
     return verdict

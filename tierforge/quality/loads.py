@@ -67,10 +67,15 @@ def measured_load(
     )
 
 
+def baselines(runs: DataFrame, table_names: Sequence[str], day: date) -> dict[str, int | None]:
+    """The rows logged for each of some tables on the day before ``day``, where any were."""
+    logged = _as_baselines(runs, table_names).where(F.col("load_date") == day)
+    return dict(logged.select("table_name", "baseline_rows").collect())
+
+
 def baseline_rows(runs: DataFrame, table_name: str, day: date) -> int | None:
     """The rows logged for a table on the day before ``day``; None if none were."""
-    logged = _as_baselines(runs, table_name).where(F.col("load_date") == day)
-    return logged.agg(F.sum("baseline_rows")).first()[0]
+    return baselines(runs, [table_name], day).get(table_name)
 
 
 def daily_volumes(
@@ -80,8 +85,8 @@ def daily_volumes(
     calendar = rows.sparkSession.range(1).select(
         F.explode(F.sequence(F.lit(first), F.lit(last))).alias("load_date")
     )
-    parts = [rows.select("load_date", F.lit(True).alias("loaded")), _as_baselines(runs, table_name)]
-    for part in parts:
+    loaded = rows.select("load_date", F.lit(True).alias("loaded"))
+    for part in (loaded, _as_baselines(runs, [table_name])):
         calendar = calendar.unionByName(part, allowMissingColumns=True)
     count, baseline = F.count("loaded"), F.sum("baseline_rows")
     verdict = F.when(count >= share_of(baseline, share), "passed").otherwise("failed")
@@ -97,10 +102,15 @@ def daily_volumes(
     )
 
 
-def _as_baselines(runs: DataFrame, table_name: str) -> DataFrame:
-    return runs.where(F.col("table_name") == table_name).select(
-        F.date_add(F.to_date("metric_date"), 1).alias("load_date"),
-        F.col("total_rows").alias("baseline_rows"),
+def _as_baselines(runs: DataFrame, table_names: Sequence[str]) -> DataFrame:
+    """What each day is compared with. A gated load's count of its whole day outranks other runs."""
+    run_date = F.col("run_date") if "run_date" in runs.columns else F.lit(None)
+    next_day = F.date_add(F.coalesce(run_date, F.to_date("metric_date")), 1)
+    gated = F.sum(F.when(run_date.isNotNull(), F.col("total_rows")))
+    return (
+        runs.where(F.col("table_name").isin(*table_names))
+        .groupBy("table_name", next_day.alias("load_date"))
+        .agg(F.coalesce(gated, F.sum("total_rows")).alias("baseline_rows"))
     )
 
 

@@ -38,6 +38,22 @@ def infer_csv_types(lines: DataFrame, header: list[str]) -> DataFrame:
     return per_sender.select("source_system", F.inline("columns"))
 
 
+def lossless_types(records: DataFrame, names: list[str]) -> dict[str, str]:
+    """For each text column, the first type from which all its values can be written back exactly.
+
+    Decimals keep their cents that way, and codes their leading zeros.
+    """
+    inferred = []
+    for name in names:
+        text = F.col(name)
+        choice = F.when(F.count(text) == 0, "string")
+        for kind in ("bigint", "decimal(18,2)", "decimal(18,4)", "double", "date"):
+            is_exact = text.try_cast(kind).cast("string") == text
+            choice = choice.when(F.count_if(is_exact) == F.count(text), kind)
+        inferred.append(choice.otherwise("string").alias(name))
+    return records.agg(*inferred).first().asDict()
+
+
 def json_conformance(lines: DataFrame, schema: StructType) -> DataFrame:
     """Per sender and declared column: how many records lack the key or hold an unfit value."""
     record, fields = F.col("record"), variant_fields(schema.names)

@@ -68,26 +68,28 @@ def deadline_report(runs: DataFrame) -> DataFrame:
     )
 
 
-def schedule_gaps(runs: DataFrame) -> DataFrame:
-    """Each stretch of hours, days or months between two scheduled runs in which none ran.
+def schedule_gaps(runs: DataFrame, now: datetime) -> DataFrame:
+    """Each stretch of hours, days or months after a scheduled run in which none ran.
 
-    Runs are first reduced to their periods, so the calendar bounds what one table can contribute.
+    A job that has stopped has no next_slot, and has missed the slots whose deadline is past. Runs
+    are first reduced to their periods, so the calendar bounds what one table can contribute.
     """
     cadence, before, after = F.col("cadence"), F.col("last_slot"), F.col("next_slot")
-    slot = period_start(cadence, F.col("scheduled_at")).alias("next_slot")
-    slots = runs.select("table_name", "cadence", slot).where(after.isNotNull()).distinct()
-    previous = F.lag(after).over(Window.partitionBy("table_name", "cadence").orderBy(after))
-    steps = (
-        F.when(cadence == "hourly", seconds_between(before, after) / 3600)
-        .when(cadence == "daily", F.datediff(after, before))
-        .otherwise(F.months_between(F.to_date(after), F.to_date(before)))
-    )
-    return (
-        slots.withColumn("last_slot", previous)
-        .select("table_name", cadence, before, after)
-        .withColumn("missed_slots", (steps - 1).cast("long"))
-        .where("missed_slots > 0")
-    )
+    slot = period_start(cadence, F.col("scheduled_at")).alias("last_slot")
+    slots = runs.select("table_name", "cadence", slot).where(before.isNotNull()).distinct()
+    following = F.lead(before).over(Window.partitionBy("table_name", "cadence").orderBy(before))
+    last_due = period_start(cadence, timestamp(now) - per_cadence(cadence, LOAD_DEADLINES))
+
+    def steps_to(end: Column) -> Column:
+        return (
+            F.when(cadence == "hourly", seconds_between(before, end) / 3600)
+            .when(cadence == "daily", F.datediff(end, before))
+            .otherwise(F.months_between(F.to_date(end), F.to_date(before)))
+        )
+
+    missed = F.coalesce(steps_to(after) - 1, steps_to(last_due)).cast("long")
+    stretches = slots.withColumn("next_slot", following).withColumn("missed_slots", missed)
+    return stretches.where("missed_slots > 0")
 
 
 def exact_percentile(rows: DataFrame, by: Sequence[str], value: str, share: float) -> DataFrame:

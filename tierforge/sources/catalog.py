@@ -17,6 +17,13 @@ def describe(spark: SparkSession, name: str) -> dict:
     return json.loads(spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").first()[0])
 
 
+def tables_named(spark: SparkSession, pattern: str) -> list[str]:
+    """The full names, in lower case, of the tables that match ``namespace.beginning*``."""
+    namespace, name = pattern.lower().split(".")
+    listed = spark.sql(f"SHOW TABLES IN {namespace} LIKE '{name}'").collect()
+    return [f"{namespace}.{row.tableName}" for row in listed]
+
+
 def read_table(spark: SparkSession, name: str) -> DataFrame:
     """A table as it is now, even if a stream or another job wrote to it since the last read."""
     spark.catalog.refreshTable(name)

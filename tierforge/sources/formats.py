@@ -59,3 +59,14 @@ LOSSLESS_CSV = FileFormat(
         "nullValue": uuid.uuid4().hex,
     },
 )
+
+
+def foreign_csv(**options: str) -> FileFormat:
+    """Another tool's CSV with a header, in which an empty field is null and "" is empty text.
+
+    Any usual line end is accepted, and a large file is read in many splits. ``options`` are Spark's
+    own, such as ``sep`` or ``encoding``; values with line breaks need ``multiLine`` or a
+    ``lineSep`` that they do not contain.
+    """
+    usual = {name: value for name, value in LOSSLESS_CSV.read_options.items() if name != "lineSep"}
+    return FileFormat("csv", read_options={**usual, "multiLine": "false", **options})

@@ -1,135 +1,80 @@
-"""Upserts that write only the changed keys.
+"""Upserts by partition overwrite, which cost as much as the partitions that a batch touches.
 
-Parquet has no MERGE. The new rows of the changed keys are appended to a side table as a patch, and
-the view shows each key from its newest patch, or else from the base. Patches are folded into the
-base when they have become many or old: daily if they come every fifteen minutes, at least weekly.
+The partition is a function of the key, so a key never moves, and all its rows change together. The
+partitions of one upsert switch one after another; a job that stopped in between repeats its upsert.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierforge.functions.times import utc_now
-from tierforge.operators.joins import join_on_keys
-from tierforge.sources.catalog import quoted
-from tierforge.sources.partitioned_tables import BATCH_ID, AppendOnlyTable, batch_id_at
+from tierforge.operators.joins import join_on_keys, with_replaced_keys
+from tierforge.sources.partitioned_tables import PartitionedTable, Partitioning
+from tierforge.sources.scratch import materialized
 from tierforge.sources.storage import Storage
-from tierforge.sources.tables import Draft, Release, Table
+from tierforge.sources.tables import Draft, Table
 
-_PATCHED_ROWS = """
-WITH patch AS (SELECT * FROM {patches} WHERE batch_id IN ({batch_ids})),
-     newest AS (SELECT {keys}, max(batch_id) AS batch_id FROM patch GROUP BY {keys})
-SELECT {columns} FROM patch AS kept {only_newest} WHERE _cleared IS NULL
-"""
-_UNTOUCHED_ROWS = "SELECT {base_columns} FROM {base} AS kept LEFT ANTI JOIN newest ON {same_key}"
 
-MAX_PATCH_AGE = timedelta(weeks=1)
+class KeyedTable(Table):
+    """A partitioned table that is replaced as a whole, by partition, or key by key."""
 
+    def __init__(self, storage: Storage, name: str, keys: Sequence[str], by: Partitioning):
+        super().__init__(storage, name)
+        self.keys = list(keys)
+        self.by = by
 
-@dataclass(frozen=True)
-class Changes:
-    """The keys that some patches touched, with their rows before and after."""
+    def read(self) -> DataFrame:
+        """The published rows, even if a stream has changed partitions since the last read."""
+        return self._partitioned(self.base()).read().drop(self.by.column)
 
-    keys: DataFrame
-    old_rows: DataFrame
-    new_rows: DataFrame
+    def partitions_of(self, keys: DataFrame) -> list[int]:
+        """The partitions in which the keys of some rows belong."""
+        return [row[0] for row in self.by.apply(keys).select(self.by.column).distinct().collect()]
 
+    def rows_of(self, keys: DataFrame) -> DataFrame:
+        """The published rows whose key occurs in ``keys``. Only their partitions are read."""
+        return join_on_keys(self._rows_in(self.partitions_of(keys)), keys, self.keys, "left_semi")
 
-class KeyedTable(Table):
-    """A table in which all rows of a key are replaced together."""
+    def adopt(self, path: str) -> None:
+        """Take a copy of an existing Parquet dataset, laid out in this table's partitions."""
+        self.replace(self.spark.read.parquet(path))
 
-    def __init__(self, storage: Storage, name: str, keys: Sequence[str], max_patches: int = 96):
-        super().__init__(storage, name)
-        self.keys = list(keys)
-        self.max_patches = max_patches
+    def stage_replace(self, rows: DataFrame) -> Draft:
+        """Prepare ``rows`` as the whole new content."""
+        base = self._new_base()
+        self._partitioned(base).replace_partitions(self._gathered(rows))
+        return Draft(self, base, f"SELECT * EXCEPT ({self.by.column}) FROM {base}")
 
-    def rows_of(self, keys: DataFrame) -> DataFrame:
-        """The published rows whose key occurs in ``keys``."""
-        return join_on_keys(self.read(), keys, self.keys, "left_semi")
+    def replace_partitions(self, rows: DataFrame, partitions: Sequence[int]) -> None:
+        """Make ``rows`` the content of ``partitions``, and drop those of them that get no row."""
+        self._partitioned(self.base()).replace_partitions(self._gathered(rows), partitions)
 
-    def stage_patch(self, rows: DataFrame, cleared: DataFrame | None = None) -> Draft:
-        """Prepare ``rows`` to replace all stored rows of their keys.
+    def upsert(self, rows: DataFrame, cleared: DataFrame | None = None) -> DataFrame:
+        """Let ``rows`` replace all stored rows of their keys, and return the table.
 
         Keys in ``cleared`` lose their stored rows even if ``rows`` has none for them.
         """
-        published = self.release()
-        if not published.base:
-            return self.stage_replace(rows)
-        if self._is_due_for_compaction(published.patches):
-            published = self.compact().release
-        markers = (rows.limit(0) if cleared is None else cleared).select(
-            *self.keys, F.lit(True).alias("_cleared")
-        )
-        patch = (
-            self.spark.table(published.base)
-            .limit(0)
-            .unionByName(rows, allowMissingColumns=True)
-            .unionByName(markers, allowMissingColumns=True)
-        )
-        batch_id = max([batch_id_at(utc_now()), *(earlier + 1 for earlier in published.patches)])
-        # The few changed rows often come from as many tasks as the whole table has splits.
-        self._patches(published.base).append(patch.hint("rebalance"), batch_id)
-        patches = [*published.patches, batch_id]
-        release = replace(published, version=published.version + 1, patches=patches)
-        return Draft(self, published, release)
-
-    def patch(self, rows: DataFrame, cleared: DataFrame | None = None, **notes) -> Draft:
-        """Stage and publish a patch in one go."""
-        return self.stage_patch(rows, cleared).publish(**notes)
-
-    def compact(self) -> Draft:
-        """Fold the patches into the base, after which reading needs no join."""
-        return self.replace(self.read())
-
-    def changes_since(self, version: int) -> Changes | None:
-        """What was patched after ``version``; None if the whole table was replaced since."""
-        now = self.release()
-        shared = len(now.patches) - (now.version - version)
-        if not 0 <= shared <= len(now.patches):
-            return None
-        before = self.rows_in(replace(now, patches=now.patches[:shared]))
-        if not (later := now.patches[shared:]):
-            return Changes(before.select(*self.keys).limit(0), before.limit(0), before.limit(0))
-        patched = self._patches(now.base).read().where(F.col(BATCH_ID).isin(later))
-        keys = patched.select(*self.keys).distinct()
-        after = self.spark.sql(self._filled_in(_PATCHED_ROWS, now.base, later))
-        return Changes(keys, join_on_keys(before, keys, self.keys, "left_semi"), after)
-
-    def query(self, release: Release) -> str:
-        """The SQL for the base with the release's patches laid over it."""
-        if not release.patches:
-            return super().query(release)
-        both = f"{_PATCHED_ROWS}UNION ALL {_UNTOUCHED_ROWS}"
-        return self._filled_in(both, release.base, release.patches)
+        if not self.exists():
+            return self.replace(rows).read()
+        with materialized(rows) as new:
+            keys = new.select(*self.keys)
+            keys = keys if cleared is None else keys.union(cleared.select(*self.keys))
+            touched = self.partitions_of(keys)
+            self.replace_partitions(with_replaced_keys(self._rows_in(touched), keys, new), touched)
+        return self.read()
 
     def retire(self, base: str) -> None:
-        """Drop a base table together with its patches."""
-        self._patches(base).drop()
-        super().retire(base)
-
-    def _is_due_for_compaction(self, patches: Sequence[int]) -> bool:
-        too_old = batch_id_at(utc_now() - MAX_PATCH_AGE)
-        return len(patches) >= self.max_patches or any(patch < too_old for patch in patches)
-
-    def _patches(self, base: str) -> AppendOnlyTable:
-        return AppendOnlyTable(self.storage, f"{base}_patches", by=None)
-
-    def _filled_in(self, query: str, base: str, batch_ids: Sequence[int]) -> str:
-        keys = [quoted(key) for key in self.keys]
-        same_key = " AND ".join(f"kept.{key} <=> newest.{key}" for key in keys)
-        only_newest = f"LEFT SEMI JOIN newest ON {same_key} AND kept.batch_id = newest.batch_id"
-        patches, in_base = self._patches(base).name, self.spark.table(base).columns
-        columns = self.spark.table(patches).drop(BATCH_ID, "_cleared").columns
-        return query.format(
-            base=base,
-            base_columns=", ".join(quoted(name) if name in in_base else "NULL" for name in columns),
-            patches=patches,
-            batch_ids=", ".join(map(str, batch_ids)),
-            columns=", ".join(map(quoted, columns)),
-            keys=", ".join(keys),
-            same_key=same_key,
-            only_newest=only_newest if len(batch_ids) > 1 else "",
-        )
+        """Drop a base table and give up the folders of its partitions."""
+        self._partitioned(base).drop()
+
+    def _rows_in(self, partitions: Sequence[int]) -> DataFrame:
+        stored = self._partitioned(self.base()).read()
+        return stored.where(F.col(self.by.column).isin(partitions)).drop(self.by.column)
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        # Few files per partition, while a large partition is still written by many tasks.
+        return self.by.apply(rows).hint("rebalance", self.by.column)
+
+    def _partitioned(self, base: str) -> PartitionedTable:
+        return PartitionedTable(self.storage, base, self.by)

@@ -4,23 +4,26 @@ Lines are parsed after reading rather than by Spark's CSV and JSON readers, whic
 records and drop the text of good ones. Both readers here return the same columns, as a batch or as
 a stream of arriving files: source_file, source_system, arrived_at and raw_line. Batches also have
 line_no, which orders the lines of one file but does not count them.
+
+Only ``line_end`` ends a line. Spark would otherwise also split at a carriage return in a value.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierforge.functions.times import utc_of_instant
+from tierforge.sources.storage import Storage
 
 # The folder levels of a landing zone, from the top.
 LANDING_LEVELS = ("source_system", "arrived_at", "source_file")
 
 
 def read_sender_folder(
-    spark: SparkSession, folder: str, source_system: str, stream: bool = False
+    spark: SparkSession, folder: str, source_system: str, stream: bool = False, line_end: str = "\n"
 ) -> DataFrame:
     """The lines of all files below one sender's folder, dated by the files' modification time."""
     reader = spark.readStream if stream else spark.read
-    return reader.text(folder, recursiveFileLookup=True).select(
+    return reader.text(folder, lineSep=line_end, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("source_file"),
         F.lit(source_system).alias("source_system"),
         utc_of_instant(F.col("_metadata.file_modification_time")).alias("arrived_at"),
@@ -28,7 +31,9 @@ def read_sender_folder(
     )
 
 
-def read_landing_zone(spark: SparkSession, root: str, stream: bool = False) -> DataFrame:
+def read_landing_zone(
+    spark: SparkSession, root: str, stream: bool = False, line_end: str = "\n"
+) -> DataFrame:
     """The lines below ``root/source_system=…/arrived_at=…/source_file=…/``.
 
     Keeping the lineage in the path makes it survive copies, and lets a large delivery arrive in
@@ -36,15 +41,15 @@ def read_landing_zone(spark: SparkSession, root: str, stream: bool = False) -> D
     """
     schema = ", ".join(f"{name} string" for name in ("value", *LANDING_LEVELS))
     reader = (spark.readStream if stream else spark.read).schema(schema)
-    lines = reader.text(root).select(
+    lines = reader.text(root, lineSep=line_end).select(
         "source_file",
         # Spark cannot tell an empty folder value from a missing one.
         F.coalesce("source_system", F.lit("")).alias("source_system"),
         F.col("arrived_at").cast("timestamp_ntz"),
         *_line_columns(stream),
     )
-    # Without any folder, Spark would look for the levels inside the files and refuse the scan.
-    return lines if stream or lines.inputFiles() else lines.limit(0)
+    # Without any file, Spark would look for the levels inside the files and refuse the scan.
+    return lines if stream or Storage(spark, root).has_files() else lines.limit(0)
 
 
 def _line_columns(stream: bool) -> list[Column]:

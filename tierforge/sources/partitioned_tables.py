@@ -6,8 +6,9 @@ come in time order and each task therefore meets only a few partitions.
 """
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,13 +20,15 @@ from tierforge.sources.storage import Storage
 
 BATCH_ID = "batch_id"
 
+_CATALOG_CALLS_AT_ONCE = 8
+
 
 @dataclass(frozen=True)
 class Partitioning:
-    """A date or integer partition column, and the SQL that derives it for rows that lack it."""
+    """A partition column of dates, integers or plain words, and any SQL that derives it."""
 
     column: str
-    expression: str
+    expression: str | None = None
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the partition column."""
@@ -37,11 +40,18 @@ class Partitioning:
 class PartitionedTable:
     """A table in which a write replaces the partitions that it has rows for."""
 
-    def __init__(self, storage: Storage, name: str, by: Partitioning | None):
+    def __init__(
+        self,
+        storage: Storage,
+        name: str,
+        by: Partitioning | None,
+        prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
         self.spark = storage.spark
         self.storage = storage
         self.name = name
         self.by = by
+        self._prepare = prepare
 
     def exists(self) -> bool:
         """Whether the table has been written."""
@@ -60,38 +70,59 @@ class PartitionedTable:
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name} {_clause(only)}").collect()
         return [dict(level.split("=") for level in row.partition.split("/")) for row in listed]
 
-    def replace_partitions(self, rows: DataFrame, **fixed: int) -> None:
+    def replace_partitions(self, rows: DataFrame, emptied: Iterable = ()) -> None:
         """Point the partitions of ``rows`` at new files. Columns match by name; new ones are added.
 
-        ``fixed`` are further partition columns that have the same value for the whole write.
+        The partitions with the values in ``emptied`` are dropped unless ``rows`` fills them.
         """
-        written = self._write(rows, fixed)
-        known, added = self.partitions(**fixed), []
-        for values, folder in written:
-            if values in known:
-                replaced = self._folder_of(values)
-                self._alter(f"{_clause(values)} SET LOCATION {folder!r}")
-                self.storage.give_up(replaced)
-            else:
-                added.append(f"{_clause(values)} LOCATION {folder!r}")
-        if added:
-            self._alter(f"ADD {' '.join(added)}")
+        values = set(map(str, emptied))
+        self._replace(rows, {}, lambda partition: partition[self.by.column] in values)
 
     def drop_partitions(self, column: str, is_unwanted: Callable[[str], bool]) -> list[str]:
         """Drop partitions by their value of ``column``, reading no row. Returns the values."""
         unwanted = [values for values in self.partitions() if is_unwanted(values[column])]
-        folders = [self._folder_of(values) for values in unwanted]
-        if unwanted:
-            self._alter(f"DROP {', '.join(map(_clause, unwanted))}")
+        self._drop(unwanted)
+        return sorted({values[column] for values in unwanted})
+
+    def drop(self) -> None:
+        """Withdraw the table from the catalog and give up its folders."""
+        if self.exists():
+            folders = _for_each(self._folder_of, self.partitions())
+            self.spark.sql(f"DROP TABLE {self.name}")
+            for folder in folders:
+                self.storage.give_up(folder)
+
+    def _replace(
+        self, rows: DataFrame, fixed: Mapping[str, int], is_emptied: Callable[[dict], bool]
+    ) -> None:
+        """``fixed`` are further partition columns that have one value for the whole write."""
+        written = {_clause(values): folder for values, folder in self._write(rows, fixed)}
+        known = {_clause(values): values for values in self.partitions(**fixed)}
+
+        def repoint(clause: str) -> str:
+            replaced = self._folder_of(known[clause])
+            self._alter(f"{clause} SET LOCATION {written[clause]!r}")
+            return replaced
+
+        for replaced in _for_each(repoint, written.keys() & known.keys()):
+            self.storage.give_up(replaced)
+        if added := [f"{each} LOCATION {written[each]!r}" for each in written if each not in known]:
+            self._alter(f"ADD {' '.join(added)}")
+        unfilled = (values for clause, values in known.items() if clause not in written)
+        self._drop(list(filter(is_emptied, unfilled)))
+
+    def _drop(self, partitions: list[dict[str, str]]) -> None:
+        folders = _for_each(self._folder_of, partitions)
+        if partitions:
+            self._alter(f"DROP {', '.join(map(_clause, partitions))}")
         for folder in folders:
             self.storage.give_up(folder)
-        return sorted({values[column] for values in unwanted})
 
     def _write(self, rows: DataFrame, fixed: Mapping[str, int]) -> list[tuple[dict, str]]:
         """Write ``rows`` to a new folder, and return each partition's values and subfolder."""
         folder = self.storage.new_folder(self.name)
         levels = [self.by.column] if self.by else []
-        rows = self.by.apply(rows) if self.by else rows
+        rows = self._prepare(self.by.apply(rows) if self.by else rows)
         columns = [rows.schema.toNullable().toDDL(), *(f"{name} BIGINT" for name in fixed)]
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({', '.join(columns)}) USING parquet "
@@ -121,15 +152,17 @@ class AppendOnlyTable(PartitionedTable):
     def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Add ``rows`` as one batch, and return them as stored.
 
-        A load that may be replayed passes a fixed id, and then replaces its own earlier attempt.
+        A load that may be replayed passes a fixed id, and then replaces all of its earlier attempt.
         """
         batch_id = batch_id_at(utc_now()) if batch_id is None else batch_id
-        self.replace_partitions(rows.drop(BATCH_ID), batch_id=batch_id)
+        self._replace(rows.drop(BATCH_ID), {BATCH_ID: batch_id}, is_emptied=lambda _: True)
         return self.spark.table(self.name).where(F.col(BATCH_ID) == batch_id).drop(BATCH_ID)
 
-    def append_values(self, values: Iterable[Sequence], schema: str) -> DataFrame:
+    def append_values(
+        self, values: Iterable[Sequence], schema: str, batch_id: int | None = None
+    ) -> DataFrame:
         """Like :meth:`append`, for a few log rows given as Python values. They make one file."""
-        return self.append(literal_frame(self.spark, values, schema).coalesce(1))
+        return self.append(literal_frame(self.spark, values, schema).coalesce(1), batch_id)
 
     def batch_ids(self) -> list[int]:
         """The table's batches, oldest first."""
@@ -139,18 +172,20 @@ class AppendOnlyTable(PartitionedTable):
         """The table as it was after one of its batches."""
         return self.read().where(F.col(BATCH_ID) <= batch_id)
 
-    def drop(self) -> None:
-        """Withdraw the table from the catalog and give up its folders."""
-        if self.exists():
-            self.drop_partitions(BATCH_ID, lambda _: True)
-            self.spark.sql(f"DROP TABLE {self.name}")
-
 
-def batch_id_at(moment: datetime) -> int:
+def batch_id_at(moment: datetime | date) -> int:
     """A UTC time in microseconds, so that jobs can append to one table without coordinating."""
+    if not isinstance(moment, datetime):
+        moment = datetime.combine(moment, time())
     return (moment - EPOCH) // timedelta(microseconds=1)
 
 
+def _for_each(call: Callable, partitions: Iterable) -> list:
+    """Make a catalog call per partition, several at a time, as each mostly waits."""
+    with ThreadPoolExecutor(_CATALOG_CALLS_AT_ONCE) as pool:
+        return list(pool.map(call, partitions))
+
+
 def _clause(values: Mapping[str, str | int]) -> str:
     listed = ", ".join(f"{name} = '{value}'" for name, value in values.items())
     return f"PARTITION ({listed})" if values else ""

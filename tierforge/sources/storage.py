@@ -43,6 +43,16 @@ class Storage:
             self._own.update(found)
         return found
 
+    def has_files(self, folder: str | None = None) -> bool:
+        """Whether there is any file that Spark would read. The search ends at the first one."""
+        entries = self._store.listStatusIterator(self._as_path(folder or self.root))
+        while entries.hasNext():
+            entry = entries.next()
+            is_hidden = entry.getPath().getName().startswith(("_", "."))
+            if not is_hidden and (entry.isFile() or self.has_files(entry.getPath().toString())):
+                return True
+        return False
+
     def give_up(self, folder: str) -> None:
         """Remove an unused folder if this object handed it out; otherwise list it as retired."""
         if folder not in self._own:

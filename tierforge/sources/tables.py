@@ -1,78 +1,48 @@
 """Tables that are written, checked and only then published.
 
-A Parquet table cannot be overwritten safely while it is read. So readers use a view: new content
-goes into a table of its own, and one ALTER VIEW switches over. A job that stops or fails its checks
-before that leaves the previous content readable. The view's text also carries the job's progress in
-a comment, so data and progress change in the same statement. A table expects one writer at a time.
+A Parquet table cannot be overwritten safely while it is read. So readers use a plain view: new
+content goes into a table of its own, and one ALTER VIEW switches over. A job that stops or fails
+its checks before that leaves the previous content readable. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
-import json
-import re
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tierforge.sources.catalog import describe, publish_view
+from tierforge.sources.catalog import describe, publish_view, tables_named
 from tierforge.sources.formats import PARQUET, FileFormat
 from tierforge.sources.storage import Storage, unique_label
 
 
-class ConcurrentWriteError(RuntimeError):
-    """Another job published to a table while a draft of it was being written."""
-
-
-@dataclass(frozen=True)
-class Release:
-    """What a view shows: a base table, the patches laid over it, and the jobs' notes.
-
-    The ``previous`` base is kept, so that queries which began before the switch can finish.
-    """
-
-    version: int = 0
-    base: str | None = None
-    previous: str | None = None
-    patches: Sequence[int] = ()
-    notes: dict = field(default_factory=dict)
-
-    def followed_by(self, base: str) -> Release:
-        """The next release, which shows ``base`` alone."""
-        return Release(self.version + 1, base, self.base, notes=self.notes)
-
-
 @dataclass(frozen=True)
 class Draft:
-    """A finished write that readers cannot see yet."""
+    """A finished write that readers cannot see yet: its new table, and the view's next query."""
 
     table: Table
-    follows: Release
-    release: Release
+    base: str
+    query: str
 
     def read(self) -> DataFrame:
         """The whole table as it is once this draft is published."""
-        return self.table.rows_in(self.release)
-
-    def noting(self, **notes) -> Draft:
-        """This draft with further notes, which become visible together with its rows."""
-        return replace(self, release=replace(self.release, notes=self.release.notes | notes))
-
-    def publish(self, **notes) -> Draft:
-        """Make the draft the table's content, recording ``notes`` in the same step."""
-        if self.table.release().version != self.follows.version:
-            raise ConcurrentWriteError(f"{self.table.name} changed during this write.")
-        release = self.noting(**notes).release
-        query = f"SELECT -- {json.dumps(asdict(release))}\n* FROM ({self.table.query(release)})"
-        publish_view(self.table.spark, self.table.name, query)
-        if self.follows.previous not in (None, release.previous):
-            self.table.retire(self.follows.previous)
+        return self.table.spark.sql(self.query)
+
+    def publish(self) -> Draft:
+        """Make the draft the table's content.
+
+        What the view showed until now stays for one more switch, so running queries can finish.
+        """
+        bases = self.table.bases()
+        needed = {self.base, self.table.shown_among(bases)}
+        publish_view(self.table.spark, self.table.name, self.query)
+        for base in set(bases) - needed:
+            self.table.retire(base)
         return self
 
     def discard(self) -> None:
         """Give an unpublished draft up."""
-        if self.release.base != self.follows.base:
-            self.table.retire(self.release.base)
+        self.table.retire(self.base)
 
 
 class Table:
@@ -88,23 +58,6 @@ class Table:
         """Whether any content has been published."""
         return self.spark.catalog.tableExists(self.name)
 
-    def release(self) -> Release:
-        """What readers see now; version 0 before the first write."""
-        if not self.exists():
-            return Release()
-        comment = re.match(r"SELECT -- (.*)", describe(self.spark, self.name).get("view_text", ""))
-        if not comment:
-            raise ValueError(f"{self.name} exists, but is not a table that is replaced as a whole.")
-        return Release(**json.loads(comment[1]))
-
-    def note(self, name: str):
-        """What a job last noted under ``name`` when it published, or None."""
-        return self.release().notes.get(name)
-
-    def folder(self) -> str:
-        """Where the published files lie, for readers that do not use the catalog."""
-        return describe(self.spark, self.release().base)["location"]
-
     def read(self) -> DataFrame:
         """The published rows."""
         return self.spark.table(self.name)
@@ -113,43 +66,53 @@ class Table:
         """The published rows; before the first write, no rows with the columns of ``like``."""
         return self.read() if self.exists() else like.limit(0)
 
+    def base(self) -> str:
+        """The catalog table that the view shows."""
+        return self.shown_among(self.bases())
+
+    def folder(self) -> str:
+        """Where the published files lie, for readers that do not use the catalog."""
+        return describe(self.spark, self.base())["location"]
+
     def adopt(self, path: str) -> None:
         """Take an existing Parquet dataset as the content. It is read in place, never changed."""
-        published, base = self.release(), f"{self.name}_{unique_label()}"
+        base = self._new_base()
         # The catalog would take a relative path to lie inside the namespace.
         PARQUET.register(self.spark, base, Storage(self.spark, path).root)
-        Draft(self, published, replace(published.followed_by(base), notes={})).publish()
+        Draft(self, base, f"SELECT * FROM {base}").publish()
 
     def stage_replace(self, rows: DataFrame) -> Draft:
         """Prepare ``rows``, which may be derived from this table, as its new content and schema."""
-        published, base = self.release(), f"{self.name}_{unique_label()}"
-        folder = self.storage.new_folder(self.name)
+        base, folder = self._new_base(), self.storage.new_folder(self.name)
         self.file_format.write(rows, folder)
         self.file_format.register(self.spark, base, folder, rows.schema.toNullable())
-        return Draft(self, published, published.followed_by(base))
+        return Draft(self, base, f"SELECT * FROM {base}")
 
-    def replace(self, rows: DataFrame, **notes) -> Draft:
+    def replace(self, rows: DataFrame) -> Draft:
         """Stage and publish new content in one go."""
-        return self.stage_replace(rows).publish(**notes)
+        return self.stage_replace(rows).publish()
 
     def drop(self) -> None:
         """Withdraw the table from the catalog and give up its folders."""
-        release = self.release()
         self.spark.sql(f"DROP VIEW IF EXISTS {self.name}")
-        for base in filter(None, (release.base, release.previous)):
+        for base in self.bases():
             self.retire(base)
 
-    def query(self, release: Release) -> str:
-        """The SQL for the rows of a release."""
-        return f"SELECT * FROM {release.base}"
+    def bases(self) -> list[str]:
+        """The catalog tables that hold present, previous or unpublished content."""
+        return tables_named(self.spark, f"{self.name}__*")
 
-    def rows_in(self, release: Release) -> DataFrame:
-        """The rows of a release."""
-        return self.spark.sql(self.query(release))
+    def shown_among(self, bases: list[str]) -> str | None:
+        """The one of ``bases`` that the view selects from, if there is a view yet."""
+        query = describe(self.spark, self.name).get("view_text", "") if self.exists() else ""
+        return next((base for base in bases if base in query), None)
 
     def retire(self, base: str) -> None:
-        """Drop a base table that no release needs. An adopted dataset stays its owner's."""
+        """Drop a base table that no reader needs. An adopted dataset stays its owner's."""
         folder = describe(self.spark, base)["location"]
         self.spark.sql(f"DROP TABLE {base}")
         if folder.startswith(f"{self.storage.home(self.name)}/"):
             self.storage.give_up(folder)
+
+    def _new_base(self) -> str:
+        return f"{self.name.lower()}__{unique_label()}"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tierforge.operators import cdc
-from tierforge.operators.merges import stage_latest
+from tierforge.operators.merges import upsert_latest
 from tierforge.plans.inputs import Inputs
 from tierforge.plans.orders import ORDER_COLUMNS, ORDER_ENVELOPE, ORDER_KEY
 from tierforge.plans.warehouse import Warehouse
@@ -40,7 +40,7 @@ def replicate_orders(warehouse: Warehouse, every: timedelta | None = None) -> St
 
     def apply(changes: DataFrame, _batch_id: int) -> None:
         replica = warehouse.keyed("silver.order_replica")
-        stage_latest(replica, changes, ORDER_KEY, cdc.EVENT_ORDER).publish()
+        upsert_latest(replica, changes, ORDER_KEY, cdc.EVENT_ORDER)
 
     states = _order_states(_landed_stream(warehouse))
     return resumable(states, warehouse, "silver.order_replica", every).foreachBatch(apply).start()

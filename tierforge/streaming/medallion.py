@@ -1,6 +1,7 @@
 """One stream that carries order changes through bronze, silver and gold."""
 
 from collections.abc import Callable
+from contextlib import ExitStack
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,15 +10,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tierforge.functions.times import utc_now
 from tierforge.operators import cdc, scd2
+from tierforge.operators.history import current
 from tierforge.operators.joins import join_on_keys
-from tierforge.plans.gold.facts import refresh_facts
-from tierforge.plans.gold.sales import refresh_sales
+from tierforge.plans.gold.facts import one_row_per_order, order_facts, rebuild_facts
+from tierforge.plans.gold.sales import mark_stale_months, rebuild_sales, refresh_sales
 from tierforge.plans.inputs import Inputs
 from tierforge.plans.orders import ORDER_ENVELOPE, ORDER_KEY, TRACKED, valid_per_day
 from tierforge.plans.warehouse import Warehouse
 from tierforge.sources.scratch import materialized
 from tierforge.streaming.sinks import resumable
 
+STREAMED_HISTORY = "silver.orders_streamed"
+
 _LOG_ORDER = ["log_seq"]
 
 
@@ -27,7 +31,7 @@ def carry_through_layers(
     read_discounts: Callable[[], DataFrame],
     every: timedelta | None = None,
 ) -> StreamingQuery:
-    """Keep bronze.order_changes, silver.orders and the gold facts and aggregate up to date.
+    """Keep bronze.order_changes, silver.orders_streamed and the gold facts and sales up to date.
 
     Each layer is derived from the stored layer before it. So a batch that is replayed after a stop
     completes the layers that it had not reached, and leaves the others as they are. The discounts
@@ -36,9 +40,9 @@ def carry_through_layers(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         bronze = warehouse.append_only("bronze.order_changes")
-        _update_silver(warehouse, bronze.append(new_order_states(batch), batch_id))
-        refresh_facts(warehouse, read_discounts())
-        refresh_sales(warehouse)
+        landed = bronze.append(new_order_states(batch), batch_id)
+        carry = _update_layers if batch_id else _start_layers
+        carry(warehouse, landed, read_discounts())
 
     return resumable(messages, warehouse, "medallion", every).foreachBatch(process).start()
 
@@ -59,26 +63,43 @@ def stream_medallion(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.table("gold.fact_orders").read()
 
 
-def _update_silver(warehouse: Warehouse, landed: DataFrame) -> None:
+def _start_layers(warehouse: Warehouse, landed: DataFrame, discounts: DataFrame) -> None:
+    """Fill silver and gold from the first batch, on top of silver.orders if that exists."""
+    daily, now = valid_per_day(landed, _LOG_ORDER), utc_now()
+    earlier = warehouse.table("silver.orders")
+    if earlier.exists():
+        history = scd2.merge(earlier.read(), daily, ORDER_KEY, TRACKED, now)
+    else:
+        history = scd2.start_history(daily, ORDER_KEY, TRACKED, now)
+    orders = current(warehouse.table(STREAMED_HISTORY).replace(history).read())
+    rebuild_sales(warehouse, rebuild_facts(warehouse, orders, discounts))
+
+
+def _update_layers(warehouse: Warehouse, landed: DataFrame, discounts: DataFrame) -> None:
     """Undo what was merged for the landed orders from the batch's first day on, and merge it anew.
 
     A day's last message can withdraw the version that an earlier one opened, so the batch alone is
-    not enough. Only the bronze partitions from that day on are read, which is usually just today's.
+    not enough. Of bronze, only the days from then on are read, which is usually just today. Of
+    silver and the facts, only the orders' ranges are; and of the aggregate, only their months.
     """
-    silver, now = warehouse.keyed("silver.orders"), utc_now()
-    if not silver.exists():
-        daily = valid_per_day(landed, _LOG_ORDER)
-        silver.replace(scd2.start_history(daily, ORDER_KEY, TRACKED, now))
-        return
     first_day = landed.agg(F.min("load_date")).first()[0]
     if first_day is None:
         return
+    silver = warehouse.keyed(STREAMED_HISTORY)
     recent = warehouse.read("bronze.order_changes").where(F.col("load_date") >= first_day)
-    with (
-        materialized(landed.select(*ORDER_KEY).distinct()) as orders,
-        materialized(silver.rows_of(orders).hint("rebalance")) as history,
-    ):
-        stored = scd2.rewind(history, F.lit(first_day))
+    with ExitStack() as steps:
+
+        def stored(rows: DataFrame) -> DataFrame:
+            return steps.enter_context(materialized(rows))
+
+        orders = stored(landed.select(*ORDER_KEY).distinct())
+        old_rows = stored(silver.rows_of(orders).hint("rebalance"))
+        before = scd2.rewind(old_rows, F.lit(first_day))
         daily = valid_per_day(join_on_keys(recent, orders, ORDER_KEY, "left_semi"), _LOG_ORDER)
-        with materialized(scd2.plan_merge(stored, daily, ORDER_KEY, TRACKED)) as plan:
-            silver.patch(scd2.apply_merge(stored, plan, ORDER_KEY, TRACKED, now), cleared=orders)
+        plan = stored(scd2.plan_merge(before, daily, ORDER_KEY, TRACKED))
+        new_rows = stored(scd2.apply_merge(before, plan, ORDER_KEY, TRACKED, utc_now()))
+
+        mark_stale_months(warehouse, current(old_rows), current(new_rows))
+        silver.upsert(new_rows, cleared=orders)
+        facts = order_facts(one_row_per_order(current(new_rows)), discounts)
+        refresh_sales(warehouse, warehouse.keyed("gold.fact_orders").upsert(facts, cleared=orders))

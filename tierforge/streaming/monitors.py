@@ -1,50 +1,68 @@
 """Hourly quality figures that are kept current while data streams in.
 
-An hour's row is rewritten whenever the hour gains rows, so the running hour is visible too. Its
-state is dropped once the stream has moved on by more than ``OPEN_FOR``.
+The streams hold no state and have no watermark, so a row counts however late it is delivered. Each
+micro-batch is stored under its own id, which makes a replay replace the first attempt.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tierforge.functions.numbers import share_of
-from tierforge.functions.times import instant_of_utc, utc_of_instant
+from tierforge.functions.times import start_of_hour
 from tierforge.operators.cdc import message_latencies
 from tierforge.plans.inputs import Inputs
-from tierforge.plans.orders import order_faults
+from tierforge.plans.orders import ORDER_COLUMNS, order_faults
 from tierforge.plans.service_levels import LATENCY_LIMIT_MS, LATENCY_SHARE
-from tierforge.plans.warehouse import Warehouse
+from tierforge.plans.warehouse import BY_DAY_OF_HOUR, Warehouse
 from tierforge.quality.loads import AlertRules
-from tierforge.streaming.sinks import upsert_into
-
-OPEN_FOR = "48 hours"
-
-_NULL_COUNTS = {
-    "null_customers": "customer_id",
-    "null_amounts": "order_amount",
-    "null_statuses": "status",
-}
+from tierforge.sources.catalog import publish_view
+from tierforge.streaming.sinks import resumable
+
+HOURLY_METRICS_VIEW = """
+SELECT hour_start,
+       source_system,
+       sum(total_rows) AS total_rows,
+       sum(null_customers) AS null_customers,
+       sum(null_amounts) AS null_amounts,
+       sum(null_statuses) AS null_statuses,
+       sum(invalid_rows) AS invalid_rows,
+       greatest(sum(null_customers), sum(null_amounts), sum(null_statuses))
+           > {max_null_share} * sum(total_rows) AS null_warning
+FROM {counts}
+GROUP BY hour_start, source_system
+"""
 
 
 def watch_loads(
     warehouse: Warehouse, bronze: DataFrame, every: timedelta | None = None
 ) -> StreamingQuery:
-    """Keep each sender's hourly row, null and fault counts in audit.hourly_load_metrics."""
+    """Keep each sender's hourly row, null and fault counts in audit.hourly_load_metrics.
+
+    That is a view, which adds up the counts of the micro-batches in audit.batch_load_counts.
+    """
     faults = order_faults(F.to_date("loaded_at"))
-    metrics = _hourly(
-        bronze,
-        "loaded_at",
-        ["source_system"],
-        F.count("*").alias("total_rows"),
-        *(F.count_if(F.isnull(column)).alias(name) for name, column in _NULL_COUNTS.items()),
-        F.count_if(faults["bad_amount"] | faults["future_date"]).alias("invalid_rows"),
-    )
-    tolerated = share_of(F.col("total_rows"), AlertRules.max_null_share)
-    flagged = metrics.withColumn("null_warning", F.greatest(*_NULL_COUNTS) > tolerated)
-    return upsert_into(flagged, warehouse, "audit.hourly_load_metrics", every)
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        hour = start_of_hour(F.col("loaded_at")).alias("hour_start")
+        counts = batch.groupBy(hour, "source_system").agg(
+            F.count("*").alias("total_rows"),
+            F.count_if(F.isnull("customer_id")).alias("null_customers"),
+            F.count_if(F.isnull("order_amount")).alias("null_amounts"),
+            F.count_if(F.isnull("status")).alias("null_statuses"),
+            F.count_if(faults["bad_amount"] | faults["future_date"]).alias("invalid_rows"),
+        )
+        table = warehouse.append_only("audit.batch_load_counts")
+        table.append(counts, batch_id)
+        query = HOURLY_METRICS_VIEW.format(
+            counts=table.name, max_null_share=AlertRules.max_null_share
+        )
+        publish_view(warehouse.spark, warehouse.catalog_name("audit.hourly_load_metrics"), query)
+
+    counted = bronze.select("loaded_at", "source_system", *ORDER_COLUMNS)
+    writer = resumable(counted, warehouse, "audit.hourly_load_metrics", every)
+    return writer.foreachBatch(count).start()
 
 
 def watch_latency(
@@ -52,35 +70,41 @@ def watch_latency(
 ) -> StreamingQuery:
     """Keep each hour's latency figures in audit.hourly_latency.
 
-    The percentile comes from a sketch, so an hour's state stays small however busy the hour is.
+    Latencies are landed by day, and the hours that a batch touches are computed again from them.
+    The percentile comes from a sketch, so tasks share the work of a busy hour.
     """
-    figures = _hourly(
-        message_latencies(messages),
-        "received_at",
-        [],
-        F.count("*").alias("message_count"),
-        F.count_if(F.col("latency_ms") >= LATENCY_LIMIT_MS).alias("slow_count"),
-        F.percentile_approx("latency_ms", LATENCY_SHARE).alias("p99_latency_ms"),
-    )
-    judged = figures.withColumn("passed", F.col("p99_latency_ms") < LATENCY_LIMIT_MS)
-    return upsert_into(judged, warehouse, "audit.hourly_latency", every)
+
+    def measure(batch: DataFrame, batch_id: int) -> None:
+        landed = warehouse.append_only("audit.message_latencies", BY_DAY_OF_HOUR)
+        hourly = warehouse.keyed("audit.hourly_latency")
+        hours = landed.append(batch, batch_id).select("hour_start").distinct()
+        days = landed.read().where(F.col(BY_DAY_OF_HOUR.column).isin(hourly.partitions_of(hours)))
+        hourly.upsert(_latency_figures(days.join(hours, "hour_start", "left_semi")))
+
+    hour = start_of_hour(F.col("received_at")).alias("hour_start")
+    latencies = message_latencies(messages).select(hour, "latency_ms")
+    writer = resumable(latencies, warehouse, "audit.hourly_latency", every)
+    return writer.foreachBatch(measure).start()
 
 
 def stream_load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly quality metrics per sender once all of bronze has streamed past."""
     warehouse = Warehouse.scratch(spark)
     watch_loads(warehouse, Inputs(spark, data_dir).stream("bronze_orders")).awaitTermination()
-    return warehouse.table("audit.hourly_load_metrics").read()
+    return warehouse.read("audit.hourly_load_metrics")
 
 
 def stream_latency_sla(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour of the change stream, the estimated 99th percentile latency against its limit."""
     warehouse = Warehouse.scratch(spark)
     watch_latency(warehouse, Inputs(spark, data_dir).stream("order_cdc_log")).awaitTermination()
-    return warehouse.table("audit.hourly_latency").read()
+    return warehouse.read("audit.hourly_latency")
 
 
-def _hourly(rows: DataFrame, time: str, by: list[str], *measures: Column) -> DataFrame:
-    timed = rows.withColumn("_time", instant_of_utc(F.col(time))).withWatermark("_time", OPEN_FOR)
-    hours = timed.groupBy(F.window("_time", "1 hour").alias("hour_start"), *by).agg(*measures)
-    return hours.withColumn("hour_start", utc_of_instant(F.col("hour_start.start")))
+def _latency_figures(latencies: DataFrame) -> DataFrame:
+    figures = latencies.groupBy("hour_start").agg(
+        F.count("*").alias("message_count"),
+        F.count_if(F.col("latency_ms") >= LATENCY_LIMIT_MS).alias("slow_count"),
+        F.percentile_approx("latency_ms", LATENCY_SHARE).alias("p99_latency_ms"),
+    )
+    return figures.withColumn("passed", F.col("p99_latency_ms") < LATENCY_LIMIT_MS)

@@ -27,15 +27,3 @@ def append_to(
     return resumable(rows, warehouse, table, every).toTable(
         name, format="parquet", partitionBy=by, path=warehouse.storage.home(name)
     )
-
-
-def upsert_into(
-    aggregate: DataFrame, warehouse: Warehouse, table: str, every: timedelta | None
-) -> StreamingQuery:
-    """Keep a keyed table equal to a streaming aggregate, writing only the groups that change."""
-
-    def upsert(groups: DataFrame, _batch_id: int) -> None:
-        warehouse.keyed(table).patch(groups)
-
-    writer = resumable(aggregate, warehouse, table, every)
-    return writer.outputMode("update").foreachBatch(upsert).start()
