@@ -7,9 +7,9 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
 from tests.llm.corpora import odd_rows, table
-from tests.support import evaluate
+from tests.support import frame
 from tierforge.llm.piece_lattice import Lattice, Vocabulary
-from tierforge.llm.tokenization import DEFAULT_MODEL, Tokenizer, tokenize
+from tierforge.llm.tokenization import DEFAULT_MODEL, detokenize, tokenize
 
 MODEL_FILE = os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
 LIBRARY = SentencePieceProcessor(model_file=MODEL_FILE)
@@ -33,15 +33,15 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark):
 
 
 def test_a_literal_word_mark_survives(spark):
-    tokenizer, texts = Tokenizer(spark, MODEL_FILE), ["a▁b", "▁", " ▁ "]
-    back = evaluate(spark, lambda text: tokenizer.decode(tokenizer.encode(text)), "string", texts)
-    assert back == texts
+    rows = list(enumerate(["a▁b", "▁", " ▁ "]))
+    assert detokenize(tokenize(table(spark, rows), MODEL_FILE), MODEL_FILE).collect() == rows
 
 
 def test_decoding_skips_ids_without_text(spark):
     word, half_a_character = LIBRARY.encode("word"), LIBRARY.piece_to_id("<0xC3>")
     lists = [None, [], [1, *word, None, -5, 99_999, 2], [half_a_character]]
-    assert evaluate(spark, Tokenizer(spark).decode, "array<int>", lists) == ["", "", "word", "�"]
+    decoded = detokenize(frame(spark, "doc_id long, token_ids array<int>", enumerate(lists)))
+    assert [row.text for row in decoded.collect()] == ["", "", "word", "\ufffd"]
 
 
 def test_no_rows(spark):

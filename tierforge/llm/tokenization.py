@@ -8,103 +8,101 @@ broadcast, and the model file need exist on the driver alone.
 import os
 from array import array
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierforge.llm.batches import MEGABYTE, bounds_of, cut_bytes, flat_bytes, in_chunks
+from tierforge.llm.batches import MEGABYTE, Batches, bounds_of, cut_bytes, flat_bytes, in_chunks
 from tierforge.llm.corpus import texts
 from tierforge.llm.piece_lattice import Lattice, Vocabulary
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 _SPACE = ord(" ")
+_CHUNKS_PER_TRIE = 32
 _WORDS_AT_ONCE = 1 << 16
 _TEXTS_AT_ONCE = 256
 
 
-class Tokenizer:
-    """Column functions for one model, by default the one in the folder TOKENIZER_DIR.
-
-    Ids are those of the SentencePiece library, with one exception for the sake of exact decoding:
-    a literal word mark (U+2581) in a text is encoded as its bytes instead of as a space.
-    """
-
-    def __init__(self, spark: SparkSession, model_file: str | None = None):
-        model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
-        self._fields = spark.sparkContext.broadcast(vars(Vocabulary.load(model_file)))
-
-    def encode(self, text: Column) -> Column:
-        """The ids of a whole text, without start or end ids; none for a null or empty one."""
-        fields = self._fields
-
-        @F.arrow_udf("array<int>")
-        def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            lattice = Lattice(Vocabulary(**fields.value))
-            for marked in batches:
-                yield _encoded(marked, lattice)
-
-        return encoded(F.when(text != "", F.concat(F.lit(" "), text)).otherwise(""))
-
-    def decode(self, ids: Column) -> Column:
-        """The text of an array of ids; empty for a null array.
-
-        Null, control and unknown ids are skipped. Bytes that form no character become U+FFFD.
-        """
-        fields = self._fields
+def tokenize(docs: DataFrame, model_file: str | None = None) -> DataFrame:
+    """One row per input row: doc_id, token_ids (without start or end), n_tokens and round_trip.
 
-        @F.arrow_udf("binary")
-        def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            surfaces = pa.array([*Vocabulary(**fields.value).surfaces(), b""])
-            for lists in batches:
-                firsts = range(0, len(lists), _TEXTS_AT_ONCE)
-                some = (lists[first : first + _TEXTS_AT_ONCE] for first in firsts)
-                yield pa.concat_arrays([_decoded(each, surfaces) for each in some])
+    The model is by default the one in the folder TOKENIZER_DIR. Ids are those of the SentencePiece
+    library, with one exception for the sake of exact decoding: a literal word mark (U+2581) is
+    encoded as its bytes instead of as a space. ``round_trip`` says that the ids decode to the
+    text.
 
-        return F.make_valid_utf8(decoded(ids.cast("array<int>")).cast("string"))
+    A null or empty text has no tokens, a long one is encoded whole, and equal texts get equal ids.
+    Of two paths that tie, the one with the longer last piece wins. Ids of documents are only passed
+    on. No rows give no rows; other columns are ignored.
+    """
+    fields = _broadcast_vocabulary(docs.sparkSession, model_file)
+
+    def encoded(batches: Batches) -> Iterator[pa.RecordBatch]:
+        vocabulary = Vocabulary(**fields.value)
+        lattice, surfaces = Lattice(vocabulary), pa.array(vocabulary.surfaces())
+        for chunks in batched(in_chunks(batches, MEGABYTE), _CHUNKS_PER_TRIE):
+            for chunk, ids in zip(chunks, _encoded([each["text"] for each in chunks], lattice)):
+                text = chunk["text"].cast(pa.binary())
+                yield pa.record_batch(
+                    {
+                        "doc_id": chunk["doc_id"],
+                        "token_ids": ids,
+                        "n_tokens": ids.value_lengths().cast(pa.int64()),
+                        "round_trip": pc.equal(_decoded(ids, surfaces), text),
+                    }
+                )
+
+    return texts(docs).mapInArrow(
+        encoded, "doc_id long, token_ids array<int>, n_tokens long, round_trip boolean"
+    )
 
 
-def tokenize(docs: DataFrame, model_file: str | None = None) -> DataFrame:
-    """One row per input row: doc_id, token_ids, n_tokens, and round_trip.
+def detokenize(tokens: DataFrame, model_file: str | None = None) -> DataFrame:
+    """The doc_id and text of each row of doc_id and token_ids. A null array gives an empty text.
 
-    ``round_trip`` says that decoding the ids gave the text back. A null or empty text has no
-    tokens, a long one is encoded whole, and equal texts get equal ids. Of two paths that tie, the
-    one with the longer last piece wins. Ids of documents are only passed on. No rows give no rows;
-    other columns are ignored.
+    Null, control and unknown ids are skipped. Bytes that form no character become U+FFFD.
     """
-    tokenizer = Tokenizer(docs.sparkSession, model_file)
-    text, ids = F.col("text"), F.col("token_ids")
-    # Spark holds back the other columns of a row while Python works on it, so keep those small.
-    encoded = texts(docs).select(
-        "doc_id", F.md5(text).alias("digest"), tokenizer.encode(text).alias("token_ids")
-    )
-    return encoded.select(
-        "doc_id",
-        ids,
-        F.size(ids).cast("long").alias("n_tokens"),
-        (F.md5(tokenizer.decode(ids)) == F.col("digest")).alias("round_trip"),
+    fields = _broadcast_vocabulary(tokens.sparkSession, model_file)
+
+    def decoded(batches: Batches) -> Iterator[pa.RecordBatch]:
+        surfaces = pa.array(Vocabulary(**fields.value).surfaces())
+        for batch in batches:
+            for first in range(0, len(batch), _TEXTS_AT_ONCE):
+                ids, lists = batch[first : first + _TEXTS_AT_ONCE].columns
+                yield pa.record_batch({"doc_id": ids, "text": _decoded(lists, surfaces)})
+
+    return (
+        tokens.select(F.col("doc_id").cast("long"), F.col("token_ids").cast("array<int>"))
+        .mapInArrow(decoded, "doc_id long, text binary")
+        .withColumn("text", F.make_valid_utf8(F.col("text").cast("string")))
     )
 
 
-def _encoded(marked: pa.Array, lattice: Lattice) -> pa.Array:
-    """The ids of texts that begin with their first word's mark."""
-    chunks = in_chunks([pa.record_batch({"text": marked})], 2 * MEGABYTE)
-    words, first_words = zip(*(_marked_words(chunk["text"]) for chunk in chunks))
+def _broadcast_vocabulary(spark: SparkSession, model_file: str | None) -> Broadcast:
+    model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
+    return spark.sparkContext.broadcast(vars(Vocabulary.load(model_file)))
+
+
+def _encoded(chunks: list[pa.Array], lattice: Lattice) -> Iterator[pa.Array]:
+    """The ids of each chunk's texts, from one walk through the distinct words of all chunks."""
+    words, first_words = zip(*map(_marked_words, chunks))
     words = pa.chunked_array(words).dictionary_encode().chunks
     ids_by_word = _encoded_words(words[0].dictionary.cast(pa.string()), lattice)
-    lists = []
     for chunk, firsts in zip(words, first_words):
         ids = ids_by_word.take(chunk.indices)
-        lists.append(pa.ListArray.from_arrays(ids.offsets.take(firsts), ids.values))
-    return pa.concat_arrays(lists)
+        yield pa.ListArray.from_arrays(ids.offsets.take(firsts), ids.values)
 
 
-def _marked_words(marked: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def _marked_words(strings: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Words with the spaces before them, then an empty one; and where each text's words begin."""
-    data, bounds = flat_bytes(marked)
+    marked = [text and b" " + text for text in strings.cast(pa.binary()).to_pylist()]
+    data, bounds = flat_bytes(pa.array(marked))
     spaces, begins = data == _SPACE, np.zeros(len(data) + 1, bool)
     begins[1:-1] = spaces[1:] & ~spaces[:-1]
     begins[bounds] = True
@@ -127,6 +125,6 @@ def _encoded_words(distinct: pa.Array, lattice: Lattice) -> pa.Array:
 
 def _decoded(lists: pa.Array, surfaces: pa.Array) -> pa.Array:
     ids = lists.flatten().fill_null(-1).to_numpy().view(np.uint32)
-    data, bounds = flat_bytes(surfaces.take(np.minimum(ids, len(surfaces) - 1)))
+    data, bounds = flat_bytes(surfaces.take(pa.array(ids, mask=ids >= len(surfaces))))
     marked = cut_bytes(data, bounds[bounds_of(lists.value_lengths().fill_null(0).to_numpy())])
     return pa.array([text.removeprefix(b" ") for text in marked.to_pylist()], pa.binary())
