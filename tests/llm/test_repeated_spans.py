@@ -3,10 +3,11 @@ import re
 from collections import Counter
 from itertools import compress
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.corpora import edited, odd_rows, prose, table
-from tests.support import bag, plan_of
+from tests.support import bag, local_path, plan_of
 from tierforge.llm.corpus import keyed_texts
 from tierforge.llm.repeated_spans import cut_repeats, remove_repeats
 from tierforge.llm.suffix_index import SuffixIndex
@@ -72,6 +73,10 @@ def test_levels_merge_like_a_binary_counter_and_divided_groups_lose_nothing(spar
     assert outcome(cut_repeats(index, group_rows=10)) == bag(brute_force(rows, 20))
 
     older, newer = (level.suffixes for level in index.levels)
+    assert len(older.inputFiles()) == index.workspace.partitions
+    for file in older.inputFiles():
+        prefixes = pq.read_table(local_path(file))["prefix"].to_pylist()
+        assert prefixes == sorted(prefixes)
     assert "Exchange" not in plan_of(older.join(newer.hint("merge"), "prefix", "left_semi"))
 
 

@@ -73,7 +73,7 @@ class SuffixIndex:
         self.levels.append(Level(1, new))
         while len(self.levels) > 1 and self.levels[-1].batches == self.levels[-2].batches:
             (batches, newer), (_, older) = self.levels.pop(), self.levels.pop()
-            merged = self.workspace.store_sorted(older.union(newer), "prefix")
+            merged = self.workspace.store_sorted(_side_by_side(older, newer), "prefix")
             self.levels.append(Level(2 * batches, merged))
             self.workspace.release(older, newer)
 
@@ -85,5 +85,10 @@ class SuffixIndex:
         return reduce(DataFrame.union, found)
 
 
+def _side_by_side(older: DataFrame, newer: DataFrame) -> DataFrame:
+    # Spark pairs the buckets of a union only if it unites rows. Bare scans would be columnar.
+    return older.union(newer).filter(F.col("prefix").isNotNull())
+
+
 def _meeting(suffixes: DataFrame, others: DataFrame) -> DataFrame:
     return suffixes.join(others.hint("merge"), "prefix", "left_semi")
