@@ -1,6 +1,7 @@
 from datetime import date, datetime
 from itertools import pairwise
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -29,6 +30,14 @@ def test_clustered_files_hold_consecutive_key_ranges(spark, awkward_dir):
     assert in_key_order[0].file_no == 1
 
 
+def test_a_partitioned_table_is_clustered_within_its_partitions(warehouse, inputs):
+    facts = warehouse.table("gold.fact_orders")
+    facts.replace(inputs["source_orders"].dropna(subset="customer_id"))
+    for file in layout.recluster(facts, ["customer_id"]).inputFiles():
+        customers = pq.ParquetFile(local_path(file)).read()["customer_id"].to_pylist()
+        assert customers == sorted(customers)
+
+
 def test_a_scan_of_recent_days_prunes_partitions_and_pushes_its_filter(spark, sample_dir):
     recent = layout.scan_recent_partitions(spark, sample_dir)
     folders = {local_path(file).parent.name for file in recent.inputFiles()}

@@ -102,6 +102,17 @@ def test_check_latency(report):
     )
 
 
+def test_cdc_audit_trail(report):
+    old, new = {"order_id": 1, "amount": 5, "status": "a"}, {"order_id": 1, "amount": 5.004}
+    messages = [("u", old, new), ("d", new, None), ("u", old, old), ("r", None, old)]
+    log = [
+        {"log_seq": n, "payload": json.dumps({"op": op, "ts_ms": 1, "before": was, "after": now})}
+        for n, (op, was, now) in enumerate(messages)
+    ]
+    found = report("cdc_audit_trail", "log_seq field_name old_value new_value", order_cdc_log=log)
+    assert found == bag([(0, "status", "a", None), (1, "amount", "5.00", None)])
+
+
 def test_late_arrival_profile(report):
     changes = [at(10) + TICK, at(10), at(9) + TICK, at(9), at(8)]
     loads = rows(

@@ -169,7 +169,7 @@ def test_a_query_result_is_stored_but_never_over_an_existing_folder(spark, sampl
 
 def test_a_new_process_continues_from_what_the_last_one_published(sample_dir, tmp_path):
     def backfill(day):
-        command = f"backfill --bronze bronze_orders --first-day {day} --last-day {day}".split()
+        command = f"backfill --bronze bronze_orders --first-day {day} --last-day 2026-02-22".split()
         return subprocess.run(
             [sys.executable, "-m", "tierforge", *command, "--inputs", sample_dir, "--warehouse=wh"],
             cwd=tmp_path,
@@ -179,5 +179,5 @@ def test_a_new_process_continues_from_what_the_last_one_published(sample_dir, tm
             timeout=300,
         )
 
-    assert backfill("2026-02-13").returncode == 0
-    assert "backfill from 2026-02-14" in backfill("2026-02-20").stderr
+    assert backfill("2026-02-08").returncode == 0
+    assert "backfill from 2026-02-23" in backfill("2026-02-25").stderr

@@ -14,6 +14,7 @@ from tierforge.plans.fan_out import stacked
 from tierforge.plans.inputs import Inputs
 from tierforge.plans.warehouse import Warehouse
 from tierforge.sources.catalog import publish_view
+from tierforge.sources.history_tables import SETTLED_ON
 
 DIMENSION_ATTRIBUTES = ("customer_name", "country", "segment")
 
@@ -56,7 +57,8 @@ def dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_role_views(warehouse: Warehouse, roles: Sequence[str] = ROLES) -> dict[str, DataFrame]:
     """Create the view gold.customers_<role> over silver.customers for each role. Copies no row."""
     customers = warehouse.table("silver.customers")
-    columns = customers.read().columns
+    # The merges' own columns come and go, and a view that named one would break.
+    columns = [name for name in customers.read().drop(SETTLED_ON).columns if name[0] != "_"]
     views = {}
     for role in roles:
         shown = ", ".join(masked_columns(columns, CUSTOMER_POLICIES, role))

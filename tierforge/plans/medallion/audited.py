@@ -17,7 +17,7 @@ from tierforge.quality import checks
 from tierforge.quality.gates import Verdict, judge
 from tierforge.quality.loads import baselines
 from tierforge.quality.run_log import GatedLoad
-from tierforge.sources.partitioned_tables import batch_id_at
+from tierforge.sources.partitioned_tables import BATCH_ID, batch_id_at
 
 # The share of the previous day's logged rows that each layer must reach.
 VOLUME_SHARES = {"bronze.orders_raw": 0.8, "silver.orders": 0.75}
@@ -64,8 +64,7 @@ def load_audited_days(
     logged = {row.run_date for row in warehouse.runs.read().where(in_range).collect()}
     for offset in range((last_day - first_day).days + 1):
         if (day := first_day + timedelta(days=offset)) not in logged:
-            bronze = warehouse.append_only("bronze.orders_raw")
-            bronze.append(loaded_on(deliveries, day), batch_id_at(day))
+            _land_day(warehouse, deliveries, day)
             merge_gated_day(warehouse, warehouse.runs.read(), day, now)
     publish_dashboard(warehouse)
     return warehouse.runs.read().where(in_range)
@@ -90,3 +89,12 @@ def audited_daily_loads(
         "validation_passed",
         "load_duration_minutes",
     )
+
+
+def _land_day(warehouse: Warehouse, deliveries: DataFrame, day: date) -> None:
+    """Append the day's rows as one replayable batch, less those that another job has landed."""
+    bronze, rows = warehouse.append_only("bronze.orders_raw"), loaded_on(deliveries, day)
+    if bronze.exists():
+        landed = loaded_on(bronze.read(), day).where(F.col(BATCH_ID) != batch_id_at(day))
+        rows = rows.join(landed, "row_seq", "left_anti")
+    bronze.append(rows, batch_id_at(day))

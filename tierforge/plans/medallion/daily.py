@@ -62,6 +62,8 @@ def run_day(
     if day <= (warehouse.progress(EXTRACTED_THROUGH).get() or date.min):
         batch = loaded_on(warehouse.read("bronze.orders_raw"), day)
         counts = [batch.count(), current(warehouse.read("silver.orders")).count()]
+    elif (next_day - day).days > 1:
+        raise ValueError(f"Silver is merged beyond {day}; restore it to that day first.")
     else:
         _land_extract(warehouse, source, day, now)
         verdicts = merge_gated_day(warehouse, runs, day, now)

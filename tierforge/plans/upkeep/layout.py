@@ -12,6 +12,7 @@ from tierforge.plans.defaults import BUSINESS_DAY
 from tierforge.plans.inputs import Inputs
 from tierforge.plans.orders import ORDER_COLUMNS, ORDER_VERSION_COLUMNS
 from tierforge.plans.warehouse import BY_LOAD_YEAR, Warehouse, loaded_on
+from tierforge.sources.keyed_tables import KeyedTable
 from tierforge.sources.tables import Table
 
 
@@ -40,7 +41,10 @@ def storage_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recluster(table: Table, keys: Sequence[str]) -> DataFrame:
     """Rewrite a table clustered by ``keys``, or unclustered without any. Returns its new files."""
-    return table.spark.table(table.replace(clustered(table.read(), keys)).base)
+    rows = table.read()
+    if isinstance(table, KeyedTable):
+        rows, keys = table.by.apply(rows), [table.by.column, *keys]
+    return table.spark.table(table.replace(clustered(rows, keys)).base)
 
 
 def cluster_silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:

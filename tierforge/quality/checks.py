@@ -11,7 +11,7 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 from decimal import Decimal
-from functools import reduce
+from functools import cache, reduce
 from operator import add
 
 from pyspark.sql import Column, DataFrame
@@ -193,12 +193,12 @@ def states_groups(
 def unique(keys: Sequence[str], name: str = "unique") -> Check:
     """No combination of ``keys`` repeats, nulls included. Counts the surplus rows."""
     rows = _total("copies")
-    return Check(name, keys, rows - F.count("*"), rows, reshape=_per_key(keys))
+    return Check(name, keys, rows - F.count("*"), rows, reshape=_per_key(*keys))
 
 
 def single_row_per_key(keys: Sequence[str], name: str) -> Check:
     """Like :func:`unique`, but counts the keys that repeat."""
-    return Check(name, keys, F.count_if(F.col("copies") > 1), reshape=_per_key(keys))
+    return Check(name, keys, F.count_if(F.col("copies") > 1), reshape=_per_key(*keys))
 
 
 def has_parent(key: str, parents: DataFrame, name: str, count_keys: bool = False) -> Check:
@@ -215,7 +215,9 @@ def has_parent(key: str, parents: DataFrame, name: str, count_keys: bool = False
     return Check(name, [key], missing, _total(weight), reshape=reshape)
 
 
-def _per_key(keys: Sequence[str]) -> Reshape:
+@cache
+def _per_key(*keys: str) -> Reshape:
+    # One function per key, so that all checks on that key share a branch.
     return lambda rows, by: count_per_key(rows, [*by, *keys])
 
 

@@ -19,7 +19,7 @@ from tierforge.sources.storage import Storage
 from tierforge.sources.tables import Draft, Table
 
 # The first day of the merge that moved a version to the closed table; null among the open rows.
-SETTLED_ON = "_settled_on"
+SETTLED_ON = "settled_on"
 
 
 class HistoryTable(Table):

@@ -26,7 +26,7 @@ class KeyedTable(Table):
 
     def read(self) -> DataFrame:
         """The published rows, even if a stream has changed partitions since the last read."""
-        return self._partitioned(self.base()).read().drop(self.by.column)
+        return self._partitioned(self.base() or self.name).read().drop(self.by.column)
 
     def partitions_of(self, keys: DataFrame) -> list[int]:
         """The partitions in which the keys of some rows belong."""
@@ -73,7 +73,12 @@ class KeyedTable(Table):
         return stored.where(F.col(self.by.column).isin(partitions)).drop(self.by.column)
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
-        # Few files per partition, while a large partition is still written by many tasks.
+        """Few files per partition, though many tasks write a large one.
+
+        Rows that already have their partition column are taken to be arranged as wanted.
+        """
+        if self.by.column in rows.columns:
+            return rows
         return self.by.apply(rows).hint("rebalance", self.by.column)
 
     def _partitioned(self, base: str) -> PartitionedTable:
