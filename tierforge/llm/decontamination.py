@@ -15,6 +15,7 @@ from tierforge.llm.corpus import keyed_texts, using, without
 from tierforge.llm.workspace import Workspace, broadcast_if_small
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
+_SIEVE_CELLS = 1 << 22
 
 
 def _offsets(mask: str) -> list[int]:
@@ -111,7 +112,8 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance) -> Da
     doc_seeds = _seeds(texts.select("key", _words(F.col("text")).alias("words")), tolerance.masks)
     # Hits with the same shift between document and item lie on one passage and are verified once.
     hits = workspace.store(
-        doc_seeds.join(broadcast_if_small(item_seeds), "seed")
+        _sifted(doc_seeds, item_seeds)
+        .join(item_seeds, "seed")
         .groupBy("key", "item", (F.col("position") - F.col("item_position")).alias("shift"))
         .agg(F.min("position").alias("first"), F.max("position").alias("last"))
     )
@@ -142,6 +144,19 @@ def _seeds(rows: DataFrame, masks: tuple[str, ...]) -> DataFrame:
     )
 
 
+def _sifted(doc_seeds: DataFrame, item_seeds: DataFrame) -> DataFrame:
+    """Drop, before any shuffle, nearly all seeds that no item has.
+
+    The sieve is a Bloom filter of 64-bit cells. It has at most _SIEVE_CELLS rows however large the
+    benchmark is, and never holds back a seed that an item has.
+    """
+    cell = F.pmod("seed", F.lit(_SIEVE_CELLS))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(seed >> {at} & 63))" for at in (32, 40, 48)))
+    sieve = item_seeds.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("set_bits"))
+    passes = (cell == F.col("cell")) & (bits.bitwiseAND(F.col("set_bits")) == bits)
+    return doc_seeds.join(F.broadcast(sieve), passes, "left_semi")
+
+
 def _passages(texts: DataFrame, hits: DataFrame, tolerance: Tolerance) -> DataFrame:
     """The words within a window of the hits: key, item, shift, start and passage."""
 
