@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 
 from tierforge.llm.batches import Batches, bounds_of, in_chunks, run_starts, translated
 from tierforge.llm.corpus import texts
-from tierforge.llm.workspace import Workspace
 
 UNDETERMINED = "und"
 MAX_MODEL_CELLS = 1 << 26
 
+_COUNTS = "lang string, bucket long, uses long"
 _GAP = ord(" ")
 _CHARACTERS_AT_ONCE = 1 << 17
 _SCRAMBLE = np.uint32(0x9E3779B1)
@@ -89,16 +89,18 @@ class LanguageIdentifier:
         before anything is collected, which bounds what is broadcast later.
         """
         examples = docs.select(docs["lang"].cast("string").alias("lang"), docs["text"]).dropna()
-        cells = examples.mapInArrow(
-            partial(_count, ngrams=ngrams), "lang string, bucket long, uses long"
-        )
-        workspace, buckets = Workspace(docs.sparkSession), 1 << ngrams.bits
-        cells = workspace.store(cells.groupBy("lang", "bucket").agg(F.sum("uses").alias("uses")))
-        if cells.select("lang").distinct().count() * buckets > MAX_MODEL_CELLS:
+        buckets = 1 << ngrams.bits
+        if docs.select("lang").dropna().distinct().count() * buckets > MAX_MODEL_CELLS:
             raise ValueError("So many languages need fewer buckets; lower the n-grams' bits.")
-        rows = cells.groupBy("lang").agg(F.collect_list(F.struct("bucket", "uses")).alias("cells"))
-        rows = rows.toArrow().sort_by("lang")
-        workspace.release(cells)
+        rows = (
+            examples.mapInArrow(partial(_count, ngrams=ngrams), _COUNTS)
+            .groupBy("lang", "bucket")
+            .agg(F.sum("uses").alias("uses"))
+            .groupBy("lang")
+            .agg(F.collect_list(F.struct("bucket", "uses")).alias("cells"))
+            .toArrow()
+            .sort_by("lang")
+        )
 
         documents, matrix = np.zeros(len(rows)), np.zeros((len(rows), buckets), np.float32)
         for language, row in enumerate(rows["cells"]):
