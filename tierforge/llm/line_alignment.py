@@ -84,14 +84,12 @@ def _aligned_blocks(docs: DataFrame, overlap: Overlap) -> DataFrame:
             F.transform("lines", lambda line: F.xxhash64(line)).alias("hashes"),
             F.transform("lines", lambda line: F.length(line)).alias("sizes"),
         )
+        .dropDuplicates(["key"])
     )
-    pairs = _overlapping_pairs(outlines, overlap, workspace)
-    later = outlines.dropDuplicates(["key"])
-    # Shuffled afresh, so that adaptive execution can split a source that many documents copy.
-    sources = workspace.store(later).toDF("source", "source_hashes", "source_sizes")
     aligned = (
-        pairs.join(later, "key")
-        .join(sources, "source")
+        _overlapping_pairs(outlines, overlap, workspace)
+        .join(outlines, "key")
+        .join(outlines.toDF("source", "source_hashes", "source_sizes"), "source")
         .mapInArrow(
             partial(_align, min_chars=overlap.min_block_chars),
             f"{KEY}, source_id long, start int, stop int",
@@ -104,7 +102,7 @@ def _aligned_blocks(docs: DataFrame, overlap: Overlap) -> DataFrame:
         aligned.groupBy("key")
         .agg(blocks.alias("blocks"))
         .withColumn("removed", F.array_distinct(F.flatten(numbers)))
-        .join(later, "key")
+        .join(outlines, "key")
         .select("key", "blocks", "removed", F.forall(left, lambda size: size == 0).alias("emptied"))
     )
 
