@@ -8,7 +8,6 @@ import xxhash
 
 from tests.llm.corpora import edited, odd_rows, prose, table
 from tests.support import bag
-from tierforge.llm import workspace
 from tierforge.llm.components import connected_components
 from tierforge.llm.hamming_search import (
     allocate_thresholds,
@@ -98,8 +97,7 @@ def test_a_large_corpus_gets_wider_partitions():
     assert [partition_count(count, 4) for count in (0, 10**6, 10**10)] == [3, 3, 2]
 
 
-def test_long_chains_and_a_hub_are_resolved_without_broadcasts(spark, monkeypatch):
-    monkeypatch.setattr(workspace, "BROADCAST_ROWS", -1)
+def test_long_chains_and_a_hub_are_resolved(spark):
     rng = random.Random(16)
     chain = rng.sample(range(-500, 500), 1000)
     edges = [*zip(chain, chain[1:]), *((2000, n) for n in range(1000, 1500)), (7000, 7000)]

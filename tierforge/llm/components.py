@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierforge.llm.batches import Batches
-from tierforge.llm.workspace import Workspace, broadcast_if_small
+from tierforge.llm.workspace import Workspace
 
 _EDGES_AT_ONCE = 1 << 19
 
@@ -24,11 +24,11 @@ def connected_components(edges: DataFrame, workspace: Workspace) -> DataFrame:
     edges = workspace.store(_thinned(edges))
     while not _are_stars(edges):
         lowest = _lowest_neighbours(edges, workspace)
-        lifted = edges.join(broadcast_if_small(lowest.toDF("root", "lowest")), "root", "left")
+        lifted = edges.join(lowest.toDF("root", "lowest"), "root", "left")
         large = workspace.store(lifted.select("node", F.coalesce("lowest", "root").alias("root")))
         workspace.release(edges, lowest)
         lowest = _lowest_neighbours(large, workspace)
-        small = large.join(broadcast_if_small(lowest), "node").select("root", "lowest")
+        small = large.join(lowest, "node").select("root", "lowest")
         edges = workspace.store(_thinned(small.union(lowest).distinct()))
         workspace.release(large, lowest)
     return edges.distinct()
