@@ -28,7 +28,7 @@ def exact_duplicates(docs: DataFrame, block_bytes: int = 1024) -> DataFrame:
     """Group the documents whose texts are identical, and keep the largest id of each group.
 
     Returns one row per input row: doc_id, keep_id, group_size, kept, and text_sha256 as a lasting
-    reference to the text. Null and empty texts form one group. Repeats of a row all count, and at
+    label for the text. Null and empty texts form one group. Repeats of a row all count, and at
     most one of them is kept. A null id is kept only where its group has no other. A long text
     costs one more level for each doubling. No rows give no rows; other columns are ignored.
     """

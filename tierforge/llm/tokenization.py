@@ -2,7 +2,7 @@
 
 A task cuts its texts into marked words, encodes each distinct word once, and looks the rest up.
 Nothing is shuffled, so no frequent word or source can overload a task. Only the vocabulary is
-broadcast, and the model file need exist on the driver alone.
+broadcast, so the executors do not need the model file.
 """
 
 import os
