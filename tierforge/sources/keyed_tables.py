@@ -15,6 +15,9 @@ from tierforge.sources.scratch import materialized
 from tierforge.sources.storage import Storage
 from tierforge.sources.tables import Draft, Table
 
+# One in so many of a shuffle's tasks writes a file of a given partition.
+_TASKS_PER_WRITER = 128
+
 
 class KeyedTable(Table):
     """A partitioned table that is replaced as a whole, by partition, or key by key."""
@@ -73,13 +76,15 @@ class KeyedTable(Table):
         return stored.where(F.col(self.by.column).isin(partitions)).drop(self.by.column)
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
-        """Few files per partition, though many tasks write a large one.
+        """Deal each partition to a few tasks, so that partitions are written side by side.
 
         Rows that already have their partition column are taken to be arranged as wanted.
         """
         if self.by.column in rows.columns:
             return rows
-        return self.by.apply(rows).hint("rebalance", self.by.column)
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        share = F.pmod(F.hash(*rows.columns), F.lit(max(1, tasks // _TASKS_PER_WRITER)))
+        return self.by.apply(rows).repartition(tasks, self.by.column, share)
 
     def _partitioned(self, base: str) -> PartitionedTable:
         return PartitionedTable(self.storage, base, self.by)
