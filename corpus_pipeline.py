@@ -5,6 +5,8 @@ works on all that the stage before it kept. All but the last return the columns
 whatever their names, and pass on null values in them. No documents give no documents.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from tierforge.llm.queries import training_labels
 from tierforge.llm.simhash import drop_near_duplicates
 from tierforge.llm.tokenization import tokenize
 from tierforge.llm.workspace import Workspace
+from tierforge.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,3 +75,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         workspace.release(*stored)
         stored = [docs]
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line or under spark-submit."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("inputs", help="the folder of documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the token ids, as Parquet")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.inputs).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
