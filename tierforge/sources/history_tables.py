@@ -79,5 +79,6 @@ class HistoryTable(Table):
             return []
         days = self._closed_days()
         while days and rows.where(F.col(SETTLED_ON) == days[-1]).isEmpty():
-            self.closed.drop_partitions(SETTLED_ON, days.pop().isoformat().__eq__)
+            days.pop()
+        self.closed.drop_partitions(SETTLED_ON, lambda day: date.fromisoformat(day) not in days)
         return days
