@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import SparkFiles
 
-from tierforge.llm.ngram_counts import hashed, shard_slices
+from tierforge.llm.batches import bounds_of
+from tierforge.llm.ngram_counts import hashed, shard_slices, sorted_with_order
 
 _MAPPED_SHARDS = 8192
 
@@ -41,12 +42,18 @@ class HashArrays:
 
         Few combinations of counts occur, so each hash holds only the number of its combination.
         """
-        _, firsts, codes, _ = np.unique_all(hashed(values))
-        combinations = pa.FixedSizeListArray.from_arrays(values[:, firsts].T.ravel(), self.width)
-        codes = codes.astype(np.min_scalar_type(len(firsts)))
-        batch = pa.record_batch(
-            {"hash": sorted_hashes, "values": pa.DictionaryArray.from_arrays(codes, combinations)}
-        )
+        codes = pa.array(hashed(values)).dictionary_encode().indices.to_numpy()
+        examples = np.zeros(codes.max(initial=-1) + 1, int)
+        examples[codes] = np.arange(len(codes))
+        slots = self._slots(sorted_hashes, len(sorted_hashes))
+        arrays = {
+            "hashes": sorted_hashes,
+            "directory": bounds_of(np.bincount(slots)).astype(np.uint32),
+            "codes": codes.astype(np.min_scalar_type(len(examples))),
+            "combinations": values[:, examples].T.astype(np.int64).ravel(),
+        }
+        lists = [pa.ListArray.from_arrays([0, len(array)], array) for array in arrays.values()]
+        batch = pa.record_batch(lists, list(arrays))
         store, folder = self._store()
         path = f"{folder}/{shard}.arrow"
         draft = f"{path}.{uuid.uuid4().hex}"
@@ -54,29 +61,52 @@ class HashArrays:
             file.write_batch(batch)
         store.move(draft, path)
 
-    def opened(self) -> Callable[[np.ndarray], np.ndarray]:
-        """In a task: a function from hashes to a column of numbers each, zeros where unknown."""
+    def opened(self) -> Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]:
+        """In a task: a function that looks hashes up, each distinct one once.
+
+        It gives a column of numbers per distinct hash, zeros if unknown, and each hash's column.
+        """
         mapped = lru_cache(_MAPPED_SHARDS)(self._mapped)
 
-        def look_up(hashes: np.ndarray) -> np.ndarray:
-            order = hashes.argsort()
-            wanted, found = hashes[order], np.zeros((len(hashes), self.width), np.int64)
-            for shard, part in shard_slices(wanted, self.shard_bits):
-                stored, codes, combinations = mapped(shard)
-                if len(stored):
-                    at = stored[:-1].searchsorted(wanted[part])
-                    hits = stored[at] == wanted[part]
-                    found[order[part][hits]] = combinations.take(codes[at[hits]], axis=0)
-            return found.T
+        def look_up(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            in_order, order = sorted_with_order(hashes)
+            is_first = np.append(True, in_order[1:] != in_order[:-1])
+            wanted, columns = in_order[is_first], np.empty(len(hashes), np.int32)
+            columns[order] = np.cumsum(is_first, dtype=np.int32) - 1
+            parts = shard_slices(wanted, self.shard_bits)
+            found = [self._found(wanted[part], *mapped(shard)) for shard, part in parts]
+            return np.hstack(found), columns
 
         return look_up
 
-    def _mapped(self, shard: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _found(
+        self,
+        wanted: np.ndarray,
+        hashes: np.ndarray,
+        directory: np.ndarray,
+        codes: np.ndarray,
+        combinations: np.ndarray,
+    ) -> np.ndarray:
+        """The directory leads to within a few places of a hash, which spares most cache misses."""
+        if not len(hashes):
+            return np.zeros((self.width, len(wanted)), np.int64)
+        at = directory.take(self._slots(wanted, len(hashes)), mode="clip").astype(np.int64)
+        for step in (8, 4, 2, 1):
+            at += step * (hashes.take(at + (step - 1), mode="clip") < wanted)
+        further = np.flatnonzero(hashes.take(at, mode="clip") < wanted)
+        at[further] = hashes.searchsorted(wanted[further])
+        values = combinations.reshape(-1, self.width).take(codes.take(at, mode="clip"), axis=0)
+        return np.multiply(values.T, hashes.take(at, mode="clip") == wanted, order="C")
+
+    def _slots(self, hashes: np.ndarray, stored: int) -> np.ndarray:
+        """Places in the directory of a shard of ``stored`` hashes, four to eight in each."""
+        bits = (stored >> 3).bit_length() or 1
+        return (hashes << self.shard_bits >> 64 - bits).view(np.int64)
+
+    def _mapped(self, shard: int) -> list[np.ndarray]:
         folder = self._store()[1] if self.mounted else SparkFiles.get(self.folder.split("/")[-1])
         with pa.memory_map(f"{folder}/{shard}.arrow") as source:
-            hashes, values = pa.ipc.open_file(source).get_batch(0).columns
-        combinations = values.dictionary.flatten().to_numpy().view(np.int64)
-        return hashes.to_numpy(), values.indices.to_numpy(), combinations.reshape(-1, self.width)
+            return [array.values.to_numpy() for array in pa.ipc.open_file(source).get_batch(0)]
 
     def _store(self) -> tuple[FileSystem, str]:
         if is_mounted(self.folder):

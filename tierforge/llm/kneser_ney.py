@@ -2,7 +2,7 @@
 
 Spark counts the words, then the longest n-grams, and derives each shorter order from the one above.
 Nothing is pruned. Every order becomes sorted hash arrays in the shared folder, so scoring is one
-pass over the texts with no shuffle, and no part of the model passes through the driver.
+pass over the texts with no shuffle, and no part of the model is collected or broadcast.
 
 Tokens are the runs between ASCII white space with A-Z in lower case, and one end token per text.
 """
@@ -10,6 +10,7 @@ Tokens are the runs between ASCII white space with A-Z in lower case, and one en
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import zip_longest
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from tierforge.llm.batches import MEGABYTE, Batches, bounds_of, in_chunks
 from tierforge.llm.corpus import texts
 from tierforge.llm.hash_arrays import HashArrays, is_mounted
-from tierforge.llm.ngram_counts import NGRAMS_AT_ONCE, Counting, extended, hashed, tallies
+from tierforge.llm.ngram_counts import NGRAMS_AT_ONCE, Counting, hashed, tallies
 from tierforge.llm.workspace import Workspace
 
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
@@ -118,7 +119,8 @@ class KneserNey:
         add_one_total = self.vocabulary.total + self.vocabulary.distinct + 1
         for chunk in in_chunks(batches, _TEXT_AT_ONCE):
             words, tokens, lengths = _tokenized(chunk["text"])
-            counts, ids = known_words(hashed(words[None]))
+            entries, columns = known_words(hashed([words]))
+            counts, ids = entries.take(columns, axis=1)
             stream, places = _with_starts(ids[tokens], lengths, len(self.orders))
             probabilities = self._probabilities(stream, known_ngrams)[places]
             per_text = partial(np.add.reduceat, indices=bounds_of(lengths)[:-1])
@@ -137,20 +139,21 @@ class KneserNey:
     def _probabilities(self, stream: np.ndarray, known_ngrams: list[Callable]) -> np.ndarray:
         """The probability of each id after those before it, interpolated from order 1 upwards."""
         once, twice, *more = self.orders[0].counts_of_counts
-        contexts = np.array([[self.orders[0].total], [once], [twice], [sum(more)]])
+        totals = np.array(self.orders[0].total)
+        freed = np.dot(self.orders[0].discounts, [once, twice, sum(more)])
         probabilities = np.full(len(stream), 1 / (self.vocabulary.distinct + 1))
-        hashes, possible = np.zeros(len(stream), np.uint64), stream != _UNKNOWN
-        for table, look_up in zip(self.orders, known_ngrams):
-            hashes = extended(np.roll(hashes, 1), stream)
-            found = np.zeros((table.arrays.width, len(stream)), np.int64)
-            found[:, possible] = look_up(hashes[possible])
-            counts, totals = found[0], contexts[0]
-            kept = counts - np.array([0, *table.discounts])[np.minimum(counts, 3)]
-            freed = sum(discount * n for discount, n in zip(table.discounts, contexts[1:]))
+        ngrams, possible = [], stream != _UNKNOWN
+        for table, look_up, longer in zip_longest(self.orders, known_ngrams, self.orders[1:]):
+            ngrams.insert(0, np.roll(stream, len(ngrams)))
+            (counts, *as_context), entries = look_up(hashed(ngrams) * possible)
+            kept = (counts - np.array([0, *table.discounts]).take(counts, mode="clip"))[entries]
             np.divide(kept + freed * probabilities, totals, out=probabilities, where=totals > 0)
-            # A longer n-gram can be known only if both the n-grams within it are.
-            seen = found.any(axis=0)
-            contexts, possible = np.roll(found[1:], 1, axis=1), seen & np.roll(seen, 1)
+            if longer:
+                before = np.roll(entries, 1)
+                totals = as_context[0][before]
+                freed = sum(map(np.multiply, longer.discounts, as_context[1:]))[before]
+                # A longer n-gram can be known only if both the n-grams within it are.
+                possible = (totals > 0) & (counts + as_context[0] > 0)[entries]
         return probabilities
 
 
@@ -169,7 +172,7 @@ def _tokenized(strings: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _with_starts(ids: np.ndarray, lengths: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
     """The ids with a full context of start marks before each text, and the places of the ids."""
     places = np.arange(len(ids)) + np.repeat(np.arange(1, len(lengths) + 1) * (order - 1), lengths)
-    stream = np.full(places[-1] + 1, _START, np.uint64)
+    stream = np.full(places[-1] + 1, _START, np.uint64 if ids.max() >> 32 else np.uint32)
     stream[places] = ids
     return stream, places
 
@@ -190,10 +193,10 @@ def _ngram_tallies(batches: Batches, vocabulary: HashArrays, order: int) -> Iter
     known_words = vocabulary.opened()
     for chunk in in_chunks(batches, _TEXT_AT_ONCE):
         words, tokens, lengths = _tokenized(chunk["text"])
-        _, ids = known_words(hashed(words[None]))
-        stream, places = _with_starts(ids[tokens], lengths, order)
+        (_, ids), columns = known_words(hashed([words]))
+        stream, places = _with_starts(ids[columns][tokens], lengths, order)
         ngrams = [stream[places - back] for back in reversed(range(order))]
-        yield np.array([*ngrams, np.ones(len(places), np.uint64)])
+        yield np.array([*ngrams, np.ones(len(places), stream.dtype)])
 
 
 def _shorter_tallies(batches: Batches, n: int) -> Iterator[np.ndarray]:
@@ -201,7 +204,7 @@ def _shorter_tallies(batches: Batches, n: int) -> Iterator[np.ndarray]:
     for _, tally in tallies(batches):
         tally = tally[: n + 1].compress(tally[n] > 0, axis=1)
         counts = tally[n]
-        shorter = np.zeros((n - 1 + _LOWER_ORDER_VALUES, 2 * len(counts)), np.uint64)
+        shorter = np.zeros((n - 1 + _LOWER_ORDER_VALUES, 2 * len(counts)), tally.dtype)
         endings, contexts = np.hsplit(shorter, 2)
         endings[: n - 1], endings[n - 1] = tally[1:n], 1
         contexts[: n - 1], contexts[n] = tally[: n - 1], counts

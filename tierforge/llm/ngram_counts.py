@@ -8,7 +8,7 @@ An n-gram's hash decides its shard, and tasks add up before they send. So a freq
 weighs no more on its shard than any other.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
@@ -24,6 +24,7 @@ from tierforge.llm.batches import Batches, run_starts
 
 NGRAMS_AT_ONCE = 1 << 19
 
+_FIT_THE_CACHE = 1 << 13
 _BLOCKS = "shard long, block binary"
 # The increment and the multipliers of the SplitMix64 generator.
 _INCREMENT, _FIRST, _SECOND = np.array(
@@ -31,23 +32,42 @@ _INCREMENT, _FIRST, _SECOND = np.array(
 )
 
 
-def extended(hashes: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """The 64-bit hashes of sequences after one more value. The empty sequence hashes to zero."""
-    mixed = hashes + (values + np.uint64(1)) * _INCREMENT
+def _extended(hashes: np.ndarray, values: np.ndarray) -> np.ndarray:
+    mixed = values * _INCREMENT
+    mixed += hashes + _INCREMENT
     for shift, factor in ((30, _FIRST), (27, _SECOND)):
         mixed ^= mixed >> shift
         mixed *= factor
     return mixed ^ (mixed >> 31)
 
 
-def hashed(matrix: np.ndarray) -> np.ndarray:
-    """The hash of each column."""
-    hashes = np.zeros(matrix.shape[1], np.uint64)
-    for values in matrix:
-        hashes = extended(hashes, values)
+def hashed(matrix: Sequence[np.ndarray]) -> np.ndarray:
+    """The 64-bit hash of each column of unsigned numbers."""
+    hashes = np.zeros(len(matrix[0]), np.uint64)
+    for first in range(0, len(hashes), _FIT_THE_CACHE):
+        piece = slice(first, first + _FIT_THE_CACHE)
+        for values in matrix:
+            hashes[piece] = _extended(hashes[piece], values[piece])
     return hashes
 
 
+def sorted_with_order(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes in order, and the index that each had.
+
+    Sorting values is several times faster than sorting indices, so the index rides in the low bits.
+    That can leave a few neighbours swapped, which a second, adaptive sort puts right.
+    """
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    tagged = hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64)
+    tagged.sort()
+    order = (tagged & low_bits).view(np.int64)
+    in_order = hashes.take(order)
+    if (in_order[1:] < in_order[:-1]).any():
+        order = order[in_order.argsort(kind="stable")]
+        in_order = hashes.take(order)
+    return in_order, order
+
+
 def shard_slices(sorted_hashes: np.ndarray, bits: int) -> Iterator[tuple[int, slice]]:
     """Each shard that sorted hashes fall into, by their first ``bits``, and their stretch of it."""
     shards = sorted_hashes >> np.uint64(1) >> np.uint64(63 - bits)
@@ -97,36 +117,39 @@ class Counting:
 
     def _totals(self, batches: Batches) -> Iterator[pa.RecordBatch]:
         for shard, blocks in groupby(tallies(batches), itemgetter(0)):
-            sums = np.zeros((self.keys + self.values, 0), np.uint64)
-            for matrix in _joined(blocks):
-                _, sums = self._combined(np.hstack([sums, matrix]))
+            sums = np.zeros((self.keys + self.values, 0), np.uint32)
+            for some in _gathered(blocks):
+                _, sums = self._combined(np.hstack([sums, *some]))
             yield _rows({shard: sums})
 
     def _combined(self, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The distinct hashes in order, and a tally with one column for each."""
-        hashes = hashed(matrix[: self.keys])
-        order = hashes.argsort()
-        starts = run_starts(hashes[order])
-        firsts = order[starts]
-        sums = [np.add.reduceat(values[order], starts) for values in matrix[self.keys :]]
-        return hashes[firsts], np.array([*(key[firsts] for key in matrix[: self.keys]), *sums])
+        if matrix[self.keys :].sum(dtype=np.uint64) > np.iinfo(matrix.dtype).max:
+            matrix = matrix.astype(np.uint64)
+        hashes, order = sorted_with_order(hashed(matrix[: self.keys]))
+        starts, repeats = run_starts(hashes), np.flatnonzero(hashes[1:] == hashes[:-1])
+        combined = matrix.take(order[starts], axis=1)
+        sources, targets = order[repeats + 1], repeats - np.arange(len(repeats))
+        for sums, values in zip(combined[self.keys :], matrix[self.keys :]):
+            np.add.at(sums, targets, values.take(sources))
+        return hashes[starts], combined
 
 
 def _regrouped(batches: Batches) -> Iterator[np.ndarray]:
     for _, blocks in groupby(tallies(batches), itemgetter(0)):
-        yield from _joined(blocks)
+        yield from map(np.hstack, _gathered(blocks))
 
 
-def _joined(blocks: Iterable[tuple[int, np.ndarray]]) -> Iterator[np.ndarray]:
+def _gathered(blocks: Iterable[tuple[int, np.ndarray]]) -> Iterator[list[np.ndarray]]:
     pending, size = [], 0
     for _, matrix in blocks:
         pending.append(matrix)
         size += matrix.shape[1]
-        if size >= NGRAMS_AT_ONCE:
-            joined, pending, size = np.hstack(pending), [], 0
-            yield joined
+        if size >= 2 * NGRAMS_AT_ONCE:
+            yield pending
+            pending, size = [], 0
     if pending:
-        yield np.hstack(pending)
+        yield pending
 
 
 def _rows(by_shard: dict[int, np.ndarray]) -> pa.RecordBatch:
@@ -135,16 +158,17 @@ def _rows(by_shard: dict[int, np.ndarray]) -> pa.RecordBatch:
 
 
 def _packed(matrix: np.ndarray) -> bytes:
-    """Height and byte width, then each row byte plane by byte plane, which compresses well."""
-    narrow = np.ascontiguousarray(matrix, np.min_scalar_type(matrix.max(initial=0)))
-    planes = narrow.view(np.uint8).reshape(*narrow.shape, narrow.itemsize).swapaxes(1, 2)
-    return bytes(planes.shape[:2]) + zstandard.compress(planes.tobytes(), 1)
+    """Height and byte width, then byte plane by byte plane, which compresses well."""
+    width = int(matrix.max(initial=0)).bit_length() // 8 + 1
+    planes = [(matrix >> 8 * byte).astype(np.uint8).tobytes() for byte in range(min(width, 8))]
+    return bytes([len(matrix), len(planes)]) + zstandard.compress(b"".join(planes), 1)
 
 
 def _unpacked(block: bytes) -> np.ndarray:
     height, width = block[:2]
-    planes = np.frombuffer(zstandard.decompress(block[2:]), np.uint8).reshape(height, width, -1)
-    wide = np.zeros((height, planes.shape[2], 8), np.uint8)
-    for byte in range(width):
-        wide[:, :, byte] = planes[:, byte]
-    return wide.view("<u8")[:, :, 0]
+    planes = np.frombuffer(zstandard.decompress(block[2:]), np.uint8).reshape(width, height, -1)
+    matrix = planes[-1].astype(np.uint32 if width <= 4 else np.uint64)
+    for plane in planes[-2::-1]:
+        matrix <<= 8
+        matrix |= plane
+    return matrix
