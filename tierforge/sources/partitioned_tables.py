@@ -38,7 +38,10 @@ class Partitioning:
 
 
 class PartitionedTable:
-    """A table in which a write replaces the partitions that it has rows for."""
+    """A table in which a write replaces the partitions that it has rows for.
+
+    ``prepare`` may add helper columns to everything that is written.
+    """
 
     def __init__(
         self,
@@ -156,7 +159,9 @@ class AppendOnlyTable(PartitionedTable):
         """
         batch_id = batch_id_at(utc_now()) if batch_id is None else batch_id
         self._replace(rows.drop(BATCH_ID), {BATCH_ID: batch_id}, is_emptied=lambda _: True)
-        return self.spark.table(self.name).where(F.col(BATCH_ID) == batch_id).drop(BATCH_ID)
+        helpers = set(self._prepare(rows).columns) - set(rows.columns)
+        stored = self.spark.table(self.name).where(F.col(BATCH_ID) == batch_id)
+        return stored.drop(BATCH_ID, *helpers)
 
     def append_values(
         self, values: Iterable[Sequence], schema: str, batch_id: int | None = None
