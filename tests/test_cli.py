@@ -9,11 +9,13 @@ import pytest
 
 from tests.support import assert_matches_statement, bag
 from tierforge.cli import EXIT_CHECK_FAILED, main
+from tierforge.plans.defaults import RUN_TIME
 from tierforge.plans.gold.sales import pivot_sales_by_status
 from tierforge.plans.medallion.backfill import backfill_missed_days
 from tierforge.plans.medallion.daily import daily_orders_medallion
 from tierforge.plans.migration.legacy_jobs import customer_master_lookups, regional_totals_export
 from tierforge.plans.orders import ORDER_VERSION_COLUMNS
+from tierforge.quality.loads import baseline_rows
 from tierforge.streaming.change_log import stream_dedup
 from tierforge.streaming.medallion import stream_medallion
 
@@ -56,6 +58,8 @@ def test_upkeep_between_two_halves_of_a_backfill_loses_no_progress(run, warehous
         assert run(command) == 0
     history = warehouse.read("silver.orders").select(*ORDER_VERSION_COLUMNS)
     assert_matches_statement(history, backfill_missed_days, sample_dir)
+    baseline = baseline_rows(warehouse.runs.read(), "silver.orders", RUN_TIME.date())
+    assert baseline == history.where("is_current").count()
     assert warehouse.read("audit.retired_folders").where("folder LIKE '%load_date=2023%'").count()
 
 

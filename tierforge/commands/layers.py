@@ -11,7 +11,7 @@ from tierforge.plans.fan_out import replace_tables
 from tierforge.plans.gold.customers import publish_role_views, rebuild_customer_dimension
 from tierforge.plans.gold.facts import rebuild_facts, upsert_recent_facts
 from tierforge.plans.gold.sales import rebuild_sales
-from tierforge.plans.medallion.audited import load_audited_days
+from tierforge.plans.medallion.audited import load_audited_days, logging_last_day
 from tierforge.plans.medallion.backfill import merge_days
 from tierforge.plans.medallion.daily import run_day
 from tierforge.plans.medallion.deliveries import carry_files_to_silver
@@ -33,12 +33,14 @@ def daily(run: Run, day: date, source: str = "source_orders", runs: str = RUN_LO
 
 def backfill(run: Run, first_day: date, last_day: date, bronze: str = "bronze.orders_raw") -> None:
     """Merge a range of missed days into the order history, resuming where a run stopped."""
-    merge_days(run.warehouse, run[bronze], first_day, last_day, run.now)
+    with logging_last_day(run.warehouse, run[bronze], run.now):
+        merge_days(run.warehouse, run[bronze], first_day, last_day, run.now)
 
 
 def rebuild(run: Run, bronze: str = "bronze.orders_raw") -> None:
     """Rebuild the order history and all gold tables from bronze."""
-    rebuild_silver(run.warehouse, run[bronze], run.now)
+    with logging_last_day(run.warehouse, run[bronze], run.now):
+        rebuild_silver(run.warehouse, run[bronze], run.now)
     rebuild_gold(run.warehouse, run["bronze_customers"], run["dim_discounts"])
 
 

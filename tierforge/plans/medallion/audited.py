@@ -1,6 +1,8 @@
 """Daily merges that write the run log, and are gated on what it says about the day before."""
 
 import time
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +14,7 @@ from tierforge.plans.inputs import Inputs
 from tierforge.plans.medallion.backfill import require_ended, stage_days
 from tierforge.plans.monitoring.load_runs import publish_dashboard
 from tierforge.plans.orders import ORDER_COLUMNS
-from tierforge.plans.warehouse import Warehouse, loaded_on
+from tierforge.plans.warehouse import MERGED_THROUGH, Warehouse, loaded_on
 from tierforge.quality import checks
 from tierforge.quality.gates import Verdict, judge
 from tierforge.quality.loads import baselines
@@ -34,10 +36,8 @@ def merge_gated_day(
     expected, loads = baselines(runs, list(VOLUME_SHARES), day), []
 
     def passes(table_name: str, rows: DataFrame, started: float) -> bool:
-        volume = checks.volume(expected.get(table_name), VOLUME_SHARES[table_name])
-        verdict = judge(rows, [volume, checks.null_values(ORDER_COLUMNS)], table_name, day)
-        loads.append(GatedLoad(verdict, expected.get(table_name), time.monotonic() - started))
-        return verdict.passed
+        loads.append(_measured(rows, table_name, day, expected.get(table_name), started))
+        return loads[-1].verdict.passed
 
     batch = loaded_on(warehouse.read("bronze.orders_raw"), day)
     if passes("bronze.orders_raw", batch, time.monotonic()):
@@ -52,6 +52,20 @@ def merge_gated_day(
     return verdicts
 
 
+@contextmanager
+def logging_last_day(warehouse: Warehouse, bronze: DataFrame, now: datetime) -> Iterator[None]:
+    """Log the counts of the last day that the enclosed job merges, as the next day's baselines."""
+    before, started = warehouse.progress(MERGED_THROUGH).get(), time.monotonic()
+    yield
+    if (day := warehouse.progress(MERGED_THROUGH).get()) != before:
+        layers = {
+            "bronze.orders_raw": loaded_on(bronze, day),
+            "silver.orders": current(warehouse.read("silver.orders")),
+        }
+        loads = [_measured(rows, name, day, None, started) for name, rows in layers.items()]
+        warehouse.runs.record_day(loads, now)
+
+
 def load_audited_days(
     warehouse: Warehouse, deliveries: DataFrame, first_day: date, last_day: date, now: datetime
 ) -> DataFrame:
@@ -91,6 +105,13 @@ def audited_daily_loads(
     )
 
 
+def _measured(
+    rows: DataFrame, table_name: str, day: date, baseline: int | None, started: float
+) -> GatedLoad:
+    suite = [checks.volume(baseline, VOLUME_SHARES[table_name]), checks.null_values(ORDER_COLUMNS)]
+    return GatedLoad(judge(rows, suite, table_name, day), baseline, time.monotonic() - started)
+
+
 def _land_day(warehouse: Warehouse, deliveries: DataFrame, day: date) -> None:
     """Append the day's rows as one replayable batch, less those that another job has landed."""
     bronze, rows = warehouse.append_only("bronze.orders_raw"), loaded_on(deliveries, day)
