@@ -98,13 +98,15 @@ def _aligned_blocks(docs: DataFrame, overlap: Overlap) -> DataFrame:
     blocks = F.array_sort(F.collect_set(F.struct("start", "stop", "source_id")))
     numbers = F.transform("blocks", lambda block: F.sequence(block.start, block.stop - 1))
     left = _except_at(F.col("sizes"), F.col("removed"))
-    return workspace.store(
+    losses = workspace.store(
         aligned.groupBy("key")
         .agg(blocks.alias("blocks"))
         .withColumn("removed", F.array_distinct(F.flatten(numbers)))
         .join(outlines, "key")
         .select("key", "blocks", "removed", F.forall(left, lambda size: size == 0).alias("emptied"))
     )
+    # This grows with the corpus, so it is never broadcast. A hash join spares sorting the texts.
+    return losses.hint("shuffle_hash")
 
 
 def _overlapping_pairs(outlines: DataFrame, overlap: Overlap, workspace: Workspace) -> DataFrame:
