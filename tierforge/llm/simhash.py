@@ -96,8 +96,8 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     workspace = Workspace(docs.sparkSession)
     rows = workspace.store(keyed_texts(docs).mapInArrow(fingerprinted, f"{KEY}, fingerprint long"))
     # Each fingerprint becomes dozens of probes, so its size says little about the tasks it needs.
-    spread = rows.select("fingerprint").repartition(workspace.partitions, "fingerprint")
-    links = close_pairs(workspace.store(spread.distinct()), similarity.distance, workspace)
+    spread = rows.select("fingerprint").distinct().repartition(workspace.partitions)
+    links = close_pairs(workspace.store(spread), similarity.distance, workspace)
     roots = connected_components(links, workspace).toDF("fingerprint", "root")
     rooted = rows.join(roots, "fingerprint", "left")
     rooted = workspace.store(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
