@@ -69,7 +69,7 @@ def test_levels_merge_like_a_binary_counter_and_divided_groups_lose_nothing(spar
     for first in range(0, 300, 60):
         index.add(table(spark, rows[first : first + 60]))
         sizes.append([level.batches for level in index.levels])
-    assert sizes == [[1], [2], [2, 1], [4], [4, 1]]
+    assert sizes == [[1], [1, 1], [2, 1], [2, 1, 1], [4, 1]]
     assert outcome(cut_repeats(index, group_rows=10)) == bag(brute_force(rows, 20))
 
     older, newer = (level.suffixes for level in index.levels)

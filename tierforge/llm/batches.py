@@ -64,6 +64,12 @@ def rows_as_bytes(matrix: np.ndarray) -> pa.Array:
     return cut_bytes(matrix, np.arange(len(matrix) + 1) * matrix.shape[1])
 
 
+def firsts_and_twins(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each value is the first of its kind, and whether there is another one like it."""
+    codes = values.dictionary_encode().indices.to_numpy()
+    return np.diff(np.maximum.accumulate(codes), prepend=-1) > 0, np.bincount(codes)[codes] > 1
+
+
 def translated(texts: list[str], code_of: Callable[[str], int]) -> np.ndarray:
     """``code_of`` each character of the texts end to end; it is called once per distinct one."""
     points = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)

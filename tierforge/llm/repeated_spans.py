@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +20,7 @@ from tierforge.llm.batches import (
     Batches,
     bounds_of,
     cut_bytes,
+    firsts_and_twins,
     flat_bytes,
     in_chunks,
     in_whole_groups,
@@ -41,7 +43,7 @@ def remove_repeats(docs: DataFrame, sampling: Sampling = Sampling(), batches: in
     return cut_repeats(index)
 
 
-def cut_repeats(index: SuffixIndex, group_rows: int = 10_000) -> DataFrame:
+def cut_repeats(index: SuffixIndex, group_rows: int = 2000) -> DataFrame:
     """Remove each byte that lies in a window of the index's length which also starts elsewhere.
 
     Returns one row per indexed row: doc_id, n_bytes, spans (the maximal removed runs of UTF-8
@@ -111,7 +113,11 @@ def _contexts(index: SuffixIndex, group_rows: int) -> DataFrame:
 
 
 def _cut_contexts(batches: Batches, sampling: Sampling) -> Iterator[pa.RecordBatch]:
-    for chunk in in_chunks(batches, MEGABYTE):
+    """Each mark with its bytes. Of marks with the very same bytes, one carries them for all.
+
+    Such twins are repeated whatever else is found. They travel as bare runs, spread over tasks.
+    """
+    for chunk in in_chunks(batches, 2 * MEGABYTE):
         data, bounds = flat_bytes(chunk["text"])
         owners = pc.list_parent_indices(chunk["marks"]).to_numpy()
         marks = pa.RecordBatch.from_struct_array(chunk["marks"].flatten())
@@ -119,9 +125,26 @@ def _cut_contexts(batches: Batches, sampling: Sampling) -> Iterator[pa.RecordBat
         frames = sliding_window_view(padded, sampling.reach + sampling.length)
         inside = _context_mask(marks, sampling)
         contexts = frames[bounds[owners] + marks["offset"].to_numpy()][inside]
-        yield marks.append_column("key", chunk["key"].take(owners)).append_column(
-            "context", cut_bytes(contexts, bounds_of(np.count_nonzero(inside, axis=1)))
-        )
+        contexts = cut_bytes(contexts, bounds_of(np.count_nonzero(inside, axis=1)))
+        marks = marks.append_column("key", chunk["key"].take(owners))
+        is_first, has_twin = firsts_and_twins(contexts)
+        carriers = marks.append_column("context", contexts).filter(is_first)
+        yield carriers
+        yield _bare_runs(marks.filter(has_twin)).cast(carriers.schema)
+
+
+def _bare_runs(marks: pa.RecordBatch) -> pa.RecordBatch:
+    offset, before, after, run = (marks[column].to_numpy() for column in PLACE)
+    nothing = np.zeros_like(offset)
+    return pa.record_batch(
+        {
+            "group": np.arange(len(marks)) + (TaskContext.get().partitionId() << 32),
+            "divided": nothing.astype(bool),
+            **dict(zip(PLACE, (offset - before, nothing, nothing, before + after + run))),
+            "key": marks["key"],
+            "context": pa.repeat(b"", len(marks)),
+        }
+    )
 
 
 def _context_mask(marks: pa.RecordBatch, sampling: Sampling) -> np.ndarray:
@@ -162,7 +185,7 @@ def _compare(batches: Batches, sampling: Sampling) -> Iterator[pa.RecordBatch]:
         rows, edges = np.nonzero(np.diff(repeated, axis=1, prepend=False, append=False))
         edges = origins[rows] + edges
         yield _spans(chunk, rows[::2], edges[::2], edges[1::2] - 1 + length)
-        yield _periodic_spans(chunk)
+        yield _settled_spans(chunk)
 
 
 def _ranks_and_common_prefixes(strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -174,8 +197,8 @@ def _ranks_and_common_prefixes(strings: np.ndarray) -> tuple[np.ndarray, np.ndar
     return order.argsort(), differs.argmax(axis=1)
 
 
-def _periodic_spans(chunk: pa.RecordBatch) -> pa.RecordBatch:
-    rows = np.flatnonzero(chunk["period_run"].to_numpy())
+def _settled_spans(chunk: pa.RecordBatch) -> pa.RecordBatch:
+    rows = np.flatnonzero(chunk["run"].to_numpy())
     offset, before, after, run = (chunk[column].to_numpy()[rows] for column in PLACE)
     return _spans(chunk, rows, offset - before, offset + after + run)
 

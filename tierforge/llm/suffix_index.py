@@ -1,9 +1,9 @@
 """A logarithmic family of sparse suffix arrays over a corpus that arrives in batches.
 
 Each batch gets a suffix array of its own, which is merge-scanned against the existing levels for
-suffixes that begin alike. Two levels that hold equally many batches then merge, like the digits of
-a binary counter. After n batches there are at most log2(n) + 1 levels, and no suffix has been
-rewritten more than log2(n) times.
+suffixes that begin alike. Before that, levels that hold equally many batches merge, like the digits
+of a binary counter. So batch n meets at most log2(n) levels, and no suffix has been rewritten more
+than log2(n) times.
 
 All arrays are divided into the same buckets by prefix, and each bucket is sorted. Only a new batch
 is shuffled; scans and merges go bucket by bucket.
@@ -69,13 +69,13 @@ class SuffixIndex:
         return reduce(DataFrame.union, self._matches)
 
     def _insert(self, new: DataFrame) -> None:
-        self._matches.append(self.workspace.store(self._merge_scan(new)))
-        self.levels.append(Level(1, new))
         while len(self.levels) > 1 and self.levels[-1].batches == self.levels[-2].batches:
             (batches, newer), (_, older) = self.levels.pop(), self.levels.pop()
             merged = self.workspace.store_sorted(_side_by_side(older, newer), "prefix")
             self.levels.append(Level(2 * batches, merged))
             self.workspace.release(older, newer)
+        self._matches.append(self.workspace.store(self._merge_scan(new)))
+        self.levels.append(Level(1, new))
 
     def _merge_scan(self, new: DataFrame) -> DataFrame:
         """Both sides of every match within the new array, or between it and a level."""

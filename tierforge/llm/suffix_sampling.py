@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from tierforge.llm.batches import (
     MEGABYTE,
     Batches,
+    firsts_and_twins,
     flat_bytes,
     in_chunks,
     rows_as_bytes,
@@ -26,8 +27,8 @@ from tierforge.llm.batches import (
 from tierforge.llm.corpus import KEY
 
 # Where a suffix starts in its text, and how far the windows that chose it reach before and after
-# that point: its context. In periodic text, `period_run` more bytes hold copies of that context.
-PLACE = ("offset", "before", "after", "period_run")
+# that point: its context. In periodic text, `run` more bytes hold copies of that context.
+PLACE = ("offset", "before", "after", "run")
 
 _WORD = 8
 _WINDOWS_AT_ONCE = 1 << 15
@@ -73,14 +74,14 @@ class Sampling:
             place = dict(zip(PLACE, np.array(place, np.int32)))
             starts = bounds[owners] + place["offset"]
             prefixes = rows_as_bytes(sliding_window_view(data, self.depth)[starts])
-            codes = prefixes.dictionary_encode().indices.to_numpy()
+            is_first, has_twin = firsts_and_twins(prefixes)
             yield pa.record_batch(
                 {
                     "prefix": prefixes,
                     "key": chunk["key"].take(owners),
                     **place,
-                    "matched": (np.bincount(codes)[codes] > 1) | (place["period_run"] > 0),
-                    "represents": np.diff(np.maximum.accumulate(codes), prepend=-1) > 0,
+                    "matched": has_twin | (place["run"] > 0),
+                    "represents": is_first,
                 }
             )
 

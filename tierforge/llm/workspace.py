@@ -48,6 +48,8 @@ class Workspace:
         """Store ``rows`` in sorted buckets, so that such tables join and unite with no shuffle."""
         folder, table = self.new_folder(), f"corpus_step_{unique_label()}"
         writer = rows.repartition(self.partitions, column).write.bucketBy(self.partitions, column)
+        # Sorting scatters the other columns' repeats, so dictionaries would be built in vain.
+        writer = writer.option("parquet.enable.dictionary", False)
         with self._step():
             writer.sortBy(column).saveAsTable(table, format="parquet", path=folder)
         # The DataFrame keeps the files and their layout; the catalog entry is not needed again.
