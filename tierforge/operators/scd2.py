@@ -73,11 +73,14 @@ def is_settled(day: date) -> Column:
 def restore(history: DataFrame, day: date) -> DataFrame:
     """``history`` at the end of ``day``, judged by its dates alone, whichever tool merged it.
 
-    Later versions go, and closed ones that lasted until ``day`` or longer are current again.
+    Later versions go, and closed ones that lasted until ``day`` or longer are current again. Their
+    updated_at returns to created_at, so that a high-water mark taken from it goes back as well.
     Faulty rows are not repaired.
     """
     reopening = {"end_date": F.lit(None), "is_current": F.lit(True)}
     reopening |= {name: F.lit(None) for name in (CLOSED_ON, END_BEFORE) if name in history.columns}
+    if {"created_at", "updated_at"} <= set(history.columns):
+        reopening["updated_at"] = F.col("created_at")
     closed_later = ~F.col("is_current") & (F.col("end_date") >= day)
     return _set_where(history.where(F.col("effective_date") <= day), closed_later, reopening)
 

@@ -10,7 +10,7 @@ from tierforge.operators.incremental import above_mark
 from tierforge.operators.merges import stage_scd2
 from tierforge.plans.bronze.files import ingest_files
 from tierforge.plans.orders import TRACKED, order_faults, valid_per_day
-from tierforge.plans.warehouse import MERGED_ROW_SEQ, Warehouse, loaded_between
+from tierforge.plans.warehouse import FILES_UNDONE_FROM, MERGED_ROW_SEQ, Warehouse, loaded_between
 
 
 def carry_files_to_silver(warehouse: Warehouse, lines: DataFrame, now: datetime) -> DataFrame:
@@ -18,7 +18,8 @@ def carry_files_to_silver(warehouse: Warehouse, lines: DataFrame, now: datetime)
 
     Each version names the file that it came from. The merge starts over at the earliest arrival day
     with unmerged rows, so the job can run several times a day and take files that are found late.
-    Malformed lines and rejects go to quarantine.delivered_orders with their text and reasons.
+    Days that a restore has undone count as unmerged. Malformed lines and rejects go to
+    quarantine.delivered_orders with their text and reasons, once.
     """
     ingest_files(warehouse, lines, now)
     bronze, silver = warehouse.read("bronze.orders_raw"), warehouse.history("silver.orders")
@@ -27,11 +28,14 @@ def carry_files_to_silver(warehouse: Warehouse, lines: DataFrame, now: datetime)
     first_day, first_row, last_row = pending.agg(
         F.min("load_date"), F.min("row_seq"), F.max("row_seq")
     ).first()
-    if first_day or not silver.exists():
-        days = first_day or now.date(), date.max
+    undone = warehouse.progress(FILES_UNDONE_FROM)
+    unmerged_from = min(filter(None, (first_day, undone.get())), default=None)
+    if unmerged_from or not silver.exists():
+        days = unmerged_from or now.date(), date.max
         loads = loaded_between(bronze, *days)
         daily = valid_per_day(loads, carried=["source_file"])
         stage_scd2(silver, daily, TRACKED, days, now, redone=loads).publish()
+        undone.clear()
     if first_day:
         faults = {"malformed": F.col("malformed"), **order_faults(F.col("load_date"))}
         _, rejects = split_valid(pending, faults)

@@ -7,21 +7,25 @@ from pyspark.sql import DataFrame, SparkSession
 from tierforge.operators import scd2
 from tierforge.plans.inputs import Inputs
 from tierforge.plans.orders import ORDER_VERSION_COLUMNS
-from tierforge.plans.warehouse import EXTRACTED_THROUGH, MERGED_THROUGH, MERGED_UNTIL, Warehouse
+from tierforge.plans.warehouse import (
+    EXTRACTED_THROUGH,
+    FILES_UNDONE_FROM,
+    MERGED_ROW_SEQ,
+    MERGED_THROUGH,
+    MERGED_UNTIL,
+    Warehouse,
+)
 
 
 def restore_history(warehouse: Warehouse, name: str, day: date) -> DataFrame:
     """Replace a history with its state at the end of ``day``, and return it.
 
     The order jobs' progress goes back first, so that they merge the later days again even if this
-    stops halfway. Gold is left as it is, until it is rebuilt.
+    stops halfway. Those days also leave the run log, while their check results and alerts stay.
+    Gold is left as it is, until it is rebuilt.
     """
     if name == "silver.orders":
-        midnight = datetime.combine(day + timedelta(days=1), time())
-        limits = {MERGED_THROUGH: day, EXTRACTED_THROUGH: day, MERGED_UNTIL: midnight}
-        for job, limit in limits.items():
-            if (warehouse.progress(job).get() or limit) > limit:
-                warehouse.progress(job).set(limit)
+        _rewind_order_jobs(warehouse, day)
     table = warehouse.table(name)
     return table.replace(scd2.restore(table.read(), day)).read()
 
@@ -33,3 +37,16 @@ def restore_silver_history(
     warehouse = Warehouse.scratch(spark)
     warehouse.table("silver.orders").adopt(Inputs(spark, data_dir).path("silver_orders"))
     return restore_history(warehouse, "silver.orders", day).select(*ORDER_VERSION_COLUMNS)
+
+
+def _rewind_order_jobs(warehouse: Warehouse, day: date) -> None:
+    next_day = day + timedelta(days=1)
+    midnight = datetime.combine(next_day, time())
+    for job, limit in {MERGED_THROUGH: day, EXTRACTED_THROUGH: day, MERGED_UNTIL: midnight}.items():
+        if (warehouse.progress(job).get() or limit) > limit:
+            warehouse.progress(job).set(limit)
+    # The file job's own mark stays, since it also says which rejects are in quarantine already.
+    if warehouse.progress(MERGED_ROW_SEQ).get() is not None:
+        undone = warehouse.progress(FILES_UNDONE_FROM)
+        undone.set(min(next_day, undone.get() or next_day))
+    warehouse.runs.withdraw_days_after(day)

@@ -52,6 +52,9 @@ EXTRACTED_THROUGH = "orders_extracted_through"
 MERGED_UNTIL = "orders_merged_until"
 MERGED_ROW_SEQ = "orders_merged_row_seq"
 
+# The first day that a restore has undone and that the file job has not merged again yet.
+FILES_UNDONE_FROM = "order_files_undone_from"
+
 
 def loaded_between(bronze: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """The bronze rows of some load dates. Of a stored table, only their partitions are read."""

@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tierforge.quality.gates import Verdict
 from tierforge.sources.literals import literal_frame
-from tierforge.sources.partitioned_tables import AppendOnlyTable, batch_id_at
+from tierforge.sources.partitioned_tables import BATCH_ID, AppendOnlyTable, batch_id_at
 
 # run_date is the business day of a gated load. Other runs count for the day on which they ended.
 _SCHEMA = (
@@ -55,5 +56,11 @@ class RunLog:
             rows.append((*run, now, *figures, verdict.day, load.baseline_rows))
         self.table.append_values(rows, _SCHEMA, batch_id)
 
+    def withdraw_days_after(self, day: date) -> None:
+        """Take later business days out of the log, so that they count as not loaded yet."""
+        later = self.read().where(F.col("run_date") > day).select("run_date").distinct()
+        if batch_ids := {batch_id_at(run.run_date) for run in later.collect()}:
+            self.table.drop_partitions(BATCH_ID, lambda batch_id: int(batch_id) in batch_ids)
+
     def _no_runs(self) -> DataFrame:
         return literal_frame(self.table.spark, [], _SCHEMA)

@@ -23,3 +23,7 @@ class Progress:
         """Move the mark."""
         row = self.table.spark.range(1, numPartitions=1).select(mark_literal(mark).alias("mark"))
         self.table.replace(row)
+
+    def clear(self) -> None:
+        """Remove the mark, as if the job had never run."""
+        self.table.drop()
