@@ -32,6 +32,8 @@ def spark(tmp_path_factory):
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        # Scanned rows are counted from stage metrics, which Spark starts to drop at 1,000 stages.
+        "spark.ui.retainedStages": "100000",
         "spark.checkpoint.dir": str(home / "shared"),
         "spark.sql.warehouse.dir": str(home / "catalog"),
         # Far from UTC and with daylight saving, so that any dependence on the zone shows.
