@@ -50,6 +50,49 @@ def test_the_filter_drops_emptied_documents_and_keeps_all_columns(spark):
     assert bag(kept.select("doc_id", "text")) == bag(expected)
 
 
+def aligned_with_all_earlier(rows, min_chars=100):
+    docs = [(doc_id, text.split("\n")) for doc_id, text in rows]
+    for doc_id, lines in docs:
+        removed = {
+            number
+            for source_id, source in docs
+            if source_id < doc_id
+            for start, _, length in common_blocks(lines, source)
+            if sum(map(len, lines[start : start + length])) >= min_chars
+            for number in range(start, start + length)
+        }
+        yield doc_id, "\n".join(line for n, line in enumerate(lines) if n not in removed)
+
+
+@pytest.mark.parametrize("copies", [4, 60])
+@pytest.mark.parametrize(
+    ("firsts", "copy", "left"),
+    [
+        ([["x", A, "y", A, "z"]], ["top {0}", A, "end {0}"], ["top {0}", "end {0}"]),
+        ([[A, B]], [B, A], []),
+        ([["p" * 60], ["q" * 60]], ["top {0}", "p" * 60, "q" * 60], ["top {0}"]),
+    ],
+    ids=["repeated", "swapped", "scattered"],
+)
+def test_odd_first_holders_do_not_shield_the_copies(spark, firsts, copy, left, copies):
+    rows = [(n, "\n".join(lines).format(n)) for n, lines in enumerate(firsts + [copy] * copies)]
+    result = dict(dedup_lines(table(spark, rows)).select("doc_id", "text").collect())
+    assert result == dict(aligned_with_all_earlier(rows))
+    assert all(result[n] == "\n".join(left).format(n) for n in range(len(firsts) + 1, len(rows)))
+
+
+@pytest.mark.parametrize("overlap", [Overlap(), Overlap(min_block_chars=30, rare_count=1)])
+def test_mixed_lines_go_as_if_aligned_with_all_earlier_documents(spark, overlap):
+    rng = random.Random(7)
+    pool = ["", "", *(letter * rng.choice([3, 20, 45, 60, 120]) for letter in "abcdefghijkl")]
+    rows = [
+        (rng.randrange(250), "\n".join(rng.choices([*pool, f"own {n}"], k=rng.randint(1, 9))))
+        for n in range(300)
+    ]
+    result = dedup_lines(table(spark, rows), overlap).select("doc_id", "text")
+    assert bag(result) == bag(aligned_with_all_earlier(rows, overlap.min_block_chars))
+
+
 def test_no_rows(spark):
     assert dedup_lines(table(spark, [])).collect() == []
 

@@ -1,24 +1,29 @@
 """Line deduplication by aligning each document with the earlier ones that it overlaps.
 
-A shared rare line pairs a document with the first one that has the line. That makes at most one
-pair per line, however many copies there are. Pairs are aligned on their line hashes, so the texts
-themselves move only once, when the common blocks are deleted.
+The lines deleted are those that aligning with every earlier document would delete. A common block
+is made of short runs of lines that both documents hold, so only holders of the same run are paired:
+a document meets the first holder of each run, and the other earlier holders for as long as a line
+of that run is left. Pairs are aligned on their line hashes, so the texts themselves move only once,
+when the common blocks are deleted.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierforge.llm.batches import Batches
+from tierforge.llm.batches import Batches, bounds_of, enumerated
 from tierforge.llm.corpus import KEY, document_key, keyed_texts, using
 from tierforge.llm.patience import common_blocks
-from tierforge.llm.workspace import Workspace
+from tierforge.llm.workspace import Workspace, broadcast_if_small
 
 _PADDING = " \t\r\n"
+_RUN_BASE = 0x9E3779B97F4A7C15
+_WAVE_GROWTH = 16
 
 
 @dataclass(frozen=True)
@@ -26,9 +31,9 @@ class Overlap:
     """What counts as an overlap.
 
     A common block is deleted if its lines have ``min_block_chars`` characters together, which
-    spares headings and stock phrases. A line is rare if it occurs at most ``rare_count`` times.
-    Frequent lines pair documents only where they fill a whole block by themselves. Every block
-    thus has a line that pairs, and a passage is not spared for having been copied too often.
+    spares headings and stock phrases. A run of lines is rare if it occurs at most ``rare_count``
+    times. Where its first holder does not delete it, all other holders of a rare run are tried at
+    once, and those of a frequent one in growing waves. That divides the work and spares no line.
     """
 
     min_block_chars: int = 100
@@ -86,15 +91,12 @@ def _aligned_blocks(docs: DataFrame, overlap: Overlap) -> DataFrame:
         )
         .dropDuplicates(["key"])
     )
-    aligned = (
-        _overlapping_pairs(outlines, overlap, workspace)
-        .join(outlines, "key")
-        .join(outlines.toDF("source", "source_hashes", "source_sizes"), "source")
-        .mapInArrow(
-            partial(_align, min_chars=overlap.min_block_chars),
-            f"{KEY}, source_id long, start int, stop int",
-        )
-    )
+    runs = _shared_runs(outlines, overlap, workspace)
+    copied = runs.filter(F.col("source.doc_id") < F.col("key.doc_id"))
+    aligned = workspace.store(_align_pairs(copied, outlines, overlap))
+    pending = workspace.store(_undeleted(copied.drop("source"), aligned))
+    if not pending.isEmpty():
+        aligned = _with_other_holders(aligned, pending, runs, outlines, overlap, workspace)
     blocks = F.array_sort(F.collect_set(F.struct("start", "stop", "source_id")))
     numbers = F.transform("blocks", lambda block: F.sequence(block.start, block.stop - 1))
     left = _except_at(F.col("sizes"), F.col("removed"))
@@ -109,30 +111,141 @@ def _aligned_blocks(docs: DataFrame, overlap: Overlap) -> DataFrame:
     return losses.hint("shuffle_hash")
 
 
-def _overlapping_pairs(outlines: DataFrame, overlap: Overlap, workspace: Workspace) -> DataFrame:
-    """The distinct pairs of a document's key and the key of an earlier source of its lines."""
-    lines = (
-        outlines.select("key", F.posexplode(F.arrays_zip("hashes", "sizes")))
-        .select("key", "pos", "col.*")
-        .toDF("key", "number", "hash", "size")
+def _shared_runs(outlines: DataFrame, overlap: Overlap, workspace: Workspace) -> DataFrame:
+    """Where runs of several ids occur: run, key, start, stop, occurrences and the first source."""
+    runs = outlines.mapInArrow(
+        partial(_shortest_runs, min_chars=max(overlap.min_block_chars, 1)),
+        f"{KEY}, run long, start int, stop int",
     )
     shared = workspace.store(
-        lines.groupBy("hash", "size")
-        .agg(F.min("key").alias("source"), F.count("*").alias("occurrences"))
-        .filter("occurrences > 1")
+        runs.groupBy("run")
+        .agg(
+            F.min("key").alias("source"),
+            F.max("key.doc_id").alias("last_id"),
+            F.count("*").alias("occurrences"),
+        )
+        .filter("source.doc_id < last_id")
+        .drop("last_id")
     )
-    in_order = Window.partitionBy("key", "rare").orderBy("number")
-    stretch = Window.partitionBy("key", "rare", "stretch")
+    return workspace.store(runs.join(shared.hint("shuffle_hash"), "run"))
+
+
+def _shortest_runs(batches: Batches, min_chars: int) -> Iterator[pa.RecordBatch]:
+    """Hash the shortest runs of ``min_chars`` characters that start or end at each line.
+
+    Every line of a block of that size lies in such a run within the block. A collision of two
+    hashes only adds a pair to align.
+    """
+    for batch in batches:
+        owners, numbers = enumerated(batch["sizes"].value_lengths().to_numpy())
+        chars, count = bounds_of(batch["sizes"].flatten().to_numpy()), len(owners)
+        lines = np.arange(count)
+        lasts = chars.searchsorted(chars[:-1] + min_chars) - 1
+        firsts = chars.searchsorted(chars[1:] - min_chars, "right") - 1
+        forward, backward = lasts < count, (firsts >= 0) & (lasts[firsts] != lines)
+        ends = np.hstack([[lines[forward], lasts[forward]], [firsts[backward], lines[backward]]])
+        first, last = ends[:, owners[ends[0]] == owners[ends[1]]]
+        powers, inverses = (
+            np.full(count, pow(_RUN_BASE, sign, 1 << 64), np.uint64).cumprod() for sign in (1, -1)
+        )
+        terms = batch["hashes"].flatten().to_numpy().view(np.uint64) * powers
+        sums = terms.cumsum()
+        yield pa.record_batch(
+            {
+                "key": batch["key"].take(owners[first]),
+                "run": ((sums[last] - sums[first] + terms[first]) * inverses[first]).view(np.int64),
+                "start": pa.array(numbers[first], pa.int32()),
+                "stop": pa.array(numbers[last] + 1, pa.int32()),
+            }
+        )
+
+
+def _undeleted(runs: DataFrame, aligned: DataFrame) -> DataFrame:
+    """The ``runs`` that have a line outside all ``aligned`` blocks of their document."""
+    blocks = aligned.select("key", "start", F.col("stop").alias("block_stop"))
+    in_order = Window.partitionBy("key").orderBy("start")
+    reached = F.max("block_stop").over(in_order.rangeBetween(Window.unboundedPreceding, -1))
     return (
-        lines.join(shared, ["hash", "size"])
-        .filter(F.col("source.doc_id") < F.col("key.doc_id"))
-        .withColumn("rare", (F.col("occurrences") <= overlap.rare_count) & (F.col("size") > 0))
+        runs.unionByName(blocks, allowMissingColumns=True)
+        .withColumn("after_gap", F.col("start") > F.coalesce(reached, F.lit(-1)))
+        .withColumn("stretch", F.count_if("after_gap").over(in_order))
+        .withColumn("deleted_to", F.max("block_stop").over(Window.partitionBy("key", "stretch")))
+        .filter(F.col("stop") > F.coalesce("deleted_to", F.lit(0)))
+        .select(*runs.columns)
+    )
+
+
+def _with_other_holders(
+    aligned: DataFrame,
+    pending: DataFrame,
+    runs: DataFrame,
+    outlines: DataFrame,
+    overlap: Overlap,
+    workspace: Workspace,
+) -> DataFrame:
+    """Add to ``aligned`` until each ``pending`` run is deleted or has met all earlier holders.
+
+    The holders of a run are dealt into waves by a hash, which needs no sorting of a frequent one.
+    """
+    wanted = workspace.store(pending.select("run").distinct())
+    held = runs.join(broadcast_if_small(wanted), "run")
+    outlines = workspace.store(outlines.join(held.hint("shuffle_hash"), "key", "left_semi"))
+    holders = workspace.store(
+        held.join(_shapes(outlines, workspace), "key")
+        .groupBy("run", "occurrences", "shape")
+        .agg(F.min("key").alias("source"))
+        .select("run", "source", F.pmod(F.xxhash64("source"), F.col("occurrences")).alias("turn"))
+    )
+    start, stop = 0, max(overlap.rare_count, 1)
+    while not pending.isEmpty():
+        wave = holders.filter(F.col("turn").between(start, stop - 1))
+        pairs = pending.select("key", "run").distinct().join(wave, "run")
+        earlier = pairs.filter(F.col("source.doc_id") < F.col("key.doc_id"))
+        aligned = aligned.union(workspace.store(_align_pairs(earlier, outlines, overlap)))
+        pending = pending.filter(F.col("occurrences") > stop)
+        if not pending.isEmpty():
+            pending = workspace.store(_undeleted(pending, aligned))
+        start, stop = stop, stop * _WAVE_GROWTH
+    return aligned
+
+
+def _shapes(outlines: DataFrame, workspace: Workspace) -> DataFrame:
+    """Per key a shape, equal for documents that differ only in lines that no other one has.
+
+    Any third document aligns alike with all of one shape, so the first can stand for them.
+    """
+    lines = outlines.select(
+        "key",
+        F.size("sizes").alias("n_lines"),
+        F.posexplode(F.arrays_zip("hashes", "sizes")).alias("number", "line"),
+    ).withColumn("line", F.xxhash64("line"))
+    document = F.xxhash64("key")
+    shared = workspace.store(
+        lines.groupBy("line")
+        .agg((F.min(document) < F.max(document)).alias("shared"))
+        .filter("shared")
+        .select("line")
+    )
+    places = F.array_sort(F.collect_list(F.xxhash64("n_lines", "number", "line")))
+    return (
+        lines.join(broadcast_if_small(shared), "line")
+        .groupBy("key")
+        .agg(F.xxhash64(places).alias("shape"))
+    )
+
+
+def _align_pairs(pairs: DataFrame, outlines: DataFrame, overlap: Overlap) -> DataFrame:
+    """The blocks that each key of ``pairs`` loses to its source: key, source_id, start and stop."""
+    return (
+        pairs.select("key", "source")
         .repartition("key")
-        .withColumn("stretch", F.col("number") - F.row_number().over(in_order))
-        .withColumn("fills_block", F.sum("size").over(stretch) >= overlap.min_block_chars)
-        .filter("rare OR (fills_block AND size > 0)")
-        .select("key", "source")
         .distinct()
+        .join(outlines, "key")
+        .join(outlines.toDF("source", "source_hashes", "source_sizes"), "source")
+        .mapInArrow(
+            partial(_align, min_chars=overlap.min_block_chars),
+            f"{KEY}, source_id long, start int, stop int",
+        )
     )
 
 
