@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tests.llm.corpora import odd_rows, prose, table
 from tests.llm.test_quality import labelled_corpus
-from tests.support import bag
+from tests.support import bag, most_rows_broadcast
 from tierforge.llm.workspace import Workspace
 
 RNG = random.Random(18)
@@ -58,6 +58,16 @@ def test_a_run_encodes_the_survivors(spark, corpus_dir):
     assert all(row.round_trip and row.n_tokens for row in rows)
 
 
+def test_near_dedup_broadcasts_no_more_rows_than_there_are_documents(spark, corpus_dir):
+    docs, kept = documents(spark, PLANTED), []
+
+    def job():
+        kept.extend(corpus_pipeline.remove_near_duplicates(spark, docs, corpus_dir).collect())
+
+    assert 0 < most_rows_broadcast(spark, job) <= len(PLANTED)
+    assert sorted(row.doc_id for row in kept) == [1001, 1002, 1003, 1006]
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_odd_rows_and_no_rows(spark, corpus_dir, name, stage):
     wordless_copies, repeats = 3, 1

@@ -65,6 +65,31 @@ def rows_scanned(spark, job) -> int:
     return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
 
 
+def most_rows_broadcast(spark, job) -> int:
+    """How many rows the largest table has that Spark broadcasts while ``job`` runs."""
+    store = spark._jsparkSession.sharedState().statusStore()
+    as_java = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+
+    def next_execution() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        executions = store.executionsList()
+        return 0 if executions.isEmpty() else executions.last().executionId() + 1
+
+    first, counts = next_execution(), [0]
+    job()
+    for execution in range(first, next_execution()):
+        values = as_java(store.executionMetrics(execution).toSeq())
+        counters = {
+            metric.accumulatorId()
+            for node in as_java(store.planGraph(execution).allNodes())
+            if node.name() == "BroadcastExchange"
+            for metric in as_java(node.metrics())
+            if metric.name() == "number of output rows"
+        }
+        counts += [int(each._2().replace(",", "")) for each in values if each._1() in counters]
+    return max(counts)
+
+
 def local_path(location: str) -> Path:
     return Path(location.removeprefix("file:"))
 

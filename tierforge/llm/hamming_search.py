@@ -50,7 +50,9 @@ def close_pairs(
         return (member < own) & (F.bit_count(member.bitwiseXOR(own)) <= distance)
 
     meets = [probes.part == tiles.part, probes.slot == tiles.slot, F.exists("members", is_close)]
-    return probes.join(tiles, meets).select(
+    # Spark takes the probes to be about as small as their fingerprints and would broadcast them,
+    # though they are dozens of times as many. A merge join holds neither side in memory.
+    return probes.join(tiles.hint("merge"), meets).select(
         "fingerprint", F.explode(F.filter("members", is_close)).alias("neighbour")
     )
 
