@@ -7,7 +7,7 @@ import pytest
 import xxhash
 
 from tests.llm.corpora import edited, odd_rows, prose, table
-from tests.support import bag
+from tests.support import bag, most_rows_broadcast
 from tierforge.llm.components import connected_components
 from tierforge.llm.hamming_search import (
     allocate_thresholds,
@@ -63,6 +63,14 @@ def test_the_filter_keeps_one_whole_row_per_component(spark):
     assert bag(kept.select("doc_id")) == bag(row[:1] for row in leaders)
 
 
+def test_nothing_is_broadcast_for_documents_without_near_copies(spark):
+    rng = random.Random(17)
+    rows, found = [(n, prose(rng, 30)) for n in range(200)], []
+    docs = table(spark, rows)
+    assert most_rows_broadcast(spark, lambda: found.extend(near_duplicates(docs).collect())) == 0
+    assert bag((n, bits % 2**64, root) for n, bits, root in found) == bag(brute_force(rows))
+
+
 def test_no_rows(spark):
     assert near_duplicates(table(spark, [])).collect() == []
 

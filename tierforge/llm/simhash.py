@@ -102,4 +102,6 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     rooted = rows.join(roots, "fingerprint", "left")
     rooted = workspace.store(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
     first = F.min(F.struct(F.col("key.doc_id").isNull(), "key"))["key"]
-    return rooted.join(workspace.store(rooted.groupBy("root").agg(first.alias("leader"))), "root")
+    leaders = workspace.store(rooted.groupBy("root").agg(first.alias("leader")))
+    # Most documents lead a component of their own, so the leaders are never broadcast.
+    return rooted.join(leaders.hint("merge"), "root")
