@@ -1,20 +1,23 @@
 """The daily loads that write their own run log, against a plain model of their rules."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, time, timedelta
 
 import pytest
 
-from tests.support import bag, next_run, stopping_before
+from tests.support import bag, frame, local_path, next_run, rows_scanned, stopping_before
 from tierforge.plans.defaults import RUN_TIME
-from tierforge.plans.inputs import Inputs
+from tierforge.plans.inputs import SCHEMAS, Inputs
 from tierforge.plans.medallion.audited import audited_daily_loads, load_audited_days
 from tierforge.plans.monitoring.load_runs import publish_dashboard
 from tierforge.plans.orders import ORDER_COLUMNS
 from tierforge.quality.loads import AlertRules, run_alerts
+from tierforge.sources.partitioned_tables import batch_id_at
+from tierforge.sources.scratch import materialize
 
 OUTAGE = date(2026, 2, 21)
 DAYS = [OUTAGE + timedelta(days=offset) for offset in (-1, 0, 1)]
 FIGURES = ["run_date", "table_name", "total_rows", "null_pct", "baseline_rows", "validation_passed"]
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 def plain_log(inputs):
@@ -62,3 +65,55 @@ def test_an_outage_is_judged_by_the_jobs_own_count_and_logged_once(warehouse, in
     assert bag(alerts) == bag([("bronze.orders_raw", OUTAGE, "critical")])
     assert run_alerts(log, AlertRules()).where("alert_name = 'row_drop'").count() == 1
     assert publish_dashboard(warehouse, RUN_TIME.date()).count() == 2
+
+
+def delivered(spark, rows):
+    """Bronze rows from (row_seq, order_id, load day), with nulls in the other columns."""
+    rows = [
+        (row_seq, order_id, *[None] * 5, day and datetime.combine(day, time.max), *[None] * 3)
+        for row_seq, order_id, day in rows
+    ]
+    return frame(spark, SCHEMAS["bronze_orders"], rows)
+
+
+def test_deliveries_are_read_once_for_all_days(spark, warehouse):
+    old = delivered(spark, [(1, 1, date(2025, 1, 1))]).crossJoin(spark.range(50_000).select())
+    deliveries = materialize(old.union(delivered(spark, [(2, 1, DAYS[0])])))
+
+    def load():
+        load_audited_days(warehouse, deliveries, DAYS[0], DAYS[1], RUN_TIME)
+
+    assert rows_scanned(spark, load) < 51_000
+    assert rows_scanned(spark, load) < 100
+
+
+def test_each_day_lands_in_its_turn_without_what_another_job_landed(spark, warehouse):
+    first, second = DAYS[:2]
+    others = [(1, 1, first), (4, 4, first)]
+    own = [(2, None, first), (3, 3, first), (3, 3, first), (4, 4, second), (None, 5, second)]
+    deliveries = delivered(spark, [others[0], *own, (6, 6, None), (7, 7, DAYS[2])])
+    bronze = warehouse.append_only("bronze.orders_raw")
+    bronze.append(delivered(spark, others), batch_id=1)
+
+    def assert_landed_through(day):
+        batches = [(*row, batch_id_at(row[2])) for row in own if row[2] <= day]
+        stored = bronze.read().select("row_seq", "order_id", "load_date", "batch_id")
+        assert bag(stored) == bag([(*row, 1) for row in others] + batches)
+        folders = local_path(warehouse.storage.home(bronze.name)).glob("*/load_date=*")
+        assert len(list(folders)) == len(bronze.partitions())
+
+    with stopping_before("silver.orders"):
+        load_audited_days(warehouse, deliveries, first, second, RUN_TIME)
+    assert_landed_through(first)
+    load_audited_days(warehouse, deliveries, first, second, RUN_TIME)
+    assert_landed_through(second)
+
+
+def test_a_replay_without_rows_withdraws_the_earlier_attempt(spark, warehouse):
+    bronze, before = warehouse.append_only("bronze.orders_raw"), spark.conf.get(OPEN_FILES)
+    bronze.append(delivered(spark, [(1, 1, OUTAGE)]), batch_id=1)
+    with bronze.staged(delivered(spark, [])) as staged:
+        assert bronze.read().count() == 1
+        bronze.append_staged(staged, OUTAGE, batch_id=1)
+    assert bronze.read().isEmpty()
+    assert spark.conf.get(OPEN_FILES) == before

Read deliveries once in audited_daily_loads

Symptom: audited_daily_loads scanned all deliveries again for every day it landed, so catching up cost days times table size.
Evidence: on 1,692,608 delivered rows, the 14 landing scans were 23.7 million of the 48.4 million rows read; the day filter on loaded_at skips nothing in Parquet.
Fix: write all open days aside in one pass, without a sort, and append each day's folder to bronze as its own replayable batch when that day's turn comes.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1302 -> 1255 s, shuffle 1.00 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 9.61 -> 4.74 GB, longest task 6 -> 14 s, peak JVM execution memory of a task 201 -> 176 MB; at 6 GB of input CPU 4174 -> 3347 s, shuffle 12.36 -> 12.36 GB, spill 0.00 -> 0.00 GB, read 57.55 -> 28.34 GB, longest task 12 -> 18 s, peak JVM execution memory of a task 436 -> 336 MB; with hot keys, at 1 GB of input CPU 1304 -> 883 s, shuffle 0.86 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 9.46 -> 4.67 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 201 -> 176 MB.

@@ -5,12 +5,13 @@ complete. So a stopped job leaves nothing that readers can see. Writing does not
 come in time order and each task therefore meets only a few partitions.
 """
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierforge.functions.times import EPOCH, utc_now
@@ -21,6 +22,7 @@ from tierforge.sources.storage import Storage
 BATCH_ID = "batch_id"
 
 _CATALOG_CALLS_AT_ONCE = 8
+_OPEN_FILES_PER_TASK = 16
 
 
 @dataclass(frozen=True)
@@ -169,6 +171,35 @@ class AppendOnlyTable(PartitionedTable):
         """Like :meth:`append`, for a few log rows given as Python values. They make one file."""
         return self.append(literal_frame(self.spark, values, schema).coalesce(1), batch_id)
 
+    @contextmanager
+    def staged(self, rows: DataFrame) -> Iterator[dict[str, str]]:
+        """Write ``rows`` aside in one pass, for :meth:`append_staged` to add a partition at a time.
+
+        Yields the folder of each partition value. What was not appended is removed on leaving.
+        """
+        with _writing_unsorted(self.spark):
+            written = self._write(rows.drop(BATCH_ID), {BATCH_ID: 0})
+        waiting = {values[self.by.column]: folder for values, folder in written}
+        try:
+            yield waiting
+        finally:
+            for folder in waiting.values():
+                self.storage.give_up(folder)
+
+    def append_staged(self, staged: dict[str, str], value: date | int | str, batch_id: int) -> None:
+        """Like :meth:`append`, for the staged rows with one partition ``value``. Reads no row."""
+        partition = {self.by.column: str(value), BATCH_ID: str(batch_id)}
+        earlier = self.partitions(**{BATCH_ID: batch_id})
+        folder = staged.pop(str(value), None)
+        if folder and partition in earlier:
+            earlier.remove(partition)
+            replaced = self._folder_of(partition)
+            self._alter(f"{_clause(partition)} SET LOCATION {folder!r}")
+            self.storage.give_up(replaced)
+        elif folder:
+            self._alter(f"ADD {_clause(partition)} LOCATION {folder!r}")
+        self._drop(earlier)
+
     def batch_ids(self) -> list[int]:
         """The table's batches, oldest first."""
         return sorted({int(values[BATCH_ID]) for values in self.partitions()})
@@ -185,6 +216,21 @@ def batch_id_at(moment: datetime | date) -> int:
     return (moment - EPOCH) // timedelta(microseconds=1)
 
 
+@contextmanager
+def _writing_unsorted(spark: SparkSession) -> Iterator[None]:
+    """Have tasks keep a file open per partition, instead of holding all their rows to sort them.
+
+    A task that meets more partitions than it may have files open sorts the rest of its rows.
+    """
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, int(before) or _OPEN_FILES_PER_TASK)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def _for_each(call: Callable, partitions: Iterable) -> list:
     """Make a catalog call per partition, several at a time, as each mostly waits."""
     with ThreadPoolExecutor(_CATALOG_CALLS_AT_ONCE) as pool:
