@@ -1,10 +1,16 @@
-"""Reducing repeated and superseded rows. All of it starts on the map side, before the shuffle."""
+"""Reducing repeated and superseded rows. A hot key shrinks on the map side, before the shuffle."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Up to this many rows per group, shuffling all rows once moves no more than the latest ones twice.
+_BREAK_EVEN = 2
+
+# Fewer rows than this are not worth a task of their own.
+_MIN_TASK_ROWS = 100_000
+
 
 def keep_latest(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Per key, the whole row that is greatest in ``order_by``, with nulls lowest.
@@ -18,6 +24,29 @@ def keep_latest(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -
     )
 
 
+def gather_keys(
+    rows: DataFrame, keys: Sequence[str], per: Sequence[str], order_by: Sequence[str]
+) -> DataFrame:
+    """Partition ``rows`` by ``keys``, possibly dropping rows superseded within a key and ``per``.
+
+    :func:`keep_latest` on these groups and windows over the keys then share this one shuffle. As it
+    reduces nothing, the grouping columns are scanned now to find the hash buckets that are crowded
+    with repeats, such as a hot key's. Those are reduced first. The estimate affects only the cost.
+    """
+    groups = [*keys, *per]
+    # With this many, unreduced rows make no larger tasks than reduced ones do in a usual shuffle.
+    buckets = _BREAK_EVEN * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.hash(*keys), F.lit(buckets))
+    kept = F.approx_count_distinct(F.xxhash64(*groups), rsd=0.1).alias("kept")
+    sizes = rows.groupBy(bucket.alias("bucket")).agg(F.count("*").alias("given"), kept).collect()
+
+    if crowded := [size.bucket for size in sizes if size.given > _BREAK_EVEN * size.kept]:
+        reduced = keep_latest(rows.where(bucket.isin(crowded)), groups, order_by)
+        rows = rows.where(~bucket.isin(crowded)).unionByName(reduced)
+    tasks = min(buckets, sum(size.given for size in sizes) // _MIN_TASK_ROWS + 1)
+    return rows.repartition(tasks, *keys)
+
+
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column], count: int, rank: str
 ) -> DataFrame:

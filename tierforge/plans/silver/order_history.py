@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tierforge.operators import scd2
 from tierforge.operators.cleansing import split_valid
+from tierforge.operators.dedup import gather_keys
 from tierforge.operators.incremental import above_mark, in_interval
 from tierforge.operators.joins import with_complete_key
 from tierforge.operators.merges import stage_scd2, upsert_latest
@@ -27,7 +28,11 @@ from tierforge.plans.warehouse import BY_LOAD_DATE, MERGED_UNTIL, Warehouse
 
 def scd2_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The timeline of every order from all of bronze, with a version for a change in any column."""
-    daily = latest_per_day(Inputs(spark, data_dir)["bronze_orders"])
+    bronze = Inputs(spark, data_dir)["bronze_orders"]
+    loads = with_complete_key(bronze, ORDER_KEY).select(*ORDER_COLUMNS, *LOAD_ORDER)
+    by_order = gather_keys(BY_LOAD_DATE.apply(loads), ORDER_KEY, ["load_date"], LOAD_ORDER)
+    # The date is cheaper to derive again than to shuffle.
+    daily = latest_per_day(by_order.drop("load_date"))
     return scd2.build_history(daily, ORDER_KEY, tracked=ORDER_COLUMNS)
 
 
