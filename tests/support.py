@@ -65,6 +65,16 @@ def rows_scanned(spark, job) -> int:
     return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
 
 
+def rows_shuffled(spark, job) -> int:
+    """How many rows Spark writes to shuffles while ``job`` runs."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextStageId()
+    job()
+    context.listenerBus().waitUntilEmpty()
+    stages, store = range(first, context.dagScheduler().nextStageId()), context.statusStore()
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 def most_rows_broadcast(spark, job) -> int:
     """How many rows the largest table has that Spark broadcasts while ``job`` runs."""
     store = spark._jsparkSession.sharedState().statusStore()

Settle most orders with one join in scd2_as_of_join

Symptom: scd2_as_of_join shuffled 66 MB for about 19 MB of orders and customers.
Evidence: every customer and order date was tripled to look for versions (12 MB), and the address found for it was shuffled twice more (26 MB); the orders themselves were only 8 MB.
Fix: join orders straight to the versions of customers with a short history and no overlap, hashing the versions so that a hot customer's orders are not sorted. Only the other customers' orders are still looked up day by day.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 240 -> 199 s, shuffle 0.73 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 180 -> 102 MB; at 6 GB of input CPU 580 -> 396 s, shuffle 4.38 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 554 -> 268 MB; with hot keys, at 1 GB of input CPU 245 -> 203 s, shuffle 0.66 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 180 -> 102 MB.

@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tierforge.functions.logic import any_of, is_true
+from tierforge.functions.logic import all_of, any_of, is_true
 from tierforge.operators.dedup import keep_latest
 from tierforge.operators.joins import join_on_keys, lookup, with_complete_key
 from tierforge.operators.ordering import in_order
@@ -14,6 +14,9 @@ from tierforge.operators.ordering import in_order
 # About a month, about three years, and more than the whole calendar.
 _STRETCH_DAYS = (32, 1024, 2**32)
 
+# The most versions that one row is compared with in a join by key alone.
+_FEW_VERSIONS = 128
+
 
 def current(history: DataFrame) -> DataFrame:
     """The rows flagged as current. A null flag is not current."""
@@ -59,11 +62,34 @@ def lookup_as_of(
 ) -> DataFrame:
     """Add ``columns`` and effective_date of the version that was valid on each row's ``day``.
 
-    Where versions overlap, the greatest (effective_date, *columns) wins. Only each key's distinct
-    days meet the versions; the rows themselves take part in nothing but one equi-join.
+    Where versions overlap, the greatest (effective_date, *columns) wins. One join by key
+    settles the rows whose key has few versions and no overlap. Other keys are *tangled*, and only
+    their rows go on to be looked up day by day.
     """
+    versions = _with_tangled_flag(_possible_winners(history, keys, columns), keys)
+    tangled, added = F.col("_tangled"), [*columns, "effective_date"]
+
+    # A tangled key offers only its last version, which marks each of its rows once.
+    offers = versions.where(~tangled | F.isnull("_next_start")).select(
+        *(F.col(name).alias(f"_offer_{name}") for name in (*keys, "end_date")), *added, tangled
+    )
+    # Null-safe as in join_on_keys, so that adaptive execution can split a hot key.
+    same_key = all_of(F.col(key).eqNullSafe(F.col(f"_offer_{key}")) for key in keys)
+    covers = F.col(day).between(F.col("effective_date"), F.coalesce("_offer_end_date", day))
+    # Offers are few per key and so spread evenly. Hashing them spares sorting a hot key's rows.
+    met = rows.join(offers.hint("shuffle_hash"), same_key & (tangled | covers), "left")
+
+    settled = met.where(~is_true(tangled)).select(*rows.columns, *added)
+    others = met.where(tangled).select(*rows.columns)
+    return settled.unionByName(_lookup_by_day(others, versions.where(tangled), keys, day, columns))
+
+
+def _lookup_by_day(
+    rows: DataFrame, versions: DataFrame, keys: Sequence[str], day: str, columns: Sequence[str]
+) -> DataFrame:
+    """Only each key's distinct days meet the versions; the rows take part in one equi-join."""
     days = rows.select(*keys, day).distinct()
-    covering = versions_on_days(days, _possible_winners(history, keys, columns), keys, day)
+    covering = versions_on_days(days, versions, keys, day)
     covering = covering.select(*keys, day, *columns, "effective_date")
     winners = keep_latest(covering, [*keys, day], ["effective_date", *columns])
     return lookup(rows, winners, [*keys, day])
@@ -97,7 +123,8 @@ def versions_on_days(
 def _possible_winners(history: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """The versions that can win on some day, each ending where a later endless one takes over."""
     period = [*keys, "effective_date", "end_date"]
-    periods = keep_latest(history.select(*period, *columns), period, columns).repartition(*keys)
+    versions = with_complete_key(history, [*keys, "effective_date"]).select(*period, *columns)
+    periods = keep_latest(versions, period, columns).repartition(*keys)
 
     longest_first = Window.partitionBy(*keys, "effective_date").orderBy(
         F.desc_nulls_first("end_date")
@@ -106,10 +133,23 @@ def _possible_winners(history: DataFrame, keys: Sequence[str], columns: Sequence
     best_longer = F.max(rank).over(longest_first.rowsBetween(Window.unboundedPreceding, -1))
     unbeaten = periods.withColumn("_wins", ~is_true(best_longer >= rank)).where("_wins")
 
-    latest_first = Window.partitionBy(*keys).orderBy(F.unix_date("effective_date").desc())
-    endless_from = F.when(F.isnull("end_date"), F.col("effective_date"))
-    taken_over = F.min(endless_from).over(latest_first.rangeBetween(Window.unboundedPreceding, -1))
-    return unbeaten.withColumn("end_date", F.least("end_date", F.date_sub(taken_over, 1)))
+    numbered = unbeaten.withColumn("_start", F.unix_date("effective_date"))
+    later = _latest_first(keys).rangeBetween(Window.unboundedPreceding, -1)
+    taken_over = F.min(F.when(F.isnull("end_date"), F.col("effective_date"))).over(later)
+    return numbered.withColumn("end_date", F.least("end_date", F.date_sub(taken_over, 1)))
+
+
+def _with_tangled_flag(winners: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Flag the possible winners of each key that has many, or one that reaches into the next."""
+    by_start = _latest_first(keys)
+    whole_key = by_start.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    overlaps = F.bool_or(is_true(valid_on(F.col("_next_start")))).over(whole_key)
+    linked = winners.withColumn("_next_start", F.lag("effective_date").over(by_start))
+    return linked.withColumn("_tangled", overlaps | (F.count("*").over(whole_key) > _FEW_VERSIONS))
+
+
+def _latest_first(keys: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(F.desc("_start"))
 
 
 def timeline(history: DataFrame, keys: Sequence[str], column: str, today: date) -> DataFrame:
